@@ -1,0 +1,108 @@
+"""What a trainable family of forecasters has to offer, and the data it is given."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Protocol
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from hourcast.errors import TrainingError
+from hourcast.functions.calendar import CALENDAR
+from hourcast.models.batches import Arrays, Inputs
+from hourcast.operators.panel import weather_of, with_calendar
+from hourcast.operators.scaling import Scale, collect_scales, fit_pooled_scales
+from hourcast.operators.segments import Segments
+from hourcast.operators.splits import Timeline, rows_until
+from hourcast.settings import Settings
+
+
+@dataclass(frozen=True)
+class Epoch:
+    """The outcome of one pass over the training windows. Losses are mean absolute errors in `y`'s units."""
+
+    n_train: int
+    n_validation: int
+    naive_loss: float
+    train_loss: float
+    val_loss: float
+
+
+class Family(Protocol):
+    """A kind of global forecaster: one set of weights for all series."""
+
+    name: str
+    sees_weather: bool
+    sees_calendar: bool
+
+    def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
+        """The standardised target as (window, step)."""
+
+    def run_epoch(
+        self, data: TrainingData, weights: Arrays | None, earlier: Sequence[Epoch], settings: Settings
+    ) -> tuple[Arrays, Epoch]:
+        """Improve `weights`, None at first, by a pass over the training windows, and validate the result."""
+
+
+@dataclass(frozen=True)
+class TrainingData:
+    """A panel's segments, the cutoffs of the windows to learn from, and scales fitted on the same hours."""
+
+    segments: Segments
+    cutoffs: range
+    scales: Mapping[str, Scale]
+
+    @classmethod
+    def of(cls, panel: DataFrame, timeline: Timeline, until: int, *families: Family) -> TrainingData:
+        """Data for learning from the hours through `until`. Columns that no family sees are never read."""
+        weather = weather_of(panel) if any(family.sees_weather for family in families) else []
+        calendar = CALENDAR if any(family.sees_calendar for family in families) else []
+        known = with_calendar(rows_until(panel, until))
+        scales = collect_scales(fit_pooled_scales(known, ["y", *weather, *calendar]))
+        if scales["y"].center is None:
+            raise timeline.empty_split_error("train")
+        unusable = [name for name, scale in scales.items() if not np.isfinite(np.float64(scale.center))]
+        if unusable:
+            raise TrainingError(f"Fill the panel first: values of {', '.join(unusable)} are missing or infinite")
+        return cls(Segments.of(panel, timeline, ["y", *weather]), timeline.ending_by(until), scales)
+
+    @property
+    def timeline(self) -> Timeline:
+        return self.segments.timeline
+
+    def seen_by(self, family: Family) -> TrainingData:
+        """The same data with only the columns that `family` takes."""
+        scales = {
+            name: scale
+            for name, scale in self.scales.items()
+            if name == "y" or (family.sees_calendar if name in CALENDAR else family.sees_weather)
+        }
+        stored = [name for name in scales if name not in CALENDAR]
+        return replace(self, segments=self.segments.select(stored), scales=scales)
+
+
+def epoch_from_sums(sums: Arrays, data: TrainingData) -> Epoch:
+    """An epoch's outcome from the window counts and summed standardised errors of both splits."""
+    empty = [split for split in ("train", "validation") if f"n_{split}" not in sums]
+    if empty:
+        raise data.timeline.empty_split_error(*empty)
+    n_train, n_validation = int(sums["n_train"]), int(sums["n_validation"])
+    unit = data.scales["y"].scale / data.timeline.shape.horizon
+    return Epoch(
+        n_train,
+        n_validation,
+        naive_loss=float(sums["naive_error"].sum() * unit / n_validation),
+        train_loss=float(sums["train_error"].sum() * unit / n_train),
+        val_loss=float(sums["val_error"].sum() * unit / n_validation),
+    )
+
+
+def validation_terms(inputs: Inputs, actual: np.ndarray, forecast: np.ndarray) -> Arrays:
+    """One batch's share of the validation sums that `epoch_from_sums` reads."""
+    return {
+        "n_validation": np.array(len(actual)),
+        "val_error": np.abs(actual - forecast).sum(),
+        "naive_error": np.abs(actual - inputs.past()[:, -1:]).sum(),
+    }
