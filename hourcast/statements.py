@@ -1,7 +1,8 @@
 """What the jobs return, stated a second time in DuckDB's SQL. The tests compare the two.
 
-A job's statement is the file `sql/<job>.sql` in its package. A first line `-- with: a, b` makes the files
-`a.sql` and `b.sql` available to it as tables; steps that only serve other statements lie in `sql/steps`.
+A job's statement is the file `sql/<job>.sql` in its package. A first line `-- with: a, b as c` makes the
+files `a.sql` and `b.sql` available to it as the tables `a` and `c`. Files that only serve other statements
+lie in `sql/steps`.
 """
 
 from __future__ import annotations
@@ -24,5 +25,6 @@ def _statement(name: str) -> str:
     if not text.startswith(_INCLUDES):
         return text
     names, _, query = text.removeprefix(_INCLUDES).partition("\n")
-    steps = ",\n".join(f"{step} AS (\n{_statement(step)})" for step in split_list(names))
+    includes = (include.split(" as ") for include in split_list(names))
+    steps = ",\n".join(f"{include[-1]} AS (\n{_statement(include[0])})" for include in includes)
     return f"WITH {steps}\nSELECT * FROM (\n{query})\n"
