@@ -49,9 +49,16 @@ class WindowBatch:
     """Some windows. Each array it returns is new and has one row per window."""
 
     shape: WindowShape
-    unique_id: pa.Array
     hours: _Hours
     now: np.ndarray
+    unique_id: pa.Array | None = None
+
+    @classmethod
+    def of(cls, shape: WindowShape, cutoffs: np.ndarray, windows: Arrays) -> WindowBatch:
+        """A batch from whole windows, given per column as (window, hour), with cutoffs in epoch hours."""
+        epoch_hours = cutoffs[:, None] + np.arange(1 - shape.encoder, shape.horizon + 1)
+        hours = _Hours({name: values.ravel() for name, values in windows.items()}, epoch_hours.ravel())
+        return cls(shape, hours, np.arange(len(cutoffs)) * shape.length + shape.encoder - 1)
 
     def __len__(self) -> int:
         return len(self.now)
@@ -68,6 +75,10 @@ class WindowBatch:
         """The values after the cutoff."""
         return sliding_window_view(self.hours[column], self.shape.horizon)[self.now + 1]
 
+    def whole(self, column: str) -> np.ndarray:
+        """Past and future together."""
+        return sliding_window_view(self.hours[column], self.shape.length)[self.now + 1 - self.shape.encoder]
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -94,7 +105,8 @@ class Inputs:
 
     def covariates(self) -> np.ndarray:
         """All covariates over past and future hours, as (window, covariate, hour)."""
-        return np.stack([np.hstack([self.past(c), self.future(c)]) for c in self.weather + self.calendar], 1)
+        names = self.weather + self.calendar
+        return np.stack([standardized(self.batch.whole(name), self.scales[name]) for name in names], axis=1)
 
 
 def standardized(values: np.ndarray, scale: Scale) -> np.ndarray:
@@ -123,4 +135,4 @@ def iter_windows(
         hours = _Hours({c: segments[c].flatten().to_numpy(zero_copy_only=False) for c in columns}, at)
         for begin in range(0, len(found), size):
             now = found[begin : begin + size]
-            yield WindowBatch(shape, segments["unique_id"].take(segment[now]), hours, now)
+            yield WindowBatch(shape, hours, now, segments["unique_id"].take(segment[now]))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from hourcast.errors import SettingsError
+from hourcast.models import networks
 from hourcast.models.family import Family
 from hourcast.models.features import basis_summary, profile_summary, recurrent_summary
 from hourcast.models.linear import LinearFamily
+from hourcast.models.neural import NeuralFamily
 
 COVARIATE = LinearFamily("covariate", profile_summary, sees_weather=True, sees_calendar=True)
 COVARIATE_CV = LinearFamily("covariate_cv", profile_summary, sees_weather=True, sees_calendar=True)
@@ -16,12 +18,19 @@ UNIVARIATE = LinearFamily("univariate", profile_summary)
 BASIS = LinearFamily("basis", basis_summary)
 RECURRENT = LinearFamily("recurrent", recurrent_summary)
 
-FAMILIES: dict[str, Family] = {
-    family.name: family for family in (COVARIATE, BASIS, COVARIATE_CV, RECURRENT, CALENDAR_ONLY, UNIVARIATE)
-}
+LINEAR = (COVARIATE, BASIS, COVARIATE_CV, RECURRENT, CALENDAR_ONLY, UNIVARIATE)
+NEURAL = (
+    NeuralFamily("tft", networks.fusion_transformer, sees_weather=True, sees_calendar=True),
+    NeuralFamily("nbeats", networks.basis_expansion),
+    NeuralFamily("timexer", networks.exogenous_transformer, sees_weather=True, sees_calendar=True),
+    NeuralFamily("xlstmtime", networks.extended_lstm),
+)
+
+FAMILIES: dict[str, Family] = {family.name: family for family in (*LINEAR, *NEURAL)}
 
 # What `train` fits unless told otherwise, in the order of the reports.
 DEFAULT_MODELS = ("covariate", "basis", "covariate_cv", "recurrent")
+NEURAL_MODELS = tuple(family.name for family in NEURAL)
 
 
 def choose_families(names: Sequence[str]) -> list[Family]:

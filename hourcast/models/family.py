@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hourcast.errors import TrainingError
 from hourcast.functions.calendar import CALENDAR
-from hourcast.models.batches import Arrays, Inputs
+from hourcast.models.batches import Arrays, Inputs, standardized
 from hourcast.operators.panel import weather_of, with_calendar
 from hourcast.operators.scaling import Scale, collect_scales, fit_pooled_scales
 from hourcast.operators.segments import Segments
@@ -99,8 +99,9 @@ def epoch_from_sums(sums: Arrays, data: TrainingData) -> Epoch:
     )
 
 
-def validation_terms(inputs: Inputs, actual: np.ndarray, forecast: np.ndarray) -> Arrays:
+def validation_terms(inputs: Inputs, forecast: np.ndarray) -> Arrays:
     """One batch's share of the validation sums that `epoch_from_sums` reads."""
+    actual = standardized(inputs.batch.future(), inputs.scales["y"])
     return {
         "n_validation": np.array(len(actual)),
         "val_error": np.abs(actual - forecast).sum(),

@@ -67,11 +67,15 @@ class Forecaster:
         center, scale = self.scales["y"]
         return self.family.forecast(self.weights, Inputs(batch, self.scales)) * scale + center
 
-    def segments(self, panel: DataFrame, timeline: Timeline, since: int | None = None) -> Segments:
-        """The panel's segments with the columns that this model reads."""
+    def check_fits(self, panel: DataFrame, timeline: Timeline) -> None:
+        """Fail unless the panel has this model's columns and is cut into windows of its shape."""
         if (timeline.shape.encoder, timeline.shape.horizon) != (self.shape.encoder, self.shape.horizon):
             raise SettingsError(f"The model {self.family.name} was fitted for {self.shape}, not {timeline.shape}")
         require_columns(panel, self.columns, f"The panel for the model {self.family.name}")
+
+    def segments(self, panel: DataFrame, timeline: Timeline, since: int | None = None) -> Segments:
+        """The panel's segments with the columns that this model reads."""
+        self.check_fits(panel, timeline)
         return Segments.of(panel, timeline, self.columns, since)
 
     def forecast(self, panel: DataFrame, timeline: Timeline, cutoffs: range) -> DataFrame:

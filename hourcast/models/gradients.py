@@ -1,0 +1,127 @@
+"""Arrays that remember how they were computed, so that the networks need only state their forward pass."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from graphlib import TopologicalSorter
+
+import numpy as np
+
+Pullback = Callable[[np.ndarray], np.ndarray]
+
+
+class Traced:
+    """A value with its sources, each paired with the function that carries a gradient back to it."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, value: np.ndarray, *sources: tuple[Operand, Pullback]) -> None:
+        self.value = value
+        self.sources = [(source, pullback) for source, pullback in sources if isinstance(source, Traced)]
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return self.value.shape
+
+    def __add__(self, other: Operand) -> Traced:
+        return Traced(self.value + value_of(other), (self, lambda g: g), (other, lambda g: g))
+
+    def __mul__(self, other: Operand) -> Traced:
+        a, b = self.value, value_of(other)
+        return Traced(a * b, (self, lambda g: g * b), (other, lambda g: g * a))
+
+    def __truediv__(self, other: Operand) -> Traced:
+        a, b = self.value, value_of(other)
+        return Traced(a / b, (self, lambda g: g / b), (other, lambda g: -g * a / (b * b)))
+
+    __radd__ = __add__
+    __rmul__ = __mul__
+
+    def __getitem__(self, index: tuple) -> Traced:
+        def pullback(gradient: np.ndarray) -> np.ndarray:
+            whole = np.zeros_like(self.value)
+            whole[index] = gradient
+            return whole
+
+        return Traced(self.value[index], (self, pullback))
+
+    def reshape(self, *shape: int) -> Traced:
+        return Traced(self.value.reshape(shape), (self, lambda g: g.reshape(self.shape)))
+
+    def swapaxes(self, a: int, b: int) -> Traced:
+        return Traced(self.value.swapaxes(a, b), (self, lambda g: g.swapaxes(a, b)))
+
+    def gradients(self, own: np.ndarray) -> dict[Traced, np.ndarray]:
+        """Given a loss's gradient with respect to this value, its gradient for all that this came from."""
+        graph, pending = {}, [self]
+        while pending:
+            if (node := pending.pop()) not in graph:
+                graph[node] = [source for source, _ in node.sources]
+                pending += graph[node]
+        found = {self: own}
+        for node in reversed(list(TopologicalSorter(graph).static_order())):
+            for source, pullback in node.sources:
+                share = _sum_to_shape(pullback(found[node]), source.shape)
+                found[source] = found[source] + share if source in found else share
+        return found
+
+
+Operand = Traced | np.ndarray | float
+
+
+def value_of(operand: Operand) -> np.ndarray:
+    return operand.value if isinstance(operand, Traced) else operand
+
+
+def matmul(left: Operand, right: Operand) -> Traced:
+    a, b = value_of(left), value_of(right)
+    return Traced(a @ b, (left, lambda g: g @ b.mT), (right, lambda g: a.mT @ g))
+
+
+def concatenate(parts: Sequence[Operand], axis: int) -> Traced:
+    borders = np.cumsum([part.shape[axis] for part in parts[:-1]])
+    sources = ((part, lambda g, i=i: np.split(g, borders, axis)[i]) for i, part in enumerate(parts))
+    return Traced(np.concatenate([value_of(part) for part in parts], axis), *sources)
+
+
+def relu(x: Traced) -> Traced:
+    return Traced(np.maximum(x.value, 0), (x, lambda g: g * (x.value > 0)))
+
+
+def tanh(x: Traced) -> Traced:
+    y = np.tanh(x.value)
+    return Traced(y, (x, lambda g: g * (1 - y * y)))
+
+
+def sigmoid(x: Traced) -> Traced:
+    y = 0.5 + 0.5 * np.tanh(0.5 * x.value)
+    return Traced(y, (x, lambda g: g * y * (1 - y)))
+
+
+def exp(x: Traced) -> Traced:
+    y = np.exp(x.value)
+    return Traced(y, (x, lambda g: g * y))
+
+
+def softmax(x: Traced) -> Traced:
+    y = np.exp(x.value - x.value.max(-1, keepdims=True))
+    y /= y.sum(-1, keepdims=True)
+    return Traced(y, (x, lambda g: y * (g - (g * y).sum(-1, keepdims=True))))
+
+
+def layer_norm(x: Traced) -> Traced:
+    deviation = np.sqrt(x.value.var(-1, keepdims=True) + 1e-5)
+    y = (x.value - x.value.mean(-1, keepdims=True)) / deviation
+
+    def pullback(g: np.ndarray) -> np.ndarray:
+        return (g - g.mean(-1, keepdims=True) - y * (g * y).mean(-1, keepdims=True)) / deviation
+
+    return Traced(y, (x, pullback))
+
+
+def _sum_to_shape(gradient: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Undo NumPy's broadcasting by summing over the axes that it stretched."""
+    if gradient.shape == shape:
+        return gradient
+    padded = (1,) * (gradient.ndim - len(shape)) + shape
+    return gradient.sum(tuple(axis for axis, size in enumerate(padded) if size == 1)).reshape(shape)

@@ -89,8 +89,8 @@ class LinearFamily:
                         "descent": _project(design, np.sign(residual)),
                     }
                 for batch in iter_windows([segments], shape, held_out):
-                    inputs, actual = Inputs(batch, scales), standardized(batch.future(), scales["y"])
-                    yield validation_terms(inputs, actual, self.forecast(weights, inputs))
+                    inputs = Inputs(batch, scales)
+                    yield validation_terms(inputs, self.forecast(weights, inputs))
 
         sums = sum_tasks(data.segments, terms)
         outcome = epoch_from_sums(sums, data)

@@ -1,0 +1,148 @@
+"""Compact versions of four published forecasting networks, sized for executors without a GPU.
+
+Each maps a centred history (window, hour) and, if it takes them, covariates (window, covariate, hour) to
+one value per forecast step. The sequence models read a day at a time instead of an hour.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+from hourcast.functions.clock import HOURS_PER_DAY
+from hourcast.models.baselines import TREND_DEGREE, basis_functions
+from hourcast.models.batches import Arrays
+from hourcast.models.gradients import (
+    Operand,
+    Traced,
+    concatenate,
+    exp,
+    layer_norm,
+    matmul,
+    relu,
+    sigmoid,
+    softmax,
+    tanh,
+)
+
+WIDTH = 32
+BLOCK_WIDTH = 64
+HEADS = 4
+SELECTED_CHANNELS = 3
+
+# Output layers start this small, so that an untrained network leaves its anchor forecast almost as it is.
+OUTPUT_GAIN = 0.02
+
+
+class Layers:
+    """A network's weights by name. With `random`, a weight that doesn't exist yet is drawn on first use."""
+
+    def __init__(self, weights: Arrays, random: np.random.Generator | None = None) -> None:
+        self.weights = {name: Traced(values) for name, values in weights.items()}
+        self.random = random
+
+    def weight(self, name: str, shape: tuple[int, ...], deviation: float) -> Traced:
+        if self.random is not None and name not in self.weights:
+            self.weights[name] = Traced(self.random.normal(0, deviation, shape).astype(np.float32))
+        return self.weights[name]
+
+    def dense(self, name: str, x: Operand, size: int = WIDTH, gain: float = 1.0) -> Traced:
+        *leading, inputs = x.shape
+        product = matmul(x.reshape(-1, inputs), self.weight(name, (inputs, size), gain / inputs**0.5))
+        return (product + self.weight(f"{name}.bias", (size,), 0)).reshape(*leading, size)
+
+    def attention(self, name: str, queries: Traced, memory: Traced) -> Traced:
+        def heads(role: str, tokens: Traced) -> Traced:
+            return self.dense(f"{name}.{role}", tokens).reshape(*tokens.shape[:2], HEADS, -1).swapaxes(1, 2)
+
+        scores = matmul(heads("query", queries), heads("key", memory).swapaxes(2, 3))
+        mixed = matmul(softmax(scores * (HEADS / WIDTH) ** 0.5), heads("value", memory))
+        return self.dense(f"{name}.out", mixed.swapaxes(1, 2).reshape(*queries.shape))
+
+    def gated_skip(self, name: str, skipped: Traced, x: Traced) -> Traced:
+        return layer_norm(skipped + sigmoid(self.dense(f"{name}.gate", x)) * self.dense(name, x))
+
+
+Network = Callable[[Layers, np.ndarray, np.ndarray | None, int], Traced]
+
+
+def fusion_transformer(layers: Layers, history: np.ndarray, covariates: np.ndarray, horizon: int) -> Traced:
+    """Variable selection, an LSTM over past and future, and gated attention (Lim et al., 2021)."""
+    count, encoder = history.shape
+    variables = covariates.shape[1]
+    selection = softmax(layers.dense("selection", covariates[:, None, :, encoder - 1]))
+    channels = matmul(selection * layers.weight("mix", (SELECTED_CHANNELS, variables), 0.1), covariates) * variables
+    past = _by_day(concatenate([history[:, None], channels[:, :, :encoder]], 1))
+    future = layers.dense("future", _by_day(channels[:, :, encoder:]))
+    days = concatenate([layers.dense("past", past), future], 1)
+    states, state, cell = [], np.zeros((count, 1, WIDTH), history.dtype), 0.0
+    for day in range(days.shape[1]):
+        seen = concatenate([days[:, day : day + 1], state], 2)
+        keep, admit, emit = (sigmoid(layers.dense(f"lstm.{gate}", seen)) for gate in ("keep", "admit", "emit"))
+        cell = keep * cell + admit * tanh(layers.dense("lstm.cell", seen))
+        state = emit * tanh(cell)
+        states.append(state)
+    encoded = layers.gated_skip("encoded", days, concatenate(states, 1))
+    ahead = encoded[:, past.shape[1] :]
+    fused = layers.gated_skip("fused", ahead, layers.attention("attention", ahead, encoded))
+    return layers.dense("head", concatenate([fused, future], 2).reshape(count, -1), horizon, OUTPUT_GAIN)
+
+
+def basis_expansion(layers: Layers, history: np.ndarray, covariates: None, horizon: int) -> Traced:
+    """Blocks that each explain part of the history and pass on the rest (Oreshkin et al., 2020)."""
+    encoder = history.shape[1]
+    functions = basis_functions(np.arange(1 - encoder, horizon + 1), encoder).astype(history.dtype)
+    unexplained, forecast = history, 0.0
+    for stack, basis in zip(("trend", "seasonality"), np.split(functions, [TREND_DEGREE + 1]), strict=True):
+        hidden = unexplained
+        for depth in range(2):
+            hidden = relu(layers.dense(f"{stack}.{depth}", hidden, BLOCK_WIDTH))
+        if stack == "trend":
+            backcast = layers.dense(f"{stack}.backcast", hidden, len(basis), OUTPUT_GAIN)
+            unexplained = unexplained + matmul(backcast, -basis[:, :encoder])
+        ahead = basis[:, encoder:] / np.abs(basis[:, encoder:]).max(axis=1, keepdims=True)
+        forecast = forecast + matmul(layers.dense(f"{stack}.forecast", hidden, len(basis), OUTPUT_GAIN), ahead)
+    return forecast
+
+
+def exogenous_transformer(layers: Layers, history: np.ndarray, covariates: np.ndarray, horizon: int) -> Traced:
+    """Self-attention over days, and a global token that attends to whole covariates (Wang et al., 2024)."""
+    days = layers.dense("days", _by_day(history[:, None]))
+    tokens = concatenate([np.zeros((len(history), 1, WIDTH), history.dtype), days], 1)
+    tokens = tokens + layers.weight("places", tokens.shape[1:], 0.3)
+    tokens = layer_norm(tokens + layers.attention("own", tokens, tokens))
+    variates = layers.dense("variates", covariates) + layers.weight("kinds", (covariates.shape[1], WIDTH), 0.3)
+    summary = layer_norm(tokens[:, :1] + layers.attention("cross", tokens[:, :1], variates))
+    tokens = concatenate([summary, tokens[:, 1:]], 1)
+    tokens = tokens + layers.dense("narrow", relu(layers.dense("widen", tokens, BLOCK_WIDTH)))
+    flat = tokens.reshape(len(history), -1) * (1 / tokens.shape[1])
+    return layers.dense("head", flat, horizon, OUTPUT_GAIN)
+
+
+def extended_lstm(layers: Layers, history: np.ndarray, covariates: None, horizon: int) -> Traced:
+    """Level and remainder of each day, read by an LSTM with exponential gates (Beck et al., 2024)."""
+    hours = _by_day(history[:, None])
+    level = hours.mean(axis=2, keepdims=True)
+    days = layers.dense("level", level) + layers.dense("remainder", hours - level)
+    state, cell, total, peak = np.zeros((len(history), WIDTH), history.dtype), 0.0, 0.0, -np.inf
+    for day in range(days.shape[1]):
+        seen = concatenate([days[:, day], state], 1)
+        log_keep, log_admit = layers.dense("keep", seen) + peak, layers.dense("admit", seen)
+        # Both gates are divided by the larger, which cancels in `cell / total` and prevents overflow.
+        peak = np.maximum(log_keep.value, log_admit.value)
+        keep, admit = exp(log_keep + -peak), exp(log_admit + -peak)
+        cell, total = keep * cell + admit * tanh(layers.dense("cell", seen)), keep * total + admit
+        state = sigmoid(layers.dense("emit", seen)) * cell / total
+    return layers.dense("head", concatenate([state, days[:, -1]], 1), horizon, OUTPUT_GAIN)
+
+
+def _by_day(channels: Operand) -> Operand:
+    """From (window, channel, hour) to (window, day, values); zeros complete the first day."""
+    count, depth, hours = channels.shape
+    if missing := -hours % HOURS_PER_DAY:
+        padding = np.zeros((count, depth, missing), np.float32)
+        join = concatenate if isinstance(channels, Traced) else np.concatenate
+        channels = join([padding, channels], 2)
+    days = channels.reshape(count, depth, -1, HOURS_PER_DAY).swapaxes(1, 2)
+    return days.reshape(count, -1, depth * HOURS_PER_DAY)

@@ -1,0 +1,127 @@
+"""Training a network across the cluster by local steps and averaging (Stich, 2019).
+
+Every task starts from the shared weights and takes Adam steps on the windows of its own segments; Spark then
+averages the results, weighted by windows. Only weights travel. A task is a function of its segments and the
+shared weights, so one that is lost is simply run again.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+
+from hourcast.models.batches import Arrays, Inputs, WindowBatch, iter_windows, standardized
+from hourcast.models.family import Epoch, TrainingData, epoch_from_sums, validation_terms
+from hourcast.models.features import profile_summary
+from hourcast.models.gradients import Traced
+from hourcast.models.networks import Layers, Network
+from hourcast.models.passes import sum_tasks, sum_windows
+from hourcast.settings import Settings
+
+LEARNING_RATE = 3e-3
+# The rate is multiplied by this after each epoch that doesn't improve on the validation loss.
+PLATEAU_DECAY = 0.5
+# About the most steps that a task takes between two averagings; more would let the tasks drift apart.
+LOCAL_STEPS = 100
+# Covariates far outside the training range, such as a month never seen, are limited to this many deviations.
+INPUT_LIMIT = 5.0
+
+_ADAM = "adam."
+
+
+@dataclass(frozen=True)
+class NeuralFamily:
+    """A network that learns, under the absolute-error loss, to correct the window's mean day."""
+
+    name: str
+    network: Network
+    sees_weather: bool = False
+    sees_calendar: bool = False
+
+    def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
+        return self.trace(Layers(weights), inputs).value
+
+    def trace(self, layers: Layers, inputs: Inputs) -> Traced:
+        """The forecast, with what is needed for its gradients."""
+        history, horizon = inputs.past(), inputs.batch.shape.horizon
+        covariates = None
+        if self.sees_weather or self.sees_calendar:
+            covariates = inputs.covariates()
+            covariates -= covariates[:, :, : history.shape[1]].mean(axis=2, keepdims=True)
+            covariates.clip(-INPUT_LIMIT, INPUT_LIMIT, out=covariates)
+        anchor, _ = profile_summary(history, horizon)
+        return self.network(layers, history - history.mean(axis=1, keepdims=True), covariates, horizon) + anchor
+
+    def run_epoch(
+        self, data: TrainingData, weights: Arrays | None, earlier: Sequence[Epoch], settings: Settings
+    ) -> tuple[Arrays, Epoch]:
+        """Go once through the training windows, averaging after each share of them, and then validate."""
+        weights = weights or self._first_weights(data, settings.seed)
+        losses = [epoch.val_loss for epoch in earlier]
+        setbacks = sum(loss >= min(losses[:index]) for index, loss in enumerate(losses) if index)
+        rate = LEARNING_RATE * PLATEAU_DECAY**setbacks
+        needed = math.ceil(data.timeline.n_rows / data.segments.n_tasks / settings.batch_size / LOCAL_STEPS)
+        # Shares take turns along the cutoffs. Their number is coprime with 24, so each has all hours of day.
+        n_shares = next(number for number in count(needed) if math.gcd(number, 24) == 1)
+        totals = {}
+        for share in range(n_shares):
+            seed = (settings.seed, len(earlier), share)
+            sums = self._local_steps(data, data.cutoffs[share::n_shares], weights, rate, settings.batch_size, seed)
+            if sums:
+                weights = {name: np.asarray(sums[name] / sums["n_train"], np.float32) for name in weights}
+                totals = {name: totals.get(name, 0) + sums[name] for name in ("n_train", "train_error")}
+        scales = data.scales
+
+        def validate(batch: WindowBatch) -> Arrays:
+            inputs = Inputs(batch, scales)
+            return validation_terms(inputs, self.forecast(weights, inputs))
+
+        return weights, epoch_from_sums(totals | sum_windows(data.segments, data.timeline.validation, validate), data)
+
+    def _first_weights(self, data: TrainingData, seed: int) -> Arrays:
+        """Random weights, shaped by one pass over a blank window, and the optimiser's empty state."""
+        shape, layers = data.timeline.shape, Layers({}, np.random.default_rng(seed))
+        covariates = np.zeros((1, len(data.scales) - 1, shape.length), np.float32)
+        self.network(layers, np.zeros((1, shape.encoder), np.float32), covariates, shape.horizon)
+        drawn = {name: weight.value for name, weight in layers.weights.items()}
+        moments = {f"{_ADAM}{kind}.{name}": 0 * values for name, values in drawn.items() for kind in ("mean", "square")}
+        return drawn | moments | {f"{_ADAM}steps": np.zeros((), np.float32)}
+
+    def _local_steps(
+        self, data: TrainingData, cutoffs: range, shared: Arrays, rate: float, batch_size: int, seed: Sequence[int]
+    ) -> Arrays:
+        """The tasks' weights after their own steps, each times its `n_train`, summed with their errors."""
+        scales, shape = data.scales, data.timeline.shape
+
+        def descend(segment_batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+            weights, n_train, error = dict(shared), 0, 0.0
+            shuffle = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+            for batch in iter_windows(segment_batches, shape, cutoffs, batch_size, shuffle):
+                layers = Layers({name: values for name, values in weights.items() if not name.startswith(_ADAM)})
+                forecast = self.trace(layers, Inputs(batch, scales))
+                excess = forecast.value - standardized(batch.future(), scales["y"])
+                found = forecast.gradients(np.sign(excess) / (batch_size * shape.horizon))
+                _adam_step(weights, {name: found[weight] for name, weight in layers.weights.items()}, rate)
+                n_train, error = n_train + len(batch), error + float(np.abs(excess).sum())
+            if n_train:
+                weighted = {name: values * n_train for name, values in weights.items()}
+                yield weighted | {"n_train": np.array(n_train), "train_error": np.array(error)}
+
+        return sum_tasks(data.segments, descend)
+
+
+def _adam_step(weights: Arrays, gradients: Arrays, rate: float) -> None:
+    """Update `weights`, and the running moments kept among them, by one step of Adam (Kingma and Ba, 2015)."""
+    weights[f"{_ADAM}steps"] = steps = weights[f"{_ADAM}steps"] + 1
+    corrected_rate = float(rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps))
+    for name, gradient in gradients.items():
+        mean_name, square_name = f"{_ADAM}mean.{name}", f"{_ADAM}square.{name}"
+        weights[mean_name] = mean = 0.9 * weights[mean_name] + 0.1 * gradient
+        weights[square_name] = square = 0.999 * weights[square_name] + 0.001 * gradient**2
+        weights[name] = weights[name] - corrected_rate * mean / (np.sqrt(square) + 1e-8)

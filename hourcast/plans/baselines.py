@@ -171,3 +171,16 @@ def fit_absolute_error_model(spark: SparkSession, tables: str, settings: Setting
 def _lagged_examples(panel: DataFrame, lags: dict[str, tuple[str, int]]) -> DataFrame:
     """The stored rows that have all the earlier stored rows that `lags` asks for; nothing is filled."""
     return with_lags(panel.withColumn("at", epoch_hour("ds")), ["unique_id"], "at", lags).dropna(subset=list(lags))
+
+
+JOBS = (
+    naive_forecast,
+    pooled_profile_forecast,
+    naive_backtest,
+    basis_forecast,
+    level_forecast,
+    tune_level_smoothing,
+    backtest_model_list,
+    station_regression,
+    fit_absolute_error_model,
+)

@@ -181,3 +181,19 @@ def series_codes(spark: SparkSession, tables: str, settings: Settings = DEFAULTS
 def _covariate_scales(panel: DataFrame, timeline: Timeline) -> DataFrame:
     training = with_calendar(rows_until(panel, timeline.val_cut))
     return scaling.fit_pooled_scales(training, [*weather_of(panel), *CALENDAR])
+
+
+JOBS = (
+    split_cutoffs,
+    station_split_cutoffs,
+    validate_panel,
+    temporal_split,
+    target_windows,
+    covariate_windows,
+    future_covariates,
+    target_scaler_fit,
+    normalize_target,
+    covariate_scaler_fit,
+    scale_covariates,
+    series_codes,
+)

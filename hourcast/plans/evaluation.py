@@ -84,3 +84,17 @@ def _windows(spark: SparkSession, tables: str) -> DataFrame:
 def _newest_cutoff(windows: DataFrame) -> Column:
     """The latest cutoff as a constant, so that filters on it reach the scan."""
     return F.lit(windows.selectExpr("string(max(cutoff))").first()[0]).cast("timestamp_ntz")
+
+
+JOBS = (
+    flatten_predictions,
+    score_forecasts,
+    score_mase,
+    error_by_step,
+    error_quantiles_approx,
+    compare_on_common_windows,
+    best_model_per_series,
+    example_window,
+    prediction_intervals,
+    interval_coverage,
+)

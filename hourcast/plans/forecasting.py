@@ -11,20 +11,24 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.errors import SettingsError
 from hourcast.functions.clock import hour_as_datetime
 from hourcast.models import catalog
 from hourcast.models.baselines import same_hour_yesterday
 from hourcast.models.batches import Arrays, Inputs, WindowBatch
+from hourcast.models.external import OnnxForecaster
 from hourcast.models.family import TrainingData
 from hourcast.models.forecaster import Forecaster, ModelRegistry
 from hourcast.models.linear import LinearFamily
 from hourcast.models.passes import forecast_windows, map_windows, per_step, sum_windows
+from hourcast.operators.panel import weather_of
 from hourcast.operators.scoring import mae, rmse
 from hourcast.operators.segments import Segments
 from hourcast.plans.datasets import panel_and_timeline
-from hourcast.runtime import literal_frame
+from hourcast.runtime import literal_frame, qualify
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources import files
+from hourcast.sources.tables import require_columns
 from hourcast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -42,6 +46,20 @@ def univariate_model_forecast(spark: SparkSession, tables: str, settings: Settin
     return _fit_save_and_predict(spark, tables, settings, catalog.UNIVARIATE)
 
 
+def predict_with_user_model(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:
+    """Predict all test windows with the model in `settings.model_file`, giving it only the inputs it takes."""
+    if not settings.model_file:
+        raise SettingsError("Name the model to predict with in the setting model_file")
+    path = qualify(spark, settings.model_file)
+    panel, timeline = panel_and_timeline(spark, tables, settings)
+    if path.endswith(".npz"):
+        return per_step(Forecaster.load(path).forecast(panel, timeline, timeline.test).drop("last_y"))
+    model = OnnxForecaster.open(path, timeline.shape, weather_of(panel))
+    require_columns(panel, model.columns, f"The panel for the model at {path}")
+    segments = Segments.of(panel, timeline, model.columns, since=timeline.test_cut)
+    return per_step(forecast_windows(segments, timeline.test, model.predict).drop("last_y"))
+
+
 def covariate_model_backtest(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a covariate model once and forecast the back-to-back backtest windows without refitting.
 
@@ -181,3 +199,15 @@ def _parts(model: Forecaster, batch: WindowBatch) -> Arrays:
         totals[source] += term
     base = totals.pop("base") + model.scales["y"].center
     return {"y": actual, "base": base} | {f"from_{source}": total for source, total in totals.items()}
+
+
+JOBS = (
+    covariate_model_forecast,
+    univariate_model_forecast,
+    predict_with_user_model,
+    covariate_model_backtest,
+    full_history_forecast,
+    oracle_weather_gap,
+    daily_retraining,
+    explain_forecasts,
+)

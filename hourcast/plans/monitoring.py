@@ -64,3 +64,17 @@ def _samples(spark: SparkSession, tables: str) -> DataFrame:
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "http_requests")
+
+
+JOBS = (
+    dashboard_request_rate,
+    dashboard_latency_p95,
+    hourly_counter_increase,
+    request_counts,
+    latency_histogram,
+    request_rate_history,
+    latency_p95_history,
+    counter_snapshots,
+    latency_quantiles_approx,
+    label_cardinality_approx,
+)

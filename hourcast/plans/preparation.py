@@ -124,3 +124,17 @@ def fill_provenance(spark: SparkSession, tables: str) -> DataFrame:
 
 def _kept(spark: SparkSession, tables: str) -> DataFrame:
     return first_deliveries(valid_rows(read_table(spark, tables, "observations")))
+
+
+JOBS = (
+    prepare_panel,
+    prepare_panel_causal,
+    prepare_daily_panel,
+    regularize_hourly,
+    refresh_panel,
+    validate_observations,
+    repeated_hours,
+    station_coverage,
+    target_gaps,
+    fill_provenance,
+)

@@ -115,3 +115,17 @@ def _models(settings: Settings) -> tuple[str, ...]:
 
 def _log_lines(spark: SparkSession, tables: str) -> DataFrame:
     return epochs.parse_logs(spread(read_table(spark, tables, "training_logs")))
+
+
+JOBS = (
+    compare_models,
+    compare_recent_runs,
+    latest_runs_per_station,
+    run_metrics_table,
+    station_markdown_reports,
+    log_backtest_runs,
+    read_training_logs,
+    epoch_summary,
+    best_and_last_epoch,
+    early_stop_epoch,
+)

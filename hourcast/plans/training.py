@@ -35,11 +35,13 @@ _SUMMARY = ("naive_mae", *runs.METRICS)
 
 def train_models(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit, save and test the chosen forecasters on the hourly panel, and log one run for each."""
-    names = settings.models or catalog.DEFAULT_MODELS
-    logged = train(Workspace.open(spark, settings), read_panel(spark, tables), names)
-    rows = [(run.params["model"], int(run.metrics["n_points"]), *map(run.metrics.get, _SUMMARY)) for run in logged]
-    schema = ", ".join(["model string", "n_points bigint", *(f"{name} double" for name in _SUMMARY)])
-    return literal_frame(spark, rows, schema)
+    families = catalog.choose_families(settings.models or catalog.DEFAULT_MODELS)
+    return summarize(spark, train(Workspace.open(spark, settings), read_panel(spark, tables), families))
+
+
+def train_neural_forecasters(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit, save and test the four neural forecasters across the cluster, and log one run for each."""
+    return train_models(spark, tables, replace(settings, models=settings.models or catalog.NEURAL_MODELS))
 
 
 def early_stopped_training(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,10 +70,11 @@ def run_stages(workspace: Workspace) -> DataFrame:
     The panel is kept if it was built from the same files, and so is each model that already has a finished
     run on that panel with these settings.
     """
+    families = catalog.choose_families(workspace.settings.models or catalog.DEFAULT_MODELS)
     store = PanelStore(workspace)
     if not store.table.has_mark(ingestion.raw_fingerprint(workspace)):
         ingestion.preprocess(workspace)
-    train(workspace, store.read(), workspace.settings.models or catalog.DEFAULT_MODELS, skip_finished=True)
+    train(workspace, store.read(), families, skip_finished=True)
     counts = ("panel_rows", "n_series", "n_points")
     compared = evaluate(workspace, (*counts, "naive_mae"))
     return compared.withColumns({name: F.col(name).cast("bigint") for name in counts})
@@ -84,14 +87,22 @@ def evaluate(workspace: Workspace, extra_metrics: Sequence[str] = ()) -> DataFra
     return write_comparison(logged, settings.models or catalog.DEFAULT_MODELS, workspace.reports, extra_metrics)
 
 
-def train(workspace: Workspace, panel: DataFrame, names: Sequence[str], skip_finished: bool = False) -> list[Run]:
-    """Train the named models side by side on one cached copy of the panel's segments.
+def summarize(spark: SparkSession, logged: Sequence[Run]) -> DataFrame:
+    """One row per finished run: its model, the steps tested, and its errors beside the last value's."""
+    rows = [(run.params["model"], int(run.metrics["n_points"]), *map(run.metrics.get, _SUMMARY)) for run in logged]
+    schema = ", ".join(["model string", "n_points bigint", *(f"{name} double" for name in _SUMMARY)])
+    return literal_frame(spark, rows, schema)
+
+
+def train(
+    workspace: Workspace, panel: DataFrame, families: Sequence[Family], skip_finished: bool = False
+) -> list[Run]:
+    """Train the families side by side on one cached copy of the panel's segments.
 
     Each run is logged as soon as it ends. A model that fails is logged as such and doesn't stop the others;
     its error is raised once all have ended.
     """
-    families, settings = catalog.choose_families(names), workspace.settings
-    panel = as_panel(panel)
+    settings, panel = workspace.settings, as_panel(panel)
     timeline = Timeline.of(panel, settings.shape)
     require_windows(series_spans(panel), timeline)
     data = TrainingData.of(panel, timeline, timeline.val_cut, *families)
@@ -161,3 +172,6 @@ def _finished_models(log: RunLog, experiment: str, params: dict[str, str]) -> se
     ours = log.read(experiment).where(F.col("status") == runs.FINISHED).selectExpr("*", "params['model'] AS model")
     latest = runs.latest(ours.where(F.col("model").isin(*catalog.FAMILIES)), ["model"])
     return {run.model for run in latest.collect() if params.items() <= run.params.items()}
+
+
+JOBS = (train_models, train_neural_forecasters, early_stopped_training, run_all)

@@ -40,6 +40,7 @@ class Settings:
         models_dir: Where models and their metrics logs go; by default `models` under `data_dir`.
         stations: The stations whose archives are staged and preprocessed; empty means all.
         models: The forecasters to run; empty means the job's usual ones.
+        model_file: A model trained elsewhere: an ONNX file, or a `.npz` saved by this library.
         encoder_hours: Hours of history that a forecaster sees.
         horizon_hours: Hours that it forecasts.
         n_windows: Horizons held out for validation, and again for the test.
@@ -56,6 +57,7 @@ class Settings:
     models_dir: str | None = None
     stations: tuple[int, ...] = ()
     models: tuple[str, ...] = ()
+    model_file: str | None = None
     encoder_hours: int = 168
     horizon_hours: int = 24
     n_windows: int = 7

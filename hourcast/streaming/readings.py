@@ -83,3 +83,6 @@ def stream_naive_forecast(spark: SparkSession, tables: str, settings: Settings =
 
     runner.run(workspace, "live_forecasts", forecasts, publish, stateful=True)
     return current.read()
+
+
+JOBS = (stream_ingest_archives, stream_observation_upsert, stream_naive_forecast)

@@ -51,3 +51,6 @@ def stream_model_comparison(spark: SparkSession, tables: str, settings: Settings
 
     runner.run(workspace, "latest_runs", arriving, merge)
     return table.read()
+
+
+JOBS = (stream_forecast_errors, stream_model_comparison)

@@ -136,3 +136,12 @@ def _keep_counts(
 
     runner.run(workspace, name, log, add_batch)
     return table.read()
+
+
+JOBS = (
+    stream_forecast_responses,
+    stream_request_counts,
+    stream_request_rate,
+    stream_latency_p95,
+    stream_counter_increase,
+)
