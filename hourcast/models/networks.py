@@ -71,7 +71,7 @@ def fusion_transformer(layers: Layers, history: np.ndarray, covariates: np.ndarr
     """Variable selection, an LSTM over past and future, and gated attention (Lim et al., 2021)."""
     count, encoder = history.shape
     variables = covariates.shape[1]
-    selection = softmax(layers.dense("selection", covariates[:, None, :, encoder - 1]))
+    selection = softmax(layers.dense("selection", covariates[:, None, :, encoder - 1], variables))
     channels = matmul(selection * layers.weight("mix", (SELECTED_CHANNELS, variables), 0.1), covariates) * variables
     past = _by_day(concatenate([history[:, None], channels[:, :, :encoder]], 1))
     future = layers.dense("future", _by_day(channels[:, :, encoder:]))
