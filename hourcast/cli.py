@@ -10,15 +10,16 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast import jobs
-from hourcast.errors import HourcastError, SettingsError
+from hourcast.errors import HourcastError, MissingInputError, SettingsError
 from hourcast.functions.text import split_list
 from hourcast.models.catalog import DEFAULT_MODELS, choose_families
 from hourcast.plans import ingestion, training
-from hourcast.runtime import session_builder
+from hourcast.runtime import literal_frame, session_builder
 from hourcast.settings import Settings
 from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.workspace import Workspace
@@ -38,6 +39,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "data_dir": (str, "folder for the raw archives, stored tables and reports"),
     "models_dir": (str, "folder for models and their logs, if not under the data folder"),
     "stations": (numbers, "comma list of the stations to stage and preprocess"),
+    "received_since": (datetime.fromisoformat, "observations received from this time on are new to a refresh"),
     "models": (names, "comma list of forecasters"),
     "model_file": (str, "a model trained elsewhere (.onnx or .npz)"),
     "encoder_hours": (int, "hours of history per window"),
@@ -45,6 +47,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "n_windows": (int, "horizons held out for validation, and again for the test"),
     "epochs": (int, "most passes over the training windows"),
     "batch_size": (int, "windows per gradient step of a network"),
+    "max_steps": (int, "gradient steps after which a network starts no further epoch"),
     "seed": (int, "seed of the networks"),
     "experiment": (str, "experiment under which runs are logged and compared"),
     "buckets": (int, "hash partitions of the tables keyed by series"),
@@ -68,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.output:
             result.write.parquet(arguments.output)
         else:
-            result.show(truncate=40)
+            result.show(truncate=160)
     except HourcastError as error:
         print(f"hourcast: {error}", file=sys.stderr)
         return 1
@@ -108,6 +111,21 @@ def _job(spark: SparkSession, settings: Settings, arguments: argparse.Namespace)
     return jobs.run_job(arguments.name, spark, arguments.tables, settings)
 
 
+def _show(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
+    """Show a stored table, or export it as plain Parquet with --output."""
+    workspace = Workspace.open(spark, settings)
+    stored = workspace.stored_tables()
+    if arguments.table not in stored:
+        raise MissingInputError(f"No table {arguments.table!r} is stored; there are: {', '.join(stored) or 'none'}")
+    return PanelStore(workspace).read() if arguments.table == "panel" else stored[arguments.table].read()
+
+
+def _stale(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
+    """List the data folders that no stored table reads any more, for a retention job to remove."""
+    tables = Workspace.open(spark, settings).stored_tables().values()
+    return literal_frame(spark, [(folder,) for table in tables for folder in table.stale_folders()], "folder string")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", help="new folder for the whole result as Parquet, instead of showing it")
@@ -132,5 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name", help="one of the names that `hourcast jobs` lists")
     job.add_argument("--tables", required=True, help=tables)
+    add("show", _show).add_argument("table", help="the table's name, such as panel")
+    add("stale", _stale)
     commands.add_parser("jobs", help="List all jobs.")
     return parser

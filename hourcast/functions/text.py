@@ -22,4 +22,4 @@ def list_pieces(text: Column | str) -> Column:
 
 def file_stem(key: Column) -> Column:
     """A file name for any key: the key itself if it is short and plain, else its SHA-256."""
-    return F.when(key.rlike(r"\A[a-z0-9][a-z0-9_-]{0,62}\z"), key).otherwise(F.sha2(key, 256))
+    return F.when(key.rlike(r"\A\p{Alnum}[\w-]{0,62}\z"), key).otherwise(F.sha2(key, 256))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 from hourcast.functions.clock import HOURS_PER_DAY
 from hourcast.models.batches import WINDOWS_PER_BATCH, WindowBatch
 from hourcast.models.forecaster import Forecaster
-from hourcast.runtime import ship_package
+from hourcast.operators.joins import attach
+from hourcast.runtime import checkpoint, ship_package
 
 UNKNOWN_MODEL = "unknown model"
 SHORT_HISTORY = "payload.series must cover a day"
@@ -76,16 +76,16 @@ def predict_requests(routed: DataFrame, models: Mapping[str, Forecaster]) -> Dat
     return routed.mapInArrow(predict, result.schema)
 
 
-def with_bounds(predicted: DataFrame, bands: Mapping[str, list[list[float]]]) -> DataFrame:
+def with_bounds(predicted: DataFrame, bands: DataFrame) -> DataFrame:
     """Replace `yhat` by `forecast`, whose entries have `lower` and `upper` at the steps that `bands` covers.
 
-    `bands` holds each model's low and high residual per step.
+    `bands` holds the `low` and `high` residual of each `model` at every `step` of its horizon.
     """
-    own = F.from_json(F.lit(json.dumps(bands)), "map<string, array<array<double>>>")[F.col("model")]
-    bounds = "value + get(band, i)[0] AS lower, value + get(band, i)[1] AS upper"
+    per_model = bands.groupBy("model").agg(F.expr("sort_array(collect_list(struct(step, low, high))) AS band"))
+    bounds = "value + get(band, i).low AS lower, value + get(band, i).high AS upper"
     entry = f"struct(string(cutoff + (i + 1) * INTERVAL 1 HOUR) AS ds, value AS yhat, {bounds})"
     forecast = f"transform(yhat, (value, i) -> {entry}) AS forecast"
-    return predicted.withColumn("band", own).selectExpr("*", forecast).drop("band", "yhat")
+    return attach(predicted, checkpoint(per_model), ["model"]).selectExpr("*", forecast).drop("band", "yhat")
 
 
 def _with_yhat(requests: pa.RecordBatch, forecasts: list[np.ndarray | None]) -> pa.RecordBatch:

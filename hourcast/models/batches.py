@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,23 +10,31 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from hourcast.functions.calendar import CALENDAR, PERIODS
+from hourcast.functions.clock import HOURS_PER_DAY
 from hourcast.operators.scaling import Scale
 from hourcast.settings import WindowShape
 
 Arrays = dict[str, np.ndarray]
 
 # Few enough for a batch's arrays to stay in the processor's cache.
-WINDOWS_PER_BATCH = 512
+WINDOWS_PER_BATCH = 1024
+
+# Covariates far outside the training range, such as a month never seen, are limited to this many deviations.
+COVARIATE_LIMIT = 5.0
 
 _EPOCH_WEEKDAY = 3
 
 
 class _Hours(dict):
-    """The hours of many segments end to end, by column. Calendar columns are computed on first use."""
+    """The hours of many segments end to end, by column. Calendar columns are computed on first use.
+
+    An hour lies in many windows, so whatever can be worked out per hour is done once and kept in `derived`.
+    """
 
     def __init__(self, columns: Arrays, epoch_hours: np.ndarray) -> None:
         super().__init__(columns)
         self.epoch_hours = epoch_hours
+        self.derived: dict[tuple, np.ndarray] = {}
 
     def __missing__(self, name: str) -> np.ndarray:
         cycle, _, wave = name.partition("_")
@@ -35,9 +43,9 @@ class _Hours(dict):
         if wave:
             values = getattr(np, wave)(2 * np.pi * self[cycle] / PERIODS[cycle])
         elif cycle == "hour":
-            values = self.epoch_hours % 24
+            values = self.epoch_hours % HOURS_PER_DAY
         elif cycle == "dow":
-            values = (self.epoch_hours // 24 + _EPOCH_WEEKDAY) % 7
+            values = (self.epoch_hours // HOURS_PER_DAY + _EPOCH_WEEKDAY) % 7
         else:
             values = self.epoch_hours.astype("datetime64[h]").astype("datetime64[M]").astype(int) % 12 + 1
         self[name] = values.astype(np.float32)
@@ -69,15 +77,23 @@ class WindowBatch:
 
     def past(self, column: str = "y") -> np.ndarray:
         """The values through the cutoff, oldest first."""
-        return sliding_window_view(self.hours[column], self.shape.encoder)[self.now + 1 - self.shape.encoder]
+        return self.between(self.hours[column], 1 - self.shape.encoder, 0)
 
     def future(self, column: str = "y") -> np.ndarray:
         """The values after the cutoff."""
-        return sliding_window_view(self.hours[column], self.shape.horizon)[self.now + 1]
+        return self.between(self.hours[column], 1, self.shape.horizon)
 
     def whole(self, column: str) -> np.ndarray:
         """Past and future together."""
-        return sliding_window_view(self.hours[column], self.shape.length)[self.now + 1 - self.shape.encoder]
+        return self.between(self.hours[column], 1 - self.shape.encoder, self.shape.horizon)
+
+    def last(self) -> np.ndarray:
+        """The target at the cutoff, as (window, 1)."""
+        return self.between(self.hours["y"], 0, 0)
+
+    def between(self, hourly: np.ndarray, first: int, last: int) -> np.ndarray:
+        """From values as (..., hour), those `first` to `last` hours after each cutoff as (window, ..., hour)."""
+        return np.moveaxis(sliding_window_view(hourly, last - first + 1, axis=-1), -2, 0)[self.now + first]
 
 
 @dataclass(frozen=True)
@@ -95,18 +111,39 @@ class Inputs:
     def calendar(self) -> list[str]:
         return [name for name in self.scales if name in CALENDAR]
 
-    def past(self, column: str = "y") -> np.ndarray:
-        return standardized(self.batch.past(column), self.scales[column])
-
-    def future(self, column: str) -> np.ndarray:
-        if column == "y":
-            raise ValueError("The target after the cutoff is no input")
-        return standardized(self.batch.future(column), self.scales[column])
+    def history(self) -> np.ndarray:
+        """The target through the cutoff."""
+        return standardized(self.batch.past(), self.scales["y"])
 
     def covariates(self) -> np.ndarray:
-        """All covariates over past and future hours, as (window, covariate, hour)."""
-        names = self.weather + self.calendar
-        return np.stack([standardized(self.batch.whole(name), self.scales[name]) for name in names], axis=1)
+        """Weather, then calendar, over past and future hours, as (window, covariate, hour)."""
+        shape = self.batch.shape
+        return self.batch.between(self._once(self._hourly_covariates), 1 - shape.encoder, shape.horizon)
+
+    def anomalies(self) -> np.ndarray:
+        """As `covariates` from the cutoff on, with the weather less its mean at that hour on the days before."""
+        return self.batch.between(self._once(self._hourly_anomalies), 0, self.batch.shape.horizon)
+
+    def _once(self, compute: Callable[[], np.ndarray]) -> np.ndarray:
+        derived, key = self.batch.hours.derived, (compute.__name__, *self.scales.items())
+        if key not in derived:
+            derived[key] = compute()
+        return derived[key]
+
+    def _hourly_covariates(self) -> np.ndarray:
+        hours, names = self.batch.hours, self.weather + self.calendar
+        values = np.empty((len(names), len(hours.epoch_hours)), np.float32)
+        for row, name in enumerate(names):
+            values[row] = standardized(hours[name], self.scales[name]).clip(-COVARIATE_LIMIT, COVARIATE_LIMIT)
+        return values
+
+    def _hourly_anomalies(self) -> np.ndarray:
+        values, lags = self._hourly_covariates(), range(HOURS_PER_DAY, self.batch.shape.encoder, HOURS_PER_DAY)
+        weather = values[: len(self.weather)]
+        shares = weather / max(len(lags), 1)
+        for lag in lags:
+            weather[:, lag:] -= shares[:, :-lag]
+        return values
 
 
 def standardized(values: np.ndarray, scale: Scale) -> np.ndarray:

@@ -11,23 +11,29 @@ from pyspark.sql import DataFrame
 
 from hourcast.errors import TrainingError
 from hourcast.functions.calendar import CALENDAR
-from hourcast.models.batches import Arrays, Inputs, standardized
+from hourcast.models.batches import Arrays, Inputs
 from hourcast.operators.panel import weather_of, with_calendar
 from hourcast.operators.scaling import Scale, collect_scales, fit_pooled_scales
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline, rows_until
 from hourcast.settings import Settings
 
+VALIDATION_METRICS = ("val_mae", "val_rmse", "val_mape", "val_smape", "val_mase")
+
 
 @dataclass(frozen=True)
 class Epoch:
-    """The outcome of one pass over the training windows. Losses are mean absolute errors in `y`'s units."""
+    """The outcome of one pass over the training windows. Losses are mean absolute errors in `y`'s units.
+
+    `val_metrics` holds the further `VALIDATION_METRICS` by name.
+    """
 
     n_train: int
     n_validation: int
     naive_loss: float
     train_loss: float
     val_loss: float
+    val_metrics: dict[str, float]
 
 
 class Family(Protocol):
@@ -40,6 +46,9 @@ class Family(Protocol):
     def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
         """The standardised target as (window, step)."""
 
+    def has_budget(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
+        """Whether the settings allow another epoch after the `earlier` ones."""
+
     def run_epoch(
         self, data: TrainingData, weights: Arrays | None, earlier: Sequence[Epoch], settings: Settings
     ) -> tuple[Arrays, Epoch]:
@@ -84,26 +93,36 @@ class TrainingData:
 
 
 def epoch_from_sums(sums: Arrays, data: TrainingData) -> Epoch:
-    """An epoch's outcome from the window counts and summed standardised errors of both splits."""
+    """An epoch's outcome from `n_train`, the summed standardised `train_error`, and the `validation_terms`."""
     empty = [split for split in ("train", "validation") if f"n_{split}" not in sums]
     if empty:
         raise data.timeline.empty_split_error(*empty)
-    n_train, n_validation = int(sums["n_train"]), int(sums["n_validation"])
-    unit = data.scales["y"].scale / data.timeline.shape.horizon
-    return Epoch(
-        n_train,
-        n_validation,
-        naive_loss=float(sums["naive_error"].sum() * unit / n_validation),
-        train_loss=float(sums["train_error"].sum() * unit / n_train),
-        val_loss=float(sums["val_error"].sum() * unit / n_validation),
-    )
-
-
-def validation_terms(inputs: Inputs, forecast: np.ndarray) -> Arrays:
-    """One batch's share of the validation sums that `epoch_from_sums` reads."""
-    actual = standardized(inputs.batch.future(), inputs.scales["y"])
-    return {
-        "n_validation": np.array(len(actual)),
-        "val_error": np.abs(actual - forecast).sum(),
-        "naive_error": np.abs(actual - inputs.past()[:, -1:]).sum(),
+
+    def mean(name: str) -> float:
+        total, count = sums[name]
+        return float(total / count) if count else float("nan")
+
+    n_train = int(sums["n_train"])
+    train_loss = float(sums["train_error"].sum() * data.scales["y"].scale / data.timeline.shape.horizon / n_train)
+    metrics = {name: mean(name) for name in VALIDATION_METRICS} | {"val_rmse": mean("val_rmse") ** 0.5}
+    return Epoch(n_train, int(sums["n_validation"]), mean("naive_loss"), train_loss, mean("val_mae"), metrics)
+
+
+def validation_terms(inputs: Inputs, standardized_forecast: np.ndarray) -> Arrays:
+    """One batch's windows, and the sum and count of each metric's terms; a term that divides by 0 is left out."""
+    batch, (center, scale) = inputs.batch, inputs.scales["y"]
+    actual, forecast = batch.future().astype(np.float64), standardized_forecast * scale + center
+    errors = np.abs(actual - forecast)
+    fractions = {
+        "naive_loss": (np.abs(actual - batch.last()), 1),
+        "val_mae": (errors, 1),
+        "val_rmse": (errors**2, 1),
+        "val_mape": (errors, np.abs(actual)),
+        "val_smape": (2 * errors, np.abs(actual) + np.abs(forecast)),
+        "val_mase": (errors, np.abs(np.diff(batch.past())).mean(axis=1, keepdims=True)),
     }
+    terms = {"n_validation": np.array(len(batch))}
+    for name, (above, below) in fractions.items():
+        defined = np.broadcast_to(below, above.shape) > 0
+        terms[name] = np.array([np.divide(above, below, np.zeros_like(above), where=defined).sum(), defined.sum()])
+    return terms

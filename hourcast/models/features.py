@@ -3,10 +3,13 @@
 A history summary returns an anchor, which is a sensible forecast by itself, and features from which the
 model learns to correct it. Features are differences within the window, so one model serves series at any
 level, those it never saw included. Each is (window, step), or (window, 1) if it is the same at all steps.
+A summary must be linear in the history: it is run once on the unit histories, and then applied as a matrix.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -23,11 +26,69 @@ LEVEL_GAINS = (0.02, 0.15, 0.8)
 SEASON_GAIN = 0.15
 
 Summary = tuple[np.ndarray, Arrays]
+Summarizer = Callable[[np.ndarray, int], Summary]
+FeatureKey = tuple[str, str]
+
+
+@dataclass(frozen=True)
+class Design:
+    """A batch's anchor and features. Coefficients for it are (step, feature), the shared features first.
+
+    Attributes:
+        shared: The features that are the same at all steps, as (window, feature).
+        stepwise: The others, as (window, feature, step).
+        keys: Each feature's source (base, history, weather or calendar) and name.
+    """
+
+    anchor: np.ndarray
+    shared: np.ndarray
+    stepwise: np.ndarray
+    keys: list[FeatureKey]
+
+    @classmethod
+    def of(cls, inputs: Inputs, summarize: Summarizer) -> Design:
+        history, anomalies, horizon = inputs.history(), inputs.anomalies(), inputs.batch.shape.horizon
+        anchor, shared, stepwise = _as_matrices(summarize, history.shape[1], horizon)
+        intercept, weather_now = np.ones((len(history), 1), np.float32), anomalies[:, : len(inputs.weather), 0]
+        return cls(
+            history @ anchor,
+            np.hstack([intercept, history @ np.hstack(list(shared.values())), weather_now]),
+            np.hstack([*((history @ matrix)[:, None] for matrix in stepwise.values()), anomalies[:, :, 1:]]),
+            [
+                ("base", "intercept"),
+                *(("history", name) for name in shared),
+                *(("weather", f"{name}_at_cutoff") for name in inputs.weather),
+                *(("history", name) for name in stepwise),
+                *(("weather", name) for name in inputs.weather),
+                *(("calendar", name) for name in inputs.calendar),
+            ],
+        )
+
+    def forecast(self, coefficients: np.ndarray) -> np.ndarray:
+        of_shared, of_stepwise = np.vsplit(coefficients.T.astype(np.float32, order="C"), [self.shared.shape[1]])
+        return self.anchor + self.shared @ of_shared + np.einsum("wfs,fs->ws", self.stepwise, of_stepwise)
+
+    def terms(self, coefficients: np.ndarray) -> dict[FeatureKey, np.ndarray]:
+        """The summands of `forecast`, each (window, step)."""
+        features = zip(self.keys, [*self.shared.T[:, :, None], *self.stepwise.swapaxes(0, 1)], strict=True)
+        weighted = {key: values * coefficients[:, index] for index, (key, values) in enumerate(features)}
+        return {("history", "anchor"): self.anchor} | weighted
+
+    def project(self, values: np.ndarray) -> np.ndarray:
+        """Each feature's sum of products with `values`, which are (window, step), as (step, feature)."""
+        return np.vstack([self.shared.T @ values, np.einsum("wfs,ws->fs", self.stepwise, values)]).T
+
+    def gram(self) -> np.ndarray:
+        """The features' sums of products with each other, as (step, feature, feature)."""
+        by_step = np.ascontiguousarray(self.stepwise.T)
+        mixed = by_step @ self.shared
+        shared = np.repeat([self.shared.T @ self.shared], len(by_step), axis=0)
+        return np.block([[shared, mixed.mT], [mixed, by_step @ by_step.mT]])
 
 
 def profile_summary(history: np.ndarray, horizon: int) -> Summary:
     """The window's mean day, and how the latest hours departed from it."""
-    usual_day = _mean_day(history)
+    usual_day = mean_day(history)
     departures = history[:, -HOURS_PER_DAY:] - usual_day
     anchor = same_hour_yesterday(usual_day, horizon)
     return anchor, {
@@ -53,24 +114,14 @@ def basis_summary(history: np.ndarray, horizon: int) -> Summary:
 
 def recurrent_summary(history: np.ndarray, horizon: int) -> Summary:
     """The final states of slow and fast level-and-season smoothers that have read the window hour by hour."""
-    anchor, *faster = (history @ _smoother_map(history.shape[1], horizon, gain) for gain in LEVEL_GAINS)
+    anchor, *faster = (_smoothed(history, horizon, gain) for gain in LEVEL_GAINS)
     features = {f"smoother_{gain}": state - anchor for gain, state in zip(LEVEL_GAINS[1:], faster, strict=True)}
     level = anchor.mean(axis=1, keepdims=True)
     return anchor, features | {"level": level - history.mean(axis=1, keepdims=True), "season": anchor - level}
 
 
-def weather_features(inputs: Inputs) -> Arrays:
-    """How each weather covariate departs from its mean day, at the cutoff and at the forecast hour."""
-    features = {}
-    for name in inputs.weather:
-        past, future = inputs.past(name), inputs.future(name)
-        usual_day = _mean_day(past)
-        features[name] = future - same_hour_yesterday(usual_day, future.shape[1])
-        features[f"{name}_at_cutoff"] = past[:, -1:] - usual_day[:, -1:]
-    return features
-
-
-def _mean_day(history: np.ndarray) -> np.ndarray:
+def mean_day(history: np.ndarray) -> np.ndarray:
+    """The mean of the history's whole days, which end at the cutoff, as (window, hour of such a day)."""
     day = min(HOURS_PER_DAY, history.shape[1])
     return history[:, history.shape[1] % day :].reshape(len(history), -1, day).mean(axis=1)
 
@@ -79,16 +130,23 @@ def _recent(values: np.ndarray, label: str) -> Arrays:
     return {f"{label}_last_{hours}h": values[:, -hours:].mean(axis=1, keepdims=True) for hours in RECENT_HOURS}
 
 
-@cache
-def _smoother_map(encoder: int, horizon: int, level_gain: float) -> np.ndarray:
-    """Additive Holt-Winters smoothing as a matrix: being linear, it is run once on the unit histories."""
-    unit = np.eye(encoder)
-    season = _mean_day(unit)
+def _smoothed(history: np.ndarray, horizon: int, level_gain: float) -> np.ndarray:
+    """The forecast of additive Holt-Winters smoothing, started from the mean day."""
+    season = mean_day(history)
     level = season.mean(axis=1)
     season -= level[:, None]
-    for hour in range(encoder):
-        slot = (hour - encoder) % season.shape[1]
-        error = unit[:, hour] - level - season[:, slot]
+    for hour in range(-history.shape[1], 0):
+        slot = hour % season.shape[1]
+        error = history[:, hour] - level - season[:, slot]
         level += level_gain * error
         season[:, slot] += SEASON_GAIN * (1 - level_gain) * error
-    return same_hour_yesterday(level[:, None] + season, horizon).astype(np.float32)
+    return same_hour_yesterday(level[:, None] + season, horizon)
+
+
+@cache
+def _as_matrices(summarize: Summarizer, encoder: int, horizon: int) -> tuple[np.ndarray, Arrays, Arrays]:
+    """The matrices that take a history to its anchor, its shared features and its stepwise ones."""
+    anchor, features = summarize(np.eye(encoder), horizon)
+    shared = {name: matrix.astype(np.float32) for name, matrix in features.items() if matrix.shape[1] == 1}
+    stepwise = {name: matrix.astype(np.float32) for name, matrix in features.items() if name not in shared}
+    return anchor.astype(np.float32), shared, stepwise

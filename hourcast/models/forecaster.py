@@ -16,7 +16,7 @@ from hourcast.models.batches import Arrays, Inputs, WindowBatch
 from hourcast.models.catalog import FAMILIES
 from hourcast.models.family import Family, TrainingData
 from hourcast.models.linear import LinearFamily
-from hourcast.models.passes import forecast_windows, pack, unpack
+from hourcast.models.passes import forecast_windows, map_windows, pack, unpack
 from hourcast.operators.scaling import Scale
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline
@@ -83,6 +83,21 @@ class Forecaster:
         return forecast_windows(self.segments(panel, timeline, cutoffs.start), cutoffs, self.predict)
 
 
+def forecast_with_all(
+    models: Mapping[str, Forecaster], panel: DataFrame, timeline: Timeline, cutoffs: range
+) -> DataFrame:
+    """`Forecaster.forecast` for several models in one pass, with one row per `model` and window."""
+
+    def compute(batch: WindowBatch) -> Arrays:
+        return {"y": batch.future()} | {name: model.predict(batch) for name, model in models.items()}
+
+    for model in models.values():
+        model.check_fits(panel, timeline)
+    columns = sorted({name for model in models.values() for name in model.columns})
+    windows = map_windows(Segments.of(panel, timeline, columns, cutoffs.start), cutoffs, compute, (), ["y", *models])
+    return windows.unpivot(["unique_id", "cutoff", "y"], list(models), "model", "yhat")
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """Saved forecasters at `<root>/<name>/version_<n>.npz`. The highest version is the current one."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from graphlib import TopologicalSorter
+from itertools import count
 
 import numpy as np
 
 Pullback = Callable[[np.ndarray], np.ndarray]
 
+_serials = count()
+
 
 class Traced:
     """A value with its sources, each paired with the function that carries a gradient back to it."""
@@ -17,6 +19,7 @@ class Traced:
 
     def __init__(self, value: np.ndarray, *sources: tuple[Operand, Pullback]) -> None:
         self.value = value
+        self.serial = next(_serials)
         self.sources = [(source, pullback) for source, pullback in sources if isinstance(source, Traced)]
 
     @property
@@ -53,16 +56,14 @@ class Traced:
 
     def gradients(self, own: np.ndarray) -> dict[Traced, np.ndarray]:
         """Given a loss's gradient with respect to this value, its gradient for all that this came from."""
-        graph, pending = {}, [self]
+        found, pending = {self: own}, {self}
         while pending:
-            if (node := pending.pop()) not in graph:
-                graph[node] = [source for source, _ in node.sources]
-                pending += graph[node]
-        found = {self: own}
-        for node in reversed(list(TopologicalSorter(graph).static_order())):
+            # A value is newer than its sources, so the newest pending one has received all its shares.
+            pending.remove(node := max(pending, key=lambda traced: traced.serial))
             for source, pullback in node.sources:
                 share = _sum_to_shape(pullback(found[node]), source.shape)
                 found[source] = found[source] + share if source in found else share
+                pending.add(source)
         return found
 
 

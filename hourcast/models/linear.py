@@ -6,7 +6,7 @@ gives the least-squares fit; each further epoch moves it towards the least absol
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from hourcast.models.batches import Arrays, Inputs, WindowBatch, iter_windows, standardized
 from hourcast.models.family import Epoch, TrainingData, epoch_from_sums, validation_terms
-from hourcast.models.features import Summary, weather_features
+from hourcast.models.features import Design, FeatureKey, Summarizer
 from hourcast.models.passes import sum_tasks, sum_windows
 from hourcast.settings import Settings
 
@@ -23,26 +23,25 @@ from hourcast.settings import Settings
 RIDGE = 1.0
 RIDGE_PER_WINDOW = 1e-6
 
-FeatureKey = tuple[str, str]
-
 
 @dataclass(frozen=True)
 class LinearFamily:
     """Corrects the anchor of a history summary by a weighted sum of features."""
 
     name: str
-    summarize: Callable[[np.ndarray, int], Summary]
+    summarize: Summarizer
     sees_weather: bool = False
     sees_calendar: bool = False
 
     def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
-        return sum(self.contributions(weights, inputs).values())
+        return Design.of(inputs, self.summarize).forecast(weights["coefficients"])
 
     def contributions(self, weights: Arrays, inputs: Inputs) -> dict[FeatureKey, np.ndarray]:
         """The terms of the forecast, each (window, step), by source and feature."""
-        anchor, features = self._features(inputs)
-        columns = zip(features.items(), weights["coefficients"].T, strict=True)
-        return {("history", "anchor"): anchor} | {key: values * factor for (key, values), factor in columns}
+        return Design.of(inputs, self.summarize).terms(weights["coefficients"])
+
+    def has_budget(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
+        return len(earlier) < settings.epochs
 
     def fit(self, data: TrainingData, earlier: Arrays | None = None) -> Arrays:
         """The least-squares weights for `data`'s windows.
@@ -53,10 +52,9 @@ class LinearFamily:
         scales = data.scales
 
         def normal_equations(batch: WindowBatch) -> Arrays:
-            anchor, design = self._design(Inputs(batch, scales))
-            remainder = standardized(batch.future(), scales["y"]) - anchor
-            gram = design @ design.swapaxes(1, 2)
-            return {"n_train": np.array(len(batch)), "gram": gram, "moments": _project(design, remainder)}
+            design = Design.of(Inputs(batch, scales), self.summarize)
+            remainder = standardized(batch.future(), scales["y"]) - design.anchor
+            return {"n_train": np.array(len(batch)), "gram": design.gram(), "moments": design.project(remainder)}
 
         sums = sum_windows(data.segments, data.cutoffs, normal_equations)
         if earlier:
@@ -74,19 +72,17 @@ class LinearFamily:
         distribution of the same mean error.
         """
         weights = self.fit(data) if weights is None else weights | {"coefficients": weights["next"]}
-        coefficients = weights["coefficients"].astype(np.float32)
         scales, shape, cutoffs, held_out = data.scales, data.timeline.shape, data.cutoffs, data.timeline.validation
 
         def terms(segment_batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
             for segments in segment_batches:
                 for batch in iter_windows([segments], shape, cutoffs):
-                    anchor, design = self._design(Inputs(batch, scales))
-                    forecast = anchor + (coefficients[:, None] @ design)[:, 0].T
-                    residual = standardized(batch.future(), scales["y"]) - forecast
+                    design = Design.of(Inputs(batch, scales), self.summarize)
+                    residual = standardized(batch.future(), scales["y"]) - design.forecast(weights["coefficients"])
                     yield {
                         "n_train": np.array(len(batch)),
                         "train_error": np.abs(residual).sum(axis=0),
-                        "descent": _project(design, np.sign(residual)),
+                        "descent": design.project(np.sign(residual)),
                     }
                 for batch in iter_windows([segments], shape, held_out):
                     inputs = Inputs(batch, scales)
@@ -97,29 +93,6 @@ class LinearFamily:
         step = _solve(weights, sums["descent"]) * (sums["train_error"] / sums["n_train"])[:, None]
         return weights | {"next": weights["coefficients"] + step}, outcome
 
-    def _features(self, inputs: Inputs) -> tuple[np.ndarray, dict[FeatureKey, np.ndarray]]:
-        anchor, history = self.summarize(inputs.past(), inputs.batch.shape.horizon)
-        sources = {
-            "base": {"intercept": np.ones((len(anchor), 1), np.float32)},
-            "history": history,
-            "weather": weather_features(inputs),
-            "calendar": {name: inputs.future(name) for name in inputs.calendar},
-        }
-        return anchor, {(source, name): x for source, named in sources.items() for name, x in named.items()}
-
-    def _design(self, inputs: Inputs) -> tuple[np.ndarray, np.ndarray]:
-        """The anchor, and the features as (step, feature, window)."""
-        anchor, features = self._features(inputs)
-        design = np.empty((anchor.shape[1], len(features), len(anchor)), np.float32)
-        for index, values in enumerate(features.values()):
-            design[:, index] = values.T
-        return anchor, design
-
-
-def _project(design: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Per step, each feature's sum of products with `values`, which are (window, step)."""
-    return (design @ np.ascontiguousarray(values.T, np.float32)[:, :, None])[:, :, 0]
-
 
 def _solve(equations: Arrays, right_sides: np.ndarray) -> np.ndarray:
     penalty = (RIDGE + RIDGE_PER_WINDOW * equations["n_train"]) * np.eye(right_sides.shape[1])

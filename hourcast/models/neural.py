@@ -16,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
+from hourcast.functions.clock import HOURS_PER_DAY
+from hourcast.models.baselines import same_hour_yesterday
 from hourcast.models.batches import Arrays, Inputs, WindowBatch, iter_windows, standardized
 from hourcast.models.family import Epoch, TrainingData, epoch_from_sums, validation_terms
-from hourcast.models.features import profile_summary
+from hourcast.models.features import mean_day
 from hourcast.models.gradients import Traced
 from hourcast.models.networks import Layers, Network
 from hourcast.models.passes import sum_tasks, sum_windows
@@ -29,8 +31,6 @@ LEARNING_RATE = 3e-3
 PLATEAU_DECAY = 0.5
 # About the most steps that a task takes between two averagings; more would let the tasks drift apart.
 LOCAL_STEPS = 100
-# Covariates far outside the training range, such as a month never seen, are limited to this many deviations.
-INPUT_LIMIT = 5.0
 
 _ADAM = "adam."
 
@@ -49,15 +49,19 @@ class NeuralFamily:
 
     def trace(self, layers: Layers, inputs: Inputs) -> Traced:
         """The forecast, with what is needed for its gradients."""
-        history, horizon = inputs.past(), inputs.batch.shape.horizon
+        history, horizon = inputs.history(), inputs.batch.shape.horizon
         covariates = None
         if self.sees_weather or self.sees_calendar:
             covariates = inputs.covariates()
             covariates -= covariates[:, :, : history.shape[1]].mean(axis=2, keepdims=True)
-            covariates.clip(-INPUT_LIMIT, INPUT_LIMIT, out=covariates)
-        anchor, _ = profile_summary(history, horizon)
+        anchor = same_hour_yesterday(mean_day(history), horizon)
         return self.network(layers, history - history.mean(axis=1, keepdims=True), covariates, horizon) + anchor
 
+    def has_budget(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
+        """Epochs are always whole, so every window is learned from; the larger the panel, the fewer it takes."""
+        steps = sum(epoch.n_train for epoch in earlier) / settings.batch_size
+        return len(earlier) < settings.epochs and steps < settings.max_steps
+
     def run_epoch(
         self, data: TrainingData, weights: Arrays | None, earlier: Sequence[Epoch], settings: Settings
     ) -> tuple[Arrays, Epoch]:
@@ -68,7 +72,7 @@ class NeuralFamily:
         rate = LEARNING_RATE * PLATEAU_DECAY**setbacks
         needed = math.ceil(data.timeline.n_rows / data.segments.n_tasks / settings.batch_size / LOCAL_STEPS)
         # Shares take turns along the cutoffs. Their number is coprime with 24, so each has all hours of day.
-        n_shares = next(number for number in count(needed) if math.gcd(number, 24) == 1)
+        n_shares = next(number for number in count(needed) if math.gcd(number, HOURS_PER_DAY) == 1)
         totals = {}
         for share in range(n_shares):
             seed = (settings.seed, len(earlier), share)
@@ -82,7 +86,9 @@ class NeuralFamily:
             inputs = Inputs(batch, scales)
             return validation_terms(inputs, self.forecast(weights, inputs))
 
-        return weights, epoch_from_sums(totals | sum_windows(data.segments, data.timeline.validation, validate), data)
+        held_out = data.timeline.validation
+        validated = sum_windows(data.segments.since(held_out.start), held_out, validate)
+        return weights, epoch_from_sums(totals | validated, data)
 
     def _first_weights(self, data: TrainingData, seed: int) -> Arrays:
         """Random weights, shaped by one pass over a blank window, and the optimiser's empty state."""

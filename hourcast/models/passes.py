@@ -18,6 +18,8 @@ from hourcast.runtime import ship_package
 # The most partial sums that are added up in one place.
 FAN_IN = 64
 
+WINDOW_ERRORS = ("mae", "mse", "naive_mae")
+
 
 def map_windows(
     segments: Segments,
@@ -41,15 +43,20 @@ def map_windows(
     return rows.withColumn("cutoff", hour_start("cutoff"))
 
 
-def forecast_windows(
-    segments: Segments, cutoffs: range, predict: Callable[[WindowBatch], np.ndarray]
-) -> DataFrame:
-    """One row per window: `last_y`, the target at its cutoff, and the arrays `y` and `yhat`."""
+def forecast_windows(segments: Segments, cutoffs: range, predict: Callable[[WindowBatch], np.ndarray]) -> DataFrame:
+    """One row per window, with the arrays `y` and `yhat`."""
 
     def compute(batch: WindowBatch) -> Arrays:
-        return {"last_y": batch.past()[:, -1], "y": batch.future(), "yhat": predict(batch)}
+        return {"y": batch.future(), "yhat": predict(batch)}
+
+    return map_windows(segments, cutoffs, compute, vectors=["y", "yhat"])
+
 
-    return map_windows(segments, cutoffs, compute, scalars=["last_y"], vectors=["y", "yhat"])
+def window_errors(batch: WindowBatch, forecast: np.ndarray) -> Arrays:
+    """Each window's `WINDOW_ERRORS`: the mean absolute and squared error, and the last value's absolute one."""
+    actual = batch.future().astype(np.float64)
+    errors = (np.abs(actual - forecast), (actual - forecast) ** 2, np.abs(actual - batch.last()))
+    return {name: values.mean(axis=1) for name, values in zip(WINDOW_ERRORS, errors, strict=True)}
 
 
 def per_step(windows: DataFrame) -> DataFrame:

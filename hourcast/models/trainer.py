@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from hourcast.errors import TrainingError
-from hourcast.models.family import Epoch, Family, TrainingData
+from hourcast.models.family import VALIDATION_METRICS, Epoch, Family, TrainingData
 from hourcast.models.forecaster import Forecaster, numbered_versions
 from hourcast.operators.epochs import PATIENCE
 from hourcast.settings import Settings
@@ -47,7 +47,7 @@ def fingerprint(data: TrainingData, settings: Settings) -> str:
 
 
 def train(family: Family, data: TrainingData, inputs: str, models_dir: str, settings: Settings) -> Training:
-    """Run up to `settings.epochs` epochs, stopping after `PATIENCE` in a row that don't improve.
+    """Run as many epochs as the settings allow, stopping after `PATIENCE` in a row that don't improve.
 
     After each epoch `<models_dir>/<name>_logs/version_<n>` holds `best.npz`, `last.npz` and `metrics.csv`.
     If the newest version was trained on the same `inputs`, a `fingerprint`, training goes on from there.
@@ -56,7 +56,7 @@ def train(family: Family, data: TrainingData, inputs: str, models_dir: str, sett
     folder, last = _resume_or_start(f"{models_dir}/{family.name}_logs", inputs, settings.epochs)
     epochs = [Epoch(**saved) for saved in last.notes["epochs"]] if last else []
     training = Training(folder, epochs)
-    while len(epochs) < settings.epochs and not training.stalled:
+    while family.has_budget(epochs, settings) and not training.stalled:
         weights, outcome = family.run_epoch(data, last.weights if last else None, epochs, settings)
         if not math.isfinite(outcome.val_loss):
             raise TrainingError(f"The validation loss of {family.name} is not finite in epoch {len(epochs)}")
@@ -83,5 +83,8 @@ def _resume_or_start(logs: str, inputs: str, max_epochs: int) -> tuple[str, Fore
 
 def _metrics_log(epochs: Sequence[Epoch]) -> str:
     """CSV in the layout that the training-log reports read; `step` counts the windows seen."""
-    lines = (f"{n},{(n + 1) * e.n_train},{e.train_loss!r},{e.val_loss!r}\n" for n, e in enumerate(epochs))
-    return "epoch,step,train_loss_epoch,val_loss\n" + "".join(lines)
+    rows = [("epoch", "step", "train_loss_epoch", "val_loss", *VALIDATION_METRICS)]
+    for number, epoch in enumerate(epochs):
+        metrics = (epoch.val_metrics[name] for name in VALIDATION_METRICS)
+        rows.append((number, (number + 1) * epoch.n_train, epoch.train_loss, epoch.val_loss, *metrics))
+    return "".join(",".join(map(str, row)) + "\n" for row in rows)

@@ -33,6 +33,8 @@ DASHBOARD_SECONDS = 3600
 COUNTER_SERIES = ("instance", *LABELS)
 BUCKET_SERIES = ("instance", *ROUTE, "le")
 
+_STRETCH_SECONDS = 600
+
 
 def samples_of(samples: DataFrame, metric: str, series: Sequence[str]) -> DataFrame:
     """One metric's samples, without the NaN that marks an instance going away."""
@@ -76,16 +78,17 @@ def chained(slots: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def hourly_stretches(counter_samples: DataFrame) -> DataFrame:
-    return stretches(counter_samples, COUNTER_SERIES, epoch_hour("ts"))
+def counter_stretches(counter_samples: DataFrame) -> DataFrame:
+    """The request counters' stretches; none crosses the start of an hour."""
+    return stretches(counter_samples, COUNTER_SERIES, period_of("ts", _STRETCH_SECONDS))
 
 
 def hourly_increase(samples: DataFrame) -> DataFrame:
     """Requests per label set and clock hour over all instances, through restarts and lost scrapes."""
-    hours = chained(hourly_stretches(samples_of(samples, REQUEST_COUNTER, COUNTER_SERIES)), COUNTER_SERIES)
-    return hours.groupBy(*LABELS, hour_start("slot").alias("hour")).agg(
-        F.expr("sum(increase) AS increase"), F.expr("sum(n_restarts) AS n_restarts"), F.expr("count(*) n_instances")
-    )
+    slots = chained(counter_stretches(samples_of(samples, REQUEST_COUNTER, COUNTER_SERIES)), COUNTER_SERIES)
+    totals = (F.expr("sum(increase) AS increase"), F.expr("sum(n_restarts) AS n_restarts"))
+    instances = slots.groupBy(*COUNTER_SERIES, hour_start(epoch_hour("first_ts")).alias("hour")).agg(*totals)
+    return instances.groupBy(*LABELS, "hour").agg(*totals, F.expr("count(*) AS n_instances"))
 
 
 def lifetime_totals(slots: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def dashboard_rates(samples: DataFrame, metric: str, series: Sequence[str]) -> D
 
     A tick needs two samples in its range; the rate is taken between the first and the last of them.
     """
-    last_tick = samples.select(F.max(period_of("ts", TICK_SECONDS))).first()[0] or 0
+    last_tick = samples.select(period_of("max(ts)", TICK_SECONDS)).first()[0] or 0
     first_tick = last_tick - DASHBOARD_SECONDS // TICK_SECONDS + 1
     start, end = (period_time(tick, TICK_SECONDS) for tick in (first_tick - TICKS_PER_RANGE, last_tick))
     recent = samples_of(samples, metric, series).where((F.col("ts") > start) & (F.col("ts") <= end))

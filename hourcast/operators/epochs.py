@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.numbers import DIGITS, SCIENTIFIC, finite_or_null, parse_number
+from hourcast.runtime import computed_once
 
 # Training stops after this many validations in a row that don't improve.
 PATIENCE = 3
@@ -39,21 +40,18 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     def path_part(group: int) -> Column:
         return F.nullif(F.regexp_extract("log_path", _LOG_PATH, group), F.lit(""))
 
-    headed = logs.select(
-        "log_path",
-        path_part(1).alias("family"),
-        path_part(2).try_cast("bigint").alias("version"),
-        F.split("content", r"\r?\n").alias("lines"),
-    ).selectExpr("*", "size(lines) AS n_lines", "split(lower(lines[0]), ',') AS names")
+    places = (f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in fields)
     lines = (
-        headed.selectExpr(
-            "*", "size(names) AS n_fields", *(f"int(array_position(names, '{f}')) - 1 AS {f}_at" for f in fields)
-        )
-        .selectExpr("*", "posexplode(transform(lines, line -> split(line, ','))) AS (index, fields)")
-        .where("index BETWEEN 1 AND n_lines - 2 AND size(fields) = n_fields")
+        logs.withColumns({"family": path_part(1), "version": path_part(2).try_cast("bigint")})
+        .selectExpr("*", r"split(replace(content, '\r\n', '\n'), '\n') AS lines")
+        .selectExpr("*", "size(lines) AS n_lines", "split(lower(lines[0]), ',') AS names")
+        .selectExpr("*", "size(names) AS n_fields", *places)
+        .selectExpr("*", "posexplode(lines) AS (index, line)")
+        .where("index BETWEEN 1 AND n_lines - 2")
     )
+    complete = computed_once(lines, {"fields": F.split("line", ",")}).where("size(fields) = n_fields")
     text = {name: F.expr(f"get(fields, {name}_at)") for name in fields}
-    return lines.select(
+    return complete.select(
         "log_path",
         F.expr("index + 1 AS line_no"),
         "family",

@@ -2,55 +2,63 @@
 
 The inputs have at most one row per `unique_id` and `ds`. No index is built and joined: each row learns where
 the next one is and emits the steps up to there, so invented rows never pass through a shuffle.
+`longest` is a proven bound on the rows of one series; without it, series are split over tasks by time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import period_of, period_time
 from hourcast.operators.neighbours import with_neighbours
-from hourcast.operators.panel import as_panel, covariates_of, in_single_precision, with_calendar
+from hourcast.operators.panel import as_panel, covariates_of, with_calendar
 
 HOURLY = 3600
 DAILY = 24 * HOURLY
 
+_TARGET = ("y", "y_step")
 
-def expose_gaps(series: DataFrame) -> DataFrame:
+
+def expose_gaps(series: DataFrame, longest: int | None = None) -> DataFrame:
     """One row per series and hour from its first to its last; the added hours hold nulls."""
-    values = (f"IF(at = step, `{name}`, NULL) AS `{name}`" for name in series.drop("unique_id", "ds").columns)
-    return _every_step(_numbered(series, HOURLY), HOURLY).selectExpr("unique_id", "ds", *values)
+    steps = _every_step(_numbered(series, HOURLY), HOURLY, {"next": ["step"]}, longest)
+    return steps.selectExpr("unique_id", "ds", *map(_unfilled, series.drop("unique_id", "ds").columns))
 
 
-def fill_gaps(series: DataFrame, frequency: int = HOURLY) -> DataFrame:
-    """One row per series and step of `frequency` seconds, without missing values.
+def fill_gaps(
+    series: DataFrame, longest: int | None = None, keep: Sequence[str] = (), frequency: int = HOURLY
+) -> DataFrame:
+    """One row per series and step of `frequency` seconds, from its first to its last.
 
-    The target is interpolated linearly in time and takes the nearest known value at the ends; series that
-    never have one are dropped. A covariate takes its last earlier value, else its first later one, else 0.
+    The target is interpolated linearly in time and takes the nearest known value at the ends; it stays null
+    only in a series that never has one. A covariate takes its last earlier value, else its first later one,
+    else 0. The columns in `keep` aren't filled, and are null on the added rows.
     """
-    covariates = covariates_of(series)
-    known = ["y", "y_step", *covariates]
-    steps = _every_step(_with_target_step(series, frequency), frequency, previous=known, following=known)
+    covariates = covariates_of(series.drop(*keep))
+    neighbours = {"prev": [*_TARGET, *covariates], "next": ["step", *_TARGET], "first": covariates}
+    steps = _every_step(_with_target_step(series, frequency, covariates), frequency, neighbours, longest)
     left, left_step = "coalesce(y, prev_y)", "coalesce(y_step, prev_y_step)"
     on_line = f"{left} + (next_y - {left}) * (at - {left_step}) / (next_y_step - {left_step})"
-    return steps.where("coalesce(y, prev_y, next_y) IS NOT NULL").selectExpr(
+    return steps.selectExpr(
         "unique_id",
         "ds",
         f"coalesce({on_line}, {left}, next_y) AS y",
-        *(f"coalesce(`{name}`, `prev_{name}`, `next_{name}`, 0) AS `{name}`" for name in covariates),
+        *(f"coalesce(`{name}`, `prev_{name}`, `first_{name}`, 0) AS `{name}`" for name in covariates),
+        *map(_unfilled, keep),
     )
 
 
-def fill_from_past(series: DataFrame) -> DataFrame:
+def fill_from_past(series: DataFrame, longest: int | None = None) -> DataFrame:
     """One row per series and hour from its first target on, filled with earlier values only.
 
     A covariate without an earlier value is 0. `y_age` is the hours since the target was measured.
     """
     covariates = covariates_of(series)
-    steps = _every_step(_with_target_step(series, HOURLY), HOURLY, previous=["y", "y_step", *covariates])
+    neighbours = {"prev": [*_TARGET, *covariates], "next": ["step"]}
+    steps = _every_step(_with_target_step(series, HOURLY, covariates), HOURLY, neighbours, longest)
     return steps.where("coalesce(y, prev_y) IS NOT NULL").selectExpr(
         "unique_id",
         "ds",
@@ -59,38 +67,41 @@ def fill_from_past(series: DataFrame) -> DataFrame:
     )
 
 
-def build_panel(series: DataFrame) -> DataFrame:
-    """The panel that training reads: gap-free, filled, with calendar covariates, in single precision."""
-    return with_calendar(in_single_precision(fill_gaps(as_panel(series))), "float")
+def build_panel(series: DataFrame, longest: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Hourly `fill_gaps` in the form that training reads: with calendar covariates, in single precision."""
+    filled = fill_gaps(as_panel(series), longest, keep)
+    values = filled.drop("unique_id", "ds", *keep).columns
+    return with_calendar(filled.withColumns({name: F.expr(f"float(`{name}`)") for name in values}), "float")
 
 
-def daily_target(series: DataFrame) -> DataFrame:
+def daily_target(series: DataFrame, longest: int | None = None) -> DataFrame:
     """Each series' mean target per calendar day, interpolated over days on which `n_hours` is 0."""
     midnight = F.expr("CAST(CAST(ds AS DATE) AS TIMESTAMP_NTZ) AS ds")
-    days = series.groupBy("unique_id", midnight).agg(
-        F.expr("avg(y) AS y"), F.expr("count(y) AS n_hours"), F.expr("unix_date(date(min(ds))) AS counted_on")
-    )
-    return fill_gaps(days, DAILY).selectExpr(
-        "unique_id", "date(ds) AS day", "int(IF(counted_on = unix_date(date(ds)), n_hours, 0)) AS n_hours", "y"
-    )
+    days = series.groupBy("unique_id", midnight).agg(F.expr("avg(y) AS y"), F.expr("count(y) AS n_hours"))
+    filled = fill_gaps(days, longest, keep=["n_hours"], frequency=DAILY).where("y IS NOT NULL")
+    return filled.selectExpr("unique_id", "date(ds) AS day", "int(coalesce(n_hours, 0)) AS n_hours", "y")
 
 
 def _numbered(series: DataFrame, frequency: int) -> DataFrame:
     return series.withColumn("step", period_of("ds", frequency)).drop("ds")
 
 
-def _with_target_step(series: DataFrame, frequency: int) -> DataFrame:
+def _with_target_step(series: DataFrame, frequency: int, covariates: Sequence[str]) -> DataFrame:
     """Numbered rows with null for NaN, and with `y_step`, the step if the row has a target."""
-    values = {name: F.expr(f"nanvl(double(`{name}`), NULL)") for name in ("y", *covariates_of(series))}
+    values = {name: F.expr(f"nanvl(double(`{name}`), NULL)") for name in ("y", *covariates)}
     return _numbered(series, frequency).withColumns(values).withColumn("y_step", F.expr("nvl2(y, step, NULL)"))
 
 
 def _every_step(
-    rows: DataFrame, frequency: int, previous: Sequence[str] = (), following: Sequence[str] = ()
+    rows: DataFrame, frequency: int, neighbours: Mapping[str, Sequence[str]], longest: int | None
 ) -> DataFrame:
     """Repeat each row, with its neighbours' values, `at` every step from its own to just before the next."""
     return (
-        with_neighbours(rows, ["unique_id"], "step", previous, ["step", *following])
+        with_neighbours(rows, "unique_id", "step", neighbours, longest)
         .selectExpr("*", "explode(sequence(step, coalesce(next_step - 1, step))) AS at")
         .withColumn("ds", period_time("at", frequency))
     )
+
+
+def _unfilled(name: str) -> str:
+    return f"IF(at = step, `{name}`, NULL) AS `{name}`"

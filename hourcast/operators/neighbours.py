@@ -1,81 +1,77 @@
-"""Looking back and ahead along a series without putting the whole series into one task."""
+"""Looking back and ahead along a series, with a bound on the rows that any one task sorts."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_SIZE = 4000
+from hourcast.runtime import ROWS_PER_TASK
+
+# Just under the 4096 rows of a window partition that Spark keeps in its fast in-memory buffer.
+BLOCK_SIZE = 3800
+
+# For each kind of neighbour: how to find it in a window, and which of a block's values stands for the block.
+_LOOKUPS = {
+    "prev": "last(`{column}`, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    "next": "lead(`{column}`) IGNORE NULLS OVER ({window})",
+    "first": "first(`{column}`, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+}
+_BLOCK_VALUES = {"prev": "max_by", "next": "min_by", "first": "min_by"}
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    previous: Sequence[str] = (),
-    following: Sequence[str] = (),
-    block_size: int = BLOCK_SIZE,
+    rows: DataFrame, key: str, position: str, wanted: Mapping[str, Sequence[str]], longest: int | None = None
 ) -> DataFrame:
-    """Add `prev_<c>` and `next_<c>`: the series' nearest non-null `c` before and after each row.
+    """Give each row non-null values from elsewhere in its series.
+
+    A series that may be too long for one task is cut into blocks of positions, which are sorted apart. What a
+    block lacks comes from one summary row for each of the others, so the result is exact over any gap.
 
-    `position` is an integer that orders the rows of a series and comes once in it. The series is cut into
-    blocks of `block_size` positions, which are sorted apart. Each block gets a helper row at either end with
-    the nearest values from all the blocks on that side, so the result is exact over gaps of any length. Only
-    one summary row per block passes through a window over the whole series.
+    Args:
+        key: Names the series.
+        position: An integer that orders the rows of a series and comes once in it.
+        wanted: The columns to look up, each added as `<kind>_<column>`. The kinds are `prev`, the last value
+            before the row; `next`, the first value after it; and `first`, the first value of the series.
+        longest: A proven bound on the rows of a series, if there is one.
     """
-    series = ", ".join(f"`{key}`" for key in keys)
-    blocked = rows.selectExpr("*", f"floor({position} / {block_size}) AS _block", "0 AS _side")
-    inside = f"PARTITION BY {series}, _block ORDER BY _side, {position}"
-    earlier = f"{inside} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        blocked.unionByName(_block_surroundings(blocked, keys, position))
-        .selectExpr(
-            "*",
-            *(f"last(`{c}`, true) OVER ({earlier}) AS `prev_{c}`" for c in previous),
-            *(f"lead(`{c}`) IGNORE NULLS OVER ({inside}) AS `next_{c}`" for c in following),
-        )
-        .where("_side = 0")
-        .drop("_block", "_side")
-    )
+    lookups = [(f"{kind}_{column}", kind, column) for kind, columns in wanted.items() for column in columns]
 
+    def find(kind: str, column: str, group: str, order: str) -> Column:
+        return F.expr(_LOOKUPS[kind].format(column=column, window=f"PARTITION BY {group} ORDER BY {order}"))
 
-def _block_surroundings(blocked: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """Two rows per block: the last values before it (side -1) and the first values after it (side 1).
+    if longest is not None and longest <= ROWS_PER_TASK:
+        return rows.withColumns({name: find(kind, column, key, position) for name, kind, column in lookups})
 
-    They carry every column, so that both uses of the input need the same ones and share its last shuffle.
-    """
-    columns = [name for name in blocked.columns if name not in (*keys, "_block", "_side")]
-    known_at = {c: f"IF(`{c}` IS NULL, NULL, {position})" for c in columns}
-    ends = blocked.groupBy(*keys, "_block").agg(
-        *(F.expr(f"max_by(`{c}`, {known_at[c]}) AS `_last_{c}`") for c in columns),
-        *(F.expr(f"min_by(`{c}`, {known_at[c]}) AS `_first_{c}`") for c in columns),
+    blocked = rows.selectExpr("*", f"floor({position} / {BLOCK_SIZE}) AS _block")
+    summaries = (
+        F.expr(f"{_BLOCK_VALUES[kind]}(`{column}`, nvl2(`{column}`, {position}, NULL)) AS `{name}`")
+        for name, kind, column in lookups
     )
-    series = [f"`{key}`" for key in keys]
-    across = f"IGNORE NULLS OVER (PARTITION BY {', '.join(series)} ORDER BY _block)"
-    before = ", ".join(f"lag(`_last_{c}`) {across} AS `{c}`" for c in columns)
-    after = ", ".join(f"lead(`_first_{c}`) {across} AS `{c}`" for c in columns)
-    sides = f"array(struct(-1 AS _side, {before}), struct(1 AS _side, {after})) AS _sides"
-    return ends.selectExpr(*series, "_block", sides).selectExpr(*series, "_block", "inline(_sides)")
-
-
-def with_lags(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    lags: Mapping[str, tuple[str, int]],
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
+    around = (
+        blocked.groupBy(key, "_block")
+        .agg(*summaries)
+        .withColumns({name: find(kind, name, key, "_block") for name, kind, _ in lookups})
+    )
+    nearest = {
+        name: F.coalesce(find(kind, column, f"{key}, _block", position), f"`{name}`")
+        for name, kind, column in lookups
+        if kind != "first"
+    }
+    return blocked.join(around, [key, "_block"]).withColumns(nearest).drop("_block")
+
+
+def with_lags(rows: DataFrame, key: str, position: str, lags: Mapping[str, tuple[str, int]]) -> DataFrame:
     """For each `name: (column, distance)`, add the column's value exactly `distance` positions earlier.
 
     The value is null if the series has no row there. Blocks are sorted apart; the last rows of a block are
     also sent to the next one, so one shuffle is enough.
     """
     reach = max(distance for _, distance in lags.values())
-    size = max(block_size, reach)
+    size = max(BLOCK_SIZE, reach)
     own = f"floor({position} / {size})"
-    inside = f"PARTITION BY {', '.join(keys)}, _block ORDER BY {position}"
+    inside = f"PARTITION BY {key}, _block ORDER BY {position}"
     earlier = (
         f"first({column}) OVER ({inside} RANGE BETWEEN {distance} PRECEDING AND {distance} PRECEDING) {name}"
         for name, (column, distance) in lags.items()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.functions.clock import HOURS_PER_DAY
 from hourcast.sources.tables import require_columns
 
 # The feed's readings: temperature (the target); mean, latest and peak wind; humidity; pressure; radiation;
@@ -20,6 +22,9 @@ TRACE_RAIN = -1
 FIRST_YEAR, LAST_YEAR = 2001, 2030
 SERIES_PREFIX = "STN_"
 
+# However often a station is resent, it has no more rows than this once its repeats are gone.
+PERIOD_HOURS = (date(LAST_YEAR + 1, 1, 1) - date(FIRST_YEAR, 1, 1)).days * HOURS_PER_DAY
+
 
 def place_in_time(rows: DataFrame) -> DataFrame:
     """Add the hour `ds` of each row's date `yyyymmdd` and slot `hh`, or the `reason` why it has none."""
@@ -72,13 +77,20 @@ def first_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def series_id() -> Column:
     """The `unique_id` of the row's station."""
-    return F.expr(f"concat('{SERIES_PREFIX}', stn)")
+    return F.expr(f"concat('{SERIES_PREFIX}', stn) AS unique_id")
 
 
 def as_series(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Station readings as `unique_id`, `ds`, the columns in `keep`, then `y` and weather in whole units."""
-    raw = {name: name for name in READINGS} | {"rh": f"IF(rh = {TRACE_RAIN}, 0, rh)"}
-    whole = {name: f"{value} / {10 if name in TENTHS else 1}" for name, value in raw.items()}
-    return rows.withColumn("unique_id", series_id()).selectExpr(
-        "unique_id", "ds", *keep, f"{whole[TARGET]} AS y", *(f"{whole[name]} AS {name}" for name in WEATHER)
-    )
+    raw = {"rh": f"IF(rh = {TRACE_RAIN}, 0, rh)"}
+    whole = (f"{raw.get(name, name)} / {per_unit(name)} AS {panel_name(name)}" for name in READINGS)
+    return rows.select(series_id(), "ds", *keep, *map(F.expr, whole))
+
+
+def per_unit(reading: str) -> int:
+    """How many of the reading's raw units make a whole one."""
+    return 10 if reading in TENTHS else 1
+
+
+def panel_name(reading: str) -> str:
+    return "y" if reading == TARGET else reading

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from hourcast.functions.calendar import CALENDAR, calendar_features
@@ -39,8 +38,3 @@ def as_panel(frame: DataFrame) -> DataFrame:
 def with_calendar(panel: DataFrame, data_type: str = "double") -> DataFrame:
     """Add the calendar covariates, or compute them anew where they are present."""
     return panel.withColumns(calendar_features("ds", data_type))
-
-
-def in_single_precision(panel: DataFrame) -> DataFrame:
-    """Target and covariates as 32-bit floats, as panels are stored."""
-    return panel.withColumns({name: F.expr(f"float(`{name}`)") for name in ("y", *covariates_of(panel))})

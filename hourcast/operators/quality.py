@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import epoch_hour, hour_start
 from hourcast.operators.neighbours import with_neighbours
-from hourcast.operators.observations import READINGS
+from hourcast.operators.observations import PERIOD_HOURS, READINGS
 
 
 def repeats(valid: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def coverage(kept: DataFrame) -> DataFrame:
     hours = kept.select("stn", epoch_hour("ds").alias("at"), "t", "n_deliveries")
     span = "bigint(max(at) - min(at) + 1)"
     return (
-        with_neighbours(hours, ["stn"], "at", previous=["at"])
+        with_neighbours(hours, "stn", "at", {"prev": ["at"]}, PERIOD_HOURS)
         .groupBy("stn")
         .agg(
             hour_start(F.min("at")).alias("first_ds"),
@@ -54,7 +54,7 @@ def blank_runs(kept: DataFrame) -> DataFrame:
     # A run is known by the measured hours on either side; the measured row before it stands in for it
     # when none of its hours was delivered.
     runs = (
-        with_neighbours(hours, ["stn"], "at", previous=["measured"], following=["measured"])
+        with_neighbours(hours, "stn", "at", {"prev": ["measured"], "next": ["measured"]}, PERIOD_HOURS)
         .where("measured IS NULL OR next_measured > at + 1")
         .groupBy("stn", F.expr("coalesce(measured, prev_measured) AS before"), F.expr("next_measured AS after"))
         .agg(
@@ -91,7 +91,7 @@ def provenance(kept: DataFrame) -> DataFrame:
         for name in READINGS
     )
     stations = (
-        with_neighbours(hours, ["stn"], "at", previous=READINGS)
+        with_neighbours(hours, "stn", "at", {"prev": READINGS}, PERIOD_HOURS)
         .groupBy("stn")
         .agg(
             F.expr("bigint(min(at)) AS span_start"),

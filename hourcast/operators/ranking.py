@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.operators.joins import attach
-from hourcast.runtime import checkpoint, literal_frame
-
-# The most rows of one group that are sorted in one task.
-SORT_LIMIT = 500_000
+from hourcast.runtime import ROWS_PER_TASK, checkpoint, literal_frame
 
 _FIRST_RESOLUTION = 64.0
 _REFINEMENT = 1024.0
@@ -37,7 +34,7 @@ def order_statistics(
     keys: Sequence[str],
     value: str,
     places: Mapping[str, str],
-    sort_limit: int = SORT_LIMIT,
+    sort_limit: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per group of non-null `keys`: `n`, its count of values, and the values at the named sorted `places`.
 

@@ -101,9 +101,8 @@ def _mean_moves(cutoffs: DataFrame, panel: DataFrame, hours: int) -> DataFrame:
     """
     first, last = cutoffs.selectExpr("coalesce(min(cutoff_hour), 0)", "coalesce(max(cutoff_hour), 0)").first()
     needed = panel.where(F.col("ds").between(hour_start(first - hours + 1), hour_start(last)))
-    moves = with_lags(
-        needed.select("unique_id", epoch_hour("ds").alias("at"), "y"), ["unique_id"], "at", {"before": ("y", 1)}
-    ).selectExpr("unique_id", "at", f"floor(at / {hours}) AS block", "abs(double(y) - before) AS move")
+    lagged = with_lags(needed.withColumn("at", epoch_hour("ds")), "unique_id", "at", {"before": ("y", 1)})
+    moves = lagged.selectExpr("unique_id", "at", f"floor(at / {hours}) AS block", "abs(double(y) - before) AS move")
     blocks = f"sequence(floor((cutoff_hour - {hours - 1}) / {hours}), floor(cutoff_hour / {hours}))"
     return (
         cutoffs.distinct()
@@ -171,7 +170,8 @@ def best_models(windows: DataFrame) -> DataFrame:
     )
 
 
-def last_windows(windows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The flat rows of each group's last window by `order`, among those that hold a prediction."""
-    last = F.max_by(F.struct(*windows.drop(*keys).columns), F.struct(*order))
-    return flatten(windows.where("size(yhat) > 0").groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*"))
+def last_windows(windows: DataFrame) -> DataFrame:
+    """Per model and series, the latest window that holds a prediction; of rescored ones, the newest."""
+    last = F.expr("max_by(struct(window_id, cutoff, y, yhat), struct(cutoff, window_id)) AS last")
+    grouped = windows.where("size(yhat) > 0").groupBy("model", "unique_id")
+    return grouped.agg(last).select("model", "unique_id", "last.*")

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import epoch_hour, hour_start, plus_hours
 from hourcast.operators.splits import Timeline
-from hourcast.runtime import cached
+from hourcast.runtime import ROWS_PER_TASK, cached, cores
 
 # A segment owns this many blocks of one window's length and borrows the next, so a fifth is sent twice.
 BLOCKS_PER_SEGMENT = 5
-ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,7 @@ class Segments:
         rows = panel.select("unique_id", (epoch_hour("ds") - origin).alias("at"), *values)
         # The work grows with the windows and not with the few bytes shuffled, so the tasks are counted here
         # instead of being left to adaptive coalescing.
-        cores = panel.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(cores, math.ceil(timeline.n_rows / ROWS_PER_TASK))
+        n_tasks = max(cores(panel.sparkSession), math.ceil(timeline.n_rows / ROWS_PER_TASK))
         homes = f"explode(sequence(greatest(at - {block}, 0) DIV {stride}, at DIV {stride})) AS segment"
         repeats = "(hour, i) -> array_repeat(hour, coalesce(get(stored, i + 1).at - hour.at, 1))"
         is_whole = "element_at(stored, -1).at - stored[0].at < size(stored)"
@@ -78,6 +76,11 @@ class Segments:
         frame = self.frame.select("unique_id", "start", *(f"`{name}`" for name in columns))
         return replace(self, frame=frame, columns=tuple(columns))
 
+    def since(self, cutoff: int) -> Segments:
+        """Only the segments that hold a window with this cutoff or a later one."""
+        last_cutoff = F.expr(f"start + size(`{self.columns[0]}`) - {self.timeline.shape.horizon + 1}")
+        return replace(self, frame=self.frame.where(last_cutoff >= cutoff))
+
     def latest(self) -> Segments:
         """One window per series that is long enough, cut off at its own last hour; its future is null."""
         shape = self.timeline.shape

@@ -32,9 +32,7 @@ class Timeline:
     @classmethod
     def of(cls, panel: DataFrame, shape: WindowShape) -> Timeline:
         """Scan the `ds` column once. An empty panel gets a timeline without windows."""
-        extent = panel.select(epoch_hour("ds").alias("at")).selectExpr(
-            "count(*) AS n_rows", "coalesce(min(at), 0) AS first_hour", "coalesce(max(at), 0) AS last_hour"
-        )
+        extent = panel.agg(F.expr("count(*) AS n_rows"), *_span()).fillna(0)
         return cls(shape, **with_cuts(extent, shape).first().asDict())
 
     @property
@@ -85,11 +83,7 @@ def with_cuts(spans: DataFrame, shape: WindowShape) -> DataFrame:
 
 def series_spans(panel: DataFrame, *extra: Column) -> DataFrame:
     """Each series' `first_hour` and `last_hour`, with any further aggregates of its rows."""
-    return (
-        panel.withColumn("at", epoch_hour("ds"))
-        .groupBy("unique_id")
-        .agg(F.expr("bigint(min(at)) AS first_hour"), F.expr("bigint(max(at)) AS last_hour"), *extra)
-    )
+    return panel.groupBy("unique_id").agg(*_span(), *extra)
 
 
 def window_counts(shape: WindowShape, val_cut: int | str, test_cut: int | str) -> dict[str, Column]:
@@ -138,3 +132,8 @@ def window_split(timeline: Timeline, cutoff_hour: str = "cutoff_hour") -> Column
     ranges = zip(SPLITS, (timeline.train, timeline.validation, timeline.test), strict=True)
     cases = (f"WHEN {cutoff_hour} BETWEEN {r.start} AND {r.stop - 1} THEN '{split}'" for split, r in ranges)
     return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _span() -> list[Column]:
+    ends = {"first_hour": "min(ds)", "last_hour": "max(ds)"}
+    return [epoch_hour(end).cast("bigint").alias(name) for name, end in ends.items()]

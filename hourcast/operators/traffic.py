@@ -23,7 +23,7 @@ UNBOUNDED = "+Inf"
 TICKS_PER_RANGE = RANGE_SECONDS // TICK_SECONDS
 ROUTE = ("method", "path")
 LABELS = (*ROUTE, "status")
-BUCKETS = tuple(f"within_{bound * 1000:.0f}ms" for bound in LATENCY_BOUNDS)
+BUCKETS = {bound: f"within_{bound * 1000:.0f}ms" for bound in LATENCY_BOUNDS}
 
 _TICKS_PER_BLOCK = 240
 _SKETCH_BITS = 14
@@ -41,7 +41,7 @@ def timed(log: DataFrame, *extra: str) -> DataFrame:
 
 def bucket_counts() -> list[Column]:
     """Aggregates for `n_requests` and for the cumulative count of each latency bucket."""
-    within = (f"count_if(duration <= {bound}D) AS {name}" for name, bound in zip(BUCKETS, LATENCY_BOUNDS, strict=True))
+    within = (f"count_if(duration <= {bound}D) AS {name}" for bound, name in BUCKETS.items())
     return [F.expr("count(*) AS n_requests"), *map(F.expr, within)]
 
 
@@ -65,7 +65,7 @@ def with_rate(counts: DataFrame) -> DataFrame:
 
 def with_p95(counts: DataFrame) -> DataFrame:
     """Add the bucket estimate of the 95th percentile. Counts are scaled by 100 to compare them exactly."""
-    buckets = (f"struct({bound}D AS bound, 100 * {name} AS count)" for name, bound in zip(BUCKETS, LATENCY_BOUNDS, strict=True))
+    buckets = (f"struct({bound}D AS bound, 100 * {name} AS count)" for bound, name in BUCKETS.items())
     listed = counts.selectExpr("*", f"array({', '.join(buckets)}) AS buckets")
     return listed.withColumn("p95", bucket_quantile("buckets", "95 * n_requests")).drop("buckets")
 
@@ -78,8 +78,8 @@ def totals(log: DataFrame) -> DataFrame:
 
 def histogram(log: DataFrame) -> DataFrame:
     """The cumulative latency histogram of each route, one row per bound `le`."""
-    bounds = zip((*map(str, LATENCY_BOUNDS), UNBOUNDED), (*BUCKETS, "n_requests"), strict=True)
-    rows = ", ".join(f"struct('{le}' AS le, {count} AS n_requests)" for le, count in bounds)
+    bounds = BUCKETS | {UNBOUNDED: "n_requests"}
+    rows = ", ".join(f"struct('{le}' AS le, {count} AS n_requests)" for le, count in bounds.items())
     routes = timed(log, *ROUTE).groupBy(*ROUTE).agg(*bucket_counts(), F.expr("sum(duration) AS total_seconds"))
     return routes.selectExpr(*ROUTE, f"inline(array({rows}))", "total_seconds")
 
@@ -102,7 +102,7 @@ def snapshots(log: DataFrame) -> DataFrame:
     The running total restarts in each block of ticks from a row that carries all earlier requests, so one
     label set's blocks are summed and written by different tasks.
     """
-    last_tick = log.select(F.max(period_ending("ts", TICK_SECONDS))).first()[0] or 0
+    last_tick = log.select(period_ending("max(ts)", TICK_SECONDS)).first()[0] or 0
     size, labels = _TICKS_PER_BLOCK, ", ".join(LABELS)
     per_tick = counted(log).groupBy(*LABELS, _closing_tick()).agg(F.expr("count(*) AS n"))
     blocks = f"OVER (PARTITION BY {labels} ORDER BY block)"

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.calendar import calendar_formulas
-from hourcast.functions.clock import epoch_hour
+from hourcast.functions.clock import HOURS_PER_DAY, epoch_hour, hour_start
 from hourcast.models import baselines, regression
 from hourcast.models.batches import Arrays, WindowBatch
 from hourcast.models.passes import map_windows, per_step
 from hourcast.operators import naive
-from hourcast.operators.joins import attach
 from hourcast.operators.neighbours import with_lags
 from hourcast.operators.observations import as_series, first_deliveries, valid_rows
 from hourcast.operators.scoring import mae, rmse
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import rows_until, window_split
 from hourcast.plans.datasets import panel_and_timeline
-from hourcast.runtime import cached, checkpoint, literal_frame
+from hourcast.runtime import cached, literal_frame
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.tables import read_table
 from hourcast.sources.workspace import Workspace
@@ -143,16 +142,15 @@ def station_regression(spark: SparkSession, tables: str, settings: Settings = DE
     }
     lags = {"y_24": ("y", 24), "u_24": ("u", 24), "fh_24": ("fh", 24)}
     training = _lagged_examples(rows_until(panel, timeline.val_cut), lags)
-    models = checkpoint(regression.fit_ridge_per_group(training, "unique_id", features, "y"))
+    models = regression.fit_ridge_per_group(training, "unique_id", features, "y")
     # Of the rows from a day before the test period on, exactly those within it find their earlier row.
-    testing = _lagged_examples(panel.where(epoch_hour("ds") > timeline.test_cut - 24), lags)
-    scores = (
-        attach(testing, models, ["unique_id"], "inner")
+    testing = _lagged_examples(panel.where(F.col("ds") > hour_start(timeline.test_cut - HOURS_PER_DAY)), lags)
+    return (
+        models.join(testing, "unique_id", "left")
         .withColumn("yhat", regression.linear_prediction(features))
-        .groupBy("unique_id")
-        .agg(F.expr("count(*) AS n_test"), mae("test_mae"))
+        .groupBy(*models.columns)
+        .agg(F.expr("count(ds) AS n_test"), mae("test_mae"))
     )
-    return models.join(scores, "unique_id", "left").fillna({"n_test": 0})
 
 
 def fit_absolute_error_model(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -170,7 +168,7 @@ def fit_absolute_error_model(spark: SparkSession, tables: str, settings: Setting
 
 def _lagged_examples(panel: DataFrame, lags: dict[str, tuple[str, int]]) -> DataFrame:
     """The stored rows that have all the earlier stored rows that `lags` asks for; nothing is filled."""
-    return with_lags(panel.withColumn("at", epoch_hour("ds")), ["unique_id"], "at", lags).dropna(subset=list(lags))
+    return with_lags(panel.withColumn("at", epoch_hour("ds")), "unique_id", "at", lags).dropna(subset=list(lags))
 
 
 JOBS = (

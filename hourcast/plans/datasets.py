@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.calendar import CALENDAR, calendar_formulas
 from hourcast.functions.clock import epoch_hour, hour_start
 from hourcast.operators import scaling, splits
-from hourcast.operators.joins import attach
 from hourcast.operators.panel import as_panel, weather_of, with_calendar
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline, rows_until
-from hourcast.runtime import checkpoint
+from hourcast.runtime import checkpoint, computed_once
 from hourcast.settings import DEFAULTS, Settings, WindowShape
 from hourcast.sources.tables import read_table
 from hourcast.sources.workspace import Workspace
@@ -78,7 +78,7 @@ def validate_panel(spark: SparkSession, tables: str, settings: Settings = DEFAUL
 def temporal_split(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Index the panel by hour and store it with one partition each for training, validation and test."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    table = Workspace.open(spark, settings).table("panel_splits", partition_by=F.col("split"))
+    table = Workspace.open(spark, settings).table("panel_splits", F.col("split"), rebalance=False)
     return table.replace(splits.with_split(panel, timeline)).select("unique_id", "ds", "time_idx", "split", "y")
 
 
@@ -102,19 +102,19 @@ def covariate_windows(spark: SparkSession, tables: str, settings: Settings = DEF
     panel, timeline = panel_and_timeline(spark, tables, settings)
     shape, weather = timeline.shape, weather_of(panel)
     segments = Segments.of(panel, timeline, ["y", *weather], since=timeline.backtest.start)
-    scales = checkpoint(scaling.fit_target_scales(rows_until(panel, timeline.last_hour - 2 * shape.holdout)))
-
-    def hourly_inputs(first_step: int, last_step: int, *target: str) -> Column:
-        calendar = calendar_formulas("cutoff + step * INTERVAL 1 HOUR").values()
-        inputs = [*(f"`{name}`[now + step]" for name in weather), *calendar, *target]
-        entries = ", ".join(f"double({value})" for value in inputs)
-        return F.expr(f"transform(sequence({first_step}, {last_step}), step -> array({entries}))")
-
-    return attach(segments.windows(timeline.backtest), scales, ["unique_id"]).select(
+    scales = scaling.fit_target_scales(rows_until(panel, timeline.last_hour - 2 * shape.holdout))
+    # Each hour's list is made once per segment, not once for each of the windows that hold the hour.
+    calendar = calendar_formulas("start_ds + i * INTERVAL 1 HOUR").values()
+    entries = ", ".join(f"double({value})" for value in (*(f"`{name}`[i]" for name in weather), *calendar, "target"))
+    inputs = {"inputs": F.expr(f"transform(y, (target, i) -> array({entries}))")}
+    described = segments.frame.join(scales, "unique_id", "left").withColumn("start_ds", hour_start("start"))
+    listed = replace(segments, frame=computed_once(described, inputs))
+    without_target = F.transform(listed.future("inputs"), lambda hour: F.slice(hour, 1, F.size(hour) - 1))
+    return listed.windows(timeline.backtest).select(
         "unique_id",
         "cutoff",
-        hourly_inputs(1 - shape.encoder, 0, "y[now + step]").alias("encoder"),
-        hourly_inputs(1, shape.horizon).alias("decoder"),
+        listed.past("inputs").alias("encoder"),
+        without_target.alias("decoder"),
         F.lit(shape.encoder).alias("encoder_length"),
         "y_center",
         "y_scale",

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import plus_hours
 from hourcast.functions.quantiles import approximate_percentiles
+from hourcast.functions.text import file_stem
 from hourcast.operators import intervals, scoring
 from hourcast.operators.runs import COMPARED_MODELS
 from hourcast.plans.datasets import read_panel
+from hourcast.runtime import checkpoint
 from hourcast.settings import DEFAULTS, Settings
+from hourcast.sources import folders, plots
 from hourcast.sources.tables import read_table
 from hourcast.sources.workspace import Workspace
 
@@ -56,8 +59,18 @@ def best_model_per_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def example_window(spark: SparkSession, tables: str) -> DataFrame:
     """Extract each model's last test window of each series, actual beside predicted, for plotting."""
-    rows = scoring.last_windows(_windows(spark, tables), ["model", "unique_id"], ["cutoff", "window_id"])
-    return rows.drop("cutoff")
+    return scoring.flatten(scoring.last_windows(_windows(spark, tables))).drop("cutoff")
+
+
+def example_plots(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Draw each model's last test window of each series, and write the charts as SVG files among the reports."""
+    workspace = Workspace.open(spark, settings)
+    examples = scoring.last_windows(_windows(spark, tables))
+    charts = plots.with_chart(examples, title=F.format_string("%s on %s", "model", "unique_id"))
+    name = F.format_string("%s/%s.svg", file_stem(F.col("model")), file_stem(F.col("unique_id")))
+    named = checkpoint(charts.select("model", "unique_id", "window_id", name.alias("name"), "svg"))
+    folders.write_files(named.withColumnRenamed("svg", "content"), f"{workspace.reports}/plots", workspace.drafts)
+    return named
 
 
 def prediction_intervals(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,6 +108,7 @@ JOBS = (
     compare_on_common_windows,
     best_model_per_series,
     example_window,
+    example_plots,
     prediction_intervals,
     interval_coverage,
 )

@@ -9,7 +9,6 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourcast.errors import SettingsError
 from hourcast.functions.clock import hour_as_datetime
@@ -20,9 +19,8 @@ from hourcast.models.external import OnnxForecaster
 from hourcast.models.family import TrainingData
 from hourcast.models.forecaster import Forecaster, ModelRegistry
 from hourcast.models.linear import LinearFamily
-from hourcast.models.passes import forecast_windows, map_windows, per_step, sum_windows
+from hourcast.models.passes import forecast_windows, map_windows, per_step, sum_windows, window_errors
 from hourcast.operators.panel import weather_of
-from hourcast.operators.scoring import mae, rmse
 from hourcast.operators.segments import Segments
 from hourcast.plans.datasets import panel_and_timeline
 from hourcast.runtime import literal_frame, qualify
@@ -34,6 +32,7 @@ from hourcast.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 _SOURCES = ("history", "weather", "calendar")
+_RETRAINING_SCHEMA = "cutoff timestamp_ntz, n_train bigint, n_series bigint, naive_mae double, mae double, rmse double"
 
 
 def covariate_model_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,11 +52,11 @@ def predict_with_user_model(spark: SparkSession, tables: str, settings: Settings
     path = qualify(spark, settings.model_file)
     panel, timeline = panel_and_timeline(spark, tables, settings)
     if path.endswith(".npz"):
-        return per_step(Forecaster.load(path).forecast(panel, timeline, timeline.test).drop("last_y"))
+        return per_step(Forecaster.load(path).forecast(panel, timeline, timeline.test))
     model = OnnxForecaster.open(path, timeline.shape, weather_of(panel))
     require_columns(panel, model.columns, f"The panel for the model at {path}")
     segments = Segments.of(panel, timeline, model.columns, since=timeline.test_cut)
-    return per_step(forecast_windows(segments, timeline.test, model.predict).drop("last_y"))
+    return per_step(forecast_windows(segments, timeline.test, model.predict))
 
 
 def covariate_model_backtest(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +72,7 @@ def covariate_model_backtest(spark: SparkSession, tables: str, settings: Setting
     except OSError:
         logger.exception("The model %s could not be saved", family.name)
         files.write_text(f"{workspace.reports}/{family.name}_save_error.txt", traceback.format_exc())
-    return per_step(model.forecast(panel, timeline, timeline.backtest).drop("last_y"))
+    return per_step(model.forecast(panel, timeline, timeline.backtest))
 
 
 def full_history_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,20 +100,23 @@ def oracle_weather_gap(spark: SparkSession, tables: str, settings: Settings = DE
     variants = {"all": catalog.COVARIATE, "calendar": catalog.CALENDAR_ONLY}
     panel, timeline = panel_and_timeline(spark, tables, settings)
     data = TrainingData.of(panel, timeline, timeline.val_cut, *variants.values())
-    with data.segments.cached():
-        models = {f"yhat_{variant}": Forecaster.fit(family, data) for variant, family in variants.items()}
+    with data.segments.cached() as segments:
+        models = {variant: Forecaster.fit(family, data) for variant, family in variants.items()}
 
-    def compute(batch: WindowBatch) -> Arrays:
-        forecasts = {column: model.predict(batch) for column, model in models.items()}
-        return {"last_y": batch.past()[:, -1], "y": batch.future(), **forecasts}
-
-    tested = Segments.of(panel, timeline, data.segments.columns, since=timeline.test_cut)
-    return (
-        per_step(map_windows(tested, timeline.test, compute, ["last_y"], ["y", *models]))
-        .unpivot(["step", "last_y", "y"], [F.col(f"yhat_{name}").alias(name) for name in variants], "variant", "yhat")
-        .groupBy("variant", "step")
-        .agg(F.expr("count(*) AS n_windows"), mae("naive_mae", "last_y"), mae())
-    )
+        def errors_per_step(batch: WindowBatch) -> Arrays:
+            forecasts = {"naive": batch.last()} | {variant: model.predict(batch) for variant, model in models.items()}
+            actual = batch.future().astype(np.float64)
+            errors = {name: np.abs(actual - forecast).sum(axis=0) for name, forecast in forecasts.items()}
+            return errors | {"n_windows": np.array(len(batch))}
+
+        sums = sum_windows(segments.since(timeline.test_cut), timeline.test, errors_per_step)
+    n_windows = int(sums.get("n_windows", 0))
+    rows = [
+        (variant, index + 1, n_windows, naive_error / n_windows, sums[variant][index] / n_windows)
+        for variant in variants
+        for index, naive_error in enumerate(sums.get("naive", ()))
+    ]
+    return literal_frame(spark, rows, "variant string, step int, n_windows bigint, naive_mae double, mae double")
 
 
 def daily_retraining(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -140,15 +142,7 @@ def daily_retraining(spark: SparkSession, tables: str, settings: Settings = DEFA
                 completed = replace(data, segments=recent, cutoffs=timeline.ending_by(cutoff)[-horizon:])
                 model = replace(model, weights=family.fit(completed, earlier=model.weights))
             registry.save("daily", model, version=int(f"{hour_as_datetime(cutoff):%Y%m%d%H}"))
-            steps = per_step(forecast_windows(recent, range(cutoff, cutoff + 1), model.predict))
-            scored = steps.groupBy("cutoff").agg(
-                F.expr(f"bigint({int(model.weights['n_train'])}) AS n_train"),
-                F.expr("count_if(step = 1) AS n_series"),
-                mae("naive_mae", "last_y"),
-                mae(),
-                rmse(),
-            )
-            errors.append(scored, mark=cutoff)
+            errors.append(_errors_at(recent, cutoff, model), mark=cutoff)
     return errors.read()
 
 
@@ -178,7 +172,22 @@ def _fit_save_and_predict(spark: SparkSession, tables: str, settings: Settings,
     panel, timeline = panel_and_timeline(spark, tables, settings)
     fitted = Forecaster.fit(family, TrainingData.of(panel, timeline, timeline.val_cut, family))
     model = registry.load(family.name, registry.save(family.name, fitted))
-    return per_step(model.forecast(panel, timeline, timeline.test).drop("last_y"))
+    return per_step(model.forecast(panel, timeline, timeline.test))
+
+
+def _errors_at(segments: Segments, cutoff: int, model: Forecaster) -> DataFrame:
+    """The model's errors over all series at one cutoff, as one row; no row if no series has a window there."""
+
+    def compute(batch: WindowBatch) -> Arrays:
+        sums = {name: errors.sum() for name, errors in window_errors(batch, model.predict(batch)).items()}
+        return sums | {"n_series": np.array(len(batch))}
+
+    rows = []
+    if sums := sum_windows(segments, range(cutoff, cutoff + 1), compute):
+        means = {name: float(total / sums["n_series"]) for name, total in sums.items()}
+        counts = (int(model.weights["n_train"]), int(sums["n_series"]))
+        rows.append((hour_as_datetime(cutoff), *counts, means["naive_mae"], means["mae"], means["mse"] ** 0.5))
+    return literal_frame(segments.frame.sparkSession, rows, _RETRAINING_SCHEMA)
 
 
 def _terms(model: Forecaster, batch: WindowBatch) -> dict[tuple[str, str], np.ndarray]:

@@ -2,95 +2,55 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import filling, quality
-from hourcast.operators.observations import (
-    as_series,
-    first_deliveries,
-    merge_deliveries,
-    rejected_rows,
-    series_id,
-    valid_rows,
-)
-from hourcast.runtime import cached
+from hourcast.operators.observations import PERIOD_HOURS, as_series, first_deliveries, rejected_rows, valid_rows
 from hourcast.settings import DEFAULTS, Settings
-from hourcast.sources.panel_store import PanelStore, series_bucket
+from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.tables import read_table
 from hourcast.sources.workspace import Workspace
 
-REFRESH_SINCE = datetime(2021, 1, 18)
-
 
 def prepare_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build and store the gap-free hourly panel from the observation feed."""
-    panel = filling.build_panel(as_series(_kept(spark, tables)))
-    return PanelStore(Workspace.open(spark, settings)).table.replace(panel)
+    return PanelStore(Workspace.open(spark, settings)).rebuild(_kept(spark, tables))
 
 
 def prepare_panel_causal(spark: SparkSession, tables: str) -> DataFrame:
     """Build an hourly panel filled from the past only, so that no value leaks backwards over a split."""
-    return filling.fill_from_past(as_series(_kept(spark, tables)))
+    return filling.fill_from_past(as_series(_kept(spark, tables)), PERIOD_HOURS)
 
 
 def prepare_daily_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Build the gap-free daily mean temperature of every station."""
-    return filling.daily_target(as_series(_kept(spark, tables)))
+    return filling.daily_target(as_series(_kept(spark, tables)), PERIOD_HOURS)
 
 
 def regularize_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Put every station on a complete hourly index and leave its gaps as nulls."""
-    return filling.expose_gaps(as_series(_kept(spark, tables), keep=["obs_id"]))
+    return filling.expose_gaps(as_series(_kept(spark, tables), keep=["obs_id"]), PERIOD_HOURS)
+
 
+def repair_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Close the holes in a panel that was made elsewhere, by the rules for the feed, and add the calendar."""
+    return filling.build_panel(read_table(spark, tables, "panel_hours")).where("y IS NOT NULL")
 
-def refresh_panel(
-    spark: SparkSession, tables: str, settings: Settings = DEFAULTS, since: datetime = REFRESH_SINCE
-) -> DataFrame:
-    """Merge the observations received from `since` on into the stored panel, and show what changed.
 
-    A workspace that has never been refreshed first gets the panel of the earlier observations. The result
-    has each hour's `y` after the merge and its `stored_y` before.
+def refresh_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the observations received from `settings.received_since` on into the stored panel.
+
+    A workspace without a panel first gets that of the earlier observations. The result has each hour's `y`
+    after the merge and its `stored_y` before.
     """
-    workspace = Workspace.open(spark, settings)
-    feed = read_table(spark, tables, "observations")
-    is_new = F.expr(f"received_at >= TIMESTAMP_NTZ '{since}'")
-    panel = RefreshablePanel(workspace)
-    if not panel.exists():
-        panel.merge(feed.where(~is_new))
-    before = panel.store.read().selectExpr("unique_id", "ds", "y AS stored_y")
-    panel.merge(feed.where(is_new))
-    return panel.store.read().select("unique_id", "ds", "y").join(before, ["unique_id", "ds"], "left")
-
-
-class RefreshablePanel:
-    """The stored panel together with the deliveries behind it, which tell measured values from filled ones."""
-
-    def __init__(self, workspace: Workspace) -> None:
-        self.store = PanelStore(workspace)
-        self.deliveries = workspace.table("panel_deliveries", series_bucket(workspace, series_id()))
-
-    def exists(self) -> bool:
-        return self.deliveries.exists() and self.store.table.exists()
-
-    def merge(self, feed: DataFrame) -> None:
-        """Take in new, late and resent rows, with the same result as a rebuild from all rows.
-
-        Only the stations in `feed` are filled anew, and only their buckets are rewritten. Both writes can be
-        repeated without effect, so after a stop the same rows are simply merged again.
-        """
-        with cached(first_deliveries(valid_rows(feed)).drop("n_deliveries")) as arrived:
-            self.deliveries.merge(arrived, lambda old, new: merge_deliveries(old, new).drop("n_deliveries"))
-            stations = arrived.select("stn").distinct().withColumn("unique_id", series_id())
-            buckets = self.deliveries.partitions_of(arrived)
-            readings = self.deliveries.read(buckets).join(stations, "stn", "left_semi")
-            rows = filling.build_panel(as_series(readings))
-            if self.store.table.exists():
-                untouched = self.store.table.read(buckets).join(stations, "unique_id", "left_anti")
-                rows = rows.unionByName(untouched)
-            self.store.table.replace_partitions(buckets, rows)
+    store = PanelStore(Workspace.open(spark, settings))
+    feed = valid_rows(read_table(spark, tables, "observations"))
+    is_new = F.expr(f"received_at >= TIMESTAMP_NTZ '{settings.received_since}'")
+    before = store.read() if store.table.exists() else store.rebuild(first_deliveries(feed.where(~is_new)))
+    store.merge(feed.where(is_new))
+    after = store.read().select("unique_id", "ds", "y")
+    return after.join(before.selectExpr("unique_id", "ds", "y AS stored_y"), ["unique_id", "ds"], "left")
 
 
 def validate_observations(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -131,6 +91,7 @@ JOBS = (
     prepare_panel_causal,
     prepare_daily_panel,
     regularize_hourly,
+    repair_panel,
     refresh_panel,
     validate_observations,
     repeated_hours,

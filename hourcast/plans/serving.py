@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.models import answers
-from hourcast.models.batches import Arrays, WindowBatch
-from hourcast.models.catalog import NEURAL_MODELS, choose_families
-from hourcast.models.forecaster import Forecaster, ModelRegistry
-from hourcast.models.passes import map_windows
+from hourcast.models.catalog import NEURAL_MODELS
+from hourcast.models.forecaster import forecast_with_all
 from hourcast.operators import requests
 from hourcast.operators.intervals import residual_bands
 from hourcast.operators.naive import next_steps
 from hourcast.operators.panel import weather_of
-from hourcast.operators.segments import Segments
-from hourcast.operators.splits import Timeline
 from hourcast.plans.datasets import panel_and_timeline
-from hourcast.plans.training import train
+from hourcast.plans.training import saved_models
 from hourcast.runtime import checkpoint, spread
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.tables import read_table
@@ -53,37 +49,18 @@ def answer_requests_with_model(spark: SparkSession, tables: str, settings: Setti
     errors on the panel's validation windows, so they end with its horizon and assume a full history.
     """
     workspace = Workspace.open(spark, settings)
-    registry = ModelRegistry(workspace.models)
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    served = dict.fromkeys([*(settings.models or NEURAL_MODELS), FALLBACK_MODEL])
-    if untrained := [name for name in served if not registry.versions(name)]:
-        train(workspace, panel, choose_families(untrained))
-    models = {name: registry.load(name) for name in served}
+    models = saved_models(workspace, panel, [*(settings.models or NEURAL_MODELS), FALLBACK_MODEL])
+    bands = residual_bands(checkpoint(forecast_with_all(models, panel, timeline, timeline.validation)))
     payloads = _payloads(spark, tables).distinct()
     parsed = requests.parse_requests(payloads, settings.horizon_hours, ANY_HORIZON_FIELD, weather_of(panel))
     predicted = answers.predict_requests(answers.route_requests(parsed, models, FALLBACK_MODEL), models)
-    responses = answers.with_bounds(predicted, _validation_bands(models, panel, timeline)).select(
+    responses = answers.with_bounds(predicted, bands).select(
         "request_id", "error", "requested_model", "model", "missing_covariates", "history_hours", "h", "forecast"
     )
     return workspace.table("model_responses", file_format="json").replace(responses)
 
 
-def _validation_bands(
-    models: Mapping[str, Forecaster], panel: DataFrame, timeline: Timeline
-) -> dict[str, list[list[float]]]:
-    """Each model's 5% and 95% residual per step, from one pass over the validation windows."""
-
-    def compute(batch: WindowBatch) -> Arrays:
-        return {"y": batch.future()} | {name: model.predict(batch) for name, model in models.items()}
-
-    for model in models.values():
-        model.check_fits(panel, timeline)
-    segments = Segments.of(panel, timeline, ["y", *weather_of(panel)], since=timeline.val_cut)
-    windows = checkpoint(map_windows(segments, timeline.validation, compute, vectors=["y", *models]))
-    bands = residual_bands(windows.unpivot(["cutoff", "y"], list(models), "model", "yhat")).collect()
-    return {name: [[row.low, row.high] for row in sorted(bands) if row.model == name] for name in models}
-
-
 def _last_value_answers(spark: SparkSession, tables: str, settings: Settings, fields: Sequence[str]) -> DataFrame:
     """Copies of a request are dropped after answering, when the rows no longer carry the bodies."""
     parsed = requests.parse_requests(_payloads(spark, tables), settings.horizon_hours, fields)
@@ -91,7 +68,7 @@ def _last_value_answers(spark: SparkSession, tables: str, settings: Settings, fi
 
 
 def _payloads(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "api_payloads").select("request_id", "received_at", "body"))
+    return spread(read_table(spark, tables, "api_payloads").select("request_id", "received_at", "body"), "request_id")
 
 
 JOBS = (answer_forecast_requests, forecast_request_rows, answer_requests_with_model)

@@ -5,6 +5,7 @@ WITH steps AS (
     FROM sliding_windows
     WHERE fold IS NOT NULL
 )
-SELECT model, cutoff, count(DISTINCT unique_id) AS n_series, avg(abs(y - yhat)) AS mae, sqrt(avg((y - yhat) ** 2)) AS rmse
+SELECT model, cutoff, count(DISTINCT unique_id) AS n_series,
+       avg(abs(y - yhat)) AS mae, sqrt(avg((y - yhat) ** 2)) AS rmse
 FROM (UNPIVOT steps ON naive, seasonal, level INTO NAME model VALUE yhat)
 GROUP BY model, cutoff

@@ -1,7 +1,8 @@
 -- with: log_lines, read_training_logs
 WITH checks AS (
     SELECT log_path, l.epoch, l.val_loss, row_number() OVER run AS n,
-           l.val_loss < coalesce(min(l.val_loss) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf') AS improves
+           l.val_loss < coalesce(min(l.val_loss) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                                 'inf') AS improves
     FROM read_training_logs l JOIN log_lines raw USING (log_path, line_no)
     WHERE raw.val_loss != ''
     WINDOW run AS (PARTITION BY log_path ORDER BY line_no)

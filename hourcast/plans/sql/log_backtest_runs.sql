@@ -8,4 +8,5 @@ WITH scored AS (
 )
 SELECT * FROM scored
 UNION ALL
-SELECT run_id, experiment_id, status, start_time, model, test_mae, test_rmse FROM flat_runs ANTI JOIN scored USING (run_id)
+SELECT run_id, experiment_id, status, start_time, model, test_mae, test_rmse
+FROM flat_runs ANTI JOIN scored USING (run_id)

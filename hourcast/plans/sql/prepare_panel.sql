@@ -1,2 +1,2 @@
--- with: kept_observations as kept, filled_panel
+-- with: kept_observations as kept, station_hours, filled_panel
 SELECT * FROM filled_panel

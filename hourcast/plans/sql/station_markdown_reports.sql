@@ -12,7 +12,8 @@ lines AS (
     QUALIFY row_number() OVER (PARTITION BY station_id, position ORDER BY place) = 1
 )
 SELECT station_id,
-       concat_ws(chr(10), '# Model comparison (latest runs)', '', '| model | run_id | test_mae | test_rmse | val_loss |',
+       concat_ws(chr(10), '# Model comparison (latest runs)', '',
+                 '| model | run_id | test_mae | test_rmse | val_loss |',
                  '|---|---|---|---|---|',
                  string_agg('| ' || array_to_string(cells, ' | ') || ' |', chr(10) ORDER BY position)) AS report
 FROM lines

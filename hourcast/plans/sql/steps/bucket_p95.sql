@@ -8,7 +8,8 @@ WITH buckets AS (
     WINDOW rising AS (PARTITION BY tick ORDER BY bound)
 )
 SELECT tick, n AS n_requests,
-       coalesce(arg_min(bound_before + (bound - bound_before) * (0.95 * n - within_before) / (n_within - within_before), bound)
+       coalesce(arg_min(bound_before + (bound - bound_before) * (0.95 * n - within_before)
+                        / (n_within - within_before), bound)
                     FILTER (n_within >= 0.95 * n), 10) AS p95
 FROM buckets
 GROUP BY tick, n

@@ -14,9 +14,11 @@ series AS (
     SELECT request_id, bool_and(fine) AS fine, max(ds) AS last_ds, coalesce(arg_max(y, (ds, place)), 0) AS yhat
     FROM points GROUP BY request_id
 )
-SELECT request_id, last_ds, yhat, try_cast(j ->> '$.h' AS INT) AS h, try_cast(j ->> '$.horizon_hours' AS INT) AS horizon_hours,
+SELECT request_id, last_ds, yhat, try_cast(j ->> '$.h' AS INT) AS h,
+       try_cast(j ->> '$.horizon_hours' AS INT) AS horizon_hours,
        coalesce(json_type(j, '$.horizon_hours'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT') AS horizon_hours_fine,
-       CASE WHEN json_type(j) != 'OBJECT' OR json_type(j, '$.h') NOT IN ('NULL', 'BIGINT', 'UBIGINT') THEN 'invalid request'
+       CASE WHEN json_type(j) != 'OBJECT'
+                 OR json_type(j, '$.h') NOT IN ('NULL', 'BIGINT', 'UBIGINT') THEN 'invalid request'
             WHEN coalesce(j ->> '$.series', '[]') = '[]' THEN 'payload.series is required'
             WHEN fine IS NOT TRUE THEN 'invalid request'
        END AS error

@@ -1,2 +1,2 @@
--- with: early_observations as kept, filled_panel
+-- with: early_observations as kept, station_hours, filled_panel
 SELECT * FROM filled_panel

@@ -1,4 +1,4 @@
--- with: station_hours
+-- The rows of `station_hours`, filled, with the calendar covariates.
 WITH measured AS (SELECT stn, ds, y FROM station_hours WHERE y IS NOT NULL),
 covariates AS (
     SELECT unique_id, stn, ds,

@@ -1,7 +1,8 @@
 -- with: sliding_windows
 WITH levels AS (
     SELECT unique_id, split, future, alpha, list_reduce(past, lambda level, y: alpha * y + (1 - alpha) * level) AS yhat
-    FROM (SELECT *, unnest([0.02, 0.05, 0.1, 0.3, 0.6, 1]::DOUBLE[]) AS alpha FROM sliding_windows WHERE split != 'train')
+    FROM (SELECT *, unnest([0.02, 0.05, 0.1, 0.3, 0.6, 1]::DOUBLE[]) AS alpha
+          FROM sliding_windows WHERE split != 'train')
 ),
 scores AS (
     SELECT unique_id, alpha, avg(abs(y - yhat)) FILTER (split = 'validation') AS val_mae,

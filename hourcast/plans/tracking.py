@@ -78,9 +78,9 @@ def read_training_logs(spark: SparkSession, tables: str, settings: Settings = DE
     """Restore the archived metrics files to their folders, and store the lines of all that are there."""
     workspace = Workspace.open(spark, settings)
     folder = f"{workspace.root}/logs"
-    archived = read_table(spark, tables, "training_logs").selectExpr("log_path AS name", "content")
-    folders.write_files(archived, folder, workspace.drafts)
-    return workspace.table("training_log_lines").replace(read_log_folder(spark, folder, "*"))
+    folders.write_files(_logs(spark, tables).selectExpr("log_path AS name", "content"), folder, workspace.drafts)
+    with folders.many_small_files(spark):
+        return workspace.table("training_log_lines").replace(read_log_folder(spark, folder, "*"))
 
 
 def read_log_folder(spark: SparkSession, folder: str, pattern: str = "metrics.csv") -> DataFrame:
@@ -113,8 +113,12 @@ def _models(settings: Settings) -> tuple[str, ...]:
     return settings.models or COMPARED_MODELS
 
 
+def _logs(spark: SparkSession, tables: str) -> DataFrame:
+    return spread(read_table(spark, tables, "training_logs"), "log_path")
+
+
 def _log_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return epochs.parse_logs(spread(read_table(spark, tables, "training_logs")))
+    return epochs.parse_logs(_logs(spark, tables))
 
 
 JOBS = (

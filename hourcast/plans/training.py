@@ -5,19 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from dataclasses import astuple, replace
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourcast.errors import TrainingError
 from hourcast.models import catalog, trainer
+from hourcast.models.batches import Arrays, WindowBatch
 from hourcast.models.family import Family, TrainingData
-from hourcast.models.forecaster import Forecaster, ModelRegistry
-from hourcast.models.passes import forecast_windows
-from hourcast.operators import runs, scoring
+from hourcast.models.forecaster import Forecaster, ModelRegistry, forecast_with_all
+from hourcast.models.passes import WINDOW_ERRORS, map_windows, per_step, window_errors
+from hourcast.operators import runs
 from hourcast.operators.panel import as_panel
+from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline, require_windows, series_spans
 from hourcast.plans import ingestion
 from hourcast.plans.datasets import panel_and_timeline, read_panel
@@ -26,11 +29,16 @@ from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.reports import write_comparison
 from hourcast.sources.run_log import Run, RunLog, new_run_id, now
+from hourcast.sources.tables import SCHEMAS
 from hourcast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 _SUMMARY = ("naive_mae", *runs.METRICS)
+_EPOCH_SCHEMA = (
+    "epoch int, n_train bigint, n_validation bigint, "
+    "naive_loss double, train_loss double, val_loss double, is_best boolean"
+)
 
 
 def train_models(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,13 +58,23 @@ def early_stopped_training(spark: SparkSession, tables: str, settings: Settings
     data = TrainingData.of(panel, timeline, timeline.val_cut, catalog.UNIVARIATE)
     models_dir = Workspace.open(spark, settings).models
     with data.segments.cached():
-        training = trainer.train(catalog.UNIVARIATE, data, trainer.fingerprint(data, settings), models_dir, settings)
-    return literal_frame(
-        spark,
-        [(number, *astuple(epoch), number == training.best_epoch) for number, epoch in enumerate(training.epochs)],
-        "epoch int, n_train bigint, n_validation bigint, "
-        "naive_loss double, train_loss double, val_loss double, is_best boolean",
-    )
+        inputs = trainer.fingerprint(data, settings)
+        training = trainer.train(catalog.UNIVARIATE, data, inputs, models_dir, settings)
+    rows = [
+        (number, e.n_train, e.n_validation, e.naive_loss, e.train_loss, e.val_loss, number == training.best_epoch)
+        for number, e in enumerate(training.epochs)
+    ]
+    return literal_frame(spark, rows, _EPOCH_SCHEMA)
+
+
+def predict_with_saved_models(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Predict all test windows with the saved models, as a table of backtest windows for the scoring jobs."""
+    workspace = Workspace.open(spark, settings)
+    panel, timeline = panel_and_timeline(spark, tables, settings)
+    models = saved_models(workspace, panel, settings.models or catalog.DEFAULT_MODELS)
+    windows = forecast_with_all(models, panel, timeline, timeline.test)
+    numbered = windows.withColumn("window_id", F.monotonically_increasing_id())
+    return workspace.table("backtest_windows").replace(numbered.to(StructType.fromDDL(SCHEMAS["backtest_windows"])))
 
 
 def run_all(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,6 +105,14 @@ def evaluate(workspace: Workspace, extra_metrics: Sequence[str] = ()) -> DataFra
     return write_comparison(logged, settings.models or catalog.DEFAULT_MODELS, workspace.reports, extra_metrics)
 
 
+def saved_models(workspace: Workspace, panel: DataFrame, names: Sequence[str]) -> dict[str, Forecaster]:
+    """The current version of each named model. Those that aren't saved yet are trained on `panel` first."""
+    registry = ModelRegistry(workspace.models)
+    if untrained := [name for name in names if not registry.versions(name)]:
+        train(workspace, panel, catalog.choose_families(untrained))
+    return {name: registry.load(name) for name in names}
+
+
 def summarize(spark: SparkSession, logged: Sequence[Run]) -> DataFrame:
     """One row per finished run: its model, the steps tested, and its errors beside the last value's."""
     rows = [(run.params["model"], int(run.metrics["n_points"]), *map(run.metrics.get, _SUMMARY)) for run in logged]
@@ -145,22 +171,40 @@ def _fit_and_test(workspace: Workspace, family: Family, data: TrainingData, inpu
         metrics["val_loss"] = training.epochs[-1].val_loss
     metrics["model_version"] = registry.save(family.name, model)
     saved = registry.load(family.name, metrics["model_version"])
-    with cached(forecast_windows(data.segments.select(saved.columns), cutoffs, saved.predict)) as windows:
-        totals = scoring.flatten(windows).select(
-            F.expr("count(DISTINCT unique_id) AS n_series"),
-            F.expr("count(*) AS n_points"),
-            scoring.mae("naive_mae", "last_y"),
-            scoring.mae("test_mae"),
-            scoring.rmse("test_rmse"),
+    with cached(_test_per_series(saved, data.segments, cutoffs)) as series:
+        totals = series.selectExpr(
+            "count(*) AS n_series",
+            f"coalesce(sum(n_windows), 0) * {timeline.shape.horizon} AS n_points",
+            "sum(naive_mae) / sum(n_windows) AS naive_mae",
+            "sum(mae) / sum(n_windows) AS test_mae",
+            "sqrt(sum(mse) / sum(n_windows)) AS test_rmse",
         )
         metrics |= totals.first().asDict()
-        examples = scoring.last_windows(windows.drop("last_y"), ["unique_id"], ["cutoff"])
-        workspace.table(f"examples_{family.name}").replace(examples)
+        workspace.table(f"examples_{family.name}").replace(per_step(series.select("unique_id", "last_window.*")))
     return {name: float(value) for name, value in metrics.items() if value is not None}
 
 
+def _test_per_series(model: Forecaster, segments: Segments, cutoffs: range) -> DataFrame:
+    """Per series: `n_windows` tested, the sums of their errors, and the `last_window` with its forecast."""
+
+    def compute(batch: WindowBatch) -> Arrays:
+        forecast = model.predict(batch)
+        return window_errors(batch, forecast) | {"y": batch.future(), "yhat": forecast}
+
+    tested = segments.select(model.columns).since(cutoffs.start)
+    return (
+        map_windows(tested, cutoffs, compute, WINDOW_ERRORS, ["y", "yhat"])
+        .groupBy("unique_id")
+        .agg(
+            F.expr("count(*) AS n_windows"),
+            *(F.expr(f"sum({name}) AS {name}") for name in WINDOW_ERRORS),
+            F.expr("max_by(struct(cutoff, y, yhat), cutoff) AS last_window"),
+        )
+    )
+
+
 def _run_params(settings: Settings, inputs: str) -> dict[str, str]:
-    names = ("horizon_hours", "encoder_hours", "n_windows", "epochs", "batch_size", "seed")
+    names = ("horizon_hours", "encoder_hours", "n_windows", "epochs", "batch_size", "max_steps", "seed")
     stations = ",".join(map(str, settings.stations)) or "all"
     return {"station_id": stations, "inputs": inputs} | {name: str(getattr(settings, name)) for name in names}
 
@@ -174,4 +218,4 @@ def _finished_models(log: RunLog, experiment: str, params: dict[str, str]) -> se
     return {run.model for run in latest.collect() if params.items() <= run.params.items()}
 
 
-JOBS = (train_models, train_neural_forecasters, early_stopped_training, run_all)
+JOBS = (train_models, train_neural_forecasters, early_stopped_training, predict_with_saved_models, run_all)

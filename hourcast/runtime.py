@@ -7,20 +7,24 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourcast.errors import SettingsError
 from hourcast.sources import files
 
+# About the most rows that one task is asked to sort or hold.
+ROWS_PER_TASK = 500_000
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
@@ -31,6 +35,7 @@ def session_builder() -> SparkSession.Builder:
         SparkSession.builder.appName("hourcast")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", 1000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
@@ -83,12 +88,40 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Share the rows of a few files among all cores before costly per-row work; leave large inputs alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if len(frame.inputFiles()) >= cores:
-        return frame
-    return frame.repartition(max(cores, frame.rdd.getNumPartitions()))
+@contextmanager
+def tuned(spark: SparkSession, options: Mapping[str, int]) -> Iterator[None]:
+    """Change session options, of the kind that affect speed but not results, for the length of a block."""
+    before = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Share a small table among all cores before costly per-row work; a large one has enough splits anyway.
+
+    It is shared out by `key`, so a later grouping that includes the key needs no shuffle of its own.
+    """
+    splits, wanted = table.rdd.getNumPartitions(), cores(table.sparkSession)
+    return table if splits >= wanted else table.repartition(wanted, key)
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that later filters read their values.
+
+    Catalyst copies a column's whole expression into each filter that it pushes down, but it can't push a
+    filter past the generator that yields the column.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from hourcast.errors import SettingsError
 
@@ -39,6 +40,7 @@ class Settings:
         data_dir: Where outputs go. Unset, each job takes a new folder under `spark.checkpoint.dir`.
         models_dir: Where models and their metrics logs go; by default `models` under `data_dir`.
         stations: The stations whose archives are staged and preprocessed; empty means all.
+        received_since: The time from which received observations are new to a refresh of the panel.
         models: The forecasters to run; empty means the job's usual ones.
         model_file: A model trained elsewhere: an ONNX file, or a `.npz` saved by this library.
         encoder_hours: Hours of history that a forecaster sees.
@@ -46,6 +48,7 @@ class Settings:
         n_windows: Horizons held out for validation, and again for the test.
         epochs: The most passes over the training windows.
         batch_size: Windows per gradient step of the neural forecasters.
+        max_steps: A network that has taken this many gradient steps starts no further epoch.
         seed: Seeds the networks' first weights and the order of their windows.
         experiment: The experiment under which runs are logged and compared.
         buckets: Hash partitions of tables keyed by series. Aim at a few gigabytes each.
@@ -56,6 +59,7 @@ class Settings:
     data_dir: str | None = None
     models_dir: str | None = None
     stations: tuple[int, ...] = ()
+    received_since: datetime = datetime(2021, 1, 18)
     models: tuple[str, ...] = ()
     model_file: str | None = None
     encoder_hours: int = 168
@@ -63,6 +67,7 @@ class Settings:
     n_windows: int = 7
     epochs: int = 5
     batch_size: int = 256
+    max_steps: int = 1000
     seed: int = 42
     experiment: str = "hourly_forecasting"
     buckets: int = 8
@@ -70,7 +75,7 @@ class Settings:
     trigger_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        for name in ("encoder_hours", "horizon_hours", "n_windows", "epochs", "batch_size", "buckets"):
+        for name in ("encoder_hours", "horizon_hours", "n_windows", "epochs", "batch_size", "max_steps", "buckets"):
             if getattr(self, name) < 1:
                 raise SettingsError(f"{name} must be at least 1, not {getattr(self, name)}")
 

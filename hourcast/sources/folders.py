@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.errors import MissingInputError
-from hourcast.runtime import literal_frame, qualify, ship_package
+from hourcast.runtime import cores, literal_frame, qualify, ship_package, tuned
 from hourcast.sources import files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -43,23 +44,32 @@ def write_files(rows: DataFrame, folder: str, draft_folder: str) -> int:
     return written.selectExpr("coalesce(sum(n_files), 0)").first()[0]
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Options for a block that reads such files; by default Spark starts a task per folder and per 32 files."""
+    options = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+        "spark.sql.files.openCostInBytes": 64 << 10,
+    }
+    return tuned(spark, options)
+
+
 def read_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
-    """The non-empty files at any depth under `folder` whose own name matches one of the glob `patterns`."""
+    """The files at any depth under `folder` whose own name matches one of the glob `patterns`.
+
+    Spark's file sources pass over files of no bytes; those directly in `folder` are added.
+    """
     folder = qualify(spark, folder)
-    if files.exists(folder):
+    entries = files.list_folder(folder)
+    matching = [entry for entry in entries if entry.is_file and _matches(entry.base_name, patterns)]
+    if entries:
         found = spark.read.load(folder, "binaryFile", **_search_options(patterns))
-        if any(_matches(path.rpartition("/")[2], patterns) for path in found.inputFiles()):
-            return _named(found, folder)
+        if matching or not found.isEmpty():
+            empty = [(f"{folder}/{entry.base_name}", b"") for entry in matching if entry.size == 0]
+            passed_over = literal_frame(spark, empty, "path string, content binary")
+            return _named(found.select("path", "content").unionByName(passed_over), folder)
     raise MissingInputError(f"No file in {folder} matches {' or '.join(patterns)}")
 
 
-def empty_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
-    """The matching files of no bytes directly in `folder`, which Spark's file sources pass over."""
-    entries = files.list_folder(qualify(spark, folder))
-    names = [entry.base_name for entry in entries if entry.size == 0 and _matches(entry.base_name, patterns)]
-    return literal_frame(spark, [(name, b"") for name in names], "name string, content binary")
-
-
 def stream_files(
     spark: SparkSession, folder: str, patterns: Sequence[str], files_per_batch: int | None
 ) -> DataFrame:

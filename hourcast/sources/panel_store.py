@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.errors import MissingInputError
-from hourcast.sources import files
+from hourcast.operators.observations import series_id
+from hourcast.operators.refresh import PROVENANCE, refreshed_panel, traced_panel
+from hourcast.runtime import literal_frame
 from hourcast.sources.workspace import Workspace
 
 
-def series_bucket(workspace: Workspace, unique_id: Column | str = "unique_id") -> Column:
-    """The hash partition of a series.
-
-    The workspace keeps the bucket count of its first use, as a changed setting would look for stored series
-    in the wrong place.
-    """
-    path = f"{workspace.root}/tables/buckets.txt"
-    if not files.exists(path):
-        files.write_text(path, str(workspace.settings.buckets))
-    return F.pmod(F.xxhash64(unique_id), F.lit(int(files.read_bytes(path))))
-
-
 class PanelStore:
     """Parquet files in hash buckets of the series, sorted by series and hour.
 
-    Reading one station opens one bucket and skips to its row groups, without the millions of tiny files that
-    a folder per station would mean.
+    Reading one station opens one bucket and skips to its pages, without the millions of tiny files that a
+    folder per station would mean.
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        self.table = workspace.table("panel", series_bucket(workspace), sort_by=("unique_id", "ds"))
+        self.table = workspace.series_table("panel", sort_by=("unique_id", "ds"))
+
+    def rebuild(self, kept: DataFrame, mark: str | None = None) -> DataFrame:
+        """Replace the panel by that of `kept`, one delivery per station and hour, and return it."""
+        return _as_read(self.table.replace(traced_panel(kept), mark))
+
+    def merge(self, arrived: DataFrame) -> None:
+        """Take in new, late and resent rows of the feed, rewriting only the buckets of their stations.
+
+        Merging the same rows again changes nothing, so a merge that was stopped is simply repeated.
+        """
+        self._require_panel()
+        if buckets := self.table.partitions_of(arrived.select(series_id())):
+            self.table.replace_partitions(buckets, refreshed_panel(self.table.read(buckets), arrived))
 
     def read(self) -> DataFrame:
+        self._require_panel()
+        return _as_read(self.table.read())
+
+    def read_series(self, unique_id: str) -> DataFrame:
+        self._require_panel()
+        bucket = self.table.partitions_of(literal_frame(self.table.spark, [(unique_id,)], "unique_id string"))
+        return _as_read(self.table.read(bucket)).where(F.col("unique_id") == unique_id)
+
+    def _require_panel(self) -> None:
         if not self.table.exists():
             raise MissingInputError(f"No panel is stored at {self.table.path}; run `preprocess` first")
-        return self.table.read()
 
-    def read_series(self, unique_id: str) -> DataFrame:
-        wanted = self.table.spark.range(1).select(F.lit(unique_id).alias("unique_id"))
-        return self.table.read(self.table.partitions_of(wanted)).where(F.col("unique_id") == unique_id)
+
+def _as_read(traced: DataFrame) -> DataFrame:
+    return traced.where("y IS NOT NULL").drop(*PROVENANCE)

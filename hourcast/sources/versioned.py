@@ -35,6 +35,7 @@ class Commit:
     """
 
     version: int
+    file_format: str
     schema: str
     folders: dict[str, list[str]]
     mark: int | str | None
@@ -78,7 +79,7 @@ class VersionedTable:
         wanted = commit.folders if partitions is None else map(str, partitions)
         folders = [f"{self.path}/{folder}" for part in wanted for folder in commit.folders.get(part, [])]
         schema = StructType.fromJson(json.loads(commit.schema))
-        return self.spark.read.schema(schema).format(self.file_format).load(folders)
+        return self.spark.read.schema(schema).format(commit.file_format).load(folders)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions into which `rows` fall."""
@@ -156,5 +157,5 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, folders: dict[str, list[str]], mark: int | str | None) -> None:
         previous = self.last_commit()
-        commit = Commit(previous.version + 1 if previous else 0, rows.schema.json(), folders, mark)
+        commit = Commit(previous.version + 1 if previous else 0, self.file_format, rows.schema.json(), folders, mark)
         files.write_text(f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))

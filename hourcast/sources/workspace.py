@@ -5,11 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast.runtime import qualify, scratch_folder
 from hourcast.settings import Settings
+from hourcast.sources import files
 from hourcast.sources.versioned import VersionedTable
 
+# Up to this many buckets, each task writes its own file in each, which saves a shuffle of the whole table.
+FEW_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -48,3 +53,22 @@ class Workspace:
     def table(self, name: str, partition_by: Column | None = None, **layout) -> VersionedTable:
         """The stored table of that name; `layout` takes the further options of `VersionedTable`."""
         return VersionedTable(self.spark, f"{self.root}/tables/{name}", partition_by, **layout)
+
+    def stored_tables(self) -> dict[str, VersionedTable]:
+        """Every table that has been written, by name."""
+        folders = [entry.base_name for entry in files.list_folder(f"{self.root}/tables") if not entry.is_file]
+        return {name: self.table(name) for name in folders if self.table(name).exists()}
+
+    def series_table(self, name: str, sort_by: tuple[str, ...] = ()) -> VersionedTable:
+        """A stored table partitioned into hash buckets of `unique_id`.
+
+        The workspace keeps the bucket count of its first use, as a changed setting would look for stored
+        series in the wrong place.
+        """
+        path = f"{self.root}/tables/buckets.txt"
+        if not files.exists(path):
+            files.write_text(path, str(self.settings.buckets))
+        buckets = int(files.read_bytes(path))
+        # Shuffles use the same hash, so a task that was given whole series tends to hold a single bucket.
+        bucket = F.expr(f"pmod(hash(unique_id), {buckets})")
+        return self.table(name, bucket, sort_by=sort_by, rebalance=buckets > FEW_BUCKETS)

@@ -11,8 +11,7 @@ from hourcast.operators.observations import as_series, first_deliveries, merge_d
 from hourcast.plans.ingestion import fill_raw_folder
 from hourcast.runtime import cached
 from hourcast.settings import DEFAULTS, Settings
-from hourcast.sources.folders import stream_files
-from hourcast.sources.panel_store import series_bucket
+from hourcast.sources.folders import many_small_files, stream_files
 from hourcast.sources.workspace import Workspace
 from hourcast.streaming import runner
 
@@ -35,7 +34,8 @@ def watch_raw_folder(workspace: Workspace) -> DataFrame:
 
     patterns = archives.archive_patterns(settings.stations)
     arriving = stream_files(workspace.spark, workspace.raw, patterns, settings.files_per_batch)
-    runner.run(workspace, "archives", arriving, ingest)
+    with many_small_files(workspace.spark):
+        runner.run(workspace, "archives", arriving, ingest)
     return readings.read()
 
 
@@ -62,7 +62,7 @@ def stream_naive_forecast(spark: SparkSession, tables: str, settings: Settings =
     The state is one row per station. It holds maxima only, so the order in which rows come doesn't matter.
     """
     workspace = Workspace.open(spark, settings)
-    current = workspace.table("live_forecasts", series_bucket(workspace))
+    current = workspace.series_table("live_forecasts")
     published = workspace.table("live_forecast_changes")
     series = as_series(valid_rows(runner.source(workspace, tables, "observations")), keep=["obs_id"])
     stations = series.groupBy("unique_id").agg(

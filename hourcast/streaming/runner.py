@@ -23,16 +23,15 @@ def source(workspace: Workspace, tables: str, name: str) -> DataFrame:
 
 
 def run(workspace: Workspace, name: str, stream: DataFrame, handle: BatchHandler, stateful: bool = False) -> None:
-    """Give each batch, cached, to `handle` until the stream has caught up, or for good if a trigger is set.
+    """Give each batch to `handle` until the stream has caught up, or for good if a trigger is set.
 
     A `stateful` stream is an aggregate; its batches hold the rows that were updated.
     """
 
-    def on_batch(batch: DataFrame, number: int) -> None:
+    def handle_once_computed(batch: DataFrame, number: int) -> None:
+        # Spark saves the state while computing the batch, so even a repeated one must be computed.
         with cached(batch):
-            if stateful:
-                # Spark saves the state while computing the batch, so even a repeated one must be computed.
-                batch.count()
+            batch.count()
             handle(batch, number)
 
     seconds = workspace.settings.trigger_seconds
@@ -41,7 +40,7 @@ def run(workspace: Workspace, name: str, stream: DataFrame, handle: BatchHandler
         stream.writeStream.outputMode("update" if stateful else "append")
         .option("checkpointLocation", workspace.stream_checkpoint(name))
         .trigger(**trigger)
-        .foreachBatch(on_batch)
+        .foreachBatch(handle_once_computed if stateful else handle)
         .start()
     )
     try:

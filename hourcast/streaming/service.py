@@ -11,7 +11,7 @@ from hourcast.functions.clock import epoch_hour, period_of, period_time
 from hourcast.operators import counters, requests, traffic
 from hourcast.operators.counters import COUNTER_SERIES
 from hourcast.operators.traffic import LABELS, TICK_SECONDS
-from hourcast.runtime import cached
+from hourcast.runtime import cached, spread
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.workspace import Workspace
 from hourcast.streaming import runner
@@ -30,7 +30,9 @@ def stream_forecast_responses(spark: SparkSession, tables: str, settings: Settin
     responses = workspace.table("streamed_responses", partition_by=epoch_hour("received_at"))
 
     def answer(batch: DataFrame, number: int) -> None:
-        answers = requests.with_forecast(runner.unseen(batch.distinct(), responses, "request_id"))
+        fresh = runner.unseen(spread(batch, "request_id"), responses, "request_id")
+        parsed = requests.parse_requests(fresh, settings.horizon_hours)
+        answers = requests.with_forecast(requests.last_value_answers(parsed).distinct())
         rows = answers.selectExpr(
             "request_id",
             "received_at",
@@ -42,8 +44,7 @@ def stream_forecast_responses(spark: SparkSession, tables: str, settings: Settin
         )
         responses.append(rows, mark=number)
 
-    parsed = requests.parse_requests(runner.source(workspace, tables, "api_payloads"), settings.horizon_hours)
-    runner.run(workspace, "responses", requests.last_value_answers(parsed), answer)
+    runner.run(workspace, "responses", runner.source(workspace, tables, "api_payloads"), answer)
     return responses.read().drop("received_at")
 
 
@@ -88,18 +89,18 @@ def stream_counter_increase(spark: SparkSession, tables: str, settings: Settings
     """Keep each scraped counter's true total through restarts and scrapes that arrive out of order.
 
     A late sample can fall between any two earlier ones, so samples are kept, by hour. A batch condenses the
-    hours it touches anew, and the totals are chained from one row per counter and hour.
+    hours it touches into stretches anew, and the totals are chained from the stretches alone.
     """
     workspace = Workspace.open(spark, settings)
     samples = workspace.table("counter_samples", partition_by=epoch_hour("ts"))
-    hours = workspace.table("counter_hours", partition_by=F.col("slot"))
+    stretches = workspace.table("counter_stretches", partition_by=epoch_hour("first_ts"))
     totals = workspace.table("counter_totals")
 
     def follow(batch: DataFrame, number: int) -> None:
         touched = samples.partitions_of(batch)
         samples.append(batch, mark=number)
-        hours.replace_partitions(touched, counters.hourly_stretches(samples.read(touched)))
-        totals.replace(counters.lifetime_totals(hours.read()))
+        stretches.replace_partitions(touched, counters.counter_stretches(samples.read(touched)))
+        totals.replace(counters.lifetime_totals(stretches.read()))
 
     scraped = runner.source(workspace, tables, "metric_samples")
     runner.run(workspace, "counters", counters.samples_of(scraped, counters.REQUEST_COUNTER, COUNTER_SERIES), follow)
