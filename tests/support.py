@@ -27,6 +27,12 @@ def hour(number: float) -> datetime:
     return START + timedelta(hours=number)
 
 
+def observation(obs_id: int, station: int | None, at: int, received_at: datetime = START, **readings) -> dict:
+    """A row of the feed for the hour that lies `at` hours after `START`."""
+    slot = {"yyyymmdd": int(f"{hour(at):%Y%m%d}"), "hh": hour(at).hour + 1}
+    return {"obs_id": obs_id, "stn": station, "received_at": received_at} | slot | readings
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> str:
     """Add one more file to an input table in `folder`; columns that a row leaves out are null."""
     table = folder / f"{name}.parquet"
@@ -56,6 +62,16 @@ def write_panel(folder: Path, panel: pd.DataFrame) -> str:
     return write_table(folder, "panel_hours", pa.Table.from_pandas(panel, preserve_index=False))
 
 
+def read_input(tables: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{tables}/{name}.parquet")
+
+
+def hourly_series(tables: str) -> dict[str, pd.DataFrame]:
+    """Each series of the panel by hour, with missing hours repeating the last stored row."""
+    series = read_input(tables, "panel_hours").groupby("unique_id")
+    return {name: rows.set_index("ds").sort_index().asfreq("h", method="ffill") for name, rows in series}
+
+
 def zipped(members: Mapping[str, str]) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
