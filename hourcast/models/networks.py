@@ -36,16 +36,17 @@ OUTPUT_GAIN = 0.02
 
 
 class Layers:
-    """A network's weights by name. With `random`, a weight that doesn't exist yet is drawn on first use."""
+    """One forward pass over `weights`, noting those `used`. With `random`, a missing one is drawn and added."""
 
     def __init__(self, weights: Arrays, random: np.random.Generator | None = None) -> None:
-        self.weights = {name: Traced(values) for name, values in weights.items()}
+        self.weights = weights
         self.random = random
+        self.used: dict[str, Traced] = {}
 
     def weight(self, name: str, shape: tuple[int, ...], deviation: float) -> Traced:
         if self.random is not None and name not in self.weights:
-            self.weights[name] = Traced(self.random.normal(0, deviation, shape).astype(np.float32))
-        return self.weights[name]
+            self.weights[name] = self.random.normal(0, deviation, shape).astype(np.float32)
+        return self.used.setdefault(name, Traced(self.weights[name]))
 
     def dense(self, name: str, x: Operand, size: int = WIDTH, gain: float = 1.0) -> Traced:
         *leading, inputs = x.shape
@@ -64,7 +65,7 @@ class Layers:
         return layer_norm(skipped + sigmoid(self.dense(f"{name}.gate", x)) * self.dense(name, x))
 
 
-Network = Callable[[Layers, np.ndarray, np.ndarray | None, int], Traced]
+Network = Callable[[Layers, np.ndarray, np.ndarray, int], Traced]
 
 
 def fusion_transformer(layers: Layers, history: np.ndarray, covariates: np.ndarray, horizon: int) -> Traced:
@@ -89,7 +90,7 @@ def fusion_transformer(layers: Layers, history: np.ndarray, covariates: np.ndarr
     return layers.dense("head", concatenate([fused, future], 2).reshape(count, -1), horizon, OUTPUT_GAIN)
 
 
-def basis_expansion(layers: Layers, history: np.ndarray, covariates: None, horizon: int) -> Traced:
+def basis_expansion(layers: Layers, history: np.ndarray, covariates: np.ndarray, horizon: int) -> Traced:
     """Blocks that each explain part of the history and pass on the rest (Oreshkin et al., 2020)."""
     encoder = history.shape[1]
     functions = basis_functions(np.arange(1 - encoder, horizon + 1), encoder).astype(history.dtype)
@@ -120,7 +121,7 @@ def exogenous_transformer(layers: Layers, history: np.ndarray, covariates: np.nd
     return layers.dense("head", flat, horizon, OUTPUT_GAIN)
 
 
-def extended_lstm(layers: Layers, history: np.ndarray, covariates: None, horizon: int) -> Traced:
+def extended_lstm(layers: Layers, history: np.ndarray, covariates: np.ndarray, horizon: int) -> Traced:
     """Level and remainder of each day, read by an LSTM with exponential gates (Beck et al., 2024)."""
     hours = _by_day(history[:, None])
     level = hours.mean(axis=2, keepdims=True)

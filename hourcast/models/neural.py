@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from hourcast.functions.clock import HOURS_PER_DAY
-from hourcast.models.baselines import same_hour_yesterday
 from hourcast.models.batches import Arrays, Inputs, WindowBatch, iter_windows, standardized
 from hourcast.models.family import Epoch, TrainingData, epoch_from_sums, validation_terms
-from hourcast.models.features import mean_day
+from hourcast.models.features import profile_summary
 from hourcast.models.gradients import Traced
+from hourcast.models.linear import LinearFamily
 from hourcast.models.networks import Layers, Network
 from hourcast.models.passes import sum_tasks, sum_windows
 from hourcast.settings import Settings
@@ -37,25 +37,30 @@ _ADAM = "adam."
 
 @dataclass(frozen=True)
 class NeuralFamily:
-    """A network that learns, under the absolute-error loss, to correct the window's mean day."""
+    """A network beside a linear skip path (Lai et al., 2018).
+
+    The linear path is fitted first, by least squares, so the model is sound from its first step; the network
+    then learns, under the absolute-error loss, what that path misses.
+    """
 
     name: str
     network: Network
     sees_weather: bool = False
     sees_calendar: bool = False
 
+    @property
+    def skip_path(self) -> LinearFamily:
+        return LinearFamily(self.name, profile_summary, self.sees_weather, self.sees_calendar)
+
     def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
-        return self.trace(Layers(weights), inputs).value
-
-    def trace(self, layers: Layers, inputs: Inputs) -> Traced:
-        """The forecast, with what is needed for its gradients."""
-        history, horizon = inputs.history(), inputs.batch.shape.horizon
-        covariates = None
-        if self.sees_weather or self.sees_calendar:
-            covariates = inputs.covariates()
-            covariates -= covariates[:, :, : history.shape[1]].mean(axis=2, keepdims=True)
-        anchor = same_hour_yesterday(mean_day(history), horizon)
-        return self.network(layers, history - history.mean(axis=1, keepdims=True), covariates, horizon) + anchor
+        return self.skip_path.forecast(weights, inputs) + self.correction(Layers(weights), inputs).value
+
+    def correction(self, layers: Layers, inputs: Inputs) -> Traced:
+        """The network's share of the forecast, from inputs that are centred on the window's history."""
+        history, covariates = inputs.history(), inputs.covariates()
+        history -= history.mean(axis=1, keepdims=True)
+        covariates -= covariates[:, :, : history.shape[1]].mean(axis=2, keepdims=True)
+        return self.network(layers, history, covariates, inputs.batch.shape.horizon)
 
     def has_budget(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
         """Epochs are always whole, so every window is learned from; the larger the panel, the fewer it takes."""
@@ -78,8 +83,9 @@ class NeuralFamily:
             seed = (settings.seed, len(earlier), share)
             sums = self._local_steps(data, data.cutoffs[share::n_shares], weights, rate, settings.batch_size, seed)
             if sums:
-                weights = {name: np.asarray(sums[name] / sums["n_train"], np.float32) for name in weights}
-                totals = {name: totals.get(name, 0) + sums[name] for name in ("n_train", "train_error")}
+                n_windows = sums["n_train"]
+                totals = {name: totals.get(name, 0) + sums.pop(name) for name in ("n_train", "train_error")}
+                weights = {name: np.asarray(total / n_windows, np.float32) for name, total in sums.items()}
         scales = data.scales
 
         def validate(batch: WindowBatch) -> Arrays:
@@ -91,13 +97,11 @@ class NeuralFamily:
         return weights, epoch_from_sums(totals | validated, data)
 
     def _first_weights(self, data: TrainingData, seed: int) -> Arrays:
-        """Random weights, shaped by one pass over a blank window, and the optimiser's empty state."""
+        """The fitted skip path, and random weights that take their shapes from a pass over a blank window."""
         shape, layers = data.timeline.shape, Layers({}, np.random.default_rng(seed))
         covariates = np.zeros((1, len(data.scales) - 1, shape.length), np.float32)
         self.network(layers, np.zeros((1, shape.encoder), np.float32), covariates, shape.horizon)
-        drawn = {name: weight.value for name, weight in layers.weights.items()}
-        moments = {f"{_ADAM}{kind}.{name}": 0 * values for name, values in drawn.items() for kind in ("mean", "square")}
-        return drawn | moments | {f"{_ADAM}steps": np.zeros((), np.float32)}
+        return layers.weights | {"coefficients": self.skip_path.fit(data)["coefficients"]}
 
     def _local_steps(
         self, data: TrainingData, cutoffs: range, shared: Arrays, rate: float, batch_size: int, seed: Sequence[int]
@@ -109,11 +113,12 @@ class NeuralFamily:
             weights, n_train, error = dict(shared), 0, 0.0
             shuffle = np.random.default_rng([*seed, TaskContext.get().partitionId()])
             for batch in iter_windows(segment_batches, shape, cutoffs, batch_size, shuffle):
-                layers = Layers({name: values for name, values in weights.items() if not name.startswith(_ADAM)})
-                forecast = self.trace(layers, Inputs(batch, scales))
-                excess = forecast.value - standardized(batch.future(), scales["y"])
-                found = forecast.gradients(np.sign(excess) / (batch_size * shape.horizon))
-                _adam_step(weights, {name: found[weight] for name, weight in layers.weights.items()}, rate)
+                layers, inputs = Layers(weights), Inputs(batch, scales)
+                missed = standardized(batch.future(), scales["y"]) - self.skip_path.forecast(weights, inputs)
+                correction = self.correction(layers, inputs)
+                excess = correction.value - missed
+                found = correction.gradients(np.sign(excess) / (batch_size * shape.horizon))
+                _adam_step(weights, {name: found[weight] for name, weight in layers.used.items()}, rate)
                 n_train, error = n_train + len(batch), error + float(np.abs(excess).sum())
             if n_train:
                 weighted = {name: values * n_train for name, values in weights.items()}
@@ -124,10 +129,10 @@ class NeuralFamily:
 
 def _adam_step(weights: Arrays, gradients: Arrays, rate: float) -> None:
     """Update `weights`, and the running moments kept among them, by one step of Adam (Kingma and Ba, 2015)."""
-    weights[f"{_ADAM}steps"] = steps = weights[f"{_ADAM}steps"] + 1
+    weights[f"{_ADAM}steps"] = steps = weights.get(f"{_ADAM}steps", 0) + 1
     corrected_rate = float(rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps))
     for name, gradient in gradients.items():
         mean_name, square_name = f"{_ADAM}mean.{name}", f"{_ADAM}square.{name}"
-        weights[mean_name] = mean = 0.9 * weights[mean_name] + 0.1 * gradient
-        weights[square_name] = square = 0.999 * weights[square_name] + 0.001 * gradient**2
+        weights[mean_name] = mean = 0.9 * weights.get(mean_name, 0) + 0.1 * gradient
+        weights[square_name] = square = 0.999 * weights.get(square_name, 0) + 0.001 * gradient**2
         weights[name] = weights[name] - corrected_rate * mean / (np.sqrt(square) + 1e-8)
