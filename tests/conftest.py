@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from hourcast.runtime import session_builder
 from hourcast.settings import Settings
+from hourcast.sources import files
 from hourcast.sources.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 
@@ -56,3 +59,23 @@ def settings(tmp_path: Path) -> Settings:
 @pytest.fixture
 def workspace(spark: SparkSession, settings: Settings) -> Workspace:
     return Workspace.open(spark, settings)
+
+
+@pytest.fixture
+def stop_at_commit() -> Callable[[int], AbstractContextManager[None]]:
+    """A block whose job is stopped just before its n-th commit to a table, with that write's files in place."""
+
+    @contextmanager
+    def block(number: int) -> Iterator[None]:
+        commits, write_text = count(1), files.write_text
+
+        def write_or_stop(path: str, text: str) -> None:
+            if "/commits/" in path and next(commits) == number:
+                raise OSError("stopped by the test")
+            write_text(path, text)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "write_text", write_or_stop)
+            yield
+
+    return block

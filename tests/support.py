@@ -80,6 +80,14 @@ def zipped(members: Mapping[str, str]) -> bytes:
     return content.getvalue()
 
 
+def hours_before_end(tables: str, hours: int) -> datetime:
+    return read_input(tables, "panel_hours").ds.max() - timedelta(hours=hours)
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples."""
     chosen = frame.select(*columns) if columns else frame
@@ -103,6 +111,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name, tolerance)
 
 
+def assert_same_rows(actual: DataFrame, expected: pd.DataFrame, tolerance: float = 1e-6) -> None:
+    """`assert_same_table` for the columns of a pandas frame, in which NaN stands for null."""
+    wanted = pa.Table.from_pandas(expected, preserve_index=False)
+    assert_same_table(actual.select(*expected.columns).toArrow(), wanted, tolerance)
+
+
 def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, tolerance: float) -> None:
     np.testing.assert_array_equal(actual.is_null(), expected.is_null(), err_msg=f"nulls of {name}")
     actual, expected = actual.drop_null(), expected.drop_null()
