@@ -38,7 +38,7 @@ def numbers(text: str) -> tuple[int, ...]:
 _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "data_dir": (str, "folder for the raw archives, stored tables and reports"),
     "models_dir": (str, "folder for models and their logs, if not under the data folder"),
-    "stations": (numbers, "comma list of the stations to stage and preprocess"),
+    "stations": (numbers, "comma list of the stations whose archives and panel are worked on"),
     "received_since": (datetime.fromisoformat, "observations received from this time on are new to a refresh"),
     "models": (names, "comma list of forecasters"),
     "model_file": (str, "a model trained elsewhere (.onnx or .npz)"),

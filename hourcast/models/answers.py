@@ -1,8 +1,15 @@
-"""Answering forecast requests with fitted models."""
+"""Answering forecast requests with fitted models.
+
+A request rarely holds all that a model was trained on. Holes in its history are interpolated, and days before
+its start repeat its first. A covariate that it lacks is named in the response and taken to be as usual. With
+less than a day of history the daily cycle is unknown, and the last value is the best answer.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,51 +18,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOURS_PER_DAY
+from hourcast.models.baselines import last_value
 from hourcast.models.batches import WINDOWS_PER_BATCH, WindowBatch
 from hourcast.models.forecaster import Forecaster
+from hourcast.models.passes import Predictor
 from hourcast.operators.joins import attach
-from hourcast.runtime import checkpoint, ship_package
+from hourcast.operators.scaling import Scale
+from hourcast.runtime import checkpoint, computed_once, ship_package
 
 UNKNOWN_MODEL = "unknown model"
-SHORT_HISTORY = "payload.series must cover a day"
+NO_VALUE = "payload.series has no value"
+LAST_VALUE = "naive"
+
+_WITHOUT_WEATHER = "_without_weather"
 
 
-def route_requests(requests: DataFrame, models: Mapping[str, Forecaster], fallback: str) -> DataFrame:
-    """Decide which `model` answers each parsed request, or set its `error`.
+def route_requests(requests: DataFrame, models: Mapping[str, Forecaster], default: str) -> DataFrame:
+    """Decide which `model` answers each parsed request and list its `missing_covariates`, or set its `error`.
 
     The `cutoff` is the latest point with a finite `y`; later points only supply future covariates. A covariate
-    is missing unless it has values from the cutoff through the horizon. A request that lacks some, or names
-    no model, goes to `fallback`, which must take none. Points get `at`, their hours after the cutoff.
+    is missing unless it has values from the cutoff through the horizon. Points get `at`, their hours after
+    the cutoff, in place of their time.
     """
-
-    def missing(model: Forecaster) -> Column:
-        def lacks(name: str) -> str:
-            hours = f"filter(points, p -> abs(p.`{name}`) < double('inf')).at"
-            return f"IF(array_min({hours}) <= 0 AND array_max({hours}) >= h, NULL, '{name}')"
-
-        return F.expr(f"array_compact(array(string(NULL), {', '.join(map(lacks, model.columns[1:])) or 'NULL'}))")
-
-    asked = F.col("requested_model")
-    error = (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(~asked.isin(*models), UNKNOWN_MODEL)
-        .when(F.expr(f"coalesce(history_hours, 0) < {HOURS_PER_DAY}"), SHORT_HISTORY)
-    )
-    hours_after = "((p.ds - cutoff) DIV INTERVAL 1 SECOND) / 3600"
     values = ", ".join(f"p.`{name}` AS `{name}`" for name in requests.schema["points"].dataType.elementType.names[1:])
-    lacking = F.coalesce(*(F.when(asked == name, missing(model)) for name, model in models.items()), F.array())
-    return (
-        requests.withColumnRenamed("model", "requested_model")
-        .selectExpr("*", "filter(points, p -> abs(p.y) < double('inf')).ds AS known")
+    timed = F.expr(f"transform(points, p -> struct(((p.ds - cutoff) DIV INTERVAL 1 SECOND) / 3600 AS at, {values}))")
+    described = (
+        computed_once(requests, {"known": F.expr(f"{_points_with('y')}.ds")})
         .selectExpr("*", "array_max(known) AS cutoff")
         .selectExpr("*", "int((cutoff - array_min(known)) DIV INTERVAL 1 HOUR) + 1 AS history_hours")
-        .withColumn("points", F.expr(f"transform(points, p -> struct({hours_after} AS at, {values}))"))
-        .withColumn("error", error)
-        .withColumn("missing_covariates", F.when(F.col("error").isNull(), lacking))
-        .withColumn("model", F.coalesce(F.when(F.size("missing_covariates") == 0, asked), F.lit(fallback)))
-        .withColumns({name: F.expr(f"IF(error IS NULL, {name}, NULL)") for name in ("model", "h")})
+        .withColumn("points", timed)
+        .withColumnRenamed("model", "requested_model")
         .drop("known")
     )
+    asked = F.coalesce("requested_model", F.lit(default))
+    error = F.coalesce("error", F.when(~asked.isin(*models), UNKNOWN_MODEL), F.when(F.isnull("cutoff"), NO_VALUE))
+    chosen = F.when(F.col("history_hours") < HOURS_PER_DAY, LAST_VALUE).otherwise(asked)
+    answer = {"model": F.when(error.isNull(), chosen), "h": F.when(error.isNull(), F.col("h"))}
+    routed = described.withColumns({"error": error, **answer})
+    missing = (F.when(F.col("model") == name, _missing_covariates(model)) for name, model in models.items())
+    return routed.withColumn("missing_covariates", F.coalesce(*missing))
+
+
+def ways_of_answering(models: Mapping[str, Forecaster]) -> dict[str, Predictor]:
+    """Every way in which a request can be answered. Each has errors of its own, and so its own intervals."""
+    ways = {LAST_VALUE: lambda batch: last_value(batch.last(), batch.shape.horizon)}
+    for name, model in models.items():
+        ways[name] = model.predict
+        if model.weather:
+            # On an infinite scale every value is as usual.
+            blind = replace(model, scales={**model.scales, **dict.fromkeys(model.weather, Scale(0.0, math.inf))})
+            ways[name + _WITHOUT_WEATHER] = blind.predict
+    return ways
 
 
 def predict_requests(routed: DataFrame, models: Mapping[str, Forecaster]) -> DataFrame:
@@ -66,6 +79,8 @@ def predict_requests(routed: DataFrame, models: Mapping[str, Forecaster]) -> Dat
         for batch in batches:
             refused = batch.filter(batch["model"].is_null())
             yield _with_yhat(refused, [None] * len(refused))
+            short = batch.filter(pc.equal(batch["model"], LAST_VALUE))
+            yield _with_yhat(short, _last_values(short))
             for name, model in models.items():
                 own = batch.filter(pc.equal(batch["model"], name))
                 for start in range(0, len(own), WINDOWS_PER_BATCH):
@@ -79,30 +94,57 @@ def predict_requests(routed: DataFrame, models: Mapping[str, Forecaster]) -> Dat
 def with_bounds(predicted: DataFrame, bands: DataFrame) -> DataFrame:
     """Replace `yhat` by `forecast`, whose entries have `lower` and `upper` at the steps that `bands` covers.
 
-    `bands` holds the `low` and `high` residual of each `model` at every `step` of its horizon.
+    `bands` holds the `low` and `high` residual at every `step`, with the way of answering as `model`.
     """
-    per_model = bands.groupBy("model").agg(F.expr("sort_array(collect_list(struct(step, low, high))) AS band"))
+    by_step = F.expr("sort_array(collect_list(struct(step, low, high))) AS band")
+    per_way = checkpoint(bands.groupBy(F.col("model").alias("way")).agg(by_step))
+    way = F.expr(f"model || IF(size(missing_covariates) > 0, '{_WITHOUT_WEATHER}', '')")
     bounds = "value + get(band, i).low AS lower, value + get(band, i).high AS upper"
     entry = f"struct(string(cutoff + (i + 1) * INTERVAL 1 HOUR) AS ds, value AS yhat, {bounds})"
-    forecast = f"transform(yhat, (value, i) -> {entry}) AS forecast"
-    return attach(predicted, checkpoint(per_model), ["model"]).selectExpr("*", forecast).drop("band", "yhat")
+    return (
+        attach(predicted.withColumn("way", way), per_way, ["way"])
+        .selectExpr("*", f"transform(yhat, (value, i) -> {entry}) AS forecast")
+        .drop("way", "band", "yhat")
+    )
+
+
+def _points_with(column: str) -> str:
+    return f"filter(points, p -> abs(p.`{column}`) < double('inf'))"
+
+
+def _missing_covariates(model: Forecaster) -> Column:
+    def unless_covered(name: str) -> Column:
+        hours = F.expr(f"{_points_with(name)}.at")
+        return F.when((F.array_min(hours) <= 0) & (F.array_max(hours) >= F.col("h")), None).otherwise(name)
+
+    return F.array_compact(F.array(*map(unless_covered, model.weather)).cast("array<string>"))
 
 
 def _with_yhat(requests: pa.RecordBatch, forecasts: list[np.ndarray | None]) -> pa.RecordBatch:
     return requests.drop_columns("points").append_column("yhat", pa.array(forecasts, pa.list_(pa.float64())))
 
 
+def _last_values(requests: pa.RecordBatch) -> list[np.ndarray]:
+    wanted = zip(requests["points"], requests["h"].to_pylist(), strict=True)
+    return [_sample(points.values, "y", np.zeros(max(hours, 0))) for points, hours in wanted]
+
+
 def _roll_forward(model: Forecaster, requests: pa.RecordBatch) -> list[np.ndarray]:
     """Forecast a horizon at a time, feeding each forecast back as history until every request has its `h`."""
     shape, wanted = model.shape, requests["h"].to_numpy()
     cutoffs = requests["cutoff"].to_numpy().astype("datetime64[h]").astype(int)
-    points = [entry.values for entry in requests["points"]]
-    forecasts = [np.empty(max(hours, 0)) for hours in wanted]
+    points, missing = [entry.values for entry in requests["points"]], requests["missing_covariates"].to_pylist()
     steps = np.arange(1 - shape.encoder, shape.horizon + 1)
-    target = np.stack([_sample(own, "y", steps) for own in points])
+
+    def windows_of(column: str, rows: np.ndarray, shift: int) -> np.ndarray:
+        usual = np.full(shape.length, model.scales[column].center)
+        return np.stack([usual if column in missing[i] else _sample(points[i], column, steps + shift) for i in rows])
+
+    target = windows_of("y", np.arange(len(requests)), 0)
+    forecasts = [np.empty(max(hours, 0)) for hours in wanted]
     for done in range(0, wanted.max(), shape.horizon):
         active = np.flatnonzero(wanted > done)
-        weather = {c: np.stack([_sample(points[i], c, steps + done) for i in active]) for c in model.columns[1:]}
+        weather = {name: windows_of(name, active, done) for name in model.weather}
         predicted = model.predict(WindowBatch.of(shape, cutoffs[active] + done, {"y": target[active], **weather}))
         target[active, shape.encoder :] = predicted
         target[active, : shape.encoder] = target[active, shape.horizon :]

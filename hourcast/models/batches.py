@@ -113,7 +113,7 @@ class Inputs:
 
     def history(self) -> np.ndarray:
         """The target through the cutoff."""
-        return standardized(self.batch.past(), self.scales["y"])
+        return self.batch.between(self._once(self._hourly_target), 1 - self.batch.shape.encoder, 0)
 
     def covariates(self) -> np.ndarray:
         """Weather, then calendar, over past and future hours, as (window, covariate, hour)."""
@@ -130,6 +130,9 @@ class Inputs:
             derived[key] = compute()
         return derived[key]
 
+    def _hourly_target(self) -> np.ndarray:
+        return standardized(self.batch.hours["y"], self.scales["y"])
+
     def _hourly_covariates(self) -> np.ndarray:
         hours, names = self.batch.hours, self.weather + self.calendar
         values = np.empty((len(names), len(hours.epoch_hours)), np.float32)

@@ -46,8 +46,8 @@ class Family(Protocol):
     def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
         """The standardised target as (window, step)."""
 
-    def has_budget(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
-        """Whether the settings allow another epoch after the `earlier` ones."""
+    def wants_epoch(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
+        """Whether another epoch after the `earlier` ones is both allowed by the settings and worth its pass."""
 
     def run_epoch(
         self, data: TrainingData, weights: Arrays | None, earlier: Sequence[Epoch], settings: Settings

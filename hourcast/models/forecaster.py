@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -16,7 +16,7 @@ from hourcast.models.batches import Arrays, Inputs, WindowBatch
 from hourcast.models.catalog import FAMILIES
 from hourcast.models.family import Family, TrainingData
 from hourcast.models.linear import LinearFamily
-from hourcast.models.passes import forecast_windows, map_windows, pack, unpack
+from hourcast.models.passes import forecast_windows, pack, unpack
 from hourcast.operators.scaling import Scale
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline
@@ -57,45 +57,32 @@ class Forecaster:
         saved = {"family": self.family.name, "shape": asdict(self.shape), "scales": self.scales, "notes": self.notes}
         files.write_bytes(path, pack(self.weights | {_DESCRIPTION: np.array(json.dumps(saved))}))
 
+    @property
+    def weather(self) -> list[str]:
+        return [name for name in self.scales if name != "y" and name not in CALENDAR]
+
     @property
     def columns(self) -> list[str]:
         """The panel columns that it reads."""
-        return [name for name in self.scales if name not in CALENDAR]
+        return ["y", *self.weather]
 
     def predict(self, batch: WindowBatch) -> np.ndarray:
         """Forecasts in the target's units, as (window, step)."""
         center, scale = self.scales["y"]
         return self.family.forecast(self.weights, Inputs(batch, self.scales)) * scale + center
 
-    def check_fits(self, panel: DataFrame, timeline: Timeline) -> None:
-        """Fail unless the panel has this model's columns and is cut into windows of its shape."""
-        if (timeline.shape.encoder, timeline.shape.horizon) != (self.shape.encoder, self.shape.horizon):
-            raise SettingsError(f"The model {self.family.name} was fitted for {self.shape}, not {timeline.shape}")
-        require_columns(panel, self.columns, f"The panel for the model {self.family.name}")
-
-    def segments(self, panel: DataFrame, timeline: Timeline, since: int | None = None) -> Segments:
-        """The panel's segments with the columns that this model reads."""
-        self.check_fits(panel, timeline)
-        return Segments.of(panel, timeline, self.columns, since)
-
     def forecast(self, panel: DataFrame, timeline: Timeline, cutoffs: range) -> DataFrame:
         """Predict all the panel's windows that have one of the `cutoffs`; see `forecast_windows`."""
-        return forecast_windows(self.segments(panel, timeline, cutoffs.start), cutoffs, self.predict)
-
-
-def forecast_with_all(
-    models: Mapping[str, Forecaster], panel: DataFrame, timeline: Timeline, cutoffs: range
-) -> DataFrame:
-    """`Forecaster.forecast` for several models in one pass, with one row per `model` and window."""
+        return forecast_windows(segments_for([self], panel, timeline, cutoffs.start), cutoffs, self.predict)
 
-    def compute(batch: WindowBatch) -> Arrays:
-        return {"y": batch.future()} | {name: model.predict(batch) for name, model in models.items()}
 
-    for model in models.values():
-        model.check_fits(panel, timeline)
-    columns = sorted({name for model in models.values() for name in model.columns})
-    windows = map_windows(Segments.of(panel, timeline, columns, cutoffs.start), cutoffs, compute, (), ["y", *models])
-    return windows.unpivot(["unique_id", "cutoff", "y"], list(models), "model", "yhat")
+def segments_for(models: Collection[Forecaster], panel: DataFrame, timeline: Timeline, since: int) -> Segments:
+    """The segments from a cutoff on with the columns that the models read; fails if the panel doesn't suit one."""
+    for model in models:
+        if (timeline.shape.encoder, timeline.shape.horizon) != (model.shape.encoder, model.shape.horizon):
+            raise SettingsError(f"The model {model.family.name} was fitted for {model.shape}, not {timeline.shape}")
+        require_columns(panel, model.columns, f"The panel for the model {model.family.name}")
+    return Segments.of(panel, timeline, list(dict.fromkeys(c for model in models for c in model.columns)), since)
 
 
 @dataclass(frozen=True)

@@ -26,12 +26,16 @@ RIDGE_PER_WINDOW = 1e-6
 
 @dataclass(frozen=True)
 class LinearFamily:
-    """Corrects the anchor of a history summary by a weighted sum of features."""
+    """Corrects the anchor of a history summary by a weighted sum of features.
+
+    Training has converged once an epoch moves the training loss by less than the share `tolerance`.
+    """
 
     name: str
     summarize: Summarizer
     sees_weather: bool = False
     sees_calendar: bool = False
+    tolerance: float = 1e-3
 
     def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
         return Design.of(inputs, self.summarize).forecast(weights["coefficients"])
@@ -40,8 +44,10 @@ class LinearFamily:
         """The terms of the forecast, each (window, step), by source and feature."""
         return Design.of(inputs, self.summarize).terms(weights["coefficients"])
 
-    def has_budget(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
-        return len(earlier) < settings.epochs
+    def wants_epoch(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
+        losses = [epoch.train_loss for epoch in earlier[-2:]]
+        converged = len(losses) == 2 and abs(losses[0] - losses[1]) < self.tolerance * losses[1]
+        return len(earlier) < settings.epochs and not converged
 
     def fit(self, data: TrainingData, earlier: Arrays | None = None) -> Arrays:
         """The least-squares weights for `data`'s windows.

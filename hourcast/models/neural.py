@@ -62,7 +62,7 @@ class NeuralFamily:
         covariates -= covariates[:, :, : history.shape[1]].mean(axis=2, keepdims=True)
         return self.network(layers, history, covariates, inputs.batch.shape.horizon)
 
-    def has_budget(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
+    def wants_epoch(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
         """Epochs are always whole, so every window is learned from; the larger the panel, the fewer it takes."""
         steps = sum(epoch.n_train for epoch in earlier) / settings.batch_size
         return len(earlier) < settings.epochs and steps < settings.max_steps

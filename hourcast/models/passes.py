@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ FAN_IN = 64
 
 WINDOW_ERRORS = ("mae", "mse", "naive_mae")
 
+Predictor = Callable[[WindowBatch], np.ndarray]
+
 
 def map_windows(
     segments: Segments,
@@ -43,7 +45,7 @@ def map_windows(
     return rows.withColumn("cutoff", hour_start("cutoff"))
 
 
-def forecast_windows(segments: Segments, cutoffs: range, predict: Callable[[WindowBatch], np.ndarray]) -> DataFrame:
+def forecast_windows(segments: Segments, cutoffs: range, predict: Predictor) -> DataFrame:
     """One row per window, with the arrays `y` and `yhat`."""
 
     def compute(batch: WindowBatch) -> Arrays:
@@ -52,6 +54,16 @@ def forecast_windows(segments: Segments, cutoffs: range, predict: Callable[[Wind
     return map_windows(segments, cutoffs, compute, vectors=["y", "yhat"])
 
 
+def forecast_with_all(segments: Segments, cutoffs: range, predictors: Mapping[str, Predictor]) -> DataFrame:
+    """`forecast_windows` for several predictors in one pass, with one row per `model` and window."""
+
+    def compute(batch: WindowBatch) -> Arrays:
+        return {"y": batch.future()} | {name: predict(batch) for name, predict in predictors.items()}
+
+    windows = map_windows(segments, cutoffs, compute, vectors=["y", *predictors])
+    return windows.unpivot(["unique_id", "cutoff", "y"], list(predictors), "model", "yhat")
+
+
 def window_errors(batch: WindowBatch, forecast: np.ndarray) -> Arrays:
     """Each window's `WINDOW_ERRORS`: the mean absolute and squared error, and the last value's absolute one."""
     actual = batch.future().astype(np.float64)

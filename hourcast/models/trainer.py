@@ -47,7 +47,7 @@ def fingerprint(data: TrainingData, settings: Settings) -> str:
 
 
 def train(family: Family, data: TrainingData, inputs: str, models_dir: str, settings: Settings) -> Training:
-    """Run as many epochs as the settings allow, stopping after `PATIENCE` in a row that don't improve.
+    """Run epochs for as long as the family wants them, stopping after `PATIENCE` in a row that don't improve.
 
     After each epoch `<models_dir>/<name>_logs/version_<n>` holds `best.npz`, `last.npz` and `metrics.csv`.
     If the newest version was trained on the same `inputs`, a `fingerprint`, training goes on from there.
@@ -56,7 +56,7 @@ def train(family: Family, data: TrainingData, inputs: str, models_dir: str, sett
     folder, last = _resume_or_start(f"{models_dir}/{family.name}_logs", inputs, settings.epochs)
     epochs = [Epoch(**saved) for saved in last.notes["epochs"]] if last else []
     training = Training(folder, epochs)
-    while family.has_budget(epochs, settings) and not training.stalled:
+    while family.wants_epoch(epochs, settings) and not training.stalled:
         weights, outcome = family.run_epoch(data, last.weights if last else None, epochs, settings)
         if not math.isfinite(outcome.val_loss):
             raise TrainingError(f"The validation loss of {family.name} is not finite in epoch {len(epochs)}")

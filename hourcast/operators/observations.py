@@ -80,6 +80,10 @@ def series_id() -> Column:
     return F.expr(f"concat('{SERIES_PREFIX}', stn) AS unique_id")
 
 
+def series_ids(stations: Sequence[int]) -> list[str]:
+    return [f"{SERIES_PREFIX}{station}" for station in stations]
+
+
 def as_series(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Station readings as `unique_id`, `ds`, the columns in `keep`, then `y` and weather in whole units."""
     raw = {"rh": f"IF(rh = {TRACE_RAIN}, 0, rh)"}

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.operators.joins import attach
-from hourcast.runtime import ROWS_PER_TASK, checkpoint, literal_frame
+from hourcast.runtime import checkpoint, literal_frame
+
+# Groups with more rows than this are cheaper to thin than to shuffle and sort.
+SORT_LIMIT = 30_000
 
 _FIRST_RESOLUTION = 64.0
 _REFINEMENT = 1024.0
@@ -34,11 +37,11 @@ def order_statistics(
     keys: Sequence[str],
     value: str,
     places: Mapping[str, str],
-    sort_limit: int = ROWS_PER_TASK,
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """Per group of non-null `keys`: `n`, its count of values, and the values at the named sorted `places`.
 
-    A place is a SQL formula in `n`, counted from 1. While a group is too large for one task, its values are
+    A place is a SQL formula in `n`, counted from 1. While a group has over `sort_limit` rows, the values are
     thinned by a histogram: only those in bins that hold a wanted place stay, and each stretch between these
     becomes one weighted row. That moves no wanted value, and shrinks a group about a hundredfold per pass.
     """

@@ -46,7 +46,7 @@ class Segments:
         block = shape.length - 1
         stride = BLOCKS_PER_SEGMENT * block
         values = [f"`{name}`" for name in columns]
-        rows = panel.select("unique_id", (epoch_hour("ds") - origin).alias("at"), *values)
+        numbered = ("unique_id", (epoch_hour("ds") - origin).alias("at"), *values)
         # The work grows with the windows and not with the few bytes shuffled, so the tasks are counted here
         # instead of being left to adaptive coalescing.
         n_tasks = max(cores(panel.sparkSession), math.ceil(timeline.n_rows / ROWS_PER_TASK))
@@ -54,8 +54,9 @@ class Segments:
         repeats = "(hour, i) -> array_repeat(hour, coalesce(get(stored, i + 1).at - hour.at, 1))"
         is_whole = "element_at(stored, -1).at - stored[0].at < size(stored)"
         frame = (
-            rows.where("at >= 0")
-            .unionByName(_hours_between_blocks(rows, values, block))
+            panel.where(F.col("ds") >= hour_start(origin))
+            .select(*numbered)
+            .unionByName(_hours_between_blocks(panel.select(*numbered), values, block))
             .selectExpr("*", homes)
             .repartition(n_tasks, "unique_id", "segment")
             .groupBy("unique_id", "segment")

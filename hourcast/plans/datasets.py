@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.calendar import CALENDAR, calendar_formulas
 from hourcast.functions.clock import epoch_hour, hour_start
 from hourcast.operators import scaling, splits
+from hourcast.operators.observations import series_ids
 from hourcast.operators.panel import as_panel, weather_of, with_calendar
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline, rows_until
@@ -22,18 +23,20 @@ from hourcast.sources.workspace import Workspace
 SHORT_SHAPE = WindowShape(encoder=72, horizon=24, folds=3)
 
 
-def read_panel(spark: SparkSession, tables: str) -> DataFrame:
-    return as_panel(read_table(spark, tables, "panel_hours"))
+def read_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The input panel, or those of its stations that the settings name."""
+    panel = as_panel(read_table(spark, tables, "panel_hours"))
+    return panel.where(F.col("unique_id").isin(series_ids(settings.stations))) if settings.stations else panel
 
 
 def panel_and_timeline(spark: SparkSession, tables: str, settings: Settings) -> tuple[DataFrame, Timeline]:
-    panel = read_panel(spark, tables)
+    panel = read_panel(spark, tables, settings)
     return panel, Timeline.of(panel, settings.shape)
 
 
 def split_cutoffs(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the panel's borders, in hours from its start, and split sizes, as configured and when short."""
-    panel = read_panel(spark, tables)
+    panel = read_panel(spark, tables, settings)
 
     def describe(shape: WindowShape) -> DataFrame:
         timeline = Timeline.of(panel, shape)
@@ -52,7 +55,7 @@ def split_cutoffs(spark: SparkSession, tables: str, settings: Settings = DEFAULT
 def station_split_cutoffs(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the borders each series would get if trained alone, and flag those too short for all three splits."""
     counts = splits.window_counts(settings.shape, "val_cut", "test_cut")
-    spans = splits.with_cuts(splits.series_spans(read_panel(spark, tables)), settings.shape)
+    spans = splits.with_cuts(splits.series_spans(read_panel(spark, tables, settings)), settings.shape)
     return spans.withColumns(counts).selectExpr(
         "unique_id",
         "last_hour - first_hour AS max_idx",

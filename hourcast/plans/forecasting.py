@@ -17,7 +17,7 @@ from hourcast.models.baselines import same_hour_yesterday
 from hourcast.models.batches import Arrays, Inputs, WindowBatch
 from hourcast.models.external import OnnxForecaster
 from hourcast.models.family import TrainingData
-from hourcast.models.forecaster import Forecaster, ModelRegistry
+from hourcast.models.forecaster import Forecaster, ModelRegistry, segments_for
 from hourcast.models.linear import LinearFamily
 from hourcast.models.passes import forecast_windows, map_windows, per_step, sum_windows, window_errors
 from hourcast.operators.panel import weather_of
@@ -69,7 +69,7 @@ def covariate_model_backtest(spark: SparkSession, tables: str, settings: Setting
     model = Forecaster.fit(family, TrainingData.of(panel, timeline, timeline.backtest.start, family))
     try:
         ModelRegistry(workspace.models).save(family.name, model)
-    except OSError:
+    except (OSError, ValueError):
         logger.exception("The model %s could not be saved", family.name)
         files.write_text(f"{workspace.reports}/{family.name}_save_error.txt", traceback.format_exc())
     return per_step(model.forecast(panel, timeline, timeline.backtest))
@@ -155,7 +155,7 @@ def explain_forecasts(spark: SparkSession, tables: str, settings: Settings = DEF
     family = catalog.COVARIATE
     panel, timeline = panel_and_timeline(spark, tables, settings)
     model = Forecaster.fit(family, TrainingData.of(panel, timeline, timeline.backtest.start, family))
-    segments = model.segments(panel, timeline, timeline.backtest.start)
+    segments = segments_for([model], panel, timeline, timeline.backtest.start)
     sizes = sum_windows(segments, timeline.backtest, partial(_term_sizes, model))
     n_points = sizes.pop("n_points", None)
     importance = [(*key.split("/", 1), float(size / n_points)) for key, size in sizes.items()]

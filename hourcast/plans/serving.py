@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.models import answers
 from hourcast.models.catalog import NEURAL_MODELS
-from hourcast.models.forecaster import forecast_with_all
+from hourcast.models.forecaster import segments_for
+from hourcast.models.passes import forecast_with_all
 from hourcast.operators import requests
 from hourcast.operators.intervals import residual_bands
 from hourcast.operators.naive import next_steps
@@ -23,8 +24,8 @@ from hourcast.sources.workspace import Workspace
 # Clients have been told to send `horizon_hours`, although the service itself reads only `h`.
 ANY_HORIZON_FIELD = ("h", "horizon_hours")
 
-# Answers the requests that name no model, or lack the covariates of the one they name.
-FALLBACK_MODEL = "nbeats"
+# Answers the requests that name no model.
+DEFAULT_MODEL = "nbeats"
 
 
 def answer_forecast_requests(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,12 +51,13 @@ def answer_requests_with_model(spark: SparkSession, tables: str, settings: Setti
     """
     workspace = Workspace.open(spark, settings)
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    models = saved_models(workspace, panel, [*(settings.models or NEURAL_MODELS), FALLBACK_MODEL])
-    bands = residual_bands(checkpoint(forecast_with_all(models, panel, timeline, timeline.validation)))
+    models = saved_models(workspace, panel, [*(settings.models or NEURAL_MODELS), DEFAULT_MODEL])
+    held_out = segments_for(models.values(), panel, timeline, timeline.val_cut)
+    validated = checkpoint(forecast_with_all(held_out, timeline.validation, answers.ways_of_answering(models)))
     payloads = _payloads(spark, tables).distinct()
     parsed = requests.parse_requests(payloads, settings.horizon_hours, ANY_HORIZON_FIELD, weather_of(panel))
-    predicted = answers.predict_requests(answers.route_requests(parsed, models, FALLBACK_MODEL), models)
-    responses = answers.with_bounds(predicted, bands).select(
+    predicted = answers.predict_requests(answers.route_requests(parsed, models, DEFAULT_MODEL), models)
+    responses = answers.with_bounds(predicted, residual_bands(validated)).select(
         "request_id", "error", "requested_model", "model", "missing_covariates", "history_hours", "h", "forecast"
     )
     return workspace.table("model_responses", file_format="json").replace(responses)

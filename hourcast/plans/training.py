@@ -16,8 +16,8 @@ from hourcast.errors import TrainingError
 from hourcast.models import catalog, trainer
 from hourcast.models.batches import Arrays, WindowBatch
 from hourcast.models.family import Family, TrainingData
-from hourcast.models.forecaster import Forecaster, ModelRegistry, forecast_with_all
-from hourcast.models.passes import WINDOW_ERRORS, map_windows, per_step, window_errors
+from hourcast.models.forecaster import Forecaster, ModelRegistry, segments_for
+from hourcast.models.passes import WINDOW_ERRORS, forecast_with_all, map_windows, per_step, window_errors
 from hourcast.operators import runs
 from hourcast.operators.panel import as_panel
 from hourcast.operators.segments import Segments
@@ -44,7 +44,7 @@ _EPOCH_SCHEMA = (
 def train_models(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit, save and test the chosen forecasters on the hourly panel, and log one run for each."""
     families = catalog.choose_families(settings.models or catalog.DEFAULT_MODELS)
-    return summarize(spark, train(Workspace.open(spark, settings), read_panel(spark, tables), families))
+    return summarize(spark, train(Workspace.open(spark, settings), read_panel(spark, tables, settings), families))
 
 
 def train_neural_forecasters(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,11 +55,11 @@ def train_neural_forecasters(spark: SparkSession, tables: str, settings: Setting
 def early_stopped_training(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the univariate forecaster epoch by epoch with early stopping, and show its losses per epoch."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    data = TrainingData.of(panel, timeline, timeline.val_cut, catalog.UNIVARIATE)
+    family = replace(catalog.UNIVARIATE, tolerance=0.0)
+    data = TrainingData.of(panel, timeline, timeline.val_cut, family)
     models_dir = Workspace.open(spark, settings).models
     with data.segments.cached():
-        inputs = trainer.fingerprint(data, settings)
-        training = trainer.train(catalog.UNIVARIATE, data, inputs, models_dir, settings)
+        training = trainer.train(family, data, trainer.fingerprint(data, settings), models_dir, settings)
     rows = [
         (number, e.n_train, e.n_validation, e.naive_loss, e.train_loss, e.val_loss, number == training.best_epoch)
         for number, e in enumerate(training.epochs)
@@ -72,7 +72,8 @@ def predict_with_saved_models(spark: SparkSession, tables: str, settings: Settin
     workspace = Workspace.open(spark, settings)
     panel, timeline = panel_and_timeline(spark, tables, settings)
     models = saved_models(workspace, panel, settings.models or catalog.DEFAULT_MODELS)
-    windows = forecast_with_all(models, panel, timeline, timeline.test)
+    segments = segments_for(models.values(), panel, timeline, timeline.test_cut)
+    windows = forecast_with_all(segments, timeline.test, {name: model.predict for name, model in models.items()})
     numbered = windows.withColumn("window_id", F.monotonically_increasing_id())
     return workspace.table("backtest_windows").replace(numbered.to(StructType.fromDDL(SCHEMAS["backtest_windows"])))
 

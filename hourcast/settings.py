@@ -39,7 +39,7 @@ class Settings:
     Attributes:
         data_dir: Where outputs go. Unset, each job takes a new folder under `spark.checkpoint.dir`.
         models_dir: Where models and their metrics logs go; by default `models` under `data_dir`.
-        stations: The stations whose archives are staged and preprocessed; empty means all.
+        stations: The stations whose archives and panel are worked on; empty means all.
         received_since: The time from which received observations are new to a refresh of the panel.
         models: The forecasters to run; empty means the job's usual ones.
         model_file: A model trained elsewhere: an ONNX file, or a `.npz` saved by this library.

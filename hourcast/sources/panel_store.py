@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.errors import MissingInputError
-from hourcast.operators.observations import series_id
+from hourcast.operators.observations import series_id, series_ids
 from hourcast.operators.refresh import PROVENANCE, refreshed_panel, traced_panel
 from hourcast.runtime import literal_frame
+from hourcast.sources.versioned import Partition
 from hourcast.sources.workspace import Workspace
 
 
@@ -16,15 +17,24 @@ class PanelStore:
     """Parquet files in hash buckets of the series, sorted by series and hour.
 
     Reading one station opens one bucket and skips to its pages, without the millions of tiny files that a
-    folder per station would mean.
+    folder per station would mean. If the settings name stations, only these are read and written, and all
+    others keep their stored rows.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self.table = workspace.series_table("panel", sort_by=("unique_id", "ds"))
+        self.stations = workspace.settings.stations
 
     def rebuild(self, kept: DataFrame, mark: str | None = None) -> DataFrame:
         """Replace the panel by that of `kept`, one delivery per station and hour, and return it."""
-        return _as_read(self.table.replace(traced_panel(kept), mark))
+        rows = traced_panel(self._of_stations(kept))
+        if self.stations and self.table.exists():
+            buckets = self._buckets()
+            others = self.table.read(buckets).where(~self._is_chosen())
+            self.table.replace_partitions(buckets, rows.unionByName(others), mark)
+        else:
+            self.table.replace(rows, mark)
+        return self.read()
 
     def merge(self, arrived: DataFrame) -> None:
         """Take in new, late and resent rows of the feed, rewriting only the buckets of their stations.
@@ -32,22 +42,25 @@ class PanelStore:
         Merging the same rows again changes nothing, so a merge that was stopped is simply repeated.
         """
         self._require_panel()
+        arrived = self._of_stations(arrived)
         if buckets := self.table.partitions_of(arrived.select(series_id())):
             self.table.replace_partitions(buckets, refreshed_panel(self.table.read(buckets), arrived))
 
     def read(self) -> DataFrame:
         self._require_panel()
-        return _as_read(self.table.read())
-
-    def read_series(self, unique_id: str) -> DataFrame:
-        self._require_panel()
-        bucket = self.table.partitions_of(literal_frame(self.table.spark, [(unique_id,)], "unique_id string"))
-        return _as_read(self.table.read(bucket)).where(F.col("unique_id") == unique_id)
+        traced = self.table.read(self._buckets()).where(self._is_chosen()) if self.stations else self.table.read()
+        return traced.where("y IS NOT NULL").drop(*PROVENANCE)
 
     def _require_panel(self) -> None:
         if not self.table.exists():
             raise MissingInputError(f"No panel is stored at {self.table.path}; run `preprocess` first")
 
+    def _of_stations(self, readings: DataFrame) -> DataFrame:
+        return readings.where(F.col("stn").isin(*self.stations)) if self.stations else readings
+
+    def _is_chosen(self) -> Column:
+        return F.col("unique_id").isin(series_ids(self.stations))
 
-def _as_read(traced: DataFrame) -> DataFrame:
-    return traced.where("y IS NOT NULL").drop(*PROVENANCE)
+    def _buckets(self) -> list[Partition]:
+        chosen = literal_frame(self.table.spark, zip(series_ids(self.stations)), "unique_id string")
+        return self.table.partitions_of(chosen)

@@ -93,11 +93,20 @@ def test_one_station_is_read_and_merged_without_touching_the_others(spark, setti
     before = set(store.read().inputFiles())
     store = PanelStore(Workspace.open(spark, settings))
     store.merge(feed(spark, [observation(9, 2, 2, t=40)]))
-    station = store.read_series("STN_2")
+    station = PanelStore(Workspace.open(spark, replace(settings, stations=(2,)))).read()
     assert rows_of(station, "ds", "y") == [(hour(0), 2), (hour(1), 3), (hour(2), 4)]
     assert len(station.inputFiles()) == len(before - set(store.read().inputFiles())) == 1
 
 
+def test_rebuilding_some_stations_keeps_the_others(spark, settings):
+    settings = replace(settings, buckets=2)
+    for stations, t in [((), 10), ((1, 4), 20)]:
+        store = PanelStore(Workspace.open(spark, replace(settings, stations=stations)))
+        store.rebuild(first_deliveries(feed(spark, [observation(n, n, 0, t=t) for n in range(6)])))
+    stored = PanelStore(Workspace.open(spark, settings)).read()
+    assert [y for _, y in rows_of(stored, "unique_id", "y")] == [1, 2, 1, 1, 2, 1]
+
+
 def test_the_feed_extends_a_panel_from_archives_without_overriding_it(spark, odd_tables, settings, workspace):
     before = rows_of(ingestion.preprocess_archives(spark, odd_tables, replace(settings, stations=(1,))), "ds", "y", "p")
     store = PanelStore(workspace)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from hourcast.models.answers import SHORT_HISTORY, UNKNOWN_MODEL
+from hourcast.models.answers import LAST_VALUE, NO_VALUE, UNKNOWN_MODEL
 from hourcast.operators.observations import WEATHER
 from hourcast.operators.requests import INVALID, MAX_HORIZON, SERIES_REQUIRED
 from hourcast.plans import serving
@@ -59,6 +59,7 @@ def answers(spark, tmp_path_factory):
         "no_model": {"series": week},
         "unknown": {"model": "psychic", "series": week},
         "short": {"model": "basis", "series": POINTS},
+        "no_value": {"model": "basis", "series": ahead},
         "invalid": {"model": "basis", "series": [{"y": 1}]},
     }
     folder = tmp_path_factory.mktemp("served")
@@ -75,7 +76,7 @@ def error_of(response) -> float:
 def test_answers_follow_the_series_and_covariates_improve_them(answers):
     naive_error = (CLIENT_SERIES.y[168:] - CLIENT_SERIES.y[167]).abs().mean()
     assert error_of(answers["with_covariates"]) < error_of(answers["plain"])
-    for case in ("plain", "long_and_unsorted", "two_sparse_days", "no_model"):
+    for case in ("plain", "without_covariates", "long_and_unsorted", "two_sparse_days", "no_model"):
         assert error_of(answers[case]) < 0.5 * naive_error, case
 
 
@@ -88,13 +89,21 @@ def test_intervals_cover_the_models_horizon_and_most_actual_values(answers):
     assert answers["no_horizon"].forecast == []
 
 
-def test_missing_covariates_are_named_and_a_univariate_model_answers(answers):
-    response = answers["without_covariates"]
-    assert (response.requested_model, response.model) == ("covariate", serving.FALLBACK_MODEL)
-    assert response.missing_covariates == list(WEATHER)
-    assert (answers["with_covariates"].model, answers["with_covariates"].missing_covariates) == ("covariate", [])
+def test_missing_covariates_are_named_and_widen_the_intervals(answers):
+    complete, lacking = answers["with_covariates"], answers["without_covariates"]
+    assert (complete.model, complete.missing_covariates) == ("covariate", [])
+    assert (lacking.model, lacking.missing_covariates) == ("covariate", list(WEATHER))
+    for narrow, wide in zip(complete.forecast, lacking.forecast, strict=True):
+        assert narrow.upper - narrow.lower < wide.upper - wide.lower
+
+
+def test_less_than_a_day_of_history_is_answered_by_its_last_value(answers):
+    short = answers["short"]
+    assert (short.requested_model, short.model, short.history_hours) == ("basis", LAST_VALUE, 3)
+    assert [entry.yhat for entry in short.forecast] == [5.9] * 24
+    assert short.forecast[11].lower < short.forecast[0].lower < 5.9 < short.forecast[0].upper < short.forecast[11].upper
 
 
 def test_requests_that_no_model_can_answer_get_only_an_error(answers):
     refused = {case: response.error for case, response in answers.items() if response.forecast is None}
-    assert refused == {"unknown": UNKNOWN_MODEL, "short": SHORT_HISTORY, "invalid": INVALID}
+    assert refused == {"unknown": UNKNOWN_MODEL, "no_value": NO_VALUE, "invalid": INVALID}
