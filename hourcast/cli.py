@@ -120,9 +120,11 @@ def _show(spark: SparkSession, settings: Settings, arguments: argparse.Namespace
     return PanelStore(workspace).read() if arguments.table == "panel" else stored[arguments.table].read()
 
 
-def _stale(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
-    """List the data folders that no stored table reads any more, for a retention job to remove."""
+def _tidy(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
+    """Compact the stored tables, and list the folders that they no longer read, for a retention job to remove."""
     tables = Workspace.open(spark, settings).stored_tables().values()
+    for table in tables:
+        table.compact()
     return literal_frame(spark, [(folder,) for table in tables for folder in table.stale_folders()], "folder string")
 
 
@@ -151,6 +153,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", help="one of the names that `hourcast jobs` lists")
     job.add_argument("--tables", required=True, help=tables)
     add("show", _show).add_argument("table", help="the table's name, such as panel")
-    add("stale", _stale)
+    add("tidy", _tidy)
     commands.add_parser("jobs", help="List all jobs.")
     return parser

@@ -19,6 +19,9 @@ Arrays = dict[str, np.ndarray]
 # Few enough for a batch's arrays to stay in the processor's cache.
 WINDOWS_PER_BATCH = 1024
 
+# Bounds a task's per-hour arrays, whatever the size of the batches that Spark hands over.
+SEGMENTS_AT_ONCE = 128
+
 # Covariates far outside the training range, such as a month never seen, are limited to this many deviations.
 COVARIATE_LIMIT = 5.0
 
@@ -161,7 +164,8 @@ def iter_windows(
     shuffle: np.random.Generator | None = None,
 ) -> Iterator[WindowBatch]:
     """All windows of the segments that have one of the `cutoffs`, `size` at a time."""
-    for segments in segment_batches:
+    slices = (b.slice(i, SEGMENTS_AT_ONCE) for b in segment_batches for i in range(0, len(b), SEGMENTS_AT_ONCE))
+    for segments in slices:
         columns = [name for name in segments.schema.names if name not in ("unique_id", "start")]
         lengths = segments[columns[0]].value_lengths().to_numpy()
         segment = np.repeat(np.arange(len(lengths)), lengths)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import HOURS_PER_DAY
+from hourcast.functions.clock import HOURS_PER_DAY, hour_start
 from hourcast.sources.tables import require_columns
 
 # The feed's readings: temperature (the target); mean, latest and peak wind; humidity; pressure; radiation;
@@ -27,17 +27,20 @@ PERIOD_HOURS = (date(LAST_YEAR + 1, 1, 1) - date(FIRST_YEAR, 1, 1)).days * HOURS
 
 
 def place_in_time(rows: DataFrame) -> DataFrame:
-    """Add the hour `ds` of each row's date `yyyymmdd` and slot `hh`, or the `reason` why it has none."""
+    """Add the hour `ds` of each row's date `yyyymmdd` and slot `hh`. It is meaningless if `reason` is set."""
     require_columns(rows, ("stn", "yyyymmdd", "hh"), "The feed")
-    midnight = "try_make_timestamp_ntz(yyyymmdd DIV 10000, yyyymmdd DIV 100 % 100, yyyymmdd % 100, 0, 0, 0)"
+    year, month, day = "yyyymmdd DIV 10000", "yyyymmdd DIV 100 % 100", "yyyymmdd % 100"
+    # Counting months and days can't fail, whereas `try_` functions catch a slow exception for every bad date.
+    counted = f"date_add(add_months(DATE '1970-01-01', int(({year} - 1970) * 12 + {month} - 1)), {day} - 1)"
+    is_real = f"{month} BETWEEN 1 AND 12 AND ({day} BETWEEN 1 AND 28 OR day({counted}) = {day})"
     reason = f"""CASE
         WHEN stn IS NULL THEN 'no_station'
-        WHEN yyyymmdd NOT BETWEEN 10000000 AND 99999999 OR {midnight} IS NULL THEN 'bad_date'
-        WHEN yyyymmdd DIV 10000 NOT BETWEEN {FIRST_YEAR} AND {LAST_YEAR} THEN 'out_of_period'
+        WHEN yyyymmdd IS NULL OR yyyymmdd NOT BETWEEN 10000000 AND 99999999 OR NOT ({is_real}) THEN 'bad_date'
+        WHEN {year} NOT BETWEEN {FIRST_YEAR} AND {LAST_YEAR} THEN 'out_of_period'
         WHEN hh IS NULL OR hh NOT BETWEEN 1 AND 24 THEN 'bad_hour'
     END"""
-    ds = f"IF(hh BETWEEN 1 AND 24, {midnight} + INTERVAL 1 HOUR * (hh - 1), NULL)"
-    return rows.withColumns({"ds": F.expr(ds), "reason": F.expr(reason)})
+    at = F.expr(f"IF(hh BETWEEN 1 AND 24, unix_date({counted}) * {HOURS_PER_DAY} + hh - 1, NULL)")
+    return rows.withColumns({"ds": hour_start(at), "reason": F.expr(reason)})
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import epoch_hour, hour_start, plus_hours
@@ -47,9 +47,7 @@ class Segments:
         stride = BLOCKS_PER_SEGMENT * block
         values = [f"`{name}`" for name in columns]
         numbered = ("unique_id", (epoch_hour("ds") - origin).alias("at"), *values)
-        # The work grows with the windows and not with the few bytes shuffled, so the tasks are counted here
-        # instead of being left to adaptive coalescing.
-        n_tasks = max(cores(panel.sparkSession), math.ceil(timeline.n_rows / ROWS_PER_TASK))
+        n_tasks = _count_tasks(panel.sparkSession, timeline.n_rows, exact=since is None)
         homes = f"explode(sequence(greatest(at - {block}, 0) DIV {stride}, at DIV {stride})) AS segment"
         repeats = "(hour, i) -> array_repeat(hour, coalesce(get(stored, i + 1).at - hour.at, 1))"
         is_whole = "element_at(stored, -1).at - stored[0].at < size(stored)"
@@ -132,6 +130,15 @@ class Segments:
         return F.expr(f"`{column}`[now + {step}]")
 
 
+def _count_tasks(spark: SparkSession, n_rows: int, exact: bool) -> int:
+    """The work grows with the windows, not with the few bytes shuffled, so adaptive coalescing can't size it.
+
+    If `n_rows` is only an upper bound, the session's shuffle partitions limit the tasks as they usually do.
+    """
+    needed = math.ceil(n_rows / ROWS_PER_TASK)
+    return max(cores(spark), needed if exact else min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def _hours_between_blocks(rows: DataFrame, values: Sequence[str], block: int) -> DataFrame:
     """Filled rows for the gaps that cross a block border, after which every segment can fill itself.
 

@@ -61,6 +61,8 @@ class Timeline:
         return range(self.first_hour + self.shape.encoder - 1, hour - self.shape.horizon + 1)
 
     def empty_split_error(self, *splits: str) -> EmptySplitError:
+        if not self.n_rows:
+            return EmptySplitError("The panel has no rows")
         return EmptySplitError(
             f"No series has a {' or '.join(splits)} window: encoder={self.shape.encoder}, "
             f"horizon={self.shape.horizon}, n_windows={self.shape.folds}, "

@@ -130,10 +130,13 @@ def daily_retraining(spark: SparkSession, tables: str, settings: Settings = DEFA
     registry, errors = ModelRegistry(workspace.models), workspace.table("retraining_errors")
     panel, timeline = panel_and_timeline(spark, tables, settings)
     last_done = errors.last_commit()
-    pending = [cutoff for cutoff in timeline.backtest if last_done is None or cutoff > last_done.mark]
+    days = [cutoff for cutoff in timeline.backtest if timeline.ending_by(cutoff)]
+    if not days:
+        raise timeline.empty_split_error("train")
+    pending = [cutoff for cutoff in days if last_done is None or cutoff > last_done.mark]
     if not pending:
         return errors.read()
-    data = TrainingData.of(panel, timeline, timeline.backtest.start, family)
+    data = TrainingData.of(panel, timeline, days[0], family)
     model = Forecaster.fit(family, replace(data, cutoffs=timeline.ending_by(pending[0])))
     horizon = timeline.shape.horizon
     with Segments.of(panel, timeline, since=pending[0] - horizon).cached() as recent:

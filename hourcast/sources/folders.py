@@ -23,17 +23,18 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _UNSAFE = re.compile(r"[%:\\*?\[\]{}\x00-\x1f]|(?<![^/])[._/]|/\Z")
 
 
-def write_files(rows: DataFrame, folder: str, draft_folder: str) -> int:
+def write_files(rows: DataFrame, folder: str, draft_folder: str, flat: bool = False) -> int:
     """Write each row's `content` to its `name` under `folder`, from the executors; returns how many.
 
     A file is drafted in `draft_folder` and then renamed, so `folder` never holds a partial one and a task
-    that runs twice does no harm. Files that already have the content are left as they are.
+    that runs twice does no harm. Files that already have the content are left as they are. In a `flat`
+    folder, a slash in a name starts no subfolder.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
-                path, wanted = f"{folder}/{_stored_name(name.as_py())}", content.as_py()
+                path, wanted = f"{folder}/{_stored_name(name.as_py(), flat)}", content.as_py()
                 if not files.exists(path) or files.read_bytes(path) != wanted:
                     files.write_bytes(path, wanted, draft_folder)
             yield pa.record_batch({"n_files": [batch.num_rows]})
@@ -89,8 +90,9 @@ def _matches(name: str, patterns: Sequence[str]) -> bool:
     return any(fnmatchcase(name, pattern) for pattern in patterns)
 
 
-def _stored_name(name: str) -> str:
-    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+def _stored_name(name: str, flat: bool) -> str:
+    encoded = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+    return encoded.replace("/", "%2F") if flat else encoded
 
 
 def _named(found: DataFrame, folder: str) -> DataFrame:

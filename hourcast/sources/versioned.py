@@ -131,6 +131,15 @@ class VersionedTable:
         """Add `rows`, dropping the stored rows that have the same `keys`."""
         self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), mark)
 
+    def compact(self) -> None:
+        """Gather the folders that appends have left in each partition into one; the rows and the mark stay."""
+        commit = self.last_commit()
+        writer = VersionedTable(self.spark, self.path, file_format=commit.file_format)
+        scattered = [part for part, folders in commit.folders.items() if len(folders) > 1]
+        gathered = {part: writer._write(self.read([part]))[_UNPARTITIONED] for part in scattered}
+        if gathered:
+            writer._commit(self.read([]), commit.folders | gathered, commit.mark)
+
     def stale_folders(self) -> list[str]:
         """Data folders of which the current table reads nothing: older versions and interrupted writes."""
         live = {folder.split("/")[1] for folders in self._folders().values() for folder in folders}

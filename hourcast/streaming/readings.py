@@ -9,7 +9,7 @@ from hourcast.functions.clock import plus_hours
 from hourcast.operators import archives
 from hourcast.operators.observations import as_series, first_deliveries, merge_deliveries, rejected_rows, valid_rows
 from hourcast.plans.ingestion import fill_raw_folder
-from hourcast.runtime import cached
+from hourcast.runtime import cached, literal_frame
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.folders import many_small_files, stream_files
 from hourcast.sources.workspace import Workspace
@@ -36,7 +36,7 @@ def watch_raw_folder(workspace: Workspace) -> DataFrame:
     arriving = stream_files(workspace.spark, workspace.raw, patterns, settings.files_per_batch)
     with many_small_files(workspace.spark):
         runner.run(workspace, "archives", arriving, ingest)
-    return readings.read()
+    return readings.read() if readings.exists() else literal_frame(workspace.spark, [], archives.READING_SCHEMA)
 
 
 def stream_observation_upsert(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:

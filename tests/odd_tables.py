@@ -87,6 +87,8 @@ def station_archives() -> Iterator[dict]:
         "hourly_3_header.zip": zipped({"a.txt": HEADER}),
         "hourly_4_dry.zip": zipped({"a.txt": "STN,YYYYMMDD,HH,U\n4,20210101,1,50\n"}),
         "hourly_6_a b+c%[1].zip": zipped({"a.txt": "STN,YYYYMMDD,HH,T\n6,20210314,3,50\n"}),
+        "hourly_7_../up.zip": zipped({"a.txt": "STN,YYYYMMDD,HH,T\n7,20200229,24,1\n"}),
+        "old/hourly_1_x.zip": whole,
         "hourly_1_2011-2020.zip.tmp": whole,
         "Hourly_1_x.zip": whole,
         "hourly_1.zip": whole,
@@ -115,7 +117,9 @@ def observations() -> Iterator[dict]:
     yield delivery(6, 0, late, t=1)
     yield delivery(None, 0, yyyymmdd=None)
     for day in (None, 0, -20210101, 2021011, 20210229, 20211301, 20210100, 20001231, 20310101, 2**31 - 1):
-        yield delivery(1, 0, yyyymmdd=day, hh=dice.choice([1, 99]))
+        yield delivery(1, 0, yyyymmdd=day, hh=99)
+    for day in (-(2**31), 19000229, 20000229, 20210229, 20210431, 20210199, 20210001, 99991231):
+        yield delivery(1, 0, yyyymmdd=day, hh=1)
     yield from (delivery(1, 0, hh=slot) for slot in (None, -(2**31), 0, 25))
 
 

@@ -23,7 +23,7 @@ def test_the_commands_hand_over_through_the_data_folder(sample_tables, tmp_path,
     assert main(["show", "panel", "--output", str(tmp_path / "panel")]) == 0
     assert pd.read_parquet(tmp_path / "panel").notna().all(axis=None)
     capsys.readouterr()
-    assert main(["stale"]) == 0
+    assert main(["tidy"]) == 0
     assert str(tmp_path) not in capsys.readouterr().out
 
 
