@@ -18,6 +18,7 @@ from hourcast import jobs
 from hourcast.errors import HourcastError, MissingInputError, SettingsError
 from hourcast.functions.text import split_list
 from hourcast.models.catalog import DEFAULT_MODELS, choose_families
+from hourcast.models.experiment import train
 from hourcast.plans import ingestion, training
 from hourcast.runtime import literal_frame, session_builder
 from hourcast.settings import Settings
@@ -51,6 +52,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "seed": (int, "seed of the networks"),
     "experiment": (str, "experiment under which runs are logged and compared"),
     "buckets": (int, "hash partitions of the tables keyed by series"),
+    "days_per_partition": (int, "days in a partition of the streamed station hours"),
     "files_per_batch": (int, "most new files in one batch of a stream"),
     "trigger_seconds": (int, "keep a stream running, looking for new files this often"),
 }
@@ -91,7 +93,7 @@ def _preprocess(spark: SparkSession, settings: Settings, arguments: argparse.Nam
 def _train(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
     """Fit, save and test forecasters on the stored panel, and log their runs."""
     workspace, families = Workspace.open(spark, settings), choose_families(settings.models or DEFAULT_MODELS)
-    return training.summarize(spark, training.train(workspace, PanelStore(workspace).read(), families))
+    return training.summarize(spark, train(workspace, PanelStore(workspace).read(), families))
 
 
 def _evaluate(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
@@ -134,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(Settings):
         convert, description = _OPTIONS[field.name]
         default = os.environ.get(ENVIRONMENT_PREFIX + field.name.upper(), field.default)
+        description += " (default: %(default)s)" if default else ""
         shared.add_argument(f"--{field.name.replace('_', '-')}", type=convert, default=default, help=description)
     parser = argparse.ArgumentParser(prog="hourcast", description="Forecast hourly time series on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)

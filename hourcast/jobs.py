@@ -25,8 +25,21 @@ from hourcast.streaming import readings, results, service
 
 Job = Callable[..., DataFrame]
 
-_BATCH = (ingestion, preparation, datasets, baselines, training, forecasting, evaluation, tracking, serving)
-_MODULES = (*_BATCH, monitoring, readings, service, results)
+_MODULES = (
+    ingestion,
+    preparation,
+    datasets,
+    baselines,
+    training,
+    forecasting,
+    evaluation,
+    tracking,
+    serving,
+    monitoring,
+    readings,
+    service,
+    results,
+)
 
 
 def all_jobs() -> dict[str, Job]:

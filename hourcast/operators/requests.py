@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.runtime import computed_once
+
 # The service's two error messages and the name under which it gives last-value answers.
 INVALID = "invalid request"
 SERIES_REQUIRED = "payload.series is required"
@@ -35,29 +37,20 @@ def parse_requests(
     fields that aren't declared are ignored. The horizon is the first of `horizon_fields` that is given.
     """
     values = [f"`{name}`" for name in ("y", *covariates)]
-    point = ", ".join(["ds string", *(f"{name} double" for name in values)])
-    request = ", ".join(["model string", *(f"{name} int" for name in horizon_fields), f"series array<struct<{point}>>"])
-    # Spark's parser stops after the first value, so only an envelope that must close reveals trailing text.
-    envelope = F.concat(F.lit('{"requests": ['), "body", F.lit('], "closed": true}'))
-    schema = f"requests array<struct<{request}>>, closed boolean, unreadable string"
     time = f"IF(point.ds RLIKE r'{_TIME}', try_cast(point.ds AS TIMESTAMP_NTZ), NULL)"
     typed_point = ", ".join([f"{time} AS ds", *(f"point.{name} AS {name}" for name in values)])
-    horizon = ", ".join([*(f"request.{name}" for name in horizon_fields), str(default_horizon)])
+    fields = {
+        "model": F.col("request.model"),
+        "h": F.coalesce(*(f"request.{name}" for name in horizon_fields), F.lit(default_horizon)),
+        "points": F.expr(f"transform(request.series, point -> struct({typed_point}))"),
+    }
     error = f"""CASE
-        WHEN unreadable IS NOT NULL OR closed IS NULL OR size(requests) != 1 OR request IS NULL THEN '{INVALID}'
+        WHEN request IS NULL THEN '{INVALID}'
         WHEN points IS NULL OR size(points) = 0 THEN '{SERIES_REQUIRED}'
         WHEN exists(points, point -> point.ds IS NULL) OR h > {MAX_HORIZON} THEN '{INVALID}'
     END"""
-    kept = payloads.drop("body").columns
-    # Unnesting the one parsed value keeps the optimiser from parsing again for each filter and field.
-    return (
-        payloads.select(*kept, F.inline_outer(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-        .selectExpr("*", "get(requests, 0) AS request")
-        .selectExpr(
-            "*", f"coalesce({horizon}) AS h", f"transform(request.series, point -> struct({typed_point})) AS points"
-        )
-        .selectExpr(*kept, f"inline(array(struct({error} AS error, request.model, h, points)))")
-    )
+    read = _read_bodies(payloads, _request_type(horizon_fields, values))
+    return computed_once(computed_once(read, fields), {"error": F.expr(error)}).drop("request")
 
 
 def last_value_answers(requests: DataFrame) -> DataFrame:
@@ -79,3 +72,19 @@ def with_forecast(answers: DataFrame) -> DataFrame:
         f"IF(error IS NULL, '{LAST_VALUE_MODEL}', NULL) AS model",
         f"transform(IF(h < 1, array(), sequence(1, h)), step -> {entry}) AS forecast",
     )
+
+
+def _request_type(horizon_fields: Sequence[str], values: Sequence[str]) -> str:
+    horizons = ", ".join(f"{name} int" for name in horizon_fields)
+    numbers = ", ".join(f"{name} double" for name in values)
+    return f"struct<model string, {horizons}, series array<struct<ds string, {numbers}>>>"
+
+
+def _read_bodies(payloads: DataFrame, request_type: str) -> DataFrame:
+    """Replace `body` by `request`, which is null unless the whole body is one JSON object of that type."""
+    # Spark's parser stops after the first value, so only an envelope that must close reveals trailing text.
+    envelope = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "closed": true}'))
+    schema = f"bodies array<{request_type}>, closed boolean, unreadable string"
+    is_whole = "parsed.unreadable IS NULL AND parsed.closed AND size(parsed.bodies) = 1"
+    parsed = computed_once(payloads, {"parsed": F.from_json(envelope, schema, _STRICT_JSON)})
+    return parsed.withColumn("request", F.expr(f"IF({is_whole}, parsed.bodies[0], NULL)")).drop("body", "parsed")

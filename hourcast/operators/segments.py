@@ -47,22 +47,12 @@ class Segments:
         stride = BLOCKS_PER_SEGMENT * block
         values = [f"`{name}`" for name in columns]
         numbered = ("unique_id", (epoch_hour("ds") - origin).alias("at"), *values)
+        stored = panel.where(F.col("ds") >= hour_start(origin)).select(*numbered)
+        rows = stored.unionByName(_hours_between_blocks(panel.select(*numbered), values, block))
+        own_and_borrowing = f"explode(sequence(greatest(at - {block}, 0) DIV {stride}, at DIV {stride})) AS segment"
         n_tasks = _count_tasks(panel.sparkSession, timeline.n_rows, exact=since is None)
-        homes = f"explode(sequence(greatest(at - {block}, 0) DIV {stride}, at DIV {stride})) AS segment"
-        repeats = "(hour, i) -> array_repeat(hour, coalesce(get(stored, i + 1).at - hour.at, 1))"
-        is_whole = "element_at(stored, -1).at - stored[0].at < size(stored)"
-        frame = (
-            panel.where(F.col("ds") >= hour_start(origin))
-            .select(*numbered)
-            .unionByName(_hours_between_blocks(panel.select(*numbered), values, block))
-            .selectExpr("*", homes)
-            .repartition(n_tasks, "unique_id", "segment")
-            .groupBy("unique_id", "segment")
-            .agg(F.expr(f"sort_array(collect_list(struct(at, {', '.join(values)}))) AS stored"))
-            .selectExpr("unique_id", f"IF({is_whole}, stored, flatten(transform(stored, {repeats}))) AS hours")
-            .selectExpr("unique_id", f"hours[0].at + {origin} AS start", *(f"hours.{v} AS {v}" for v in values))
-        )
-        return cls(frame, timeline, tuple(columns), n_tasks)
+        placed = rows.selectExpr("*", own_and_borrowing).repartition(n_tasks, "unique_id", "segment")
+        return cls(_as_arrays(placed, values, origin), timeline, tuple(columns), n_tasks)
 
     @contextmanager
     def cached(self) -> Iterator[Segments]:
@@ -139,6 +129,19 @@ def _count_tasks(spark: SparkSession, n_rows: int, exact: bool) -> int:
     return max(cores(spark), needed if exact else min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def _as_arrays(rows: DataFrame, values: Sequence[str], origin: int) -> DataFrame:
+    """One row per series and `segment`, in which each row is repeated up to the next."""
+    in_order = F.expr(f"sort_array(collect_list(struct(at, {', '.join(values)}))) AS stored")
+    has_no_hole = "element_at(stored, -1).at - stored[0].at < size(stored)"
+    repeated = "flatten(transform(stored, (row, i) -> array_repeat(row, coalesce(get(stored, i + 1).at - row.at, 1))))"
+    return (
+        rows.groupBy("unique_id", "segment")
+        .agg(in_order)
+        .selectExpr("unique_id", f"IF({has_no_hole}, stored, {repeated}) AS hours")
+        .selectExpr("unique_id", f"hours[0].at + {origin} AS start", *(f"hours.{value}" for value in values))
+    )
+
+
 def _hours_between_blocks(rows: DataFrame, values: Sequence[str], block: int) -> DataFrame:
     """Filled rows for the gaps that cross a block border, after which every segment can fill itself.
 

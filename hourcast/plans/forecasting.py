@@ -5,16 +5,15 @@ from __future__ import annotations
 import logging
 import traceback
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.errors import SettingsError
 from hourcast.functions.clock import hour_as_datetime
-from hourcast.models import catalog
+from hourcast.models import catalog, explain
 from hourcast.models.baselines import same_hour_yesterday
-from hourcast.models.batches import Arrays, Inputs, WindowBatch
+from hourcast.models.batches import Arrays, WindowBatch
 from hourcast.models.external import OnnxForecaster
 from hourcast.models.family import TrainingData
 from hourcast.models.forecaster import Forecaster, ModelRegistry, segments_for
@@ -31,7 +30,6 @@ from hourcast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-_SOURCES = ("history", "weather", "calendar")
 _RETRAINING_SCHEMA = "cutoff timestamp_ntz, n_train bigint, n_series bigint, naive_mae double, mae double, rmse double"
 
 
@@ -152,22 +150,15 @@ def daily_retraining(spark: SparkSession, tables: str, settings: Settings = DEFA
 def explain_forecasts(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each backtest prediction of the covariate model into what history, weather and calendar add.
 
-    The model is a sum of terms, so the split is exact. Each input's mean absolute term is stored as its
-    importance.
+    Each input's overall importance is stored as a table.
     """
     family = catalog.COVARIATE
     panel, timeline = panel_and_timeline(spark, tables, settings)
     model = Forecaster.fit(family, TrainingData.of(panel, timeline, timeline.backtest.start, family))
     segments = segments_for([model], panel, timeline, timeline.backtest.start)
-    sizes = sum_windows(segments, timeline.backtest, partial(_term_sizes, model))
-    n_points = sizes.pop("n_points", None)
-    importance = [(*key.split("/", 1), float(size / n_points)) for key, size in sizes.items()]
-    Workspace.open(spark, settings).table("input_importance").replace(
-        literal_frame(spark, importance, "source string, input string, importance double").coalesce(1)
-    )
-    parts = ["base", *(f"from_{source}" for source in _SOURCES)]
-    steps = per_step(map_windows(segments, timeline.backtest, partial(_parts, model), vectors=["y", *parts]))
-    return steps.selectExpr("unique_id", "cutoff", "step", "y", f"{' + '.join(parts)} AS yhat", *parts)
+    importance = explain.input_importance(model, segments, timeline.backtest)
+    Workspace.open(spark, settings).table("input_importance").replace(importance.coalesce(1))
+    return explain.forecast_parts(model, segments, timeline.backtest)
 
 
 def _fit_save_and_predict(spark: SparkSession, tables: str, settings: Settings, family: LinearFamily) -> DataFrame:
@@ -193,26 +184,6 @@ def _errors_at(segments: Segments, cutoff: int, model: Forecaster) -> DataFrame:
     return literal_frame(segments.frame.sparkSession, rows, _RETRAINING_SCHEMA)
 
 
-def _terms(model: Forecaster, batch: WindowBatch) -> dict[tuple[str, str], np.ndarray]:
-    """The terms of a linear model's forecast in the target's units, by source and input."""
-    terms = model.family.contributions(model.weights, Inputs(batch, model.scales))
-    return {key: term * np.float64(model.scales["y"].scale) for key, term in terms.items()}
-
-
-def _term_sizes(model: Forecaster, batch: WindowBatch) -> Arrays:
-    sizes = {"/".join(key): np.abs(term).sum() for key, term in _terms(model, batch).items() if key[0] in _SOURCES}
-    return sizes | {"n_points": np.array(len(batch) * batch.shape.horizon)}
-
-
-def _parts(model: Forecaster, batch: WindowBatch) -> Arrays:
-    actual = batch.future()
-    totals = {source: np.zeros(actual.shape) for source in ("base", *_SOURCES)}
-    for (source, _), term in _terms(model, batch).items():
-        totals[source] += term
-    base = totals.pop("base") + model.scales["y"].center
-    return {"y": actual, "base": base} | {f"from_{source}": total for source, total in totals.items()}
-
-
 JOBS = (
     covariate_model_forecast,
     univariate_model_forecast,

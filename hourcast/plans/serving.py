@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.models import answers
 from hourcast.models.catalog import NEURAL_MODELS
+from hourcast.models.experiment import saved_models
 from hourcast.models.forecaster import segments_for
 from hourcast.models.passes import forecast_with_all
 from hourcast.operators import requests
@@ -15,7 +16,6 @@ from hourcast.operators.intervals import residual_bands
 from hourcast.operators.naive import next_steps
 from hourcast.operators.panel import weather_of
 from hourcast.plans.datasets import panel_and_timeline
-from hourcast.plans.training import saved_models
 from hourcast.runtime import checkpoint, spread
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.tables import read_table

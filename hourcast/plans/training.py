@@ -1,39 +1,30 @@
-"""Training the forecasters, testing them, and recording each attempt in the run log."""
+"""Training jobs, and the whole chain from the raw folder to the comparison of the trained models."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourcast.errors import TrainingError
 from hourcast.models import catalog, trainer
-from hourcast.models.batches import Arrays, WindowBatch
-from hourcast.models.family import Family, TrainingData
-from hourcast.models.forecaster import Forecaster, ModelRegistry, segments_for
-from hourcast.models.passes import WINDOW_ERRORS, forecast_with_all, map_windows, per_step, window_errors
+from hourcast.models.experiment import saved_models, train
+from hourcast.models.family import TrainingData
+from hourcast.models.forecaster import segments_for
+from hourcast.models.passes import forecast_with_all
 from hourcast.operators import runs
-from hourcast.operators.panel import as_panel
-from hourcast.operators.segments import Segments
-from hourcast.operators.splits import Timeline, require_windows, series_spans
 from hourcast.plans import ingestion
 from hourcast.plans.datasets import panel_and_timeline, read_panel
-from hourcast.runtime import cached, literal_frame
+from hourcast.runtime import literal_frame
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.reports import write_comparison
-from hourcast.sources.run_log import Run, RunLog, new_run_id, now
+from hourcast.sources.run_log import Run, RunLog
 from hourcast.sources.tables import SCHEMAS
 from hourcast.sources.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 _SUMMARY = ("naive_mae", *runs.METRICS)
 _EPOCH_SCHEMA = (
     "epoch int, n_train bigint, n_validation bigint, "
@@ -106,14 +97,6 @@ def evaluate(workspace: Workspace, extra_metrics: Sequence[str] = ()) -> DataFra
     return write_comparison(logged, settings.models or catalog.DEFAULT_MODELS, workspace.reports, extra_metrics)
 
 
-def saved_models(workspace: Workspace, panel: DataFrame, names: Sequence[str]) -> dict[str, Forecaster]:
-    """The current version of each named model. Those that aren't saved yet are trained on `panel` first."""
-    registry = ModelRegistry(workspace.models)
-    if untrained := [name for name in names if not registry.versions(name)]:
-        train(workspace, panel, catalog.choose_families(untrained))
-    return {name: registry.load(name) for name in names}
-
-
 def summarize(spark: SparkSession, logged: Sequence[Run]) -> DataFrame:
     """One row per finished run: its model, the steps tested, and its errors beside the last value's."""
     rows = [(run.params["model"], int(run.metrics["n_points"]), *map(run.metrics.get, _SUMMARY)) for run in logged]
@@ -121,102 +104,4 @@ def summarize(spark: SparkSession, logged: Sequence[Run]) -> DataFrame:
     return literal_frame(spark, rows, schema)
 
 
-def train(
-    workspace: Workspace, panel: DataFrame, families: Sequence[Family], skip_finished: bool = False
-) -> list[Run]:
-    """Train the families side by side on one cached copy of the panel's segments.
-
-    Each run is logged as soon as it ends. A model that fails is logged as such and doesn't stop the others;
-    its error is raised once all have ended.
-    """
-    settings, panel = workspace.settings, as_panel(panel)
-    timeline = Timeline.of(panel, settings.shape)
-    require_windows(series_spans(panel), timeline)
-    data = TrainingData.of(panel, timeline, timeline.val_cut, *families)
-    log = RunLog(workspace)
-    experiment_id = log.open_experiment(settings.experiment)
-    logged, failures = {}, {}
-    with data.segments.cached(), ThreadPoolExecutor(len(families)) as pool:
-        params = _run_params(settings, trainer.fingerprint(data, settings))
-        done = _finished_models(log, settings.experiment, params) if skip_finished else set()
-        started, work = now(), inheritable_thread_target(workspace.spark)(_fit_and_test)
-        pending = {
-            pool.submit(work, workspace, family, data, params["inputs"]): family.name
-            for family in families
-            if family.name not in done
-        }
-        for attempt in as_completed(pending):
-            name, error = pending[attempt], attempt.exception()
-            if error:
-                logger.error("Training %s failed", name, exc_info=error)
-                failures[name] = error
-            status, metrics = (runs.FAILED, {}) if error else (runs.FINISHED, attempt.result())
-            logged[name] = Run(new_run_id(), experiment_id, status, started, now(), params | {"model": name}, metrics)
-            log.add([logged[name]])
-    if failures:
-        reasons = "; ".join(f"{name}: {error}" for name, error in failures.items())
-        raise TrainingError(f"Training failed for {reasons}") from next(iter(failures.values()))
-    return [logged[name] for name in pending.values()]
-
-
-def _fit_and_test(workspace: Workspace, family: Family, data: TrainingData, inputs: str) -> dict[str, float]:
-    """Fit and save one model, then test the saved copy and store its last window of each series."""
-    timeline, registry = data.timeline, ModelRegistry(workspace.models)
-    metrics = {"panel_rows": timeline.n_rows}
-    if family is catalog.COVARIATE_CV:
-        model = Forecaster.fit(family, replace(data, cutoffs=timeline.ending_by(timeline.test_cut)))
-        cutoffs = timeline.test[:: timeline.shape.horizon]
-    else:
-        training = trainer.train(family, data, inputs, workspace.models, workspace.settings)
-        model, cutoffs = training.best_model(), timeline.test
-        metrics["val_loss"] = training.epochs[-1].val_loss
-    metrics["model_version"] = registry.save(family.name, model)
-    saved = registry.load(family.name, metrics["model_version"])
-    with cached(_test_per_series(saved, data.segments, cutoffs)) as series:
-        totals = series.selectExpr(
-            "count(*) AS n_series",
-            f"coalesce(sum(n_windows), 0) * {timeline.shape.horizon} AS n_points",
-            "sum(naive_mae) / sum(n_windows) AS naive_mae",
-            "sum(mae) / sum(n_windows) AS test_mae",
-            "sqrt(sum(mse) / sum(n_windows)) AS test_rmse",
-        )
-        metrics |= totals.first().asDict()
-        workspace.table(f"examples_{family.name}").replace(per_step(series.select("unique_id", "last_window.*")))
-    return {name: float(value) for name, value in metrics.items() if value is not None}
-
-
-def _test_per_series(model: Forecaster, segments: Segments, cutoffs: range) -> DataFrame:
-    """Per series: `n_windows` tested, the sums of their errors, and the `last_window` with its forecast."""
-
-    def compute(batch: WindowBatch) -> Arrays:
-        forecast = model.predict(batch)
-        return window_errors(batch, forecast) | {"y": batch.future(), "yhat": forecast}
-
-    tested = segments.select(model.columns).since(cutoffs.start)
-    return (
-        map_windows(tested, cutoffs, compute, WINDOW_ERRORS, ["y", "yhat"])
-        .groupBy("unique_id")
-        .agg(
-            F.expr("count(*) AS n_windows"),
-            *(F.expr(f"sum({name}) AS {name}") for name in WINDOW_ERRORS),
-            F.expr("max_by(struct(cutoff, y, yhat), cutoff) AS last_window"),
-        )
-    )
-
-
-def _run_params(settings: Settings, inputs: str) -> dict[str, str]:
-    names = ("horizon_hours", "encoder_hours", "n_windows", "epochs", "batch_size", "max_steps", "seed")
-    stations = ",".join(map(str, settings.stations)) or "all"
-    return {"station_id": stations, "inputs": inputs} | {name: str(getattr(settings, name)) for name in names}
-
-
-def _finished_models(log: RunLog, experiment: str, params: dict[str, str]) -> set[str]:
-    """The models whose latest finished run had exactly these params."""
-    if not log.runs.exists():
-        return set()
-    ours = log.read(experiment).where(F.col("status") == runs.FINISHED).selectExpr("*", "params['model'] AS model")
-    latest = runs.latest(ours.where(F.col("model").isin(*catalog.FAMILIES)), ["model"])
-    return {run.model for run in latest.collect() if params.items() <= run.params.items()}
-
-
 JOBS = (train_models, train_neural_forecasters, early_stopped_training, predict_with_saved_models, run_all)

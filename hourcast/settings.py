@@ -52,6 +52,7 @@ class Settings:
         seed: Seeds the networks' first weights and the order of their windows.
         experiment: The experiment under which runs are logged and compared.
         buckets: Hash partitions of tables keyed by series. Aim at a few gigabytes each.
+        days_per_partition: Days in a partition of the streamed station hours; fewer as the stations grow.
         files_per_batch: The most new files in one batch of a stream; unset, all that are waiting.
         trigger_seconds: How often a stream looks for new files; unset, it stops once it has caught up.
     """
@@ -71,13 +72,14 @@ class Settings:
     seed: int = 42
     experiment: str = "hourly_forecasting"
     buckets: int = 8
+    days_per_partition: int = 32
     files_per_batch: int | None = None
     trigger_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        for name in ("encoder_hours", "horizon_hours", "n_windows", "epochs", "batch_size", "max_steps", "buckets"):
-            if getattr(self, name) < 1:
-                raise SettingsError(f"{name} must be at least 1, not {getattr(self, name)}")
+        for name, value in vars(self).items():
+            if isinstance(value, int) and value < 1 and name != "seed":
+                raise SettingsError(f"{name} must be at least 1, not {value}")
 
     @property
     def shape(self) -> WindowShape:

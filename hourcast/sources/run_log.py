@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
@@ -46,8 +45,8 @@ class RunLog:
         self.experiments.append(literal_frame(self.spark, [(new_id, name, now())], SCHEMAS["experiments"]))
         return new_id
 
-    def add(self, runs: Sequence[Run]) -> None:
-        self.runs.append(literal_frame(self.spark, map(astuple, runs), SCHEMAS["tracking_runs"]))
+    def add(self, run: Run) -> None:
+        self.runs.append(literal_frame(self.spark, [astuple(run)], SCHEMAS["tracking_runs"]))
 
     def read(self, experiment: str) -> DataFrame:
         """The runs of one experiment; it is an error if there is no such experiment."""

@@ -60,15 +60,15 @@ class Workspace:
         return {name: self.table(name) for name in folders if self.table(name).exists()}
 
     def series_table(self, name: str, sort_by: tuple[str, ...] = ()) -> VersionedTable:
-        """A stored table partitioned into hash buckets of `unique_id`.
-
-        The workspace keeps the bucket count of its first use, as a changed setting would look for stored
-        series in the wrong place.
-        """
-        path = f"{self.root}/tables/buckets.txt"
-        if not files.exists(path):
-            files.write_text(path, str(self.settings.buckets))
-        buckets = int(files.read_bytes(path))
+        """A stored table partitioned into hash buckets of `unique_id`."""
+        buckets = self.layout_setting("buckets")
         # Shuffles use the same hash, so a task that was given whole series tends to hold a single bucket.
         bucket = F.expr(f"pmod(hash(unique_id), {buckets})")
         return self.table(name, bucket, sort_by=sort_by, rebalance=buckets > FEW_BUCKETS)
+
+    def layout_setting(self, name: str) -> int:
+        """A setting as it was on its first use here, as a changed one would look for stored rows elsewhere."""
+        path = f"{self.root}/tables/{name}.txt"
+        if not files.exists(path):
+            files.write_text(path, str(getattr(self.settings, name)))
+        return int(files.read_bytes(path))

@@ -42,10 +42,11 @@ def watch_raw_folder(workspace: Workspace) -> DataFrame:
 def stream_observation_upsert(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one row per station and hour current through late and resent deliveries; quarantine invalid rows.
 
-    The table is partitioned by month, so a batch rewrites the recent past and leaves older years alone.
+    The table is partitioned by runs of days, so a batch rewrites the recent past and leaves the rest alone.
     """
     workspace = Workspace.open(spark, settings)
-    hours = workspace.table("station_hours", partition_by=F.expr("year(ds) * 100 + month(ds)"))
+    days = workspace.layout_setting("days_per_partition")
+    hours = workspace.table("station_hours", partition_by=F.expr(f"unix_date(date(ds)) DIV {days}"))
     quarantine = workspace.table("streamed_rejected_observations")
 
     def upsert(batch: DataFrame, number: int) -> None:
