@@ -21,7 +21,7 @@ from hourcast.operators import runs
 from hourcast.operators.panel import as_panel
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline, require_windows, series_spans
-from hourcast.runtime import cached
+from hourcast.runtime import checkpoint
 from hourcast.settings import Settings
 from hourcast.sources.run_log import Run, RunLog, new_run_id, now
 from hourcast.sources.workspace import Workspace
@@ -95,16 +95,16 @@ def _fit_and_test(workspace: Workspace, family: Family, data: TrainingData, inpu
         metrics["val_loss"] = training.epochs[-1].val_loss
     metrics["model_version"] = registry.save(family.name, model)
     saved = registry.load(family.name, metrics["model_version"])
-    with cached(_test_per_series(saved, data.segments, cutoffs)) as series:
-        totals = series.selectExpr(
-            "count(*) AS n_series",
-            f"coalesce(sum(n_windows), 0) * {timeline.shape.horizon} AS n_points",
-            "sum(naive_mae) / sum(n_windows) AS naive_mae",
-            "sum(mae) / sum(n_windows) AS test_mae",
-            "sqrt(sum(mse) / sum(n_windows)) AS test_rmse",
-        )
-        metrics |= totals.first().asDict()
-        workspace.table(f"examples_{family.name}").replace(per_step(series.select("unique_id", "last_window.*")))
+    series = checkpoint(_test_per_series(saved, data.segments, cutoffs))
+    workspace.table(f"examples_{family.name}").replace(per_step(series.select("unique_id", "last_window.*")))
+    totals = series.selectExpr(
+        "count(*) AS n_series",
+        f"coalesce(sum(n_windows), 0) * {timeline.shape.horizon} AS n_points",
+        "sum(naive_mae) / sum(n_windows) AS naive_mae",
+        "sum(mae) / sum(n_windows) AS test_mae",
+        "sqrt(sum(mse) / sum(n_windows)) AS test_rmse",
+    )
+    metrics |= totals.first().asDict()
     return {name: float(value) for name, value in metrics.items() if value is not None}
 
 

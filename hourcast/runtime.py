@@ -81,7 +81,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a block; lost parts are computed again."""
-    frame.persist()
+    # Otherwise a cached frame keeps all its shuffle partitions, however small, and so does each table made of it.
+    with tuned(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        frame.persist()
     try:
         yield frame
     finally:
@@ -89,7 +91,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def tuned(spark: SparkSession, options: Mapping[str, int]) -> Iterator[None]:
+def tuned(spark: SparkSession, options: Mapping[str, int | bool]) -> Iterator[None]:
     """Change session options, of the kind that affect speed but not results, for the length of a block."""
     before = {name: spark.conf.get(name) for name in options}
     for name, value in options.items():
