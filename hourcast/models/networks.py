@@ -26,9 +26,9 @@ from hourcast.models.gradients import (
     tanh,
 )
 
-WIDTH = 32
+WIDTH = 16
 BLOCK_WIDTH = 64
-HEADS = 4
+HEADS = 2
 SELECTED_CHANNELS = 3
 
 # Output layers start this small, so that an untrained network leaves its anchor forecast almost as it is.
@@ -116,7 +116,7 @@ def exogenous_transformer(layers: Layers, history: np.ndarray, covariates: np.nd
     variates = layers.dense("variates", covariates) + layers.weight("kinds", (covariates.shape[1], WIDTH), 0.3)
     summary = layer_norm(tokens[:, :1] + layers.attention("cross", tokens[:, :1], variates))
     tokens = concatenate([summary, tokens[:, 1:]], 1)
-    tokens = tokens + layers.dense("narrow", relu(layers.dense("widen", tokens, BLOCK_WIDTH)))
+    tokens = tokens + layers.dense("narrow", relu(layers.dense("widen", tokens, 2 * WIDTH)))
     flat = tokens.reshape(len(history), -1) * (1 / tokens.shape[1])
     return layers.dense("head", flat, horizon, OUTPUT_GAIN)
 

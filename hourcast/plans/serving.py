@@ -64,13 +64,14 @@ def answer_requests_with_model(spark: SparkSession, tables: str, settings: Setti
 
 
 def _last_value_answers(spark: SparkSession, tables: str, settings: Settings, fields: Sequence[str]) -> DataFrame:
-    """Copies of a request are dropped after answering, when the rows no longer carry the bodies."""
+    """A large table's copies are dropped after answering, when the rows no longer carry the bodies."""
     parsed = requests.parse_requests(_payloads(spark, tables), settings.horizon_hours, fields)
     return requests.last_value_answers(parsed).distinct()
 
 
 def _payloads(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "api_payloads").select("request_id", "received_at", "body"), "request_id")
+    payloads = read_table(spark, tables, "api_payloads").select("request_id", "received_at", "body")
+    return spread(payloads, "request_id", has_copies=True)
 
 
 JOBS = (answer_forecast_requests, forecast_request_rows, answer_requests_with_model)

@@ -107,13 +107,17 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
+def spread(table: DataFrame, key: str, has_copies: bool = False) -> DataFrame:
     """Share a small table among all cores before costly per-row work; a large one has enough splits anyway.
 
-    It is shared out by `key`, so a later grouping that includes the key needs no shuffle of its own.
+    It is shared out by `key`, so a later grouping that includes the key needs no shuffle of its own. That
+    would give all copies of a row to one core, so a small table that `has_copies` loses them on the way.
     """
-    splits, wanted = table.rdd.getNumPartitions(), cores(table.sparkSession)
-    return table if splits >= wanted else table.repartition(wanted, key)
+    wanted = cores(table.sparkSession)
+    if table.rdd.getNumPartitions() >= wanted:
+        return table
+    shared = table.repartition(wanted, key)
+    return shared.distinct() if has_copies else shared
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

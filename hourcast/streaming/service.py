@@ -30,7 +30,7 @@ def stream_forecast_responses(spark: SparkSession, tables: str, settings: Settin
     responses = workspace.table("streamed_responses", partition_by=epoch_hour("received_at"))
 
     def answer(batch: DataFrame, number: int) -> None:
-        fresh = runner.unseen(spread(batch, "request_id"), responses, "request_id")
+        fresh = runner.unseen(spread(batch, "request_id", has_copies=True), responses, "request_id")
         parsed = requests.parse_requests(fresh, settings.horizon_hours)
         answers = requests.with_forecast(requests.last_value_answers(parsed).distinct())
         rows = answers.selectExpr(
