@@ -90,14 +90,10 @@ def series_ids(stations: Sequence[int]) -> list[str]:
 def as_series(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Station readings as `unique_id`, `ds`, the columns in `keep`, then `y` and weather in whole units."""
     raw = {"rh": f"IF(rh = {TRACE_RAIN}, 0, rh)"}
-    whole = (f"{raw.get(name, name)} / {per_unit(name)} AS {panel_name(name)}" for name in READINGS)
+    whole = (f"{raw.get(name, name)} / {per_unit(name)} AS {'y' if name == TARGET else name}" for name in READINGS)
     return rows.select(series_id(), "ds", *keep, *map(F.expr, whole))
 
 
 def per_unit(reading: str) -> int:
     """How many of the reading's raw units make a whole one."""
     return 10 if reading in TENTHS else 1
-
-
-def panel_name(reading: str) -> str:
-    return "y" if reading == TARGET else reading

@@ -1,8 +1,9 @@
 """A panel that remembers what was measured, so that later deliveries can be merged into it.
 
-Beside the panel's columns, each row has the `obs_id` of its delivery and `measured`, with one bit for each
-reading that the delivery had; both are null on invented hours. Stations that never had a temperature are kept
-too, with a null `y`, because their hours count as soon as one arrives.
+Beside the panel's columns, each row has the `obs_id` of its delivery, `measured`, with one bit for each
+covariate that the delivery had, and the raw target, since interpolation needs it in full precision. All three
+are null on invented hours. Stations that never had a temperature are kept too, with a null `y`, because their
+hours count as soon as one arrives.
 """
 
 from __future__ import annotations
@@ -14,26 +15,26 @@ from hourcast.operators.filling import build_panel
 from hourcast.operators.joins import attach
 from hourcast.operators.observations import (
     PERIOD_HOURS,
-    READINGS,
     SERIES_PREFIX,
+    TARGET,
+    WEATHER,
     as_series,
     first_deliveries,
-    panel_name,
     per_unit,
     series_id,
 )
 from hourcast.runtime import checkpoint
 
-PROVENANCE = ("obs_id", "measured")
+PROVENANCE = ("obs_id", "measured", TARGET)
 
-_BITS = {reading: 1 << place for place, reading in enumerate(READINGS)}
+_BITS = {reading: 1 << place for place, reading in enumerate(WEATHER)}
 
 
 def traced_panel(kept: DataFrame) -> DataFrame:
     """The filled panel, with provenance, of one delivery per station and hour."""
     measured = " + ".join(f"nvl2({reading}, {bit}, 0)" for reading, bit in _BITS.items())
-    series = as_series(kept.withColumn("measured", F.expr(measured)), keep=PROVENANCE)
-    return build_panel(series, PERIOD_HOURS, keep=PROVENANCE)
+    traced = kept.withColumns({"measured": F.expr(measured), TARGET: F.col(TARGET).cast("double")})
+    return build_panel(as_series(traced, keep=PROVENANCE), PERIOD_HOURS, keep=PROVENANCE)
 
 
 def refreshed_panel(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def refreshed_panel(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def _refill_starts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per station with new rows: the hour `first_new`, and `refill_from`, a complete hour before it if any."""
     stations = arrived.groupBy(series_id()).agg(F.expr("min(ds) AS first_new"))
-    complete = stored.where(F.col("measured") == sum(_BITS.values()))
+    complete = stored.where(f"measured = {sum(_BITS.values())} AND {TARGET} IS NOT NULL")
     one_per_day = complete.groupBy("unique_id", F.expr("date(ds) AS day")).agg(F.expr("max(ds) AS ds"))
     return (
         stations.join(one_per_day, "unique_id", "left")
@@ -62,10 +63,7 @@ def _refill_starts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _as_delivered(panel: DataFrame) -> DataFrame:
-    """The deliveries behind a traced panel's rows in raw units; rounding to hundredths undoes single precision."""
-    readings = (
-        f"IF((measured & {bit}) > 0, rint({panel_name(reading)} * {100 * per_unit(reading)}D) / 100, NULL) {reading}"
-        for reading, bit in _BITS.items()
-    )
+    """The deliveries behind a traced panel's rows, back in the feed's units."""
     station = f"bigint(substring(unique_id, {len(SERIES_PREFIX) + 1})) AS stn"
-    return panel.where("obs_id IS NOT NULL").selectExpr(station, "ds", "obs_id", *readings)
+    weather = (f"IF((measured & {bit}) > 0, {name} * {per_unit(name)}D, NULL) AS {name}" for name, bit in _BITS.items())
+    return panel.where("obs_id IS NOT NULL").selectExpr(station, "ds", "obs_id", TARGET, *weather)

@@ -20,7 +20,7 @@ from hourcast.runtime import cores, literal_frame, qualify, ship_package, tuned
 from hourcast.sources import files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_UNSAFE = re.compile(r"[%:\\*?\[\]{}\x00-\x1f]|(?<![^/])[._/]|/\Z")
+_UNSAFE = re.compile(r"[%:\\*?\[\]{}\x00-\x1f]|(?<![^/])[._/]|[_/]\Z")
 
 
 def write_files(rows: DataFrame, folder: str, draft_folder: str, flat: bool = False) -> int:

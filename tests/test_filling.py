@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -72,11 +73,25 @@ def test_missing_columns_of_the_feed_are_named(spark, tmp_path):
 
 
 def test_a_merge_equals_a_rebuild_and_can_be_repeated(spark, workspace):
-    early = [observation(100 + at, 1, at, **COMPLETE | {"t": at}) for at in (0, 3, 30)]
-    early += [observation(200, 1, 50, t=7), observation(201, 1, 60, u=3), observation(202, 1, 70, t=9, u=4)]
-    early += [observation(300, 2, 0, u=5), observation(301, 3, 5, t=1), observation(302, 4, 0, t=1)]
-    late = [observation(1, 1, 70), observation(999, 1, 50, t=-5), observation(2, 1, 77, t=31)]
-    late += [observation(3, 2, 4, t=8), observation(4, 3, 1, t=2, p=9), observation(5, 5, 0, t=3)]
+    stations = [
+        # A resent hour loses its readings, so the fills before it change, back to the last complete hour.
+        ([(0, COMPLETE), (30, COMPLETE), (50, {"t": 7}), (70, {"t": 9, "u": 4})], [(70, {}), (77, {"t": 31})]),
+        # The first temperature arrives.
+        ([(0, {"u": 5})], [(4, {"t": 8})]),
+        # An hour before the stored ones arrives.
+        ([(5, {"t": 1})], [(1, {"t": 2, "p": 9})]),
+        # The interpolation passes an hour that has all readings but the temperature.
+        ([(0, COMPLETE), (30, COMPLETE | {"t": None})], [(60, {"t": 0})]),
+        # The interpolation needs more than single precision.
+        ([(0, {"t": 2**31 - 1})], [(2, {"t": -(2**31)})]),
+        ([(0, {"t": 1})], []),
+        ([], [(0, {"t": 3})]),
+    ]
+    early, late, falling_ids = [], [], count(0, -1)
+    for station, (stored, arriving) in enumerate(stations):
+        early += [observation(next(falling_ids), station, at, **readings) for at, readings in stored]
+        late += [observation(next(falling_ids), station, at, **readings) for at, readings in arriving]
+    late.append(observation(999, 0, 50, t=-5))
     store = PanelStore(workspace)
     rebuilt = rows_of(store.rebuild(first_deliveries(feed(spark, early + late))))
     store.rebuild(first_deliveries(feed(spark, early)))

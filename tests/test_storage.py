@@ -63,7 +63,7 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, workspace):
 
 
 def test_any_file_name_stays_inside_its_folder_and_comes_back(spark, tmp_path):
-    names = ["plain.txt", "_hidden", ".dot", "a/b c+d", "../up", "/root", "100%41", "é:[*]?\\", "a//b/", "line\nbreak"]
+    names = ["a._COPYING_", "_hidden", ".dot", "a/b c+d", "../up", "/root", "100%41", "é:[*]?\\", "a//b/", "two\nlines"]
     contents = {name: name.encode() for name in names} | {"100% empty": b""}
     files = literal_frame(spark, contents.items(), "name string, content binary")
     folder = str(tmp_path / "with space" / "files")
