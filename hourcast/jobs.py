@@ -52,6 +52,7 @@ def summary(job: Job) -> str:
 
 
 def run_job(name: str, spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the named job on the input tables, with `settings` if it takes any."""
     job = all_jobs().get(name)
     if job is None:
         raise SettingsError(f"There is no job named {name!r}; `hourcast jobs` lists them")

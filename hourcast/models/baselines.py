@@ -78,6 +78,7 @@ BASELINES: dict[str, Baseline] = {
 
 
 def choose_baselines(names: Sequence[str]) -> dict[str, Baseline]:
+    """The named baselines; an unknown name is an error."""
     unknown = [name for name in names if name not in BASELINES]
     if unknown:
         raise SettingsError(f"Unknown model {', '.join(unknown)}; choose from {', '.join(BASELINES)}")

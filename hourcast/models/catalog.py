@@ -34,6 +34,7 @@ NEURAL_MODELS = tuple(family.name for family in NEURAL)
 
 
 def choose_families(names: Sequence[str]) -> list[Family]:
+    """The named families, each once; an unknown name is an error."""
     unknown = [name for name in names if name not in FAMILIES]
     if unknown:
         raise SettingsError(f"Unknown model {', '.join(unknown)}; choose from {', '.join(FAMILIES)}")

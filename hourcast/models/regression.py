@@ -141,4 +141,6 @@ def _symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
 
 
 def _least_norm(matrix: np.ndarray, right_side: Sequence[float]) -> np.ndarray:
-    return np.linalg.lstsq(matrix, right_side, rcond=1e-13)[0]
+    """Solve normal equations that may be singular, scaled so that a feature's unit can't make it look redundant."""
+    sizes = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
+    return np.linalg.lstsq(matrix / np.outer(sizes, sizes), right_side / sizes, rcond=1e-13)[0] / sizes

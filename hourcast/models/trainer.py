@@ -35,9 +35,6 @@ class Training:
     def best_model(self) -> Forecaster:
         return Forecaster.load(f"{self.folder}/best.npz")
 
-    def last_model(self) -> Forecaster:
-        return Forecaster.load(f"{self.folder}/last.npz")
-
 
 def fingerprint(data: TrainingData, settings: Settings) -> str:
     """A digest of every value in `data` and of the settings that shape the weights."""

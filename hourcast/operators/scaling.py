@@ -16,6 +16,8 @@ MIN_SCALE = 1e-9
 
 
 class Scale(NamedTuple):
+    """What standardises a column; None where there was no row to fit on."""
+
     center: float | None
     scale: float | None
 

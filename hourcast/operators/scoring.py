@@ -62,6 +62,7 @@ def scores(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def errors_by_step(windows: DataFrame) -> DataFrame:
+    """Per model and step: the `bias`, predicted minus actual, beside MAE and RMSE."""
     grouped = pairs(windows).groupBy("model", "step")
     return grouped.agg(F.expr("count(*) AS n_pairs"), F.expr("avg(-residual) AS bias"), mae(), rmse())
 

@@ -82,7 +82,7 @@ class Segments:
         frame = (
             self.frame.where(f"{length} >= {shape.encoder}")
             .groupBy("unique_id")
-            .agg(F.expr(f"max_by({window}, start) AS latest"))
+            .agg(F.expr(f"max_by({window}, start + {length}) AS latest"))
         )
         return replace(self, frame=frame.select("unique_id", "latest.*"))
 

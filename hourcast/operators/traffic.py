@@ -52,6 +52,7 @@ def sliding_sums(per_tick: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the sums of all other columns under their own names."""
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.drop(*keys).columns))
 
 
@@ -60,6 +61,7 @@ def tick_time() -> Column:
 
 
 def with_rate(counts: DataFrame) -> DataFrame:
+    """Add the requests per second of counts over one range."""
     return counts.withColumn("rate", F.expr(f"n_requests / {RANGE_SECONDS}"))
 
 

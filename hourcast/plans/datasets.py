@@ -30,6 +30,7 @@ def read_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS)
 
 
 def panel_and_timeline(spark: SparkSession, tables: str, settings: Settings) -> tuple[DataFrame, Timeline]:
+    """The input panel with its extent and split borders."""
     panel = read_panel(spark, tables, settings)
     return panel, Timeline.of(panel, settings.shape)
 

@@ -11,7 +11,7 @@ from hourcast.functions.text import file_stem
 from hourcast.operators import intervals, scoring
 from hourcast.operators.runs import COMPARED_MODELS
 from hourcast.plans.datasets import read_panel
-from hourcast.runtime import checkpoint
+from hourcast.runtime import checkpoint, spread
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources import folders, plots
 from hourcast.sources.tables import read_table
@@ -23,7 +23,8 @@ JUDGED_HORIZONS = 3
 
 def flatten_predictions(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the nested window outputs as a flat table, each value at its forecast hour."""
-    return Workspace.open(spark, settings).table("predictions").replace(scoring.flatten(_windows(spark, tables)))
+    rows = scoring.flatten(spread(_windows(spark, tables), "window_id"))
+    return Workspace.open(spark, settings).table("predictions").replace(rows)
 
 
 def score_forecasts(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,26 +55,27 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def read_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
-    """The files at any depth under `folder` whose own name matches one of the glob `patterns`.
-
-    Spark's file sources pass over files of no bytes; those directly in `folder` are added.
-    """
+    """The files at any depth under `folder` whose own name matches one of the glob `patterns`."""
     folder = qualify(spark, folder)
-    entries = files.list_folder(folder)
-    matching = [entry for entry in entries if entry.is_file and _matches(entry.base_name, patterns)]
-    if entries:
+    if names := files.list_names(folder):
         found = spark.read.load(folder, "binaryFile", **_search_options(patterns))
-        if matching or not found.isEmpty():
-            empty = [(f"{folder}/{entry.base_name}", b"") for entry in matching if entry.size == 0]
-            passed_over = literal_frame(spark, empty, "path string, content binary")
-            return _named(found.select("path", "content").unionByName(passed_over), folder)
+        if any(_matches(name, patterns) for name in names) or not found.isEmpty():
+            return _named(found, folder).unionByName(empty_files(spark, folder, patterns))
     raise MissingInputError(f"No file in {folder} matches {' or '.join(patterns)}")
 
 
+def empty_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
+    """The matching files of no bytes directly in `folder`, which Spark's file sources pass over."""
+    folder = qualify(spark, folder)
+    names = (entry.base_name for entry in files.list_folder(folder) if entry.size == 0)
+    rows = [(f"{folder}/{name}", b"") for name in names if _matches(name, patterns)]
+    return _named(literal_frame(spark, rows, "path string, content binary"), folder)
+
+
 def stream_files(
     spark: SparkSession, folder: str, patterns: Sequence[str], files_per_batch: int | None
 ) -> DataFrame:
-    """`read_files` as a stream in which each file comes once, however old it is."""
+    """`read_files`, without the empty files, as a stream in which each file comes once, however old it is."""
     folder = qualify(spark, folder)
     options = _search_options(patterns) | {"maxFileAge": "36500d"}
     if files_per_batch:

@@ -11,7 +11,7 @@ from hourcast.operators.observations import as_series, first_deliveries, merge_d
 from hourcast.plans.ingestion import fill_raw_folder
 from hourcast.runtime import cached, literal_frame
 from hourcast.settings import DEFAULTS, Settings
-from hourcast.sources.folders import many_small_files, stream_files
+from hourcast.sources import folders
 from hourcast.sources.workspace import Workspace
 from hourcast.streaming import runner
 
@@ -23,20 +23,23 @@ def stream_ingest_archives(spark: SparkSession, tables: str, settings: Settings
 
 def watch_raw_folder(workspace: Workspace) -> DataFrame:
     """Append each new archive's readings to a table exactly once, setting aside what can't be read."""
-    settings = workspace.settings
+    spark, settings = workspace.spark, workspace.settings
+    patterns = archives.archive_patterns(settings.stations)
     readings, rejected = workspace.table("streamed_readings"), workspace.table("streamed_rejected_lines")
 
     def ingest(batch: DataFrame, number: int) -> None:
-        with cached(archives.open_archives(batch)) as pieces:
+        empty = folders.empty_files(spark, workspace.raw, patterns)
+        if rejected.exists():
+            empty = empty.join(rejected.read().where("line_no IS NULL"), F.expr("name = file_name"), "left_anti")
+        with cached(archives.open_archives(batch.unionByName(empty))) as pieces:
             lines = archives.judge_lines(pieces)
             rejected.append(archives.set_aside(lines), mark=number)
             readings.append(archives.accepted_readings(lines), mark=number)
 
-    patterns = archives.archive_patterns(settings.stations)
-    arriving = stream_files(workspace.spark, workspace.raw, patterns, settings.files_per_batch)
-    with many_small_files(workspace.spark):
+    with folders.many_small_files(spark):
+        arriving = folders.stream_files(spark, workspace.raw, patterns, settings.files_per_batch)
         runner.run(workspace, "archives", arriving, ingest)
-    return readings.read() if readings.exists() else literal_frame(workspace.spark, [], archives.READING_SCHEMA)
+    return readings.read() if readings.exists() else literal_frame(spark, [], archives.READING_SCHEMA)
 
 
 def stream_observation_upsert(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:

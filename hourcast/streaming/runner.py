@@ -19,6 +19,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def source(workspace: Workspace, tables: str, name: str) -> DataFrame:
+    """An input table as a stream, in batches of the configured size."""
     return stream_table(workspace.spark, tables, name, workspace.settings.files_per_batch)
 
 

@@ -14,19 +14,26 @@ import numpy as np
 import pandas as pd
 
 from hourcast.operators.observations import READINGS
-from tests.support import hourly_series, read_input
+from tests.support import hourly_series, hours_before_end, read_input
 
 
 def archive_lines(tables: str) -> pd.DataFrame:
     """The accepted lines of all well-named, intact archives."""
     rows = []
     for file in read_input(tables, "station_archives").itertuples():
-        if fnmatchcase(file.file_name, "hourly_*_*.zip"):
-            for member, text in _members(file.content).items():
-                rows += ({"file_name": file.file_name, "member": member} | row for row in _accepted(text))
+        rows += ({"file_name": file.file_name} | row for row in _read_archive(file.file_name, file.content)[1] if row)
     return pd.DataFrame(rows)
 
 
+def archive_audit(tables: str) -> pd.DataFrame:
+    """Each file's status and its numbers of accepted and rejected lines."""
+    rows = []
+    for file in read_input(tables, "station_archives").itertuples():
+        status, lines = _read_archive(file.file_name, file.content)
+        rows.append((file.file_name, status, len(lines) - lines.count(None), lines.count(None)))
+    return pd.DataFrame(rows, columns=["file_name", "status", "n_accepted", "n_rejected"])
+
+
 def filled(series: pd.DataFrame) -> pd.DataFrame:
     """One series, indexed by time, on every hour: `y` interpolated and the other columns carried."""
     hours = series.sort_index().asfreq("h").astype(float)
@@ -43,6 +50,16 @@ def windows(tables: str, first_cutoff: datetime) -> Iterator[tuple[str, datetime
                 yield name, series.index[now], y[now - 167 : now + 1], y[now + 1 : now + 25]
 
 
+def last_value_errors(tables: str) -> pd.DataFrame:
+    """Every window's series, the hours `ago` that its cutoff lies before the panel's end, and its naive `error`."""
+    end = hours_before_end(tables, 0)
+    rows = [
+        (name, (end - cutoff) // timedelta(hours=1), np.abs(future - history[-1]).mean())
+        for name, cutoff, history, future in windows(tables, pd.Timestamp.min)
+    ]
+    return pd.DataFrame(rows, columns=["unique_id", "ago", "error"])
+
+
 def lagged(panel: pd.DataFrame, *lags: int) -> pd.DataFrame:
     """The panel's rows that have a row each of `lags` hours earlier, with its values as `<column>_<lag>`."""
     rows = panel = panel.astype(dict.fromkeys(["y", "u", "fh"], float))
@@ -52,26 +69,33 @@ def lagged(panel: pd.DataFrame, *lags: int) -> pd.DataFrame:
     return rows
 
 
-def _members(content: bytes) -> dict[str, str]:
+def _read_archive(name: str, content: bytes) -> tuple[str, list[dict | None]]:
+    """An archive's status and its judged lines, with None for a rejected one."""
+    if not fnmatchcase(name, "hourly_*_*.zip"):
+        return "ignored", []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return {name: archive.read(name).decode("latin-1") for name in archive.namelist()}
+            members = {member: archive.read(member).decode("latin-1") for member in archive.namelist()}
     except (zipfile.BadZipFile, zlib.error):
-        return {}
-
-
-def _accepted(text: str) -> Iterator[dict]:
-    header = None
-    for line_no, line in enumerate(re.split("\r?\n", text), 1):
-        fields = [field.strip(" ") for field in line.split(",")]
-        if header is None:
-            bare = re.sub("[# ]", "", line)
-            header = bare.lower().split(",") if bare.startswith("STN,YYYYMMDD,") else None
-        elif len(fields) == len(header):
-            named = dict(zip(header, fields, strict=True))
-            if named["stn"].isdigit() and (ds := _hour_of(named["yyyymmdd"], named["hh"])):
-                readings = {name: _number(named.get(name, "")) for name in READINGS}
-                yield {"line_no": line_no, "stn": int(named["stn"]), "ds": ds} | readings
+        return "unreadable", []
+    status, lines = "no_header", []
+    for member, text in members.items():
+        header = None
+        for line_no, line in enumerate(re.split("\r?\n", text), 1):
+            if header and not re.match(" *(#|$)", line):
+                row = _read_line(header, line)
+                lines.append(row and {"member": member, "line_no": line_no} | row)
+            elif not header and (bare := re.sub("[# ]", "", line)).startswith("STN,YYYYMMDD,"):
+                status, header = "empty", bare.lower().split(",")
+    return "ok" if any(lines) else status, lines
+
+
+def _read_line(header: list[str], line: str) -> dict | None:
+    fields = [field.strip(" ") for field in line.split(",")]
+    named = dict(zip(header, fields, strict=False))
+    if len(fields) == len(header) and named["stn"].isdigit() and (ds := _hour_of(named["yyyymmdd"], named["hh"])):
+        return {"stn": int(named["stn"]), "ds": ds} | {name: _number(named.get(name, "")) for name in READINGS}
+    return None
 
 
 def _hour_of(day: str, slot: str) -> datetime | None:

@@ -137,9 +137,8 @@ def test_retraining_goes_on_after_a_stop_without_repeating_a_day(spark, odd_tabl
     days = to_pandas(forecasting.daily_retraining(spark, odd_tables, settings)).set_index("cutoff").sort_index()
     assert len(list(folder.iterdir())) == len(days) == 7
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
-    steps = held_out_steps(odd_tables, every=24).groupby("cutoff")
-    cutoffs = pd.Series([window[1] for window in by_hand.windows(odd_tables, pd.Timestamp.min)])
-    assert list(days.n_train) == [(cutoffs + timedelta(hours=24) <= day).sum() for day in days.index]
-    assert list(days.n_series) == list(steps.unique_id.nunique())
-    np.testing.assert_allclose(days.naive_mae, steps.naive_error.mean())
+    windows = by_hand.last_value_errors(odd_tables)
+    for ago, day in zip(range(168, 0, -24), days.itertuples(), strict=True):
+        assert (day.n_train, day.n_series) == ((windows.ago >= ago + 24).sum(), (windows.ago == ago).sum())
+        assert day.naive_mae == pytest.approx(windows.error[windows.ago == ago].mean())
     assert (days.mae <= days.rmse).all() and days.mae.mean() < 0.5 * days.naive_mae.mean()

@@ -15,8 +15,10 @@ from hourcast.models.forecaster import Forecaster
 from hourcast.models.linear import LinearFamily
 from hourcast.operators import scoring
 from hourcast.plans import tracking, training
+from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.run_log import RunLog
-from tests.support import assert_same_table, rows_of, to_pandas
+from tests import by_hand
+from tests.support import assert_same_table, rows_of, to_pandas, write_panel
 
 
 def script_losses(monkeypatch, *losses: float) -> None:
@@ -29,6 +31,14 @@ def script_losses(monkeypatch, *losses: float) -> None:
     monkeypatch.setattr(LinearFamily, "run_epoch", run_epoch)
 
 
+def assert_tested_on_the_right_windows(summary: pd.DataFrame, tables: str) -> None:
+    held_out = by_hand.last_value_errors(tables).query("ago <= 168")
+    for model in summary.itertuples():
+        windows = held_out.query("ago % 24 == 0") if model.model == "covariate_cv" else held_out
+        assert (model.n_points, model.naive_mae) == (24 * len(windows), pytest.approx(windows.error.mean()))
+        assert "n_series" not in summary or model.n_series == windows.unique_id.nunique()
+
+
 def test_training_logs_and_saves_models_that_beat_the_last_value(spark, odd_tables, settings, workspace):
     trained = training.train_models(spark, odd_tables, settings)
     summary = to_pandas(trained).set_index("model")
@@ -36,7 +46,9 @@ def test_training_logs_and_saves_models_that_beat_the_last_value(spark, odd_tabl
     assert ((summary.test_mae < 0.5 * summary.naive_mae) & (summary.test_mae <= summary.test_rmse)).all()
     assert list(summary.index[summary.val_loss.isna()]) == ["covariate_cv"]
     assert rows_of(RunLog(workspace).read(settings.experiment), "status") == [("FINISHED",)] * 4
-    assert workspace.table("examples_basis").read().count() == 5 * 24
+    assert_tested_on_the_right_windows(summary.reset_index(), odd_tables)
+    tested_series = by_hand.last_value_errors(odd_tables).query("ago <= 168").unique_id.nunique()
+    assert workspace.table("examples_basis").read().count() == 24 * tested_series
 
     logs = tracking.read_log_folder(spark, settings.data_dir).where("val_rmse >= val_mae")
     last_losses = to_pandas(logs).sort_values("epoch").groupby("family").val_loss.last()
@@ -96,6 +108,10 @@ def test_training_resumes_and_stops_after_three_epochs_without_gain(spark, sampl
 
 def test_each_epoch_lowers_the_absolute_error_on_the_training_windows(spark, sample_tables):
     epochs = to_pandas(training.early_stopped_training(spark, sample_tables))
+    windows = by_hand.last_value_errors(sample_tables)
+    validation = windows.query("192 <= ago <= 336")
+    assert (set(epochs.n_train), set(epochs.n_validation)) == ({(windows.ago >= 360).sum()}, {len(validation)})
+    assert epochs.naive_loss[0] == pytest.approx(validation.error.mean())
     assert epochs.train_loss.is_monotonic_decreasing
     assert epochs.val_loss[epochs.is_best].item() == epochs.val_loss.min() < 0.5 * epochs.naive_loss.min()
 
@@ -107,6 +123,9 @@ def test_the_whole_chain_goes_on_from_what_is_stored(spark, sample_tables, setti
     compared = to_pandas(training.run_all(spark, sample_tables, settings))
     assert tuple(compared.model) == catalog.DEFAULT_MODELS and compared.run_id.nunique() == 4
     assert (compared.test_mae < compared.naive_mae).all()
+    panel = to_pandas(PanelStore(workspace).read())
+    assert set(compared.panel_rows) == {len(panel)}
+    assert_tested_on_the_right_windows(compared, write_panel(Path(settings.data_dir), panel))
     report = pd.read_csv(Path(settings.data_dir, "reports", "model_comparison.csv"))
     pd.testing.assert_frame_equal(report, compared[report.columns])
     pd.testing.assert_frame_equal(to_pandas(training.run_all(spark, sample_tables, settings)), compared)
