@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from hourcast.functions.calendar import CALENDAR, calendar_features
+from hourcast.functions.clock import epoch_hour, hour_start
 from hourcast.sources.tables import require_columns
 
 CORE_COLUMNS = ("unique_id", "ds", "y")
@@ -35,6 +37,14 @@ def as_panel(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("CAST(unique_id AS STRING)", ds, *values).where("ds IS NOT NULL")
 
 
+def one_per_hour(frame: DataFrame) -> DataFrame:
+    """`as_panel`, with only the earliest row of each series and clock hour; equal times go by their values."""
+    panel = as_panel(frame)
+    earliest = F.min(F.struct("ds", "y", *(f"`{name}`" for name in covariates_of(panel))))
+    hours = panel.groupBy("unique_id", epoch_hour("ds")).agg(earliest.alias("earliest"))
+    return hours.select("unique_id", "earliest.*").withColumn("ds", hour_start(epoch_hour("ds")))
+
+
 def with_calendar(panel: DataFrame, data_type: str = "double") -> DataFrame:
     """Add the calendar covariates, or compute them anew where they are present."""
     return panel.withColumns(calendar_features("ds", data_type))

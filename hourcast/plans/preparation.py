@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import filling, quality
 from hourcast.operators.observations import PERIOD_HOURS, as_series, first_deliveries, rejected_rows, valid_rows
+from hourcast.operators.panel import one_per_hour
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.tables import read_table
@@ -34,8 +35,8 @@ def regularize_hourly(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repair_panel(spark: SparkSession, tables: str) -> DataFrame:
-    """Close the holes in a panel that was made elsewhere, by the rules for the feed, and add the calendar."""
-    return filling.build_panel(read_table(spark, tables, "panel_hours")).where("y IS NOT NULL")
+    """Rid a panel that was made elsewhere of repeats and holes, as for the feed, and add the calendar."""
+    return filling.build_panel(one_per_hour(read_table(spark, tables, "panel_hours"))).where("y IS NOT NULL")
 
 
 def refresh_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,6 +14,7 @@ from hourcast.errors import MissingInputError, SchemaError
 from hourcast.operators import filling
 from hourcast.operators.neighbours import BLOCK_SIZE, with_lags
 from hourcast.operators.observations import READINGS, first_deliveries, valid_rows
+from hourcast.operators.panel import one_per_hour
 from hourcast.plans import ingestion, preparation
 from hourcast.runtime import literal_frame
 from hourcast.sources.panel_store import PanelStore
@@ -45,6 +46,16 @@ def test_text_is_read_as_times_and_numbers_before_filling(spark):
     ]
 
 
+def test_the_earliest_row_stands_for_its_hour(spark):
+    rows = [("a", hour(0.5), 1.0, 9.0), ("a", hour(0.25), 2.0, None), *[("a", hour(2), 4.0, 3.0)] * 3]
+    series = one_per_hour(literal_frame(spark, rows, "unique_id string, ds timestamp_ntz, y double, `a.b` double"))
+    assert rows_of(filling.fill_gaps(series).toDF("unique_id", "ds", "y", "x"), "ds", "y", "x") == [
+        (hour(0), 2, 3),
+        (hour(1), 3, 3),
+        (hour(2), 4, 3),
+    ]
+
+
 @pytest.mark.parametrize("longest", [None, 100], ids=["in_blocks", "whole"])
 def test_fills_reach_over_blocks_that_have_no_value(spark, longest):
     random = np.random.default_rng(0)

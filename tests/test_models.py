@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourcast.errors import MissingInputError
 from hourcast.functions.calendar import CALENDAR
 from hourcast.models import catalog
-from hourcast.models.batches import Inputs, WindowBatch
+from hourcast.models.batches import SEGMENTS_AT_ONCE, Inputs, WindowBatch, iter_windows
 from hourcast.models.family import validation_terms
 from hourcast.models.features import Design
 from hourcast.models.forecaster import Forecaster, ModelRegistry
@@ -54,6 +55,16 @@ def test_a_forecast_depends_neither_on_the_future_target_nor_on_other_windows(na
     np.testing.assert_allclose(model.predict(batch_of(shape, alone)), forecasts[1:2], atol=1e-4)
 
 
+def test_each_wanted_window_of_many_segments_comes_once():
+    lengths = {start: 1 + start % 23 for start in range(0, 300 * SEGMENTS_AT_ONCE, 100)}
+    rows = [{"unique_id": str(start), "start": start, "y": range(start, start + n)} for start, n in lengths.items()]
+    cutoffs, found = range(1, 10**6, 3), []
+    for batch in iter_windows([pa.RecordBatch.from_pylist(rows)], WindowShape(5, 3), cutoffs, size=50):
+        np.testing.assert_array_equal(batch.whole("y"), batch.cutoff[:, None] + np.arange(-4, 4))
+        found += zip(batch.unique_id.to_pylist(), batch.cutoff, strict=True)
+    assert found == [(row["unique_id"], at) for row in rows for at in row["y"][4:-3] if at in cutoffs]
+
+
 def test_a_designs_sums_equal_those_of_its_full_feature_matrix():
     shape, family = WindowShape(), catalog.COVARIATE
     design = Design.of(Inputs(batch_of(shape, random_windows(shape, 9)), scales_for(family)), family.summarize)
