@@ -57,7 +57,7 @@ def test_a_forecast_depends_neither_on_the_future_target_nor_on_other_windows(na
 
 def test_each_wanted_window_of_many_segments_comes_once():
     lengths = {start: 1 + start % 23 for start in range(0, 300 * SEGMENTS_AT_ONCE, 100)}
-    rows = [{"unique_id": str(start), "start": start, "y": range(start, start + n)} for start, n in lengths.items()]
+    rows = [{"unique_id": str(start), "start": start, "y": [*range(start, start + n)]} for start, n in lengths.items()]
     cutoffs, found = range(1, 10**6, 3), []
     for batch in iter_windows([pa.RecordBatch.from_pylist(rows)], WindowShape(5, 3), cutoffs, size=50):
         np.testing.assert_array_equal(batch.whole("y"), batch.cutoff[:, None] + np.arange(-4, 4))
