@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourcast.operators.observations import WEATHER
+from hourcast.sources import files
 from hourcast.sources.tables import SCHEMAS
 
 START = datetime(2021, 1, 1)
@@ -39,7 +40,8 @@ def write_table(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) ->
     table.mkdir(parents=True, exist_ok=True)
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(rows, content := io.BytesIO())
+    files.write_bytes(f"{table}/part-{len(list(table.iterdir()))}.parquet", content.getvalue())
     return str(folder)
 
 
