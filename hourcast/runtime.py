@@ -107,6 +107,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
+
+
 def spread(table: DataFrame, key: str, has_copies: bool = False) -> DataFrame:
     """Share a small table among all cores before costly per-row work; a large one has enough splits anyway.
 

@@ -50,6 +50,11 @@ def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> Non
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """An input table, checked for its declared columns. Further columns, such as covariates, are kept."""
+    return read_checked(spark, tables, name, SCHEMAS[name])
+
+
+def read_checked(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
+    """Any table of the folder, which must exist and have the columns that `schema` names."""
     path = f"{tables}/{name}.parquet"
     try:
         frame = spark.read.parquet(path)
@@ -57,7 +62,7 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInputError(f"The table {name} is missing at {path}") from error
         raise
-    require_columns(frame, StructType.fromDDL(SCHEMAS[name]).names, f"The table {name}")
+    require_columns(frame, StructType.fromDDL(schema).names, f"The table {name}")
     return frame
 
 
