@@ -2,7 +2,7 @@
 
 The inputs have at most one row per `unique_id` and `ds`. No index is built and joined: each row learns where
 the next one is and emits the steps up to there, so invented rows never pass through a shuffle.
-`longest` is a proven bound on the rows of one series; without it, series are split over tasks by time.
+`longest` is a proven bound on the steps of one series; without it, series and long gaps are split over tasks.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import period_of, period_time
+from hourcast.functions.numbers import finite_or_null
 from hourcast.operators.neighbours import with_neighbours
 from hourcast.operators.panel import as_panel, covariates_of, with_calendar
+from hourcast.operators.ranges import BLOCK_NUMBERS, explode_range
 
 HOURLY = 3600
 DAILY = 24 * HOURLY
@@ -29,25 +31,32 @@ def expose_gaps(series: DataFrame, longest: int | None = None) -> DataFrame:
 
 
 def fill_gaps(
-    series: DataFrame, longest: int | None = None, keep: Sequence[str] = (), frequency: int = HOURLY
+    series: DataFrame,
+    longest: int | None = None,
+    keep: Sequence[str] = (),
+    frequency: int = HOURLY,
+    seen: str | None = None,
 ) -> DataFrame:
     """One row per series and step of `frequency` seconds, from its first to its last.
 
     The target is interpolated linearly in time and takes the nearest known value at the ends; it stays null
     only in a series that never has one. A covariate takes its last earlier value, else its first later one,
-    else 0. The columns in `keep` aren't filled, and are null on the added rows.
+    else 0. The columns in `keep` aren't filled, and are null on the added rows. `seen` names a further column
+    with a bit for the target and then for each covariate, which is set once that has had a value.
     """
     covariates = covariates_of(series.drop(*keep))
     neighbours = {"prev": [*_TARGET, *covariates], "next": ["step", *_TARGET], "first": covariates}
     steps = _every_step(_with_target_step(series, frequency, covariates), frequency, neighbours, longest)
     left, left_step = "coalesce(y, prev_y)", "coalesce(y_step, prev_y_step)"
     on_line = f"{left} + (next_y - {left}) * (at - {left_step}) / (next_y_step - {left_step})"
+    bits = (f"nvl2(coalesce(`{name}`, `prev_{name}`), {1 << bit}, 0)" for bit, name in enumerate(["y", *covariates]))
     return steps.selectExpr(
         "unique_id",
         "ds",
         f"coalesce({on_line}, {left}, next_y) AS y",
         *(f"coalesce(`{name}`, `prev_{name}`, `first_{name}`, 0) AS `{name}`" for name in covariates),
         *map(_unfilled, keep),
+        *([f"{' + '.join(bits)} AS {seen}"] if seen else []),
     )
 
 
@@ -67,10 +76,12 @@ def fill_from_past(series: DataFrame, longest: int | None = None) -> DataFrame:
     )
 
 
-def build_panel(series: DataFrame, longest: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def build_panel(
+    series: DataFrame, longest: int | None = None, keep: Sequence[str] = (), seen: str | None = None
+) -> DataFrame:
     """Hourly `fill_gaps` in the form that training reads: with calendar covariates, in single precision."""
-    filled = fill_gaps(as_panel(series), longest, keep)
-    values = filled.drop("unique_id", "ds", *keep).columns
+    filled = fill_gaps(as_panel(series), longest, keep, seen=seen)
+    values = series.drop("unique_id", "ds", *keep).columns
     return with_calendar(filled.withColumns({name: F.expr(f"float(`{name}`)") for name in values}), "float")
 
 
@@ -87,8 +98,8 @@ def _numbered(series: DataFrame, frequency: int) -> DataFrame:
 
 
 def _with_target_step(series: DataFrame, frequency: int, covariates: Sequence[str]) -> DataFrame:
-    """Numbered rows with null for NaN, and with `y_step`, the step if the row has a target."""
-    values = {name: F.expr(f"nanvl(double(`{name}`), NULL)") for name in ("y", *covariates)}
+    """Numbered rows with null for NaN and infinities, and with `y_step`, the step if the row has a target."""
+    values = {name: finite_or_null(F.expr(f"double(`{name}`)")) for name in ("y", *covariates)}
     return _numbered(series, frequency).withColumns(values).withColumn("y_step", F.expr("nvl2(y, step, NULL)"))
 
 
@@ -96,11 +107,13 @@ def _every_step(
     rows: DataFrame, frequency: int, neighbours: Mapping[str, Sequence[str]], longest: int | None
 ) -> DataFrame:
     """Repeat each row, with its neighbours' values, `at` every step from its own to just before the next."""
-    return (
-        with_neighbours(rows, "unique_id", "step", neighbours, longest)
-        .selectExpr("*", "explode(sequence(step, coalesce(next_step - 1, step))) AS at")
-        .withColumn("ds", period_time("at", frequency))
-    )
+    rows = with_neighbours(rows, "unique_id", "step", neighbours, longest)
+    first, last = F.col("step"), F.expr("coalesce(next_step - 1, step)")
+    is_long = F.lit(longest is None) & (last - first >= BLOCK_NUMBERS)
+    steps = rows.where(~is_long).withColumn("at", F.explode(F.sequence(first, last)))
+    if longest is None:
+        steps = steps.unionByName(explode_range(rows.where(is_long), first, last, "at"))
+    return steps.withColumn("ds", period_time("at", frequency))
 
 
 def _unfilled(name: str) -> str:

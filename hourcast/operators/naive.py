@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOURS_PER_DAY, plus_hours
 from hourcast.operators import scaling
+from hourcast.operators.ranges import explode_range
 from hourcast.runtime import checkpoint
 
 
 def next_steps(rows: DataFrame, last_ds: str, horizon: int | str) -> DataFrame:
     """Repeat each row for `step` 1 to `horizon`, a number or a column, with `ds` that many hours later."""
-    steps = rows.where(f"{horizon} >= 1").selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
-    return steps.withColumn("ds", plus_hours(last_ds, "step"))
+    if isinstance(horizon, str):
+        steps = explode_range(rows, F.lit(1), F.col(horizon), "step")
+    else:
+        steps = rows.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return steps.withColumns({"step": F.col("step").cast("int"), "ds": plus_hours(last_ds, "step")})
 
 
 def last_value_forecast(series: DataFrame, horizon: int) -> DataFrame:

@@ -37,12 +37,17 @@ def as_panel(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("CAST(unique_id AS STRING)", ds, *values).where("ds IS NOT NULL")
 
 
-def one_per_hour(frame: DataFrame) -> DataFrame:
-    """`as_panel`, with only the earliest row of each series and clock hour; equal times go by their values."""
-    panel = as_panel(frame)
-    earliest = F.min(F.struct("ds", "y", *(f"`{name}`" for name in covariates_of(panel))))
-    hours = panel.groupBy("unique_id", epoch_hour("ds")).agg(earliest.alias("earliest"))
-    return hours.select("unique_id", "earliest.*").withColumn("ds", hour_start(epoch_hour("ds")))
+def one_per_hour(frame: DataFrame, order: str | None = None) -> DataFrame:
+    """`as_panel`, with only the first row of each series and clock hour, and without rows that name no series.
+
+    The first has the smallest value in the column `order`, which is then dropped, or without one the earliest
+    time. Ties go by the values.
+    """
+    panel = as_panel(frame).where("unique_id IS NOT NULL")
+    columns = dict.fromkeys([order or "ds", "ds", "y", *covariates_of(panel)])
+    first = F.min(F.struct(*(f"`{name}`" for name in columns)))
+    hours = panel.groupBy("unique_id", epoch_hour("ds")).agg(first.alias("first")).select("unique_id", "first.*")
+    return (hours.drop(order) if order else hours).withColumn("ds", hour_start(epoch_hour("ds")))
 
 
 def with_calendar(panel: DataFrame, data_type: str = "double") -> DataFrame:

@@ -18,6 +18,6 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     """
     ranged = rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")}).where("_first <= _last")
     blocks = ranged.selectExpr("*", f"explode(sequence(_first, _last, {BLOCK_NUMBERS})) AS _start")
-    shared = blocks.repartition(shuffle_tasks(rows.sparkSession), *blocks.columns)
+    shared = blocks.selectExpr("*", "xxhash64(*) AS _lot").repartition(shuffle_tasks(rows.sparkSession), "_lot")
     numbers = F.expr(f"explode(sequence(_start, least(_start + {BLOCK_NUMBERS - 1}, _last)))")
-    return shared.withColumn(name, numbers).drop("_first", "_last", "_start")
+    return shared.withColumn(name, numbers).drop("_first", "_last", "_start", "_lot")

@@ -17,12 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import epoch_hour, hour_start, plus_hours
+from hourcast.operators.joins import attach
+from hourcast.operators.ranges import explode_range
 from hourcast.operators.splits import Timeline
-from hourcast.runtime import ROWS_PER_TASK, cached, cores
+from hourcast.runtime import cached, cores, shuffle_tasks
 
 # A segment owns this many blocks of one window's length and borrows the next, so a fifth is sent twice.
 BLOCKS_PER_SEGMENT = 5
 
+# About the bytes of hourly values that are worth a task of their own.
+TASK_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -47,10 +52,11 @@ class Segments:
         stride = BLOCKS_PER_SEGMENT * block
         values = [f"`{name}`" for name in columns]
         numbered = ("unique_id", (epoch_hour("ds") - origin).alias("at"), *values)
-        stored = panel.where(F.col("ds") >= hour_start(origin)).select(*numbered)
-        rows = stored.unionByName(_hours_between_blocks(panel.select(*numbered), values, block))
+        rows = panel.where(F.col("ds") >= hour_start(origin)).select(*numbered)
+        if not timeline.gap_free:
+            rows = rows.unionByName(_hours_between_blocks(panel.select(*numbered), values, block))
         own_and_borrowing = f"explode(sequence(greatest(at - {block}, 0) DIV {stride}, at DIV {stride})) AS segment"
-        n_tasks = _count_tasks(panel.sparkSession, timeline.n_rows, exact=since is None)
+        n_tasks = count_tasks(panel.sparkSession, timeline.n_rows * len(columns))
         placed = rows.selectExpr("*", own_and_borrowing).repartition(n_tasks, "unique_id", "segment")
         return cls(_as_arrays(placed, values, origin), timeline, tuple(columns), n_tasks)
 
@@ -60,10 +66,9 @@ class Segments:
         with cached(self.frame):
             yield self
 
-    def select(self, columns: Sequence[str]) -> Segments:
-        """The same segments with only some of their columns."""
-        frame = self.frame.select("unique_id", "start", *(f"`{name}`" for name in columns))
-        return replace(self, frame=frame, columns=tuple(columns))
+    def labelled(self, per_series: DataFrame) -> Segments:
+        """Add the columns of a stored table that has at most one row for each `unique_id`."""
+        return replace(self, frame=attach(self.frame, per_series, ["unique_id"]))
 
     def since(self, cutoff: int) -> Segments:
         """Only the segments that hold a window with this cutoff or a later one."""
@@ -120,13 +125,13 @@ class Segments:
         return F.expr(f"`{column}`[now + {step}]")
 
 
-def _count_tasks(spark: SparkSession, n_rows: int, exact: bool) -> int:
-    """The work grows with the windows, not with the few bytes shuffled, so adaptive coalescing can't size it.
+def count_tasks(spark: SparkSession, n_values: int) -> int:
+    """Tasks for this many hourly values: one for each core at least, the session's shuffle partitions at most.
 
-    If `n_rows` is only an upper bound, the session's shuffle partitions limit the tasks as they usually do.
+    The work grows with the windows, not with the few bytes shuffled, so adaptive coalescing can't size it. A task
+    goes through its segments in slices, and so needs no more memory when it has more of them.
     """
-    needed = math.ceil(n_rows / ROWS_PER_TASK)
-    return max(cores(spark), needed if exact else min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return min(max(math.ceil(4 * n_values / TASK_BYTES), cores(spark)), shuffle_tasks(spark))
 
 
 def _as_arrays(rows: DataFrame, values: Sequence[str], origin: int) -> DataFrame:
@@ -152,8 +157,6 @@ def _hours_between_blocks(rows: DataFrame, values: Sequence[str], block: int) ->
         F.expr("greatest(max(at) + 1, 0) AS gap_start"),
         *(F.expr(f"max_by({value}, at) AS {value}") for value in values),
     )
-    return (
-        ends.selectExpr("*", "lead(first_at) OVER (PARTITION BY unique_id ORDER BY block) - 1 AS gap_end")
-        .where("gap_start <= gap_end")
-        .selectExpr("unique_id", "explode(sequence(gap_start, gap_end)) AS at", *values)
-    )
+    gaps = ends.selectExpr("*", "lead(first_at) OVER (PARTITION BY unique_id ORDER BY block) - 1 AS gap_end")
+    hours = explode_range(gaps, F.col("gap_start"), F.col("gap_end"), "at")
+    return hours.selectExpr("unique_id", "int(at) AS at", *values)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourcast.errors import EmptySplitError
 from hourcast.functions.clock import epoch_hour, hour_as_datetime, hour_start
+from hourcast.runtime import checkpoint
 from hourcast.settings import WindowShape
 
 SPLITS = ("train", "validation", "test")
@@ -19,7 +20,7 @@ class Timeline:
     """A panel's extent and its borders, in epoch hours. All series share the borders.
 
     The ranges hold cutoffs. A window belongs to the split that holds all its forecast hours; its history
-    may reach back into an earlier one.
+    may reach back into an earlier one. `gap_free` is set if every series is known to have all its hours.
     """
 
     shape: WindowShape
@@ -28,6 +29,7 @@ class Timeline:
     last_hour: int
     val_cut: int
     test_cut: int
+    gap_free: bool = False
 
     @classmethod
     def of(cls, panel: DataFrame, shape: WindowShape) -> Timeline:
@@ -35,6 +37,20 @@ class Timeline:
         extent = panel.agg(F.expr("count(*) AS n_rows"), *_span()).fillna(0)
         return cls(shape, **with_cuts(extent, shape).first().asDict())
 
+    @classmethod
+    def with_windows(cls, panel: DataFrame, shape: WindowShape) -> Timeline:
+        """As `of`, but failing if a split has no window. One aggregate by series serves both purposes."""
+        spans = checkpoint(series_spans(panel, F.expr("count(*) AS n_rows")))
+        extent = spans.selectExpr(
+            "sum(n_rows) AS n_rows",
+            "min(first_hour) AS first_hour",
+            "max(last_hour) AS last_hour",
+            "every(n_rows > last_hour - first_hour) AS gap_free",
+        )
+        timeline = cls(shape, **with_cuts(extent.fillna(0), shape).first().asDict())
+        require_windows(spans, timeline)
+        return timeline
+
     @property
     def train(self) -> range:
         return self.ending_by(self.val_cut)

@@ -9,18 +9,22 @@ from contextlib import redirect_stdout
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from hourcast.jobs import run_job
 from hourcast.models.passes import sum_tasks
-from hourcast.operators import ranking
+from hourcast.operators import archives, ranking
 from hourcast.operators.joins import attach
 from hourcast.operators.observations import first_deliveries, valid_rows
 from hourcast.operators.refresh import traced_panel
-from hourcast.operators.segments import Segments
+from hourcast.operators.segments import Segments, count_tasks
+from hourcast.operators.splits import Timeline
+from hourcast.plans import ingestion
 from hourcast.plans.datasets import panel_and_timeline
-from hourcast.settings import Settings
+from hourcast.runtime import literal_frame, tuned
+from hourcast.settings import Settings, WindowShape
 from hourcast.sources.tables import read_table
-from tests.support import rows_of, to_pandas
+from tests.support import hour, rows_of, to_pandas
 
 
 def plan_of(frame) -> str:
@@ -75,6 +79,35 @@ def test_sums_are_right_through_a_tree_and_through_tasks_that_fail_midway(spark,
     assert sum_tasks(segments, hours, fan_in=2) == {"hours": segments.frame.selectExpr("sum(size(y))").first()[0]}
 
 
+def test_the_tasks_for_segments_follow_the_bytes_up_to_the_shuffle_partitions(spark):
+    with tuned(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        assert [count_tasks(spark, n_values) for n_values in (0, 10**9, 10**13)] == [4, 120, 20_000]
+
+
+def test_a_gap_of_a_million_hours_is_cut_into_windows_by_several_tasks(spark):
+    ends = [("a", hour(0), 1.0), ("a", hour(1_000_000), 2.0)]
+    panel = literal_frame(spark, ends, "unique_id string, ds timestamp_ntz, y float")
+    timeline = Timeline.of(panel, WindowShape())
+    segments = Segments.of(panel, timeline)
+    windows = segments.windows(timeline.everything).select("cutoff", segments.at_step("y", 24).alias("y"))
+    assert tuple(windows.agg(F.count_distinct("cutoff"), F.sum("y")).first()) == (999_810, 999_811)
+    assert re.search(r"hashpartitioning\(_lot", plan_of(segments.frame))
+
+
+def test_a_panel_without_holes_is_scanned_once_for_its_segments(spark):
+    hours = [("a", hour(at), 1.0) for at in range(600)]
+    for rows, n_shuffles in ((hours, 1), (hours[:5] + hours[6:], 4)):
+        panel = literal_frame(spark, rows, "unique_id string, ds timestamp_ntz, y float")
+        assert shuffles(plan_of(Segments.of(panel, Timeline.with_windows(panel, WindowShape())).frame)) == n_shuffles
+
+
+def test_repeated_archive_lines_are_dropped_by_a_hash_aggregate_after_one_parse(spark, sample_tables):
+    found = ingestion.archive_files(spark, sample_tables)
+    deliveries = archives.as_deliveries(archives.open_archives(found), archives.numbered_by_name(found.select("name")))
+    plan = plan_of(first_deliveries(deliveries))
+    assert "SortAggregate" not in plan and len(re.findall(r"^\(\d+\) MapInArrow", plan, re.MULTILINE)) == 1
+
+
 def test_the_panel_takes_two_shuffles_and_repeats_shrink_before_the_first(spark, sample_tables):
     plan = plan_of(traced_panel(first_deliveries(valid_rows(read_table(spark, sample_tables, "observations")))))
     assert shuffles(plan) == 2
