@@ -14,9 +14,7 @@ INVALID = "invalid request"
 SERIES_REQUIRED = "payload.series is required"
 LAST_VALUE_MODEL = "naive_api_stub"
 
-# An answer is one row, so a request for over a century of hours is refused instead of exhausting a task.
-MAX_HORIZON = 1_000_000
-
+_LARGEST_INT = 2**31 - 1
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
@@ -30,27 +28,40 @@ def parse_requests(
     default_horizon: int,
     horizon_fields: Sequence[str] = ("h",),
     covariates: Sequence[str] = (),
+    echoes_horizon: bool = True,
 ) -> DataFrame:
     """Replace `body` by `error` or else the `model` asked for, the horizon `h`, and the `points` as listed.
 
     The body is read against a declared schema, so a field of the wrong type makes the request invalid, and
-    fields that aren't declared are ignored. The horizon is the first of `horizon_fields` that is given.
+    fields that aren't declared are ignored. With `covariates`, the points of `series` may hold these too, and are
+    followed by those of the list `future` that have a time.
+
+    The horizon is the first of `horizon_fields` that is given, and must fit a 32-bit integer. If the response never
+    `echoes_horizon`, one below that range is as good as any other that asks for no step.
     """
-    values = [f"`{name}`" for name in ("y", *covariates)]
+    values = [f"`{name}`" for name in covariates]
     time = f"IF(point.ds RLIKE r'{_TIME}', try_cast(point.ds AS TIMESTAMP_NTZ), NULL)"
-    typed_point = ", ".join([f"{time} AS ds", *(f"point.{name} AS {name}" for name in values)])
+
+    def typed(points: str, target: str) -> str:
+        entries = ", ".join([f"{time} AS ds", f"{target} AS y", *(f"point.{name} AS {name}" for name in values)])
+        return f"transform({points}, point -> struct({entries}))"
+
+    future = f" || filter({typed('nvl(request.future, array())', 'double(NULL)')}, point -> point.ds IS NOT NULL)"
+    horizon = F.coalesce(*(f"request.{name}" for name in horizon_fields), F.lit(default_horizon))
     fields = {
         "model": F.col("request.model"),
-        "h": F.coalesce(*(f"request.{name}" for name in horizon_fields), F.lit(default_horizon)),
-        "points": F.expr(f"transform(request.series, point -> struct({typed_point}))"),
+        "h": horizon if echoes_horizon else F.greatest(horizon, F.lit(0)),
+        "points": F.expr(typed("request.series", "point.y") + (future if covariates else "")),
     }
+    fits = f"h BETWEEN {-_LARGEST_INT - 1} AND {_LARGEST_INT}"
     error = f"""CASE
         WHEN request IS NULL THEN '{INVALID}'
-        WHEN points IS NULL OR size(points) = 0 THEN '{SERIES_REQUIRED}'
-        WHEN exists(points, point -> point.ds IS NULL) OR h > {MAX_HORIZON} THEN '{INVALID}'
+        WHEN request.series IS NULL OR size(request.series) = 0 THEN '{SERIES_REQUIRED}'
+        WHEN exists(points, point -> point.ds IS NULL) OR NOT {fits} THEN '{INVALID}'
     END"""
     read = _read_bodies(payloads, _request_type(horizon_fields, values))
-    return computed_once(computed_once(read, fields), {"error": F.expr(error)}).drop("request")
+    judged = computed_once(computed_once(read, fields), {"error": F.expr(error)})
+    return judged.withColumn("h", F.expr(f"int(IF({fits}, h, NULL))")).drop("request")
 
 
 def last_value_answers(requests: DataFrame) -> DataFrame:
@@ -74,17 +85,23 @@ def with_forecast(answers: DataFrame) -> DataFrame:
     )
 
 
-def _request_type(horizon_fields: Sequence[str], values: Sequence[str]) -> str:
-    horizons = ", ".join(f"{name} int" for name in horizon_fields)
-    numbers = ", ".join(f"{name} double" for name in values)
-    return f"struct<model string, {horizons}, series array<struct<ds string, {numbers}>>>"
+def _request_type(horizon_fields: Sequence[str], covariates: Sequence[str]) -> str:
+    horizons = ", ".join(f"{name} bigint" for name in horizon_fields)
+    numbers = "".join(f", {name} double" for name in covariates)
+    future = f", future array<struct<ds string{numbers}>>" if covariates else ""
+    return f"struct<model string, {horizons}, series array<struct<ds string, y double{numbers}>>{future}>"
 
 
 def _read_bodies(payloads: DataFrame, request_type: str) -> DataFrame:
     """Replace `body` by `request`, which is null unless the whole body is one JSON object of that type."""
-    # Spark's parser stops after the first value, so only an envelope that must close reveals trailing text.
-    envelope = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "closed": true}'))
-    schema = f"bodies array<{request_type}>, closed boolean, unreadable string"
-    is_whole = "parsed.unreadable IS NULL AND parsed.closed AND size(parsed.bodies) = 1"
-    parsed = computed_once(payloads, {"parsed": F.from_json(envelope, schema, _STRICT_JSON)})
-    return parsed.withColumn("request", F.expr(f"IF({is_whole}, parsed.bodies[0], NULL)")).drop("body", "parsed")
+    # Spark's parser stops after the first value, so only an envelope that must close reveals trailing text. The
+    # body is listed between two copies of its own digest, which it can't contain, so it can't forge either end.
+    sealed = computed_once(payloads, {"seal": F.sha2("body", 256)})
+    guard = F.format_string('{"model": "%s"}', "seal")
+    envelope = F.concat(F.lit('{"bodies": ['), guard, F.lit(","), "body", F.lit(","), guard, F.lit("]}"))
+    schema = f"bodies array<{request_type}>, unreadable string"
+    is_between_guards = "size(parsed.bodies) = 3 AND parsed.bodies[0].model = seal AND parsed.bodies[2].model = seal"
+    is_whole = f"parsed.unreadable IS NULL AND {is_between_guards}"
+    parsed = computed_once(sealed, {"parsed": F.from_json(envelope, schema, _STRICT_JSON)})
+    request = F.expr(f"IF({is_whole}, parsed.bodies[1], NULL)")
+    return parsed.withColumn("request", request).drop("body", "seal", "parsed")

@@ -20,6 +20,6 @@ SELECT request_id, last_ds, yhat, try_cast(j ->> '$.h' AS INT) AS h,
        CASE WHEN json_type(j) != 'OBJECT'
                  OR json_type(j, '$.h') NOT IN ('NULL', 'BIGINT', 'UBIGINT') THEN 'invalid request'
             WHEN coalesce(j ->> '$.series', '[]') = '[]' THEN 'payload.series is required'
-            WHEN fine IS NOT TRUE THEN 'invalid request'
+            WHEN fine IS NOT TRUE OR (h IS NULL AND (j ->> '$.h') IS NOT NULL) THEN 'invalid request'
        END AS error
 FROM parsed LEFT JOIN series USING (request_id)
