@@ -23,3 +23,7 @@ class EmptySplitError(HourcastError):
 
 class TrainingError(HourcastError):
     """A model could not be fitted."""
+
+
+class ConflictError(HourcastError):
+    """Another job wrote to a stored table at the same time."""

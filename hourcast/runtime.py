@@ -50,6 +50,8 @@ def qualify(spark: SparkSession, path: str) -> str:
         return path.rstrip("/")
     default = spark.sql("SET fs.defaultFS").first().value
     if default.startswith("file:"):
+        if not _is_local(spark):
+            raise SettingsError(f"Each machine has its own {path!r}; give a scheme, or file: for a shared mount")
         return f"file:{Path(path).absolute()}"
     if not path.startswith("/"):
         raise SettingsError(f"Give an absolute path on {default}, not {path!r}")
@@ -61,12 +63,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise SettingsError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hourcast-"))
     return context.getCheckpointDir()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/hourcast-{uuid.uuid4().hex}"

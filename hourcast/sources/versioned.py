@@ -2,27 +2,33 @@
 
 Spark's own overwrite deletes the old files first, so a job that stops midway leaves half a table, and a
 merge can't read what it replaces. Here every write goes to a new folder under `data`, and a small JSON file
-under `commits`, written last, names the folders that make up the table from then on. A table has one writer
-at a time. Nothing is ever deleted; `stale_folders` tells a retention job what is no longer read.
+under `commits`, written last, names the folders that make up the table from then on. A write fails if another
+was committed meanwhile. Nothing is ever deleted; `stale_folders` tells a retention job what is no longer read.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hourcast.errors import MissingInputError
+from hourcast.errors import ConflictError, MissingInputError
+from hourcast.runtime import cores, tuned
 from hourcast.sources import files
 
+# Appends gather this many folders of about the same size into one, so a table names only logarithmically many.
+FOLDERS_PER_TIER = 16
+
 _PART = "part"
 _UNPARTITIONED = ""
 
 Partition = int | str
+Mark = int | str | None
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class Commit:
     file_format: str
     schema: str
     folders: dict[str, list[str]]
-    mark: int | str | None
+    mark: Mark
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,16 +66,19 @@ class VersionedTable:
     rebalance: bool = True
 
     def last_commit(self) -> Commit | None:
-        names = [name for name in files.list_names(f"{self.path}/commits") if name.endswith(".json")]
-        return Commit(**json.loads(files.read_bytes(f"{self.path}/commits/{names[-1]}"))) if names else None
+        """Versions have no holes, so the newest is found by bisection instead of by listing them all."""
+        beyond = 1
+        while files.exists(self._commit_file(beyond)):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, key=lambda version: not files.exists(self._commit_file(version)))
+        return Commit(**json.loads(files.read_bytes(self._commit_file(count - 1)))) if count else None
 
     def exists(self) -> bool:
-        return self.last_commit() is not None
+        return files.exists(self._commit_file(0))
 
-    def has_mark(self, mark: int | str) -> bool:
-        """Whether the latest write was made with `mark`."""
-        commit = self.last_commit()
-        return commit is not None and commit.mark == mark
+    def has_mark(self, mark: Mark) -> bool:
+        """Whether the latest write was made with `mark`; never for None."""
+        return mark is not None and self.exists() and self.last_commit().mark == mark
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or the given ones. Later writes don't change the result."""
@@ -77,9 +86,7 @@ class VersionedTable:
         if commit is None:
             raise MissingInputError(f"No table is stored at {self.path}")
         wanted = commit.folders if partitions is None else map(str, partitions)
-        folders = [f"{self.path}/{folder}" for part in wanted for folder in commit.folders.get(part, [])]
-        schema = StructType.fromJson(json.loads(commit.schema))
-        return self.spark.read.schema(schema).format(commit.file_format).load(folders)
+        return self._load(commit, [folder for part in wanted for folder in commit.folders.get(part, [])])
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions into which `rows` fall."""
@@ -87,72 +94,77 @@ class VersionedTable:
             return [_UNPARTITIONED]
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def replace(self, rows: DataFrame, mark: int | str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, mark: Mark = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._commit(rows, self._write(rows), mark)
+        self._commit(self.last_commit(), rows, self._write(rows), mark)
         return self.read()
 
-    def replace_partitions(
-        self, partitions: Iterable[Partition], rows: DataFrame, mark: int | str | None = None
-    ) -> None:
+    def replace_partitions(self, partitions: Iterable[Partition], rows: DataFrame, mark: Mark = None) -> None:
         """Make `rows` the content of the given partitions; the others keep their files."""
-        replaced = set(map(str, partitions))
-        kept = {part: folders for part, folders in self._folders().items() if part not in replaced}
-        self._commit(rows, kept | self._write(rows), mark)
+        if self.exists():
+            self.rewrite(partitions, lambda _: rows, mark)
+        else:
+            self.append(rows, mark)
 
-    def append(self, rows: DataFrame, mark: int | str | None = None) -> None:
-        """Add `rows`, unless the latest write already carried `mark`."""
-        if mark is not None and self.has_mark(mark):
-            return
-        folders = self._folders()
-        for part, written in self._write(rows).items():
-            folders[part] = folders.get(part, []) + written
-        self._commit(rows, folders, mark)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        mark: int | str | None = None,
+    def rewrite(
+        self, partitions: Iterable[Partition], change: Callable[[DataFrame], DataFrame], mark: Mark = None
     ) -> None:
+        """Replace the stored rows of the given partitions by their `change`."""
+        base, replaced = self.last_commit(), set(map(str, partitions))
+        rows = change(self.read(replaced))
+        kept = {part: folders for part, folders in base.folders.items() if part not in replaced}
+        self._commit(base, rows, kept | self._write(rows), mark)
+
+    def append(self, rows: DataFrame, mark: Mark = None) -> None:
+        """Add `rows` to whatever the table holds once they are written, unless its latest write carried `mark`."""
+        if self.has_mark(mark):
+            return
+        written, base = self._write(rows), self.last_commit()
+        folders = dict(base.folders) if base else {}
+        for part, added in written.items():
+            folders[part] = own = folders.get(part, []) + added
+            while len(own) >= FOLDERS_PER_TIER and _tier(own[-FOLDERS_PER_TIER]) == _tier(own[-1]):
+                own[-FOLDERS_PER_TIER:] = self._gather(base, own[-FOLDERS_PER_TIER:])
+        self._commit(base, rows, folders, mark)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark = None) -> None:
         """Rewrite the partitions that `rows` touch as `combine(stored, rows)`.
 
         A new table starts as `rows`. Nothing happens if the latest write already carried `mark`.
         """
-        if mark is not None and self.has_mark(mark):
-            return
-        if self.exists():
-            touched = self.partitions_of(rows)
-            self.replace_partitions(touched, combine(self.read(touched), rows), mark)
-        else:
+        if not self.exists():
             self.append(rows, mark)
+        elif not self.has_mark(mark):
+            self.rewrite(self.partitions_of(rows), lambda stored: combine(stored, rows), mark)
 
-    def upsert(self, rows: DataFrame, keys: list[str], mark: int | str | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: list[str], mark: Mark = None) -> None:
         """Add `rows`, dropping the stored rows that have the same `keys`."""
         self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), mark)
 
     def compact(self) -> None:
         """Gather the folders that appends have left in each partition into one; the rows and the mark stay."""
-        commit = self.last_commit()
-        writer = VersionedTable(self.spark, self.path, file_format=commit.file_format)
-        scattered = [part for part, folders in commit.folders.items() if len(folders) > 1]
-        gathered = {part: writer._write(self.read([part]))[_UNPARTITIONED] for part in scattered}
-        if gathered:
-            writer._commit(self.read([]), commit.folders | gathered, commit.mark)
+        base = self.last_commit()
+        if gathered := {part: self._gather(base, folders) for part, folders in base.folders.items() if folders[1:]}:
+            writer = VersionedTable(self.spark, self.path, file_format=base.file_format)
+            writer._commit(base, self._load(base, []), base.folders | gathered, base.mark)
 
     def stale_folders(self) -> list[str]:
         """Data folders of which the current table reads nothing: older versions and interrupted writes."""
-        live = {folder.split("/")[1] for folders in self._folders().values() for folder in folders}
-        names = files.list_names(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in live]
+        live = {folder.split("/")[1] for folders in self.last_commit().folders.values() for folder in folders}
+        return [f"{self.path}/data/{name}" for name in files.list_names(f"{self.path}/data") if name not in live]
 
-    def _folders(self) -> dict[str, list[str]]:
-        commit = self.last_commit()
-        return commit.folders if commit else {}
+    def _load(self, commit: Commit, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(commit.schema))).format(commit.file_format)
+        with tuned(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}):
+            return reader.load([f"{self.path}/{folder}" for folder in folders])
+
+    def _gather(self, commit: Commit, folders: list[str]) -> list[str]:
+        folder = _new_folder(_tier(folders[0]) + 1)
+        self._load(commit, folders).write.format(commit.file_format).save(f"{self.path}/{folder}")
+        return [folder]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        target = f"{self.path}/{(folder := _new_folder(0))}"
         if self.partition_by is None:
             ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
             ordered.write.format(self.file_format).save(target)
@@ -164,7 +176,20 @@ class VersionedTable:
         names = [name for name in files.list_names(target) if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
 
-    def _commit(self, rows: DataFrame, folders: dict[str, list[str]], mark: int | str | None) -> None:
-        previous = self.last_commit()
-        commit = Commit(previous.version + 1 if previous else 0, self.file_format, rows.schema.json(), folders, mark)
-        files.write_text(f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
+    def _commit(self, base: Commit | None, rows: DataFrame, folders: dict[str, list[str]], mark: Mark) -> None:
+        commit = Commit(base.version + 1 if base else 0, self.file_format, rows.schema.json(), folders, mark)
+        if files.exists(path := self._commit_file(commit.version)):
+            raise ConflictError(f"Another job has changed the table at {self.path} meanwhile; run this one again")
+        files.write_text(path, json.dumps(asdict(commit)))
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
+
+
+def _new_folder(tier: int) -> str:
+    return f"data/{uuid.uuid4().hex}-{tier}"
+
+
+def _tier(folder: str) -> int:
+    """How many times the folder's rows have been gathered."""
+    return int(folder.split("/")[1].partition("-")[2] or 0)

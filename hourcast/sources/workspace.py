@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,25 @@ class Workspace:
         root = qualify(spark, settings.data_dir) if settings.data_dir else scratch_folder(spark)
         return cls(spark, settings, root)
 
+    @property
+    def pinned_settings(self) -> Settings:
+        """Settings under which further jobs open this same workspace, even if it is a new one."""
+        return replace(self.settings, data_dir=self.root)
+
     @property
     def raw(self) -> str:
-        return f"{self.root}/raw"
+        """The folder of the staged archives: `raw`, or the one that `raw.txt` names in its place."""
+        pointer = f"{self.root}/raw.txt"
+        return f"{self.root}/{files.read_bytes(pointer).decode() if files.exists(pointer) else 'raw'}"
+
+    def use_as_raw(self, folder: str) -> None:
+        """Let a filled folder directly under the root be the raw folder from now on."""
+        files.write_text(f"{self.root}/raw.txt", folder.removeprefix(f"{self.root}/"))
+
+    @property
+    def downloads(self) -> str:
+        """The folder that the stream of archives watches."""
+        return f"{self.root}/downloads"
 
     @property
     def drafts(self) -> str:
@@ -61,10 +77,12 @@ class Workspace:
 
     def series_table(self, name: str, sort_by: tuple[str, ...] = ()) -> VersionedTable:
         """A stored table partitioned into hash buckets of `unique_id`."""
-        buckets = self.layout_setting("buckets")
+        rebalance = self.layout_setting("buckets") > FEW_BUCKETS
+        return self.table(name, self.bucket_of("unique_id"), sort_by=sort_by, rebalance=rebalance)
+
+    def bucket_of(self, key: str) -> Column:
         # Shuffles use the same hash, so a task that was given whole series tends to hold a single bucket.
-        bucket = F.expr(f"pmod(hash(unique_id), {buckets})")
-        return self.table(name, bucket, sort_by=sort_by, rebalance=buckets > FEW_BUCKETS)
+        return F.expr(f"pmod(hash({key}), {self.layout_setting('buckets')})")
 
     def layout_setting(self, name: str) -> int:
         """A setting as it was on its first use here, as a changed one would look for stored rows elsewhere."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.errors import MissingInputError
+from hourcast.errors import ConflictError, MissingInputError, SettingsError
 from hourcast.functions.text import list_pieces, split_list
 from hourcast.runtime import literal_frame, qualify, scratch_folder
-from hourcast.sources import folders
+from hourcast.sources import files, folders, versioned
 from tests.support import rows_of
 
 
@@ -57,6 +57,30 @@ def test_compacting_keeps_the_rows_their_partitions_and_the_mark(spark, workspac
     assert table.has_mark(1) and len(table.stale_folders()) == 1
 
 
+def test_a_write_fails_if_another_was_committed_since_it_read_the_table(spark, workspace):
+    table = workspace.table("words")
+    table.append(numbers(spark, {1: "one"}))
+
+    def overtaken(stored, new):
+        workspace.table("words").append(numbers(spark, {2: "two"}))
+        return stored.union(new)
+
+    with pytest.raises(ConflictError, match="Another job"):
+        table.merge(numbers(spark, {3: "three"}), overtaken)
+    assert rows_of(table.read(), "id") == [(1,), (2,)]
+
+
+def test_many_appends_keep_the_commit_short_and_never_list_the_commits(spark, workspace, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 3)
+    monkeypatch.setattr(files, "list_folder", None)
+    table = workspace.table("words")
+    for number in range(14):
+        table.append(numbers(spark, {number: "word"}))
+        assert table.last_commit().version == number
+    assert rows_of(table.read(), "id") == [(number,) for number in range(14)]
+    assert len(table.last_commit().folders[""]) == 4
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, workspace):
     stored = workspace.table("words", partition_by=F.col("id")).replace(numbers(spark, {}))
     assert (stored.columns, stored.count()) == (["id", "word"], 0)
@@ -65,11 +89,26 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, workspace):
 def test_any_file_name_stays_inside_its_folder_and_comes_back(spark, tmp_path):
     names = ["a._COPYING_", "_hidden", ".dot", "a/b c+d", "../up", "/root", "100%41", "é:[*]?\\", "a//b/", "two\nlines"]
     contents = {name: name.encode() for name in names} | {"100% empty": b""}
-    files = literal_frame(spark, contents.items(), "name string, content binary")
+    named = literal_frame(spark, contents.items(), "name string, content binary")
     folder = str(tmp_path / "with space" / "files")
-    assert folders.write_files(files, folder, str(tmp_path / "drafts")) == len(contents)
-    assert all(path.is_relative_to(folder) for path in tmp_path.rglob("*") if path.is_file())
-    assert rows_of(folders.read_files(spark, folder, ["*"])) == rows_of(files)
+    assert folders.write_files(named, folder, str(tmp_path / "drafts")) == len(contents)
+    outside = [path for path in tmp_path.rglob("*") if path.is_file() and not path.is_relative_to(folder)]
+    assert [str(path.parent) for path in outside] == [f"{folder}.empty"]
+    assert rows_of(folders.read_files(spark, folder, ["*"]), "name", "content") == rows_of(named)
+
+
+def test_an_empty_file_that_gets_content_is_read_once(spark, tmp_path):
+    for content in (b"", b"full"):
+        named = literal_frame(spark, [("a", content)], "name string, content binary")
+        folders.write_files(named, str(tmp_path / "files"), str(tmp_path / "drafts"))
+        assert rows_of(folders.read_files(spark, str(tmp_path / "files"), ["*"]), "content") == [(content,)]
+
+
+def test_a_cluster_refuses_a_folder_that_each_machine_would_have_for_itself(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    with pytest.raises(SettingsError, match="Each machine has its own"):
+        qualify(spark, "/data")
+    assert qualify(spark, "file:/mnt/shared/") == "file:/mnt/shared"
 
 
 def test_options_for_small_files_are_put_back(spark):
