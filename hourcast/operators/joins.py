@@ -23,10 +23,18 @@ def attach(
     The lookup is measured, and broadcast only if it is small. Otherwise each key's rows are dealt out over
     `SALTS` join keys, each of which gets a copy of the lookup's row.
     """
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= broadcast_bytes:
+    if _size(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     # The salt comes from the row's content, so a task that is run again sends each row to the same place.
     salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(*), {SALTS}))"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The lookup, marked for a broadcast if it is measured to be small. For joins in which no key is common."""
+    return F.broadcast(lookup) if _size(lookup) <= BROADCAST_BYTES else lookup
+
+
+def _size(lookup: DataFrame) -> int:
+    return lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

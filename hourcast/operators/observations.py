@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOURS_PER_DAY, hour_start
+from hourcast.operators.joins import broadcast_if_small
 from hourcast.sources.tables import require_columns
 
 # The feed's readings: temperature (the target); mean, latest and peak wind; humidity; pressure; radiation;
@@ -68,14 +69,15 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two results of `first_deliveries`."""
-    return first_deliveries(stored.unionByName(new))
+    """Combine two results of `first_deliveries`. Stored hours that `new` lacks are passed through as they are."""
+    hours = broadcast_if_small(new.select("stn", "ds"))
+    resent, untouched = (stored.join(hours, ["stn", "ds"], how) for how in ("left_semi", "left_anti"))
+    return first_deliveries(resent.unionByName(new)).unionByName(untouched)
 
 
-def first_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per station and hour, the readings of the row that comes first by the columns in `order`."""
-    first = F.min_by(F.struct(*READINGS), F.struct(*order))
-    return rows.groupBy("stn", "ds").agg(first.alias("first")).select("stn", "ds", "first.*")
+def of_stations(feed: DataFrame, stations: Sequence[int]) -> DataFrame:
+    """The rows of the given stations; all rows if none is given."""
+    return feed.where(F.col("stn").isin(*stations)) if stations else feed
 
 
 def series_id() -> Column:

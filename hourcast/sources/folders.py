@@ -2,6 +2,9 @@
 
 A name is the file's path below the folder. Characters that Hadoop can't list or would hide, and anything
 that could lead out of the folder, are percent-encoded in storage and decoded on reading.
+
+Spark's file sources pass over files of no bytes, so each such file is noted, when it is written, by one of the
+same name in a folder beside its own. Folders are thus only ever listed by Spark.
 """
 
 from __future__ import annotations
@@ -9,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
-from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +36,10 @@ def write_files(rows: DataFrame, folder: str, draft_folder: str, flat: bool = Fa
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
-                path, wanted = f"{folder}/{_stored_name(name.as_py(), flat)}", content.as_py()
-                if not files.exists(path) or files.read_bytes(path) != wanted:
-                    files.write_bytes(path, wanted, draft_folder)
+                stored_name, wanted = _stored_name(name.as_py(), flat), content.as_py()
+                if not wanted:
+                    _write_if_other(f"{_notes_of(folder)}/{stored_name}", b"empty", draft_folder)
+                _write_if_other(f"{folder}/{stored_name}", wanted, draft_folder)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     ship_package(rows.sparkSession)
@@ -55,40 +58,64 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def read_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
-    """The files at any depth under `folder` whose own name matches one of the glob `patterns`."""
-    folder = qualify(spark, folder)
-    if names := files.list_names(folder):
-        found = spark.read.load(folder, "binaryFile", **_search_options(patterns))
-        if any(_matches(name, patterns) for name in names) or not found.isEmpty():
-            return _named(found, folder).unionByName(empty_files(spark, folder, patterns))
-    raise MissingInputError(f"No file in {folder} matches {' or '.join(patterns)}")
+    """The files at any depth under `folder` whose own name matches one of the glob `patterns`.
 
+    Each also has its `length` and `modified` time, which are known without opening it. It is an error if none match.
+    """
+    found = _list(spark, qualify(spark, folder), patterns)
+    if found.select("name").isEmpty():
+        raise MissingInputError(f"No file in {folder} matches {' or '.join(patterns)}")
+    return found
 
-def empty_files(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
-    """The matching files of no bytes directly in `folder`, which Spark's file sources pass over."""
-    folder = qualify(spark, folder)
-    names = (entry.base_name for entry in files.list_folder(folder) if entry.size == 0)
-    rows = [(f"{folder}/{name}", b"") for name in names if _matches(name, patterns)]
-    return _named(literal_frame(spark, rows, "path string, content binary"), folder)
+
+def holds_others(rows: DataFrame, folder: str) -> bool:
+    """Whether `folder` has a file that is not the `name` of one of the rows."""
+    if not files.exists(folder):
+        return False
+    with many_small_files(rows.sparkSession):
+        return not _list(rows.sparkSession, folder, ["*"]).select("name").join(rows, "name", "left_anti").isEmpty()
 
 
-def stream_files(
-    spark: SparkSession, folder: str, patterns: Sequence[str], files_per_batch: int | None
-) -> DataFrame:
-    """`read_files`, without the empty files, as a stream in which each file comes once, however old it is."""
+def stream_files(spark: SparkSession, folder: str, patterns: Sequence[str], files_per_batch: int | None) -> DataFrame:
+    """`read_files` as a stream in which each file comes once, however old it is."""
     folder = qualify(spark, folder)
     options = _search_options(patterns) | {"maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
-    return _named(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options), folder)
 
+    def watch(path: str) -> DataFrame:
+        files.make_folder(path)
+        return _named(spark.readStream.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **options), path)
 
-def _search_options(patterns: Sequence[str]) -> dict:
-    return {"pathGlobFilter": "{" + ",".join(patterns) + "}", "recursiveFileLookup": True}
+    return watch(folder).union(_as_empty(watch(_notes_of(folder))))
+
+
+def _list(spark: SparkSession, folder: str, patterns: Sequence[str]) -> DataFrame:
+    def load(path: str) -> DataFrame:
+        return _named(spark.read.load(path, "binaryFile", **_search_options(patterns)), path)
 
+    found = load(folder) if files.exists(folder) else _named(literal_frame(spark, [], _BINARY_FILE_SCHEMA), folder)
+    if not files.exists(_notes_of(folder)):
+        return found
+    # A noted file may have been given content since.
+    return found.union(_as_empty(load(_notes_of(folder))).join(found.select("name"), "name", "left_anti"))
 
-def _matches(name: str, patterns: Sequence[str]) -> bool:
-    return any(fnmatchcase(name, pattern) for pattern in patterns)
+
+def _write_if_other(path: str, content: bytes, draft_folder: str) -> None:
+    if not files.exists(path) or files.read_bytes(path) != content:
+        files.write_bytes(path, content, draft_folder)
+
+
+def _notes_of(folder: str) -> str:
+    return f"{folder}.empty"
+
+
+def _as_empty(notes: DataFrame) -> DataFrame:
+    return notes.withColumns({"content": F.lit(b""), "length": F.lit(0)})
+
+
+def _search_options(patterns: Sequence[str]) -> dict:
+    return {"pathGlobFilter": "{" + ",".join(patterns) + "}", "recursiveFileLookup": True}
 
 
 def _stored_name(name: str, flat: bool) -> str:
@@ -100,4 +127,5 @@ def _named(found: DataFrame, folder: str) -> DataFrame:
     depth = len([step for step in folder.split("/") if step])
     stored = F.regexp_replace("path", f"^([^/]+/+){{{depth}}}", "")
     decoded = F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
-    return found.select(F.coalesce(decoded, stored).alias("name"), "content")
+    modified = F.col("modificationTime").alias("modified")
+    return found.select(F.coalesce(decoded, stored).alias("name"), "content", "length", modified)
