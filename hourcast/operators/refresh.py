@@ -1,20 +1,26 @@
 """A panel that remembers what was measured, so that later deliveries can be merged into it.
 
 Beside the panel's columns, each row has the `obs_id` of its delivery, `measured`, with one bit for each
-covariate that the delivery had, and the raw target, since interpolation needs it in full precision. All three
-are null on invented hours. Stations that never had a temperature are kept too, with a null `y`, because their
-hours count as soon as one arrives.
+reading that the delivery had, and the raw target, since interpolation needs it in full precision. All three
+are null on invented hours. `seen` has the bits of all readings that the station has measured up to that hour.
+Stations that never had a temperature are kept too, with a null `y`, because their hours count as soon as one
+arrives.
+
+New rows change nothing up to a station's anchor: its last delivered hour before them that has a temperature, or
+that no temperature precedes. The exception is a reading that is first measured after the anchor, since all hours
+before take that value. Such a station, usually a young one, is filled anew from its start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.filling import build_panel
 from hourcast.operators.joins import attach
 from hourcast.operators.observations import (
     PERIOD_HOURS,
+    READINGS,
     SERIES_PREFIX,
     TARGET,
     WEATHER,
@@ -23,47 +29,57 @@ from hourcast.operators.observations import (
     per_unit,
     series_id,
 )
-from hourcast.runtime import checkpoint
 
-PROVENANCE = ("obs_id", "measured", TARGET)
+PROVENANCE = ("obs_id", "measured", TARGET, "seen")
 
-_BITS = {reading: 1 << place for place, reading in enumerate(WEATHER)}
+_BITS = {reading: 1 << place for place, reading in enumerate(READINGS)}
 
 
 def traced_panel(kept: DataFrame) -> DataFrame:
     """The filled panel, with provenance, of one delivery per station and hour."""
-    measured = " + ".join(f"nvl2({reading}, {bit}, 0)" for reading, bit in _BITS.items())
-    traced = kept.withColumns({"measured": F.expr(measured), TARGET: F.col(TARGET).cast("double")})
-    return build_panel(as_series(traced, keep=PROVENANCE), PERIOD_HOURS, keep=PROVENANCE)
+    traced = kept.withColumns({"measured": _measured(), TARGET: F.col(TARGET).cast("double")})
+    delivered = PROVENANCE[:-1]
+    return build_panel(as_series(traced, keep=delivered), PERIOD_HOURS, keep=delivered, seen="seen")
+
+
+def arrivals(arrived: DataFrame) -> DataFrame:
+    """Per station among the valid feed rows: its earliest hour `first_new`, and the bits of what they `brought`."""
+    return arrived.groupBy(series_id()).agg(F.expr("min(ds) AS first_new"), F.bit_or(_measured()).alias("brought"))
+
+
+def with_anchors(stations: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to the `arrivals` their `anchor` in a traced panel, or null, and their `first_stored` hour there.
+
+    `stored` may lack the rows before any hour. An anchor that is found is then still the right one.
+    """
+    can_anchor = f"obs_id IS NOT NULL AND ds < first_new AND ({TARGET} IS NOT NULL OR (seen & {_BITS[TARGET]}) = 0)"
+    candidate = f"IF({can_anchor}, ds, NULL)"
+    found = attach(stored, stations, ["unique_id"], "inner").groupBy("unique_id", "brought")
+    anchor = f"IF(max_by(seen, {candidate}) = (bit_or(seen) | brought), max({candidate}), NULL) AS anchor"
+    anchors = found.agg(F.expr(anchor), F.expr("min(ds) AS first_stored")).drop("brought")
+    return stations.join(anchors, "unique_id", "left")
 
 
-def refreshed_panel(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def refreshed_panel(stored: DataFrame, arrived: DataFrame, anchors: DataFrame) -> DataFrame:
     """The traced panel `stored` with the valid feed rows `arrived` merged in, exactly as a rebuild gives it.
 
-    No fill looks past an hour at which every reading was measured. So a station is filled anew only from such
-    an hour before its earliest new row on, and its older rows are passed through without a shuffle.
+    `stored` must hold each station's rows from its anchor on. All others are passed through without a shuffle.
     """
-    rows = attach(stored, checkpoint(_refill_starts(stored, arrived)), ["unique_id"])
-    is_affected = F.expr("first_new IS NOT NULL AND (refill_from IS NULL OR ds >= refill_from)")
-    earlier = _as_delivered(rows.where(is_affected))
+    rows = attach(stored, anchors.select("unique_id", "first_new", "anchor"), ["unique_id"])
+    earlier = _as_delivered(rows.where("first_new IS NOT NULL AND (ds < anchor) IS NOT TRUE"))
     refilled = traced_panel(first_deliveries(earlier.unionByName(arrived.select(*earlier.columns))))
-    return refilled.unionByName(rows.where(~is_affected).select(*refilled.columns))
+    changed = attach(refilled, anchors.select("unique_id", "anchor"), ["unique_id"]).where("ds IS DISTINCT FROM anchor")
+    unchanged = rows.where("first_new IS NULL OR ds <= anchor")
+    return changed.select(*stored.columns).union(unchanged.select(*stored.columns))
 
 
-def _refill_starts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per station with new rows: the hour `first_new`, and `refill_from`, a complete hour before it if any."""
-    stations = arrived.groupBy(series_id()).agg(F.expr("min(ds) AS first_new"))
-    complete = stored.where(f"measured = {sum(_BITS.values())} AND {TARGET} IS NOT NULL")
-    one_per_day = complete.groupBy("unique_id", F.expr("date(ds) AS day")).agg(F.expr("max(ds) AS ds"))
-    return (
-        stations.join(one_per_day, "unique_id", "left")
-        .groupBy("unique_id", "first_new")
-        .agg(F.expr("max(IF(ds < first_new, ds, NULL)) AS refill_from"))
-    )
+def _measured() -> Column:
+    return F.expr(" + ".join(f"nvl2({reading}, {bit}, 0)" for reading, bit in _BITS.items()))
 
 
 def _as_delivered(panel: DataFrame) -> DataFrame:
-    """The deliveries behind a traced panel's rows, back in the feed's units."""
+    """The deliveries behind a traced panel's rows, in the feed's units. An anchor also brings what it carries."""
     station = f"bigint(substring(unique_id, {len(SERIES_PREFIX) + 1})) AS stn"
-    weather = (f"IF((measured & {bit}) > 0, {name} * {per_unit(name)}D, NULL) AS {name}" for name, bit in _BITS.items())
+    known = "IF(ds = anchor, seen, measured)"
+    weather = (f"IF(({known} & {_BITS[name]}) > 0, {name} * {per_unit(name)}D, NULL) AS {name}" for name in WEATHER)
     return panel.where("obs_id IS NOT NULL").selectExpr(station, "ds", "obs_id", TARGET, *weather)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.errors import MissingInputError
-from hourcast.operators.observations import series_id, series_ids
-from hourcast.operators.refresh import PROVENANCE, refreshed_panel, traced_panel
-from hourcast.runtime import literal_frame
-from hourcast.sources.versioned import Partition
-from hourcast.sources.workspace import Workspace
+from hourcast.operators import refresh
+from hourcast.operators.observations import of_stations, series_ids
+from hourcast.runtime import checkpoint, literal_frame
+from hourcast.sources.workspace import FEW_BUCKETS, Workspace
+
+# Up to this many stations are looked up by name, which lets a scan skip to their pages.
+_NAMED_STATIONS = 1_000
 
 
 class PanelStore:
-    """Parquet files in hash buckets of the series, sorted by series and hour.
+    """Parquet files in hash buckets of the series and blocks of time, sorted by series and hour.
 
     Reading one station opens one bucket and skips to its pages, without the millions of tiny files that a
     folder per station would mean. If the settings name stations, only these are read and written, and all
@@ -22,45 +27,74 @@ class PanelStore:
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        self.table = workspace.series_table("panel", sort_by=("unique_id", "ds"))
         self.stations = workspace.settings.stations
+        self._bucket, self._days = workspace.bucket_of("unique_id"), workspace.layout_setting("panel_partition_days")
+        partition = F.concat_ws("_", self._bucket, self._block("ds"))
+        rebalance = workspace.layout_setting("buckets") > FEW_BUCKETS
+        self.table = workspace.table("panel", partition, sort_by=("unique_id", "ds"), rebalance=rebalance)
 
     def rebuild(self, kept: DataFrame, mark: str | None = None) -> DataFrame:
         """Replace the panel by that of `kept`, one delivery per station and hour, and return it."""
-        rows = traced_panel(self._of_stations(kept))
+        rows = refresh.traced_panel(of_stations(kept, self.stations))
         if self.stations and self.table.exists():
-            buckets = self._buckets()
-            others = self.table.read(buckets).where(~self._is_chosen())
-            self.table.replace_partitions(buckets, rows.unionByName(others), mark)
+            is_other = ~self._chosen()
+            self.table.rewrite(self._chosen_partitions(), lambda stored: rows.union(stored.where(is_other)), mark)
         else:
             self.table.replace(rows, mark)
         return self.read()
 
     def merge(self, arrived: DataFrame) -> None:
-        """Take in new, late and resent rows of the feed, rewriting only the buckets of their stations.
+        """Take in new, late and resent feed rows, rewriting only their stations' buckets from the change on.
 
         Merging the same rows again changes nothing, so a merge that was stopped is simply repeated.
         """
         self._require_panel()
-        arrived = self._of_stations(arrived)
-        if buckets := self.table.partitions_of(arrived.select(series_id())):
-            self.table.replace_partitions(buckets, refreshed_panel(self.table.read(buckets), arrived))
+        arrived = of_stations(arrived, self.stations)
+        anchors = self._anchors(checkpoint(refresh.arrivals(arrived)))
+        if starts := self._first_blocks(anchors, "coalesce(anchor, least(first_stored, first_new))"):
+            refill = partial(refresh.refreshed_panel, arrived=arrived, anchors=anchors)
+            self.table.rewrite(self._partitions(starts), refill)
 
     def read(self) -> DataFrame:
         self._require_panel()
-        traced = self.table.read(self._buckets()).where(self._is_chosen()) if self.stations else self.table.read()
-        return traced.where("y IS NOT NULL").drop(*PROVENANCE)
+        rows = self.table.read(self._chosen_partitions()).where(self._chosen()) if self.stations else self.table.read()
+        return rows.where("y IS NOT NULL").drop(*refresh.PROVENANCE)
 
-    def _require_panel(self) -> None:
-        if not self.table.exists():
-            raise MissingInputError(f"No panel is stored at {self.table.path}; run `preprocess` first")
+    def _anchors(self, stations: DataFrame) -> DataFrame:
+        """Look for the anchors from a week before the new rows on, and further back only where none is found."""
+        recent = self._partitions(self._first_blocks(stations, "first_new - INTERVAL 7 DAYS"))
+        tried = checkpoint(refresh.with_anchors(stations, self.table.read(recent)))
+        rest = tried.where("anchor IS NULL").select(*stations.columns)
+        names = [row.unique_id for row in rest.head(_NAMED_STATIONS + 1)]
+        if not names:
+            return tried
+        history = self.table.read(self._whole_buckets(self._first_blocks(rest, "first_new")))
+        if len(names) <= _NAMED_STATIONS:
+            history = history.where(F.col("unique_id").isin(names))
+        return checkpoint(tried.where("anchor IS NOT NULL").union(refresh.with_anchors(rest, history)))
 
-    def _of_stations(self, readings: DataFrame) -> DataFrame:
-        return readings.where(F.col("stn").isin(*self.stations)) if self.stations else readings
+    def _block(self, hour: str) -> Column:
+        return F.expr(f"unix_date(date({hour})) DIV {self._days}")
 
-    def _is_chosen(self) -> Column:
-        return F.col("unique_id").isin(series_ids(self.stations))
+    def _first_blocks(self, stations: DataFrame, hour: str) -> dict[int, int]:
+        """For each bucket with one of the stations, the block of their earliest `hour`."""
+        return dict(stations.groupBy(self._bucket).agg(F.min(self._block(hour))).collect())
+
+    def _partitions(self, first_blocks: Mapping[int, int]) -> list[str]:
+        """The stored partitions of the given buckets, from the given block on."""
+        stored = {name: tuple(map(int, name.split("_"))) for name in self.table.last_commit().folders}
+        return [name for name, (bucket, block) in stored.items() if block >= first_blocks.get(bucket, block + 1)]
 
-    def _buckets(self) -> list[Partition]:
+    def _whole_buckets(self, buckets: Iterable[int]) -> list[str]:
+        return self._partitions(dict.fromkeys(buckets, 0))
+
+    def _chosen_partitions(self) -> list[str]:
         chosen = literal_frame(self.table.spark, zip(series_ids(self.stations)), "unique_id string")
-        return self.table.partitions_of(chosen)
+        return self._whole_buckets(row[0] for row in chosen.select(self._bucket).collect())
+
+    def _chosen(self) -> Column:
+        return F.col("unique_id").isin(series_ids(self.stations))
+
+    def _require_panel(self) -> None:
+        if not self.table.exists():
+            raise MissingInputError(f"No panel is stored at {self.table.path}; run `preprocess` first")

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hourcast.errors import MissingInputError, SchemaError
 from hourcast.operators import filling
@@ -21,7 +22,7 @@ from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.tables import SCHEMAS
 from hourcast.sources.workspace import FEW_BUCKETS, Workspace
 from tests import by_hand
-from tests.support import assert_same_rows, hour, observation, rows_of, write_table
+from tests.support import assert_same_rows, assert_same_table, hour, observation, rows_of, write_table
 
 COMPLETE = {name: 10003 + place for place, name in enumerate(READINGS)}
 
@@ -111,6 +112,48 @@ def test_a_merge_equals_a_rebuild_and_can_be_repeated(spark, workspace):
         assert rows_of(store.read()) == rebuilt
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_merges_of_random_deliveries_equal_a_rebuild(spark, settings, seed):
+    random = np.random.default_rng(seed)
+    rows, batches = [], [[], [], []]
+    for obs_id in random.permutation(600).tolist():
+        station, at = int(random.integers(60)), int(random.integers(30)) * 20
+        readings = {name: int(random.integers(-1, 99)) for name in READINGS[: station % 4] if random.random() < 0.5}
+        rows.append(observation(obs_id, station, at, **readings))
+        batches[min(int(random.integers(2)) + at // 300, 2) if at > 100 + station else 0].append(rows[-1])
+    store = PanelStore(Workspace.open(spark, replace(settings, buckets=2, panel_partition_days=2)))
+    rebuilt = rows_of(store.rebuild(first_deliveries(feed(spark, rows))))
+    store.rebuild(first_deliveries(feed(spark, batches[0])))
+    for batch in batches[1:]:
+        store.merge(feed(spark, batch))
+    assert rows_of(store.read()) == rebuilt
+
+
+def test_a_late_row_leaves_the_older_blocks_of_a_long_history_alone(spark, workspace):
+    # The station never reports radiation, so no hour of it has every reading.
+    history = [observation(day, 1, 24 * day, **COMPLETE | {"q": None}) for day in range(0, 1500, 3)]
+    late = [observation(9999, 1, 24 * 1490, t=7, u=3)]
+    store = PanelStore(workspace)
+    rebuilt = store.rebuild(first_deliveries(feed(spark, history + late))).toArrow()
+    before = set(store.rebuild(first_deliveries(feed(spark, history))).inputFiles())
+    store.merge(feed(spark, late))
+    assert_same_table(store.read().toArrow(), rebuilt, 0)
+    assert len(before) > 15 and len(before - set(store.read().inputFiles())) == 1
+
+
+def test_a_very_long_gap_is_filled_by_several_tasks(spark):
+    ends = [("a", hour(0), 0.0), ("a", hour(1_000_000), 1_000_000.0)]
+    filled = filling.fill_gaps(literal_frame(spark, ends, "unique_id string, ds timestamp_ntz, y double"))
+    by_task = filled.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("y").alias("total"))
+    n_rows, total, most = by_task.selectExpr("sum(n)", "sum(total)", "max(n)").first()
+    assert (n_rows, total) == (1_000_001, pytest.approx(1_000_001 * 500_000)) and most < 500_000
+
+
+def test_jobs_on_the_feed_keep_to_the_chosen_stations(spark, odd_tables, settings):
+    causal = preparation.prepare_panel_causal(spark, odd_tables, replace(settings, stations=(5,)))
+    assert set(rows_of(causal, "unique_id")) == {("STN_5",)}
+
+
 def test_one_station_is_read_and_merged_without_touching_the_others(spark, settings):
     store = PanelStore(Workspace.open(spark, replace(settings, buckets=FEW_BUCKETS + 1)))
     with pytest.raises(MissingInputError, match="preprocess"):
