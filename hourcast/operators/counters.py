@@ -78,14 +78,19 @@ def chained(slots: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def counter_stretches(counter_samples: DataFrame) -> DataFrame:
-    """The request counters' stretches; none crosses the start of an hour."""
-    return stretches(counter_samples, COUNTER_SERIES, period_of("ts", _STRETCH_SECONDS))
+def sampled_stretches(counter_samples: DataFrame, seconds: int = _STRETCH_SECONDS) -> DataFrame:
+    """The request counters' stretches, in slots of so many seconds."""
+    return stretches(counter_samples, COUNTER_SERIES, period_of("ts", seconds))
+
+
+def joined_stretches(slots: DataFrame, seconds: int) -> DataFrame:
+    """Longer stretches from all the shorter ones in their slots, the same as from the samples themselves."""
+    return _joined(slots, period_of("first_ts", seconds))
 
 
 def hourly_increase(samples: DataFrame) -> DataFrame:
     """Requests per label set and clock hour over all instances, through restarts and lost scrapes."""
-    slots = chained(counter_stretches(samples_of(samples, REQUEST_COUNTER, COUNTER_SERIES)), COUNTER_SERIES)
+    slots = chained(sampled_stretches(samples_of(samples, REQUEST_COUNTER, COUNTER_SERIES)), COUNTER_SERIES)
     totals = (F.expr("sum(increase) AS increase"), F.expr("sum(n_restarts) AS n_restarts"))
     instances = slots.groupBy(*COUNTER_SERIES, hour_start(epoch_hour("first_ts")).alias("hour")).agg(*totals)
     return instances.groupBy(*LABELS, "hour").agg(*totals, F.expr("count(*) AS n_instances"))
@@ -93,15 +98,7 @@ def hourly_increase(samples: DataFrame) -> DataFrame:
 
 def lifetime_totals(slots: DataFrame) -> DataFrame:
     """Each request counter's whole increase and latest sample, from all its stretches."""
-    return (
-        chained(slots, COUNTER_SERIES)
-        .groupBy(*COUNTER_SERIES)
-        .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in ("n_samples", "increase", "n_restarts")),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("max_by(last_value, slot) AS last_value"),
-        )
-    )
+    return _joined(slots, F.lit(0)).drop("slot", "first_ts", "first_value")
 
 
 def dashboard_rates(samples: DataFrame, metric: str, series: Sequence[str]) -> DataFrame:
@@ -148,5 +145,22 @@ def dashboard_p95(samples: DataFrame) -> DataFrame:
     return ticks.where("total_rate > 0").select("tick", "total_rate", p95.alias("p95"))
 
 
+def _joined(slots: DataFrame, whole: Column) -> DataFrame:
+    """One stretch per request counter and value of `whole`, which counts the steps between its parts too."""
+    keys = (*COUNTER_SERIES, "whole")
+    return (
+        chained(slots.withColumn("whole", whole), keys)
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in ("n_samples", "increase", "n_restarts")),
+            F.expr("min(first_ts) AS first_ts"),
+            F.expr("min_by(first_value, slot) AS first_value"),
+            F.expr("max(last_ts) AS last_ts"),
+            F.expr("max_by(last_value, slot) AS last_value"),
+        )
+        .withColumnRenamed("whole", "slot")
+    )
+
+
 def _rise(before: str, value: str) -> str:
     return f"coalesce(IF({value} < {before}, {value}, {value} - {before}), 0)"

@@ -1,4 +1,4 @@
-"""Streams of station readings: archives in the raw folder, and the live observation feed."""
+"""Streams of station readings: archives in the download folder, and the live observation feed."""
 
 from __future__ import annotations
 
@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import plus_hours
 from hourcast.operators import archives
-from hourcast.operators.observations import as_series, first_deliveries, merge_deliveries, rejected_rows, valid_rows
-from hourcast.plans.ingestion import fill_raw_folder
-from hourcast.runtime import cached, literal_frame
+from hourcast.operators.observations import (
+    as_series,
+    first_deliveries,
+    merge_deliveries,
+    of_stations,
+    rejected_rows,
+    valid_rows,
+)
+from hourcast.plans import ingestion
+from hourcast.runtime import cached
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources import folders
 from hourcast.sources.workspace import Workspace
@@ -17,47 +24,46 @@ from hourcast.streaming import runner
 
 
 def stream_ingest_archives(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Put the downloaded files into the raw folder, ingest the new ones, and sum up each station's readings."""
-    return archives.station_totals(watch_raw_folder(fill_raw_folder(spark, tables, settings)))
+    """Put the downloaded files into the watched folder, ingest the new ones, and sum up each station's readings."""
+    workspace = Workspace.open(spark, settings)
+    folders.write_files(ingestion.archive_files(spark, tables), workspace.downloads, workspace.drafts, flat=True)
+    return archives.station_totals(watch_downloads(workspace))
 
 
-def watch_raw_folder(workspace: Workspace) -> DataFrame:
+def watch_downloads(workspace: Workspace) -> DataFrame:
     """Append each new archive's readings to a table exactly once, setting aside what can't be read."""
     spark, settings = workspace.spark, workspace.settings
     patterns = archives.archive_patterns(settings.stations)
-    readings, rejected = workspace.table("streamed_readings"), workspace.table("streamed_rejected_lines")
+    lines = ingestion.lines_table(workspace, "streamed_archive_lines")
 
     def ingest(batch: DataFrame, number: int) -> None:
-        empty = folders.empty_files(spark, workspace.raw, patterns)
-        if rejected.exists():
-            empty = empty.join(rejected.read().where("line_no IS NULL"), F.expr("name = file_name"), "left_anti")
-        with cached(archives.open_archives(batch.unionByName(empty))) as pieces:
-            lines = archives.judge_lines(pieces)
-            rejected.append(archives.set_aside(lines), mark=number)
-            readings.append(archives.accepted_readings(lines), mark=number)
+        lines.append(archives.lines_to_store(archives.open_archives(batch)), mark=number)
 
     with folders.many_small_files(spark):
-        arriving = folders.stream_files(spark, workspace.raw, patterns, settings.files_per_batch)
-        runner.run(workspace, "archives", arriving, ingest)
-    return readings.read() if readings.exists() else literal_frame(spark, [], archives.READING_SCHEMA)
+        arriving = folders.stream_files(spark, workspace.downloads, patterns, settings.files_per_batch)
+        runner.run(workspace, arriving, ingest, lines)
+    return ingestion.stored_readings(lines)
 
 
 def stream_observation_upsert(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one row per station and hour current through late and resent deliveries; quarantine invalid rows.
 
-    The table is partitioned by runs of days, so a batch rewrites the recent past and leaves the rest alone.
+    The table is partitioned by station bucket and run of days. A batch aggregates only its own hours, copies the
+    rest of the partitions that it touches without a shuffle, and leaves all others alone.
     """
     workspace = Workspace.open(spark, settings)
-    days = workspace.layout_setting("days_per_partition")
-    hours = workspace.table("station_hours", partition_by=F.expr(f"unix_date(date(ds)) DIV {days}"))
+    days = F.expr(f"unix_date(date(ds)) DIV {workspace.layout_setting('days_per_partition')}")
+    partition = F.concat_ws("_", workspace.bucket_of("stn"), days)
+    hours = workspace.table("station_hours", partition, rebalance=False)
     quarantine = workspace.table("streamed_rejected_observations")
 
     def upsert(batch: DataFrame, number: int) -> None:
         quarantine.append(rejected_rows(batch), mark=number)
-        hours.merge(first_deliveries(valid_rows(batch)), merge_deliveries, mark=number)
+        by_partition = first_deliveries(valid_rows(batch)).withColumn("part", partition).hint("rebalance", "part")
+        with cached(by_partition.drop("part")) as new:
+            hours.merge(new, merge_deliveries, mark=number)
 
-    runner.run(workspace, "station_hours", runner.source(workspace, tables, "observations"), upsert)
-    return hours.read()
+    return runner.run(workspace, _feed(workspace, tables), upsert, hours)
 
 
 def stream_naive_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,7 +74,7 @@ def stream_naive_forecast(spark: SparkSession, tables: str, settings: Settings =
     workspace = Workspace.open(spark, settings)
     current = workspace.series_table("live_forecasts")
     published = workspace.table("live_forecast_changes")
-    series = as_series(valid_rows(runner.source(workspace, tables, "observations")), keep=["obs_id"])
+    series = as_series(valid_rows(_feed(workspace, tables)), keep=["obs_id"])
     stations = series.groupBy("unique_id").agg(
         F.expr("max(ds) AS last_ds"), F.expr("max(nvl2(y, struct(ds, ~obs_id AS precedence, y), NULL)) AS known")
     )
@@ -85,8 +91,11 @@ def stream_naive_forecast(spark: SparkSession, tables: str, settings: Settings =
         published.append(changed.withColumn("batch", F.lit(number).cast("bigint")), mark=number)
         current.upsert(changed, ["unique_id"], mark=number)
 
-    runner.run(workspace, "live_forecasts", forecasts, publish, stateful=True)
-    return current.read()
+    return runner.run(workspace, forecasts, publish, current, stateful=True)
+
+
+def _feed(workspace: Workspace, tables: str) -> DataFrame:
+    return of_stations(runner.source(workspace, tables, "observations"), workspace.settings.stations)
 
 
 JOBS = (stream_ingest_archives, stream_observation_upsert, stream_naive_forecast)

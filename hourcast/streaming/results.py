@@ -28,8 +28,7 @@ def stream_forecast_errors(spark: SparkSession, tables: str, settings: Settings
     def publish(updated: DataFrame, number: int) -> None:
         table.upsert(updated, ["model", "day"], mark=number)
 
-    runner.run(workspace, "daily_errors", errors, publish, stateful=True)
-    return table.read()
+    return runner.run(workspace, errors, publish, table, stateful=True)
 
 
 def stream_model_comparison(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,8 +48,7 @@ def stream_model_comparison(spark: SparkSession, tables: str, settings: Settings
     def merge(batch: DataFrame, number: int) -> None:
         table.merge(newest(batch), lambda stored, new: newest(stored.unionByName(new)), mark=number)
 
-    runner.run(workspace, "latest_runs", arriving, merge)
-    return table.read()
+    return runner.run(workspace, arriving, merge, table)
 
 
 JOBS = (stream_forecast_errors, stream_model_comparison)

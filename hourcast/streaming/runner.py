@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hourcast.runtime import cached
+from hourcast.runtime import cached, literal_frame
 from hourcast.sources.tables import stream_table
 from hourcast.sources.versioned import VersionedTable
 from hourcast.sources.workspace import Workspace
@@ -23,9 +23,12 @@ def source(workspace: Workspace, tables: str, name: str) -> DataFrame:
     return stream_table(workspace.spark, tables, name, workspace.settings.files_per_batch)
 
 
-def run(workspace: Workspace, name: str, stream: DataFrame, handle: BatchHandler, stateful: bool = False) -> None:
+def run(
+    workspace: Workspace, stream: DataFrame, handle: BatchHandler, result: VersionedTable, stateful: bool = False
+) -> DataFrame:
     """Give each batch to `handle` until the stream has caught up, or for good if a trigger is set.
 
+    Returns the rows of `result`, a table that `handle` writes. If nothing has ever arrived, it gets one empty batch.
     A `stateful` stream is an aggregate; its batches hold the rows that were updated.
     """
 
@@ -39,7 +42,7 @@ def run(workspace: Workspace, name: str, stream: DataFrame, handle: BatchHandler
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update" if stateful else "append")
-        .option("checkpointLocation", workspace.stream_checkpoint(name))
+        .option("checkpointLocation", workspace.stream_checkpoint(result.path.rpartition("/")[2]))
         .trigger(**trigger)
         .foreachBatch(handle_once_computed if stateful else handle)
         .start()
@@ -48,6 +51,9 @@ def run(workspace: Workspace, name: str, stream: DataFrame, handle: BatchHandler
         query.awaitTermination()
     finally:
         query.stop()
+    if not result.exists():
+        handle(literal_frame(workspace.spark, [], stream.schema.toDDL()), -1)
+    return result.read()
 
 
 def unseen(rows: DataFrame, ledger: VersionedTable, key: str) -> DataFrame:

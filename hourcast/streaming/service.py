@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ LATENESS = "10 minutes"
 
 _IS_LATE = f"logged_at > ts + INTERVAL {LATENESS}"
 
+# The hours that a stretch covers at each level of the counters' summaries, and then a partition of the last level.
+_STRETCH_HOURS = (1, 24, 24 * 64, 24 * 64 * 64)
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -44,8 +48,8 @@ def stream_forecast_responses(spark: SparkSession, tables: str, settings: Settin
         )
         responses.append(rows, mark=number)
 
-    runner.run(workspace, "responses", runner.source(workspace, tables, "api_payloads"), answer)
-    return responses.read().drop("received_at")
+    payloads = runner.source(workspace, tables, "api_payloads")
+    return runner.run(workspace, payloads, answer, responses).drop("received_at")
 
 
 def stream_request_counts(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,23 +92,33 @@ def stream_latency_p95(spark: SparkSession, tables: str, settings: Settings = DE
 def stream_counter_increase(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each scraped counter's true total through restarts and scrapes that arrive out of order.
 
-    A late sample can fall between any two earlier ones, so samples are kept, by hour. A batch condenses the
-    hours it touches into stretches anew, and the totals are chained from the stretches alone.
+    A late sample can fall between any two earlier ones, so samples are kept, by hour, under a tree of summaries:
+    one stretch per series and hour, per day, and per 64 days. A batch condenses only the hours that it touches and
+    the days and seasons above them, each from its few parts, and the totals are chained from the top level.
     """
     workspace = Workspace.open(spark, settings)
     samples = workspace.table("counter_samples", partition_by=epoch_hour("ts"))
-    stretches = workspace.table("counter_stretches", partition_by=epoch_hour("first_ts"))
+    levels = {
+        (hours, above): workspace.table(f"counter_stretches_{hours}h", period_of("first_ts", 3600 * above))
+        for hours, above in pairwise(_STRETCH_HOURS)
+    }
     totals = workspace.table("counter_totals")
 
     def follow(batch: DataFrame, number: int) -> None:
-        touched = samples.partitions_of(batch)
+        touched_hours, below = samples.partitions_of(batch), samples
         samples.append(batch, mark=number)
-        stretches.replace_partitions(touched, counters.counter_stretches(samples.read(touched)))
-        totals.replace(counters.lifetime_totals(stretches.read()))
+        for (hours, above), level in levels.items():
+            slots, partitions = ({hour // size for hour in touched_hours} for size in (hours, above))
+            condense = counters.sampled_stretches if below is samples else counters.joined_stretches
+            rows = condense(below.read(slots), 3600 * hours)
+            if level.exists():
+                rows = rows.unionByName(level.read(partitions).where(~F.col("slot").isin(slots)))
+            level.replace_partitions(partitions, rows)
+            below = level
+        totals.replace(counters.lifetime_totals(below.read()))
 
     scraped = runner.source(workspace, tables, "metric_samples")
-    runner.run(workspace, "counters", counters.samples_of(scraped, counters.REQUEST_COUNTER, COUNTER_SERIES), follow)
-    return totals.read()
+    return runner.run(workspace, counters.samples_of(scraped, counters.REQUEST_COUNTER, COUNTER_SERIES), follow, totals)
 
 
 def _per_window(fresh: DataFrame, keys: Sequence[str], counts: Sequence[Column]) -> DataFrame:
@@ -135,8 +149,7 @@ def _keep_counts(
             # The ledger comes last: until it has the batch, a restart finds the same requests to be new.
             ledger.append(fresh.select("event_id", "ts"), mark=number)
 
-    runner.run(workspace, name, log, add_batch)
-    return table.read()
+    return runner.run(workspace, log, add_batch, table)
 
 
 JOBS = (
