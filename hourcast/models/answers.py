@@ -1,15 +1,16 @@
 """Answering forecast requests with fitted models.
 
 A request rarely holds all that a model was trained on. Holes in its history are interpolated, and days before
-its start repeat its first. A covariate that it lacks is named in the response and taken to be as usual. With
-less than a day of history the daily cycle is unknown, and the last value is the best answer.
+its start repeat its first. A covariate that it lacks is named in the response and taken to be as usual. The model
+that was asked for always answers; what it lacked shows in wider intervals.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
-from dataclasses import replace
+from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOURS_PER_DAY
-from hourcast.models.baselines import last_value
 from hourcast.models.batches import WINDOWS_PER_BATCH, WindowBatch
 from hourcast.models.forecaster import Forecaster
 from hourcast.models.passes import Predictor
 from hourcast.operators.joins import attach
-from hourcast.operators.scaling import Scale
 from hourcast.runtime import checkpoint, computed_once, ship_package
 
 UNKNOWN_MODEL = "unknown model"
 NO_VALUE = "payload.series has no value"
-LAST_VALUE = "naive"
 
-_WITHOUT_WEATHER = "_without_weather"
+_NO_WEATHER = " without weather"
+_NO_CYCLE = " with under a day of history"
 
 
-def route_requests(requests: DataFrame, models: Mapping[str, Forecaster], default: str) -> DataFrame:
+def route_requests(
+    requests: DataFrame, models: Mapping[str, Forecaster], aliases: Mapping[str, str], default: str
+) -> DataFrame:
     """Decide which `model` answers each parsed request and list its `missing_covariates`, or set its `error`.
 
-    The `cutoff` is the latest point with a finite `y`; later points only supply future covariates. A covariate
-    is missing unless it has values from the cutoff through the horizon. Points get `at`, their hours after
-    the cutoff, in place of their time.
+    A request names a model or one of its `aliases`, or else gets the `default`. The `cutoff` is the latest point
+    with a finite `y`; later points only supply future covariates. A covariate is missing unless it has values from
+    the cutoff through the horizon. Points get `at`, their hours after the cutoff, in place of their time.
     """
     values = ", ".join(f"p.`{name}` AS `{name}`" for name in requests.schema["points"].dataType.elementType.names[1:])
     timed = F.expr(f"transform(points, p -> struct(((p.ds - cutoff) DIV INTERVAL 1 SECOND) / 3600 AS at, {values}))")
@@ -50,9 +51,10 @@ def route_requests(requests: DataFrame, models: Mapping[str, Forecaster], defaul
         .withColumnRenamed("model", "requested_model")
         .drop("known")
     )
-    asked = F.coalesce("requested_model", F.lit(default))
-    error = F.coalesce("error", F.when(~asked.isin(*models), UNKNOWN_MODEL), F.when(F.isnull("cutoff"), NO_VALUE))
-    chosen = F.when(F.col("history_hours") < HOURS_PER_DAY, LAST_VALUE).otherwise(asked)
+    names = {name: name for name in models} | dict(aliases)
+    served = F.create_map(*(F.lit(name) for pair in names.items() for name in pair))
+    chosen = served[F.coalesce("requested_model", F.lit(default))]
+    error = F.coalesce("error", F.when(chosen.isNull(), UNKNOWN_MODEL), F.when(F.isnull("cutoff"), NO_VALUE))
     answer = {"model": F.when(error.isNull(), chosen), "h": F.when(error.isNull(), F.col("h"))}
     routed = described.withColumns({"error": error, **answer})
     missing = (F.when(F.col("model") == name, _missing_covariates(model)) for name, model in models.items())
@@ -60,15 +62,12 @@ def route_requests(requests: DataFrame, models: Mapping[str, Forecaster], defaul
 
 
 def ways_of_answering(models: Mapping[str, Forecaster]) -> dict[str, Predictor]:
-    """Every way in which a request can be answered. Each has errors of its own, and so its own intervals."""
-    ways = {LAST_VALUE: lambda batch: last_value(batch.last(), batch.shape.horizon)}
-    for name, model in models.items():
-        ways[name] = model.predict
-        if model.weather:
-            # On an infinite scale every value is as usual.
-            blind = replace(model, scales={**model.scales, **dict.fromkeys(model.weather, Scale(0.0, math.inf))})
-            ways[name + _WITHOUT_WEATHER] = blind.predict
-    return ways
+    """Each model with each kind of lacking input. Every way has errors, and so intervals, of its own."""
+    return {
+        name + weather + history: partial(_predict_from_less, model, bool(weather), bool(history))
+        for name, model in models.items()
+        for weather, history in product(["", _NO_WEATHER] if model.scales.weather else [""], ["", _NO_CYCLE])
+    }
 
 
 def predict_requests(routed: DataFrame, models: Mapping[str, Forecaster]) -> DataFrame:
@@ -79,8 +78,6 @@ def predict_requests(routed: DataFrame, models: Mapping[str, Forecaster]) -> Dat
         for batch in batches:
             refused = batch.filter(batch["model"].is_null())
             yield _with_yhat(refused, [None] * len(refused))
-            short = batch.filter(pc.equal(batch["model"], LAST_VALUE))
-            yield _with_yhat(short, _last_values(short))
             for name, model in models.items():
                 own = batch.filter(pc.equal(batch["model"], name))
                 for start in range(0, len(own), WINDOWS_PER_BATCH):
@@ -92,15 +89,18 @@ def predict_requests(routed: DataFrame, models: Mapping[str, Forecaster]) -> Dat
 
 
 def with_bounds(predicted: DataFrame, bands: DataFrame) -> DataFrame:
-    """Replace `yhat` by `forecast`, whose entries have `lower` and `upper` at the steps that `bands` covers.
+    """Replace `yhat` by `forecast`, whose entries also have `lower` and `upper`.
 
-    `bands` holds the `low` and `high` residual at every `step`, with the way of answering as `model`.
+    `bands` holds the `low` and `high` residual at every validated `step`, with the way of answering as `model`.
+    After the last such step its band widens with the square root of the step, as errors that add up do.
     """
     by_step = F.expr("sort_array(collect_list(struct(step, low, high))) AS band")
     per_way = checkpoint(bands.groupBy(F.col("model").alias("way")).agg(by_step))
-    way = F.expr(f"model || IF(size(missing_covariates) > 0, '{_WITHOUT_WEATHER}', '')")
-    bounds = "value + get(band, i).low AS lower, value + get(band, i).high AS upper"
-    entry = f"struct(string(cutoff + (i + 1) * INTERVAL 1 HOUR) AS ds, value AS yhat, {bounds})"
+    lacks = {"size(missing_covariates) > 0": _NO_WEATHER, f"history_hours < {HOURS_PER_DAY}": _NO_CYCLE}
+    way = F.concat("model", *(F.when(F.expr(test), label).otherwise("") for test, label in lacks.items()))
+    bound = "value + band[least(i, size(band) - 1)].{} * sqrt(greatest((i + 1) / size(band), 1))".format
+    hour = "string(cutoff + (i + 1) * INTERVAL 1 HOUR)"
+    entry = f"struct({hour} AS ds, value AS yhat, {bound('low')} AS lower, {bound('high')} AS upper)"
     return (
         attach(predicted.withColumn("way", way), per_way, ["way"])
         .selectExpr("*", f"transform(yhat, (value, i) -> {entry}) AS forecast")
@@ -117,46 +117,80 @@ def _missing_covariates(model: Forecaster) -> Column:
         hours = F.expr(f"{_points_with(name)}.at")
         return F.when((F.array_min(hours) <= 0) & (F.array_max(hours) >= F.col("h")), None).otherwise(name)
 
-    return F.array_compact(F.array(*map(unless_covered, model.weather)).cast("array<string>"))
+    return F.array_compact(F.array(*map(unless_covered, model.scales.weather)).cast("array<string>"))
 
 
-def _with_yhat(requests: pa.RecordBatch, forecasts: list[np.ndarray | None]) -> pa.RecordBatch:
-    return requests.drop_columns("points").append_column("yhat", pa.array(forecasts, pa.list_(pa.float64())))
+def _predict_from_less(model: Forecaster, no_weather: bool, no_history: bool, batch: WindowBatch) -> np.ndarray:
+    """The answer to requests made of these windows, with the usual weather or a single hour of history."""
+    windows = {name: batch.whole(name) for name in model.scales.columns}
+    for name, values in windows.items():
+        if no_weather and name != "y":
+            values[:] = model.scales.pooled[name].center
+        if no_history:
+            values[:, : batch.shape.encoder] = values[:, [batch.shape.encoder - 1]]
+    return model.predict(WindowBatch.of(batch.shape, batch.cutoff, windows))
 
 
-def _last_values(requests: pa.RecordBatch) -> list[np.ndarray]:
-    wanted = zip(requests["points"], requests["h"].to_pylist(), strict=True)
-    return [_sample(points.values, "y", np.zeros(max(hours, 0))) for points, hours in wanted]
+def _with_yhat(requests: pa.RecordBatch, forecasts: list[np.ndarray | None]) -> pa.RecordBatch:
+    return requests.drop_columns("points").append_column("yhat", pa.array(forecasts, pa.list_(pa.float64())))
 
 
 def _roll_forward(model: Forecaster, requests: pa.RecordBatch) -> list[np.ndarray]:
     """Forecast a horizon at a time, feeding each forecast back as history until every request has its `h`."""
-    shape, wanted = model.shape, requests["h"].to_numpy()
+    shape, wanted = model.shape, np.maximum(requests["h"].to_numpy(), 0).astype(np.int64)
     cutoffs = requests["cutoff"].to_numpy().astype("datetime64[h]").astype(int)
-    points, missing = [entry.values for entry in requests["points"]], requests["missing_covariates"].to_pylist()
-    steps = np.arange(1 - shape.encoder, shape.horizon + 1)
-
-    def windows_of(column: str, rows: np.ndarray, shift: int) -> np.ndarray:
-        usual = np.full(shape.length, model.scales[column].center)
-        return np.stack([usual if column in missing[i] else _sample(points[i], column, steps + shift) for i in rows])
+    curves = {name: _Curves.of(requests, name, model.scales.pooled[name].center) for name in model.scales.columns}
+    hours, steps = np.arange(1 - shape.encoder, shape.horizon + 1), np.arange(shape.horizon)
 
-    target = windows_of("y", np.arange(len(requests)), 0)
-    forecasts = [np.empty(max(hours, 0)) for hours in wanted]
+    target, ends = curves["y"].sample(np.arange(len(requests)), hours), np.cumsum(wanted)
+    forecasts = np.empty(ends[-1])
     for done in range(0, wanted.max(), shape.horizon):
         active = np.flatnonzero(wanted > done)
-        weather = {name: windows_of(name, active, done) for name in model.weather}
+        weather = {name: curves[name].sample(active, hours + done) for name in model.scales.weather}
         predicted = model.predict(WindowBatch.of(shape, cutoffs[active] + done, {"y": target[active], **weather}))
         target[active, shape.encoder :] = predicted
         target[active, : shape.encoder] = target[active, shape.horizon :]
-        for index, values in zip(active, predicted, strict=True):
-            forecasts[index][done : done + shape.horizon] = values[: wanted[index] - done]
-    return forecasts
-
-
-def _sample(points: pa.StructArray, column: str, hours: np.ndarray) -> np.ndarray:
-    """A request's values at the given hours: linear between its points, and repeating its first day before."""
-    at, values = (points.field(name).to_numpy(zero_copy_only=False)[::-1] for name in ("at", column))
-    known = np.isfinite(values)
-    at, last_listed = np.unique(at[known], return_index=True)
-    days_early = np.ceil(np.maximum(at[0] - hours, 0) / HOURS_PER_DAY)
-    return np.interp(hours + HOURS_PER_DAY * days_early, at, values[known][last_listed])
+        is_wanted = done + steps < wanted[active, None]
+        forecasts[((ends - wanted)[active, None] + done + steps)[is_wanted]] = predicted[is_wanted]
+    return np.split(forecasts, ends[:-1])
+
+
+@dataclass(frozen=True)
+class _Curves:
+    """One column of several requests, laid end to end on one axis so that one call interpolates them all.
+
+    Attributes:
+        at: The known points' places on the axis, ascending.
+        values: Their values.
+        cutoff: Each request's cutoff on the axis.
+        first: Its first known point.
+        last: Its last one.
+    """
+
+    at: np.ndarray
+    values: np.ndarray
+    cutoff: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    @classmethod
+    def of(cls, requests: pa.RecordBatch, column: str, usual: float) -> _Curves:
+        """Of points at the same time the later listed counts. A missing column is `usual` throughout."""
+        points, numbers = requests["points"].flatten(), np.arange(len(requests))
+        rows = np.repeat(numbers, requests["points"].value_lengths().to_numpy())
+        at, values = (points.field(name).to_numpy(zero_copy_only=False) for name in ("at", column))
+        misses = np.array([column in names for names in requests["missing_covariates"].to_pylist()])
+        known = np.isfinite(values) & ~misses[rows]
+        rows, at = np.append(rows[known], numbers[misses]), np.append(at[known], np.zeros(misses.sum()))
+        values = np.append(values[known], np.full(misses.sum(), usual))
+
+        cutoff = numbers * np.ceil(2 * np.abs(at).max() + 1)
+        places, last_listed = np.unique((cutoff[rows] + at)[::-1], return_index=True)
+        ends = np.cumsum(np.bincount(rows[::-1][last_listed]))
+        return cls(places, values[::-1][last_listed], cutoff, places[np.append(0, ends[:-1])], places[ends - 1])
+
+    def sample(self, rows: np.ndarray, hours: np.ndarray) -> np.ndarray:
+        """Values as (request, hour after its cutoff): linear between points, and repeating the first day before."""
+        at, first = self.cutoff[rows, None] + hours, self.first[rows, None]
+        days_early = np.ceil(np.maximum(first - at, 0) / HOURS_PER_DAY)
+        return np.interp(np.minimum(at + HOURS_PER_DAY * days_early, self.last[rows, None]), self.at, self.values)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast.models import answers
-from hourcast.models.catalog import NEURAL_MODELS
 from hourcast.models.experiment import saved_models
 from hourcast.models.forecaster import segments_for
 from hourcast.models.passes import forecast_with_all
@@ -15,7 +13,9 @@ from hourcast.operators import requests
 from hourcast.operators.intervals import residual_bands
 from hourcast.operators.naive import next_steps
 from hourcast.operators.panel import weather_of
+from hourcast.operators.scoring import mae, rmse
 from hourcast.plans.datasets import panel_and_timeline
+from hourcast.plans.inputs import read_panel
 from hourcast.runtime import checkpoint, spread
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.tables import read_table
@@ -24,20 +24,23 @@ from hourcast.sources.workspace import Workspace
 # Clients have been told to send `horizon_hours`, although the service itself reads only `h`.
 ANY_HORIZON_FIELD = ("h", "horizon_hours")
 
-# Answers the requests that name no model.
-DEFAULT_MODEL = "nbeats"
+_RESPONSE = ("error", "requested_model", "model", "missing_covariates", "history_hours", "h", "forecast")
 
 
 def answer_forecast_requests(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer each request with a last-value forecast or an error, and store the responses as JSON lines."""
-    responses = requests.with_forecast(_last_value_answers(spark, tables, settings, ["h"]))
+    parsed = requests.parse_requests(_payloads(spark, tables, "api_payloads"), settings.horizon_hours)
+    # A large table's copies are dropped after answering, when the rows no longer carry the bodies.
+    responses = requests.with_forecast(requests.last_value_answers(parsed).distinct())
     table = Workspace.open(spark, settings).table("responses", file_format="json")
     return table.replace(responses.select("request_id", "error", "model", "h", "forecast"))
 
 
 def forecast_request_rows(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer requests as flat rows, honouring `horizon_hours` too, and quarantine those that get no answer."""
-    answered = checkpoint(_last_value_answers(spark, tables, settings, ANY_HORIZON_FIELD))
+    payloads = _payloads(spark, tables, "api_payloads")
+    parsed = requests.parse_requests(payloads, settings.horizon_hours, ANY_HORIZON_FIELD, echoes_horizon=False)
+    answered = checkpoint(requests.last_value_answers(parsed).distinct())
     unanswered = answered.where("error IS NOT NULL").selectExpr("request_id", "received_at", "error AS reason")
     Workspace.open(spark, settings).table("unanswered_requests").replace(unanswered)
     return next_steps(answered, "last_ds", "h").select("request_id", "step", "ds", "yhat")
@@ -46,32 +49,58 @@ def forecast_request_rows(spark: SparkSession, tables: str, settings: Settings =
 def answer_requests_with_model(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Answer each request with the saved model it names, with 90% intervals, and store the responses.
 
-    Served models that aren't saved yet are trained on the panel first. The intervals come from each model's
-    errors on the panel's validation windows, so they end with its horizon and assume a full history.
+    `settings.served_models` tells which model stands behind each name, and `model` reports the one used. Served
+    models that aren't saved yet are trained on the panel first. The intervals come from each model's errors on
+    the panel's validation windows.
     """
-    workspace = Workspace.open(spark, settings)
-    panel, timeline = panel_and_timeline(spark, tables, settings)
-    models = saved_models(workspace, panel, [*(settings.models or NEURAL_MODELS), DEFAULT_MODEL])
-    held_out = segments_for(models.values(), panel, timeline, timeline.val_cut)
-    validated = checkpoint(forecast_with_all(held_out, timeline.validation, answers.ways_of_answering(models)))
-    payloads = _payloads(spark, tables).distinct()
-    parsed = requests.parse_requests(payloads, settings.horizon_hours, ANY_HORIZON_FIELD, weather_of(panel))
-    predicted = answers.predict_requests(answers.route_requests(parsed, models, DEFAULT_MODEL), models)
-    responses = answers.with_bounds(predicted, residual_bands(validated)).select(
-        "request_id", "error", "requested_model", "model", "missing_covariates", "history_hours", "h", "forecast"
-    )
-    return workspace.table("model_responses", file_format="json").replace(responses)
+    responses = _model_responses(spark, tables, settings, _payloads(spark, tables, "api_payloads"))
+    table = Workspace.open(spark, settings).table("model_responses", file_format="json")
+    return table.replace(responses.select("request_id", *_RESPONSE))
+
 
+def replay_model_requests(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Answer recorded requests whose outcome is known, and score the answers and their intervals against the panel.
 
-def _last_value_answers(spark: SparkSession, tables: str, settings: Settings, fields: Sequence[str]) -> DataFrame:
-    """A large table's copies are dropped after answering, when the rows no longer carry the bodies."""
-    parsed = requests.parse_requests(_payloads(spark, tables), settings.horizon_hours, fields)
-    return requests.last_value_answers(parsed).distinct()
+    There is one row for each model, apart for requests with and without all its covariates and a full history.
+    """
+    responses = _model_responses(spark, tables, settings, _payloads(spark, tables, "model_requests", "unique_id"))
+    stored = Workspace.open(spark, settings).table("replayed_responses")
+    steps = stored.replace(responses.select("request_id", "unique_id", *_RESPONSE)).selectExpr(
+        "model",
+        "size(missing_covariates) = 0 AS all_covariates",
+        f"history_hours >= {settings.encoder_hours} AS full_history",
+        "unique_id",
+        "posexplode(forecast) AS (place, entry)",
+    )
+    timed = steps.selectExpr("*", "entry.*").withColumn("ds", F.col("ds").cast("timestamp_ntz"))
+    return (
+        timed.join(read_panel(spark, tables, settings).select("unique_id", "ds", "y"), ["unique_id", "ds"], "left")
+        .groupBy("model", "all_covariates", "full_history")
+        .agg(
+            F.expr("count_if(place = 0) AS n_requests"),
+            F.expr("count(y) AS n_pairs"),
+            mae(),
+            rmse(),
+            F.expr("avg(int(y BETWEEN lower AND upper)) AS coverage"),
+        )
+    )
 
 
-def _payloads(spark: SparkSession, tables: str) -> DataFrame:
-    payloads = read_table(spark, tables, "api_payloads").select("request_id", "received_at", "body")
+def _model_responses(spark: SparkSession, tables: str, settings: Settings, payloads: DataFrame) -> DataFrame:
+    panel, timeline = panel_and_timeline(spark, tables, settings)
+    aliases = settings.model_aliases
+    default = aliases.get(settings.default_model, settings.default_model)
+    models = saved_models(Workspace.open(spark, settings), panel, [*aliases.values(), *settings.models, default])
+    ways = {way: (timeline.validation, predict) for way, predict in answers.ways_of_answering(models).items()}
+    validated = checkpoint(forecast_with_all(segments_for(models.values(), panel, timeline, timeline.val_cut), ways))
+    parsed = requests.parse_requests(payloads.distinct(), settings.horizon_hours, ANY_HORIZON_FIELD, weather_of(panel))
+    predicted = answers.predict_requests(answers.route_requests(parsed, models, aliases, default), models)
+    return answers.with_bounds(predicted, residual_bands(validated))
+
+
+def _payloads(spark: SparkSession, tables: str, name: str, *further: str) -> DataFrame:
+    payloads = read_table(spark, tables, name).select("request_id", "received_at", "body", *further)
     return spread(payloads, "request_id", has_copies=True)
 
 
-JOBS = (answer_forecast_requests, forecast_request_rows, answer_requests_with_model)
+JOBS = (answer_forecast_requests, forecast_request_rows, answer_requests_with_model, replay_model_requests)

@@ -8,14 +8,15 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from hourcast.models.answers import LAST_VALUE, NO_VALUE, UNKNOWN_MODEL
+from hourcast.models.answers import NO_VALUE, UNKNOWN_MODEL
 from hourcast.operators.observations import WEATHER
-from hourcast.operators.requests import INVALID, MAX_HORIZON, SERIES_REQUIRED
+from hourcast.operators.requests import INVALID, SERIES_REQUIRED
 from hourcast.plans import serving
 from hourcast.settings import Settings
+from hourcast.streaming import service
 from tests.support import START, rows_of, weather_panel, write_panel, write_table
 
-POINTS = [{"ds": "2025-12-20T02:00:00", "y": 5.9}, {"ds": "2025-12-20T00:00:00", "y": 6.1}]
+POINTS = [{"ds": f"2025-12-20T0{at}:00:00", "y": y} for at, y in [(2, 5.9), (0, 6.1), (1, 6.0)]]
 CLIENT_SERIES = weather_panel({"client": range(230)}, seed=5).drop(columns="unique_id").astype({"ds": str})
 
 
@@ -25,7 +26,7 @@ def write_requests(folder: Path, documents) -> str:
 
 
 def test_responses_are_stored_as_json_lines(spark, settings, tmp_path):
-    documents = [{"h": 2, "series": POINTS}, {"series": []}, {"h": MAX_HORIZON + 1, "series": POINTS}]
+    documents = [{"h": 2, "series": POINTS}, {"series": []}, {"h": 2**31, "series": POINTS}]
     serving.answer_forecast_requests(spark, write_requests(tmp_path, documents), settings)
     stored = Path(settings.data_dir, "tables", "responses", "data").rglob("part-*.json")
     responses = [json.loads(line) for path in stored for line in path.read_text().splitlines()]
@@ -37,6 +38,33 @@ def test_responses_are_stored_as_json_lines(spark, settings, tmp_path):
     }
 
 
+def test_a_horizon_of_over_a_million_hours_is_answered_in_full(spark, tmp_path):
+    tables = write_requests(tmp_path, [{"h": 1_000_001, "series": POINTS}])
+    assert rows_of(serving.answer_forecast_requests(spark, tables).selectExpr("size(forecast) AS n")) == [(1_000_001,)]
+    streamed = service.stream_forecast_responses(spark, tables)
+    assert streamed.selectExpr("json_array_length(get_json_object(response, '$.forecast'))").first()[0] == 1_000_001
+    steps = serving.forecast_request_rows(spark, tables).selectExpr("step", "spark_partition_id() AS task")
+    n_steps, last, n_tasks = steps.selectExpr("count(DISTINCT step)", "max(step)", "count(DISTINCT task)").first()
+    assert n_steps == last == 1_000_001 and n_tasks > 1
+
+
+def test_a_missing_series_is_named_before_a_horizon_that_does_not_fit(spark, settings, workspace, tmp_path):
+    tables = write_requests(tmp_path, [{"h": 3_000_000_000, "series": []}, {"h": -3_000_000_000, "series": POINTS}])
+    errors = rows_of(serving.answer_forecast_requests(spark, tables), "request_id", "error")
+    assert errors == [(0, SERIES_REQUIRED), (1, INVALID)]
+    assert serving.forecast_request_rows(spark, tables, settings).isEmpty()
+    assert rows_of(workspace.table("unanswered_requests").read(), "request_id", "reason") == [(0, SERIES_REQUIRED)]
+
+
+def test_no_text_after_the_object_passes_for_the_end_of_the_request(spark, tmp_path):
+    # Made-up attempts to close the envelope in which the parser reads a body.
+    good = json.dumps({"series": POINTS})
+    endings = ['], "closed": true} junk', "]} junk", ',{"model": "x"}]} junk', f'], "bodies": [{{}}, {good}']
+    rows = [{"request_id": n, "received_at": START, "body": good + ending} for n, ending in enumerate(endings)]
+    responses = serving.answer_forecast_requests(spark, write_table(tmp_path, "api_payloads", rows))
+    assert rows_of(responses, "error") == [(INVALID,)] * len(endings)
+
+
 def test_unanswered_requests_are_quarantined(spark, settings, workspace, tmp_path):
     documents = [{"horizon_hours": 3, "series": POINTS}, {"horizon_hours": "3", "series": POINTS}, {}]
     assert serving.forecast_request_rows(spark, write_requests(tmp_path, documents), settings).count() == 3
@@ -51,6 +79,7 @@ def answers(spark, tmp_path_factory):
     ahead = CLIENT_SERIES[168:192].drop(columns="y").to_dict("records")
     cases = {
         "with_covariates": {"model": "covariate", "series": week + ahead},
+        "future_apart": {"model": "tft", "series": week, "future": [{"ds": "soon", "u": 1}, *ahead[::-1]]},
         "without_covariates": {"model": "covariate", "series": week},
         "plain": {"model": "basis", "series": week},
         "long_and_unsorted": {"model": "basis", "horizon_hours": 60, "series": week[::-1]},
@@ -58,13 +87,13 @@ def answers(spark, tmp_path_factory):
         "no_horizon": {"model": "basis", "h": 0, "series": week},
         "no_model": {"series": week},
         "unknown": {"model": "psychic", "series": week},
-        "short": {"model": "basis", "series": POINTS},
+        "short": {"model": "tft", "series": POINTS},
         "no_value": {"model": "basis", "series": ahead},
         "invalid": {"model": "basis", "series": [{"y": 1}]},
     }
     folder = tmp_path_factory.mktemp("served")
     write_panel(folder, weather_panel({name: range(900) for name in "abcd"}))
-    settings = Settings(models=("covariate", "basis"), epochs=1)
+    settings = Settings(served_models=("tft=covariate", "nbeats=basis"), default_model="nbeats", epochs=1)
     responses = serving.answer_requests_with_model(spark, write_requests(folder, cases.values()), settings)
     return dict(zip(cases, responses.orderBy("request_id").collect(), strict=True))
 
@@ -80,11 +109,12 @@ def test_answers_follow_the_series_and_covariates_improve_them(answers):
         assert error_of(answers[case]) < 0.5 * naive_error, case
 
 
-def test_intervals_cover_the_models_horizon_and_most_actual_values(answers):
+def test_intervals_cover_every_step_and_most_actual_values(answers):
     plain, long = answers["plain"].forecast, answers["long_and_unsorted"].forecast
     assert [entry.ds for entry in long] == list(CLIENT_SERIES.ds[168:228])
     assert [entry.yhat for entry in long[:24]] == pytest.approx([entry.yhat for entry in plain], abs=1e-4)
-    assert {(entry.lower, entry.upper) for entry in long[24:]} == {(None, None)}
+    widths = [entry.upper - entry.lower for entry in long]
+    assert min(widths) > 0 and widths[23:] == sorted(widths[23:])
     assert sum(entry.lower < y < entry.upper for entry, y in zip(plain, CLIENT_SERIES.y[168:192], strict=True)) >= 18
     assert answers["no_horizon"].forecast == []
 
@@ -97,11 +127,25 @@ def test_missing_covariates_are_named_and_widen_the_intervals(answers):
         assert narrow.upper - narrow.lower < wide.upper - wide.lower
 
 
-def test_less_than_a_day_of_history_is_answered_by_its_last_value(answers):
-    short = answers["short"]
-    assert (short.requested_model, short.model, short.history_hours) == ("basis", LAST_VALUE, 3)
-    assert [entry.yhat for entry in short.forecast] == [5.9] * 24
-    assert short.forecast[11].lower < short.forecast[0].lower < 5.9 < short.forecast[0].upper < short.forecast[11].upper
+def test_a_served_name_gets_the_model_behind_it_which_is_reported(answers):
+    assert (answers["future_apart"].requested_model, answers["future_apart"].model) == ("tft", "covariate")
+    assert error_of(answers["future_apart"]) == pytest.approx(error_of(answers["with_covariates"]), abs=1e-4)
+    assert (answers["no_model"].requested_model, answers["no_model"].model) == (None, "basis")
+
+
+def test_three_points_of_history_are_answered_by_the_named_model_with_wide_intervals(answers):
+    short, week = answers["short"], answers["without_covariates"].forecast[11]
+    assert (short.model, short.history_hours, len(short.forecast)) == ("covariate", 3, 24)
+    assert all(entry.lower < entry.yhat < entry.upper and abs(entry.yhat - 6) < 1 for entry in short.forecast)
+    assert len({entry.yhat for entry in short.forecast}) == 24
+    assert short.forecast[11].upper - short.forecast[11].lower > 2 * (week.upper - week.lower)
+
+
+def test_replayed_requests_are_scored_against_the_panel(spark, sample_tables):
+    scores = serving.replay_model_requests(spark, sample_tables, Settings(epochs=1))
+    overall = (f"sum({name} * n_pairs) / sum(n_pairs)" for name in ("mae", "coverage"))
+    mae, coverage = scores.selectExpr(*overall).first()
+    assert 0 < mae < 2 and 0.75 < coverage < 0.99
 
 
 def test_requests_that_no_model_can_answer_get_only_an_error(answers):
