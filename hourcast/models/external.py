@@ -1,9 +1,8 @@
 """Models trained with other tools and exported to ONNX. Needs the `onnx` extra on all executors.
 
-The model takes `history`, the target as (window, encoder hours), and, if it has such an input, `covariates`
-as (window, encoder and horizon hours, covariate), both in the panel's units and as 32-bit floats. Its first
-output is the forecast as (window, horizon hours). The metadata entry `covariates` may list the columns that
-it expects; by default they are the panel's weather columns and then the calendar ones.
+All tensors are 32-bit floats in the panel's units, with the hours oldest first. For a model with k covariates,
+the input `encoder` is (window, history hour, k + 1): the covariates, then the target. The input `decoder`, which
+a model without covariates lacks, is (window, horizon hour, k). The first output is (window, horizon hour).
 """
 
 from __future__ import annotations
@@ -36,19 +35,23 @@ class OnnxForecaster:
     covariates: tuple[str, ...]
 
     @classmethod
-    def open(cls, path: str, shape: WindowShape, weather: Sequence[str]) -> OnnxForecaster:
-        """Find out what the model takes, and fail early if that isn't a window of this shape."""
+    def open(cls, path: str, shape: WindowShape, covariates: Sequence[str] | None = None) -> OnnxForecaster:
+        """Load the model, and fail early if it is damaged or takes no window of this shape.
+
+        `covariates` are the columns that it expects, in its order; by default its metadata entry of that name.
+        """
         if not files.exists(path):
             raise MissingInputError(f"No model is saved at {path}")
         digest = hashlib.sha256(files.read_bytes(path)).hexdigest()
         session = _session(path, digest)
-        declared = {entry.name: entry.shape[1:] for entry in session.get_inputs()}
-        listed = split_list(session.get_modelmeta().custom_metadata_map.get("covariates", ""))
-        covariates = (listed or [*weather, *CALENDAR]) if "covariates" in declared else []
-        offered = {"history": [shape.encoder], "covariates": [shape.length, len(covariates)]}
-        for name, sizes in declared.items():
-            if name not in offered or not _accepts(sizes, offered[name]):
-                raise SchemaError(f"The model at {path} takes {name} {sizes} per window; on offer are {offered}")
+        if covariates is None:
+            covariates = split_list(session.get_modelmeta().custom_metadata_map.get("covariates", ""))
+        offered = {"encoder": [shape.encoder, len(covariates) + 1], "decoder": [shape.horizon, len(covariates)]}
+        for entry in session.get_inputs():
+            if not _accepts(entry.shape[1:], offered.get(entry.name, ())):
+                raise SchemaError(f"The model takes {entry.name} {entry.shape[1:]} per window; on offer are {offered}")
+        if not _accepts(given := session.get_outputs()[0].shape[1:], [shape.horizon]):
+            raise SchemaError(f"The model gives {given} values per window, not {shape.horizon}")
         return cls(path, digest, tuple(covariates))
 
     @property
@@ -57,11 +60,10 @@ class OnnxForecaster:
         return ["y", *(name for name in self.covariates if name not in CALENDAR)]
 
     def predict(self, batch: WindowBatch) -> np.ndarray:
-        inputs = {"history": batch.past()}
-        if self.covariates:
-            inputs["covariates"] = np.stack([batch.whole(name) for name in self.covariates], axis=2)
-        outputs = _session(self.path, self.digest).run(None, {k: v.astype(np.float32) for k, v in inputs.items()})
-        return outputs[0].reshape(len(batch), batch.shape.horizon)
+        session = _session(self.path, self.digest)
+        columns = {"encoder": map(batch.past, (*self.covariates, "y")), "decoder": map(batch.future, self.covariates)}
+        inputs = {entry.name: np.stack([*columns[entry.name]], 2, dtype=np.float32) for entry in session.get_inputs()}
+        return session.run(None, inputs)[0]
 
 
 def _accepts(declared: Sequence[int | str | None], offered: Sequence[int]) -> bool:
@@ -69,11 +71,15 @@ def _accepts(declared: Sequence[int | str | None], offered: Sequence[int]) -> bo
     return len(declared) == len(offered) and all(a == b for a, b in sizes if isinstance(a, int))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=16)
 def _session(path: str, digest: str) -> InferenceSession:
     """The loaded model; `digest` keeps a worker from reusing an older file of the same path."""
     import onnxruntime
+    from onnxruntime.capi.onnxruntime_pybind11_state import Fail, InvalidArgument, InvalidGraph, InvalidProtobuf
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    return onnxruntime.InferenceSession(files.read_bytes(path), options, providers=["CPUExecutionProvider"])
+    try:
+        return onnxruntime.InferenceSession(files.read_bytes(path), options, providers=["CPUExecutionProvider"])
+    except (Fail, InvalidArgument, InvalidGraph, InvalidProtobuf) as error:
+        raise SchemaError(f"The file is no valid ONNX model: {error}") from error
