@@ -22,21 +22,51 @@ WINDOWS_PER_BATCH = 1024
 # Bounds a task's per-hour arrays, whatever the size of the batches that Spark hands over.
 SEGMENTS_AT_ONCE = 128
 
-# Covariates far outside the training range, such as a month never seen, are limited to this many deviations.
-COVARIATE_LIMIT = 5.0
-
 _EPOCH_WEEKDAY = 3
 
 
+@dataclass(frozen=True)
+class Scales:
+    """How a model's inputs are standardised.
+
+    Attributes:
+        pooled: The scale of each column that the model sees, over all series. That of `y` is a typical series'.
+        series: The path of a table with each series' own centre and scale of `y`, which go before the typical ones.
+    """
+
+    pooled: Mapping[str, Scale]
+    series: str | None = None
+
+    @property
+    def weather(self) -> list[str]:
+        return [name for name in self.pooled if name != "y" and name not in CALENDAR]
+
+    @property
+    def calendar(self) -> list[str]:
+        return [name for name in self.pooled if name in CALENDAR]
+
+    @property
+    def columns(self) -> list[str]:
+        """The panel columns that the model reads."""
+        return ["y", *self.weather]
+
+    @property
+    def label(self) -> str:
+        """The column in which segments carry their series' entry of that table."""
+        return f"scale_{(self.series or '').rpartition('/')[2]}"
+
+
 class _Hours(dict):
     """The hours of many segments end to end, by column. Calendar columns are computed on first use.
 
     An hour lies in many windows, so whatever can be worked out per hour is done once and kept in `derived`.
+    `series_scales` has, under each label, the centre and scale of every hour's series, or NaN.
     """
 
-    def __init__(self, columns: Arrays, epoch_hours: np.ndarray) -> None:
+    def __init__(self, columns: Arrays, epoch_hours: np.ndarray, series_scales: Mapping[str, Scale]) -> None:
         super().__init__(columns)
         self.epoch_hours = epoch_hours
+        self.series_scales = series_scales
         self.derived: dict[tuple, np.ndarray] = {}
 
     def __missing__(self, name: str) -> np.ndarray:
@@ -68,7 +98,7 @@ class WindowBatch:
     def of(cls, shape: WindowShape, cutoffs: np.ndarray, windows: Arrays) -> WindowBatch:
         """A batch from whole windows, given per column as (window, hour), with cutoffs in epoch hours."""
         epoch_hours = cutoffs[:, None] + np.arange(1 - shape.encoder, shape.horizon + 1)
-        hours = _Hours({name: values.ravel() for name, values in windows.items()}, epoch_hours.ravel())
+        hours = _Hours({name: values.ravel() for name, values in windows.items()}, epoch_hours.ravel(), {})
         return cls(shape, hours, np.arange(len(cutoffs)) * shape.length + shape.encoder - 1)
 
     def __len__(self) -> int:
@@ -101,72 +131,78 @@ class WindowBatch:
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a model may see of a batch: the columns it has scales for, standardised, without the future `y`."""
+    """A batch as a model sees it: the columns that it has scales for, standardised, the target for each series."""
 
     batch: WindowBatch
-    scales: Mapping[str, Scale]
-
-    @property
-    def weather(self) -> list[str]:
-        return [name for name in self.scales if name != "y" and name not in CALENDAR]
-
-    @property
-    def calendar(self) -> list[str]:
-        return [name for name in self.scales if name in CALENDAR]
+    scales: Scales
 
     def history(self) -> np.ndarray:
         """The target through the cutoff."""
         return self.batch.between(self._once(self._hourly_target), 1 - self.batch.shape.encoder, 0)
 
-    def covariates(self) -> np.ndarray:
-        """Weather, then calendar, over past and future hours, as (window, covariate, hour)."""
-        shape = self.batch.shape
-        return self.batch.between(self._once(self._hourly_covariates), 1 - shape.encoder, shape.horizon)
+    def outcome(self) -> np.ndarray:
+        """The target after the cutoff, which only training may look at."""
+        return self.batch.between(self._once(self._hourly_target), 1, self.batch.shape.horizon)
+
+    def target_scale(self) -> Scale:
+        """The centre and scale of each window's target, both as (window, 1)."""
+        return Scale(*self._once(self._hourly_scale)[:, self.batch.now, None])
+
+    def in_units(self, forecast: np.ndarray) -> np.ndarray:
+        """A standardised forecast in the unit of each window's series."""
+        center, scale = self.target_scale()
+        return forecast * scale + center
 
     def anomalies(self) -> np.ndarray:
-        """As `covariates` from the cutoff on, with the weather less its mean at that hour on the days before."""
+        """Weather, less its mean at that hour on the days before, then calendar, from the cutoff on.
+
+        The result is (window, covariate, hour).
+        """
         return self.batch.between(self._once(self._hourly_anomalies), 0, self.batch.shape.horizon)
 
     def _once(self, compute: Callable[[], np.ndarray]) -> np.ndarray:
-        derived, key = self.batch.hours.derived, (compute.__name__, *self.scales.items())
+        derived, key = self.batch.hours.derived, (compute.__name__, self.scales.series, *self.scales.pooled.items())
         if key not in derived:
             derived[key] = compute()
         return derived[key]
 
+    def _hourly_scale(self) -> np.ndarray:
+        hours, typical = self.batch.hours, np.array(self.scales.pooled["y"])[:, None]
+        own = np.array(hours.series_scales.get(self.scales.label, np.nan))
+        return np.broadcast_to(np.where(np.isnan(own), typical, own), (2, len(hours.epoch_hours)))
+
     def _hourly_target(self) -> np.ndarray:
-        return standardized(self.batch.hours["y"], self.scales["y"])
+        return _standardized(self.batch.hours["y"], Scale(*self._once(self._hourly_scale)))
 
     def _hourly_covariates(self) -> np.ndarray:
-        hours, names = self.batch.hours, self.weather + self.calendar
+        hours, names = self.batch.hours, self.scales.weather + self.scales.calendar
         values = np.empty((len(names), len(hours.epoch_hours)), np.float32)
         for row, name in enumerate(names):
-            values[row] = standardized(hours[name], self.scales[name]).clip(-COVARIATE_LIMIT, COVARIATE_LIMIT)
+            values[row] = _standardized(hours[name], self.scales.pooled[name])
         return values
 
     def _hourly_anomalies(self) -> np.ndarray:
         values, lags = self._hourly_covariates(), range(HOURS_PER_DAY, self.batch.shape.encoder, HOURS_PER_DAY)
-        weather = values[: len(self.weather)]
+        weather = values[: len(self.scales.weather)]
         shares = weather / max(len(lags), 1)
         for lag in lags:
             weather[:, lag:] -= shares[:, :-lag]
         return values
 
 
-def standardized(values: np.ndarray, scale: Scale) -> np.ndarray:
-    return ((values - scale.center) / scale.scale).astype(np.float32, copy=False)
+def calendar_scales() -> dict[str, Scale]:
+    """The calendar covariates' scales over a whole year, so that a month that training never saw is no outlier."""
+    year = _Hours({}, np.arange(365 * HOURS_PER_DAY), {})
+    return {name: Scale(float(year[name].mean()), float(year[name].std())) for name in CALENDAR}
 
 
 def iter_windows(
-    segment_batches: Iterable[pa.RecordBatch],
-    shape: WindowShape,
-    cutoffs: range,
-    size: int = WINDOWS_PER_BATCH,
-    shuffle: np.random.Generator | None = None,
+    segment_batches: Iterable[pa.RecordBatch], shape: WindowShape, cutoffs: range, size: int = WINDOWS_PER_BATCH
 ) -> Iterator[WindowBatch]:
     """All windows of the segments that have one of the `cutoffs`, `size` at a time."""
     slices = (b.slice(i, SEGMENTS_AT_ONCE) for b in segment_batches for i in range(0, len(b), SEGMENTS_AT_ONCE))
     for segments in slices:
-        columns = [name for name in segments.schema.names if name not in ("unique_id", "start")]
+        columns = [field.name for field in segments.schema if pa.types.is_list(field.type)]
         lengths = segments[columns[0]].value_lengths().to_numpy()
         segment = np.repeat(np.arange(len(lengths)), lengths)
         place = np.arange(len(segment)) - (np.cumsum(lengths) - lengths)[segment]
@@ -174,9 +210,20 @@ def iter_windows(
         fits = (place >= shape.encoder - 1) & (place + shape.horizon < lengths[segment])
         wanted = (at >= cutoffs.start) & (at < cutoffs.stop) & ((at - cutoffs.start) % cutoffs.step == 0)
         found = np.flatnonzero(fits & wanted)
-        if shuffle is not None:
-            shuffle.shuffle(found)
-        hours = _Hours({c: segments[c].flatten().to_numpy(zero_copy_only=False) for c in columns}, at)
+        scales = {
+            field.name: Scale(*(_values(part)[segment] for part in segments[field.name].flatten()))
+            for field in segments.schema
+            if pa.types.is_struct(field.type)
+        }
+        hours = _Hours({name: _values(segments[name].flatten()) for name in columns}, at, scales)
         for begin in range(0, len(found), size):
             now = found[begin : begin + size]
             yield WindowBatch(shape, hours, now, segments["unique_id"].take(segment[now]))
+
+
+def _values(array: pa.Array) -> np.ndarray:
+    return array.to_numpy(zero_copy_only=False)
+
+
+def _standardized(values: np.ndarray, scale: Scale) -> np.ndarray:
+    return ((values - scale.center) / scale.scale).astype(np.float32, copy=False)

@@ -3,34 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from hourcast.errors import SettingsError
-from hourcast.models import networks
-from hourcast.models.family import Family
-from hourcast.models.features import basis_summary, profile_summary, recurrent_summary
-from hourcast.models.linear import LinearFamily
-from hourcast.models.neural import NeuralFamily
-
-COVARIATE = LinearFamily("covariate", profile_summary, sees_weather=True, sees_calendar=True)
-COVARIATE_CV = LinearFamily("covariate_cv", profile_summary, sees_weather=True, sees_calendar=True)
-CALENDAR_ONLY = LinearFamily("calendar", profile_summary, sees_calendar=True)
-UNIVARIATE = LinearFamily("univariate", profile_summary)
-BASIS = LinearFamily("basis", basis_summary)
-RECURRENT = LinearFamily("recurrent", recurrent_summary)
-
-LINEAR = (COVARIATE, BASIS, COVARIATE_CV, RECURRENT, CALENDAR_ONLY, UNIVARIATE)
-NEURAL = (
-    NeuralFamily("tft", networks.fusion_transformer, sees_weather=True, sees_calendar=True),
-    NeuralFamily("nbeats", networks.basis_expansion),
-    NeuralFamily("timexer", networks.exogenous_transformer, sees_weather=True, sees_calendar=True),
-    NeuralFamily("xlstmtime", networks.extended_lstm),
-)
-
-FAMILIES: dict[str, Family] = {family.name: family for family in (*LINEAR, *NEURAL)}
+from hourcast.models.batches import Scales
+from hourcast.models.features import Summarizer, basis_summary, profile_summary, recurrent_summary
+
+
+@dataclass(frozen=True)
+class Family:
+    """A kind of global forecaster, which corrects the anchor of a history summary by a weighted sum of features."""
+
+    name: str
+    summarize: Summarizer
+    sees_weather: bool = False
+    sees_calendar: bool = False
+
+    def sees(self, scales: Scales) -> Scales:
+        """The scales of only the columns that it takes."""
+        names = ["y", *scales.weather * self.sees_weather, *scales.calendar * self.sees_calendar]
+        return replace(scales, pooled={name: scales.pooled[name] for name in names})
+
+
+COVARIATE = Family("covariate", profile_summary, sees_weather=True, sees_calendar=True)
+COVARIATE_CV = replace(COVARIATE, name="covariate_cv")
+CALENDAR_ONLY = Family("calendar", profile_summary, sees_calendar=True)
+UNIVARIATE = Family("univariate", profile_summary)
+BASIS = Family("basis", basis_summary)
+RECURRENT = Family("recurrent", recurrent_summary)
+
+FAMILIES = {family.name: family for family in (COVARIATE, BASIS, COVARIATE_CV, RECURRENT, CALENDAR_ONLY, UNIVARIATE)}
 
 # What `train` fits unless told otherwise, in the order of the reports.
 DEFAULT_MODELS = ("covariate", "basis", "covariate_cv", "recurrent")
-NEURAL_MODELS = tuple(family.name for family in NEURAL)
 
 
 def choose_families(names: Sequence[str]) -> list[Family]:

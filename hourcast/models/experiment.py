@@ -2,57 +2,58 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.errors import TrainingError
-from hourcast.models import catalog, trainer
+from hourcast.functions.text import file_stem
+from hourcast.models import catalog, linear, trainer
 from hourcast.models.batches import Arrays, WindowBatch
-from hourcast.models.family import Family, TrainingData
-from hourcast.models.forecaster import Forecaster, ModelRegistry
-from hourcast.models.passes import WINDOW_ERRORS, map_windows, per_step, window_errors
+from hourcast.models.catalog import COVARIATE, COVARIATE_CV, Family
+from hourcast.models.forecaster import Forecaster, ModelRegistry, with_scales_of
+from hourcast.models.passes import WINDOW_ERRORS, Work, map_windows_by_model, per_step, window_errors
+from hourcast.models.trainer import Training
+from hourcast.models.training_data import TrainingData
 from hourcast.operators import runs
 from hourcast.operators.panel import as_panel
 from hourcast.operators.segments import Segments
-from hourcast.operators.splits import Timeline, require_windows, series_spans
+from hourcast.operators.splits import Timeline
 from hourcast.runtime import checkpoint
 from hourcast.settings import Settings
-from hourcast.sources.run_log import Run, RunLog, new_run_id, now
+from hourcast.sources import folders, plots
+from hourcast.sources.run_log import Run, RunLog
 from hourcast.sources.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 
 def train(workspace: Workspace, panel: DataFrame, families: Sequence[Family], skip_finished: bool = False) -> list[Run]:
-    """Train the families side by side on one cached copy of the panel's segments, and log a run for each.
+    """Train and test the families together, in shared passes over one cached copy of the panel's segments.
 
-    A model that fails is logged as such and doesn't stop the others; its error is raised once all have ended.
-    With `skip_finished`, a model whose latest finished run had the same data and settings is left out.
+    Each gets a run, which is logged as running before any fitting and again when it ends, so a killed job leaves
+    a trace. A model that fails doesn't stop the others; its error is raised once all have ended. With
+    `skip_finished`, a model whose latest finished run had the same data and settings is left out.
     """
-    settings, log = workspace.settings, RunLog(workspace)
-    data = _training_data(as_panel(panel), settings, families)
-    experiment_id = log.open_experiment(settings.experiment)
-    logged = []
-    with data.segments.cached(), ThreadPoolExecutor(len(families)) as pool:
-        params = _run_params(settings, trainer.fingerprint(data, settings))
+    settings, log, panel = workspace.settings, RunLog(workspace), as_panel(panel)
+    timeline = Timeline.with_windows(panel, settings.shape)
+    data = TrainingData.of(panel, timeline, timeline.val_cut, families, workspace.models)
+    with data.segments.cached():
+        params = run_params(settings) | {"inputs": trainer.fingerprint(data)}
         done = _finished_models(log, settings.experiment, params) if skip_finished else set()
-
-        @inheritable_thread_target(workspace.spark)
-        def attempt(family: Family) -> Run:
-            return _attempt(workspace, family, data, experiment_id, params | {"model": family.name})
-
-        for run in pool.map(attempt, [family for family in families if family.name not in done]):
-            log.add(run)
-            logged.append(run)
-    if failures := [f"{run.params['model']}: {run.params['error']}" for run in logged if run.status == runs.FAILED]:
+        families = [family for family in families if family.name not in done]
+        if not families:
+            return []
+        started = log.start(settings.experiment, [params | {"model": family.name} for family in families])
+        try:
+            ended = _fit_and_test(workspace, data, dict(zip(families, started, strict=True)))
+        except Exception as error:
+            log.add([run.failed(str(error)) for run in started])
+            raise
+    log.add(ended)
+    if failures := [f"{run.params['model']}: {run.params['error']}" for run in ended if run.status == runs.FAILED]:
         raise TrainingError(f"Training failed for {'; '.join(failures)}")
-    return logged
+    return ended
 
 
 def saved_models(workspace: Workspace, panel: DataFrame, names: Sequence[str]) -> dict[str, Forecaster]:
@@ -63,62 +64,74 @@ def saved_models(workspace: Workspace, panel: DataFrame, names: Sequence[str]) -
     return {name: registry.load(name) for name in names}
 
 
-def _training_data(panel: DataFrame, settings: Settings, families: Sequence[Family]) -> TrainingData:
-    timeline = Timeline.of(panel, settings.shape)
-    require_windows(series_spans(panel), timeline)
-    return TrainingData.of(panel, timeline, timeline.val_cut, *families)
-
-
-def _attempt(
-    workspace: Workspace, family: Family, data: TrainingData, experiment_id: int, params: dict[str, str]
-) -> Run:
-    """One model's run: finished with its metrics, or failed with its `error` among the params."""
-    started = now()
-    try:
-        metrics = _fit_and_test(workspace, family, data, params["inputs"])
-    except Exception as error:
-        logger.exception("Training %s failed", family.name)
-        return Run(new_run_id(), experiment_id, runs.FAILED, started, now(), params | {"error": str(error)}, {})
-    return Run(new_run_id(), experiment_id, runs.FINISHED, started, now(), params, metrics)
-
-
-def _fit_and_test(workspace: Workspace, family: Family, data: TrainingData, inputs: str) -> dict[str, float]:
-    """Fit and save one model, then test the saved copy and store its last window of each series."""
-    timeline, registry = data.timeline, ModelRegistry(workspace.models)
-    metrics = {"panel_rows": timeline.n_rows}
-    if family is catalog.COVARIATE_CV:
-        model = Forecaster.fit(family, replace(data, cutoffs=timeline.ending_by(timeline.test_cut)))
-        cutoffs = timeline.test[:: timeline.shape.horizon]
-    else:
-        training = trainer.train(family, data, inputs, workspace.models, workspace.settings)
-        model, cutoffs = training.best_model(), timeline.test
-        metrics["val_loss"] = training.epochs[-1].val_loss
-    metrics["model_version"] = registry.save(family.name, model)
-    saved = registry.load(family.name, metrics["model_version"])
-    series = checkpoint(_test_per_series(saved, data.segments, cutoffs))
-    workspace.table(f"examples_{family.name}").replace(per_step(series.select("unique_id", "last_window.*")))
-    totals = series.selectExpr(
-        "count(*) AS n_series",
-        f"coalesce(sum(n_windows), 0) * {timeline.shape.horizon} AS n_points",
-        "sum(naive_mae) / sum(n_windows) AS naive_mae",
-        "sum(mae) / sum(n_windows) AS test_mae",
-        "sqrt(sum(mse) / sum(n_windows)) AS test_rmse",
-    )
-    metrics |= totals.first().asDict()
-    return {name: float(value) for name, value in metrics.items() if value is not None}
-
-
-def _test_per_series(model: Forecaster, segments: Segments, cutoffs: range) -> DataFrame:
-    """Per series: `n_windows` tested, the sums of their errors, and the `last_window` with its forecast."""
+def tested_cutoffs(model: Forecaster, timeline: Timeline) -> range:
+    """Every hour of the test period, or back-to-back horizons for the model that is cross-validated."""
+    return timeline.test[:: timeline.shape.horizon if model.family == COVARIATE_CV else 1]
 
-    def compute(batch: WindowBatch) -> Arrays:
-        forecast = model.predict(batch)
-        return window_errors(batch, forecast) | {"y": batch.future(), "yhat": forecast}
 
-    tested = segments.select(model.columns).since(cutoffs.start)
+def run_params(settings: Settings) -> dict[str, str]:
+    names = ("horizon_hours", "encoder_hours", "n_windows", "epochs")
+    stations = ",".join(map(str, settings.stations)) or "all"
+    return {"station_id": stations} | {name: str(getattr(settings, name)) for name in names}
+
+
+def _fit_and_test(workspace: Workspace, data: TrainingData, started: Mapping[Family, Run]) -> list[Run]:
+    """Fit and save the models, test the saved copies, store their examples, and return the ended runs."""
+    registry, max_epochs = ModelRegistry(workspace.models), workspace.settings.epochs
+    trainings = {
+        family: Training.open(family, run.params["inputs"], workspace.models, max_epochs)
+        for family, run in started.items()
+        if family != COVARIATE_CV
+    }
+    fitted = _fit(data, list(trainings.values()), COVARIATE_CV in started, max_epochs)
+    versions = {model.family.name: registry.save(model.family.name, model) for model in fitted}
+    saved = {name: registry.load(name, version) for name, version in versions.items()}
+    series = checkpoint(_test_per_series(saved, data.segments))
+    charts, scores = _store_examples(workspace, series, versions), _test_scores(series, data.timeline.shape.horizon)
+
+    def ended(family: Family, run: Run) -> Run:
+        name, training = family.name, trainings.get(family)
+        if training and training.error:
+            return run.failed(training.error)
+        metrics = {"panel_rows": data.timeline.n_rows, "model_version": versions[name], "n_points": 0}
+        metrics |= scores.get(name, {}) | ({"val_loss": training.epochs[-1].val_loss} if training else {})
+        places = {"model_path": registry.path(name, versions[name]), "charts_path": charts[name]}
+        return replace(run, params=run.params | places).finished(metrics)
+
+    return [ended(family, run) for family, run in started.items()]
+
+
+def _fit(data: TrainingData, trainings: Sequence[Training], cross_validate: bool, max_epochs: int) -> list[Forecaster]:
+    """The best model of each training that succeeds, and if wanted the one that also learns the validation period."""
+    cutoffs = {training.family: data.cutoffs for training in trainings if training.last is None}
+    if cross_validate:
+        # It has the features of the plain covariate model, so it takes that one's sums and adds the later windows.
+        later = data.timeline.ending_by(data.timeline.test_cut)[len(data.cutoffs) :]
+        cutoffs |= {COVARIATE: data.cutoffs, COVARIATE_CV: later}
+    equations = linear.normal_equations(data, cutoffs)
+    trainer.train(trainings, data, equations, max_epochs)
+    models = [training.best_model() for training in trainings if training.error is None]
+    if cross_validate:
+        weights = linear.least_squares(data, equations[COVARIATE], equations[COVARIATE_CV])
+        models.append(Forecaster.of(COVARIATE_CV, data, weights))
+    return models
+
+
+def _test_per_series(models: Mapping[str, Forecaster], segments: Segments) -> DataFrame:
+    """Per model and series: `n_windows` tested, the sums of their errors, and the `last_window` with its forecast."""
+
+    def errors_of(model: Forecaster) -> Work:
+        def compute(batch: WindowBatch) -> Arrays:
+            forecast = model.predict(batch)
+            return window_errors(batch, forecast) | {"y": batch.future(), "yhat": forecast}
+
+        return tested_cutoffs(model, segments.timeline), compute
+
+    tested = with_scales_of(models.values(), segments.since(segments.timeline.test_cut))
+    work = {name: errors_of(model) for name, model in models.items()}
     return (
-        map_windows(tested, cutoffs, compute, WINDOW_ERRORS, ["y", "yhat"])
-        .groupBy("unique_id")
+        map_windows_by_model(tested, work, WINDOW_ERRORS, ["y", "yhat"])
+        .groupBy("model", "unique_id")
         .agg(
             F.expr("count(*) AS n_windows"),
             *(F.expr(f"sum({name}) AS {name}") for name in WINDOW_ERRORS),
@@ -127,16 +140,35 @@ def _test_per_series(model: Forecaster, segments: Segments, cutoffs: range) -> D
     )
 
 
-def _run_params(settings: Settings, inputs: str) -> dict[str, str]:
-    names = ("horizon_hours", "encoder_hours", "n_windows", "epochs", "batch_size", "max_steps", "seed")
-    stations = ",".join(map(str, settings.stations)) or "all"
-    return {"station_id": stations, "inputs": inputs} | {name: str(getattr(settings, name)) for name in names}
+def _test_scores(series: DataFrame, horizon: int) -> dict[str, dict[str, float]]:
+    scores = F.struct(
+        F.expr("count(*) AS n_series"),
+        F.expr("count(last_window) AS n_charts"),
+        F.expr(f"sum(n_windows) * {horizon} AS n_points"),
+        F.expr("sum(naive_mae) / sum(n_windows) AS naive_mae"),
+        F.expr("sum(mae) / sum(n_windows) AS test_mae"),
+        F.expr("sqrt(sum(mse) / sum(n_windows)) AS test_rmse"),
+    )
+    return {model: found.asDict() for model, found in series.groupBy("model").agg(scores).collect()}
+
+
+def _store_examples(workspace: Workspace, series: DataFrame, versions: Mapping[str, int]) -> dict[str, str]:
+    """Store each model's last window of every series as rows and as a chart. Returns each model's chart folder."""
+    version = F.create_map(*(F.lit(value) for pair in versions.items() for value in pair)).cast("map<string,int>")
+    examples = series.select("model", version[F.col("model")].alias("version"), "unique_id", "last_window.*")
+    workspace.table("examples", F.col("model"), rebalance=False).replace_partitions(versions, per_step(examples))
+
+    charts = plots.with_chart(examples, title=F.format_string("%s on %s", "model", "unique_id"))
+    name = F.format_string("%s/version_%d/%s.svg", "model", "version", file_stem(F.col("unique_id")))
+    folder = f"{workspace.reports}/charts"
+    folders.write_files(charts.select(name.alias("name"), F.col("svg").alias("content")), folder, workspace.drafts)
+    return {model: f"{folder}/{model}/version_{number}" for model, number in versions.items()}
 
 
 def _finished_models(log: RunLog, experiment: str, params: dict[str, str]) -> set[str]:
     """The models whose latest finished run had exactly these params."""
-    if not log.runs.exists():
+    if not log.has_runs(experiment):
         return set()
-    ours = log.read(experiment).where(F.col("status") == runs.FINISHED).selectExpr("*", "params['model'] AS model")
+    ours = log.history(experiment).where(F.col("status") == runs.FINISHED).selectExpr("*", "params['model'] AS model")
     latest = runs.latest(ours.where(F.col("model").isin(*catalog.FAMILIES)), ["model"])
     return {run.model for run in latest.collect() if params.items() <= run.params.items()}

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hourcast.models.batches import Arrays, Inputs, WindowBatch
-from hourcast.models.features import FeatureKey
+from hourcast.models.features import Design, FeatureKey
 from hourcast.models.forecaster import Forecaster
 from hourcast.models.passes import map_windows, per_step, sum_windows
 from hourcast.operators.segments import Segments
@@ -17,12 +17,12 @@ _PARTS = {"base": "base", "history": "from_history", "weather": "from_weather",
 
 
 def forecast_parts(model: Forecaster, segments: Segments, cutoffs: range) -> DataFrame:
-    """Per window and step: `y`, `yhat`, and the parts that add up to it. `base` is the same for all windows."""
+    """Per window and step: `y`, `yhat`, and the parts that add up to it. `base` is alike in a series' windows."""
 
     def compute(batch: WindowBatch) -> Arrays:
         actual = batch.future()
         parts = {column: np.zeros(actual.shape) for column in _PARTS.values()}
-        parts["base"] += model.scales["y"].center
+        parts["base"] += Inputs(batch, model.scales).target_scale().center
         for (source, _), term in _terms(model, batch).items():
             parts[_PARTS[source]] += term
         return {"y": actual} | parts
@@ -45,5 +45,6 @@ def input_importance(model: Forecaster, segments: Segments, cutoffs: range) -> D
 
 
 def _terms(model: Forecaster, batch: WindowBatch) -> dict[FeatureKey, np.ndarray]:
-    terms = model.family.contributions(model.weights, Inputs(batch, model.scales))
-    return {key: term * np.float64(model.scales["y"].scale) for key, term in terms.items()}
+    inputs = Inputs(batch, model.scales)
+    terms = Design.of(inputs, model.family.summarize).terms(model.weights["coefficients"])
+    return {key: term * inputs.target_scale().scale for key, term in terms.items()}

@@ -49,7 +49,7 @@ class Design:
     def of(cls, inputs: Inputs, summarize: Summarizer) -> Design:
         history, anomalies, horizon = inputs.history(), inputs.anomalies(), inputs.batch.shape.horizon
         anchor, shared, stepwise = _as_matrices(summarize, history.shape[1], horizon)
-        intercept, weather_now = np.ones((len(history), 1), np.float32), anomalies[:, : len(inputs.weather), 0]
+        intercept, weather_now = np.ones((len(history), 1), np.float32), anomalies[:, : len(inputs.scales.weather), 0]
         return cls(
             history @ anchor,
             np.hstack([intercept, history @ np.hstack(list(shared.values())), weather_now]),
@@ -57,10 +57,10 @@ class Design:
             [
                 ("base", "intercept"),
                 *(("history", name) for name in shared),
-                *(("weather", f"{name}_at_cutoff") for name in inputs.weather),
+                *(("weather", f"{name}_at_cutoff") for name in inputs.scales.weather),
                 *(("history", name) for name in stepwise),
-                *(("weather", name) for name in inputs.weather),
-                *(("calendar", name) for name in inputs.calendar),
+                *(("weather", name) for name in inputs.scales.weather),
+                *(("calendar", name) for name in inputs.scales.calendar),
             ],
         )
 

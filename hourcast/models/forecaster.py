@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from hourcast.errors import MissingInputError, SettingsError
-from hourcast.functions.calendar import CALENDAR
-from hourcast.models.batches import Arrays, Inputs, WindowBatch
-from hourcast.models.catalog import FAMILIES
-from hourcast.models.family import Family, TrainingData
-from hourcast.models.linear import LinearFamily
+from hourcast.models import linear
+from hourcast.models.batches import Arrays, Inputs, Scales, WindowBatch
+from hourcast.models.catalog import FAMILIES, Family
+from hourcast.models.features import Design
 from hourcast.models.passes import forecast_windows, pack, unpack
+from hourcast.models.training_data import TrainingData, with_series_scales
 from hourcast.operators.scaling import Scale
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline
@@ -33,15 +34,19 @@ class Forecaster:
 
     family: Family
     shape: WindowShape
-    scales: Mapping[str, Scale]
+    scales: Scales
     weights: Arrays
     notes: dict = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, family: LinearFamily, data: TrainingData) -> Forecaster:
-        """Fit a linear family by least squares, in one pass."""
-        data = data.seen_by(family)
-        return cls(family, data.timeline.shape, data.scales, family.fit(data))
+    def of(cls, family: Family, data: TrainingData, weights: Arrays, notes: dict | None = None) -> Forecaster:
+        return cls(family, data.timeline.shape, family.sees(data.scales), weights, notes or {})
+
+    @classmethod
+    def fit(cls, data: TrainingData, *families: Family) -> list[Forecaster]:
+        """Fit each family by least squares, all in one pass."""
+        equations = linear.normal_equations(data, dict.fromkeys(families, data.cutoffs))
+        return [cls.of(family, data, linear.least_squares(data, equations[family])) for family in families]
 
     @classmethod
     def load(cls, path: str) -> Forecaster:
@@ -49,27 +54,18 @@ class Forecaster:
             raise MissingInputError(f"No model is saved at {path}")
         weights = unpack(files.read_bytes(path))
         saved = json.loads(weights.pop(_DESCRIPTION).item())
-        scales = {name: Scale(*scale) for name, scale in saved["scales"].items()}
+        scales = Scales({name: Scale(*scale) for name, scale in saved["pooled"].items()}, saved["series"])
         return cls(FAMILIES[saved["family"]], WindowShape(**saved["shape"]), scales, weights, saved["notes"])
 
     def save(self, path: str) -> None:
         """Write one NumPy archive without pickles, so that loading a model never runs code."""
-        saved = {"family": self.family.name, "shape": asdict(self.shape), "scales": self.scales, "notes": self.notes}
+        saved = {"family": self.family.name, "shape": asdict(self.shape), "notes": self.notes} | asdict(self.scales)
         files.write_bytes(path, pack(self.weights | {_DESCRIPTION: np.array(json.dumps(saved))}))
 
-    @property
-    def weather(self) -> list[str]:
-        return [name for name in self.scales if name != "y" and name not in CALENDAR]
-
-    @property
-    def columns(self) -> list[str]:
-        """The panel columns that it reads."""
-        return ["y", *self.weather]
-
     def predict(self, batch: WindowBatch) -> np.ndarray:
-        """Forecasts in the target's units, as (window, step)."""
-        center, scale = self.scales["y"]
-        return self.family.forecast(self.weights, Inputs(batch, self.scales)) * scale + center
+        """Forecasts in the unit of each window's series, as (window, step)."""
+        inputs = Inputs(batch, self.scales)
+        return inputs.in_units(Design.of(inputs, self.family.summarize).forecast(self.weights["coefficients"]))
 
     def forecast(self, panel: DataFrame, timeline: Timeline, cutoffs: range) -> DataFrame:
         """Predict all the panel's windows that have one of the `cutoffs`; see `forecast_windows`."""
@@ -81,8 +77,14 @@ def segments_for(models: Collection[Forecaster], panel: DataFrame, timeline: Tim
     for model in models:
         if (timeline.shape.encoder, timeline.shape.horizon) != (model.shape.encoder, model.shape.horizon):
             raise SettingsError(f"The model {model.family.name} was fitted for {model.shape}, not {timeline.shape}")
-        require_columns(panel, model.columns, f"The panel for the model {model.family.name}")
-    return Segments.of(panel, timeline, list(dict.fromkeys(c for model in models for c in model.columns)), since)
+        require_columns(panel, model.scales.columns, f"The panel for the model {model.family.name}")
+    columns = list(dict.fromkeys(name for model in models for name in model.scales.columns))
+    return with_scales_of(models, Segments.of(panel, timeline, columns, since))
+
+
+def with_scales_of(models: Collection[Forecaster], segments: Segments) -> Segments:
+    """The segments with the centre and scale under which each model has learned their series."""
+    return reduce(with_series_scales, (model.scales for model in models), segments)
 
 
 @dataclass(frozen=True)
@@ -98,15 +100,15 @@ class ModelRegistry:
         """Save under the given version, or else the next, and return it."""
         if version is None:
             version = max(self.versions(name), default=-1) + 1
-        model.save(self._path(name, version))
+        model.save(self.path(name, version))
         return version
 
     def load(self, name: str, version: int | None = None) -> Forecaster:
         if version is None and not self.versions(name):
             raise MissingInputError(f"No model named {name} is saved in {self.root}; train it first")
-        return Forecaster.load(self._path(name, self.versions(name)[-1] if version is None else version))
+        return Forecaster.load(self.path(name, self.versions(name)[-1] if version is None else version))
 
-    def _path(self, name: str, version: int) -> str:
+    def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version_{version}.npz"
 
 

@@ -1,103 +1,143 @@
-"""Global linear forecasters with one set of coefficients per forecast step.
+"""Fitting global linear forecasters, which have one set of coefficients per forecast step.
 
 They are fitted from sums over all windows, whose size depends on the number of features alone. One pass
-gives the least-squares fit; each further epoch moves it towards the least absolute error.
+gives the least-squares fit; each further epoch moves it towards the least absolute error. A pass serves any
+number of families at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 
-from hourcast.models.batches import Arrays, Inputs, WindowBatch, iter_windows, standardized
-from hourcast.models.family import Epoch, TrainingData, epoch_from_sums, validation_terms
-from hourcast.models.features import Design, FeatureKey, Summarizer
-from hourcast.models.passes import sum_tasks, sum_windows
-from hourcast.settings import Settings
+from hourcast.models.batches import Arrays, Inputs, Scales, WindowBatch
+from hourcast.models.catalog import Family
+from hourcast.models.features import Design
+from hourcast.models.passes import sum_together
+from hourcast.models.training_data import TrainingData
 
 # The penalty on squared coefficients: a fixed part for tiny panels, and a part per window that keeps
 # collinear features apart on huge ones.
 RIDGE = 1.0
 RIDGE_PER_WINDOW = 1e-6
 
+VALIDATION_METRICS = ("val_mae", "val_rmse", "val_mape", "val_smape", "val_mase")
+
+_EQUATIONS = ("n_train", "gram", "moments")
+
 
 @dataclass(frozen=True)
-class LinearFamily:
-    """Corrects the anchor of a history summary by a weighted sum of features.
+class Epoch:
+    """The outcome of one pass over the training windows. Losses are mean absolute errors in `y`'s units.
+
+    `val_metrics` holds the further `VALIDATION_METRICS` by name.
+    """
+
+    n_train: int
+    n_validation: int
+    naive_loss: float
+    train_loss: float
+    val_loss: float
+    val_metrics: dict[str, float]
+
 
-    Training has converged once an epoch moves the training loss by less than the share `tolerance`.
+def normal_equations(data: TrainingData, cutoffs: Mapping[Family, range]) -> dict[Family, Arrays]:
+    """Each family's normal equations over the windows with its cutoffs; empty if it has none."""
+    terms = {family: (own, partial(_equation_terms, family, data.scales)) for family, own in cutoffs.items()}
+    return sum_together(data.segments, terms)
+
+
+def least_squares(data: TrainingData, *equations: Arrays) -> Arrays:
+    """The weights that fit the windows of all the given normal equations.
+
+    Weights keep their equations, so an earlier fit can be extended without its windows being read again.
     """
+    sums = {name: sum(part[name] for part in equations if part) for name in _EQUATIONS}
+    if not sums["n_train"]:
+        raise data.timeline.empty_split_error("train")
+    return sums | {"coefficients": _solve(sums, sums["moments"])}
 
-    name: str
-    summarize: Summarizer
-    sees_weather: bool = False
-    sees_calendar: bool = False
-    tolerance: float = 1e-3
-
-    def forecast(self, weights: Arrays, inputs: Inputs) -> np.ndarray:
-        return Design.of(inputs, self.summarize).forecast(weights["coefficients"])
-
-    def contributions(self, weights: Arrays, inputs: Inputs) -> dict[FeatureKey, np.ndarray]:
-        """The terms of the forecast, each (window, step), by source and feature."""
-        return Design.of(inputs, self.summarize).terms(weights["coefficients"])
-
-    def wants_epoch(self, earlier: Sequence[Epoch], settings: Settings) -> bool:
-        losses = [epoch.train_loss for epoch in earlier[-2:]]
-        converged = len(losses) == 2 and abs(losses[0] - losses[1]) < self.tolerance * losses[1]
-        return len(earlier) < settings.epochs and not converged
-
-    def fit(self, data: TrainingData, earlier: Arrays | None = None) -> Arrays:
-        """The least-squares weights for `data`'s windows.
-
-        Weights keep their normal equations. Given those of an `earlier` fit on other windows with the same
-        scales, the result is the fit on both sets, without the earlier windows being read again.
-        """
-        scales = data.scales
-
-        def normal_equations(batch: WindowBatch) -> Arrays:
-            design = Design.of(Inputs(batch, scales), self.summarize)
-            remainder = standardized(batch.future(), scales["y"]) - design.anchor
-            return {"n_train": np.array(len(batch)), "gram": design.gram(), "moments": design.project(remainder)}
-
-        sums = sum_windows(data.segments, data.cutoffs, normal_equations)
-        if earlier:
-            sums = {name: earlier[name] + sums.get(name, 0) for name in ("n_train", "gram", "moments")}
-        if not sums:
-            raise data.timeline.empty_split_error("train")
-        return sums | {"coefficients": _solve(sums, sums["moments"])}
-
-    def run_epoch(
-        self, data: TrainingData, weights: Arrays | None, earlier: Sequence[Epoch], settings: Settings
-    ) -> tuple[Arrays, Epoch]:
-        """Take the pending step, then score both splits and find the next step in one pass.
-
-        The step is Newton's for the absolute error, with the residuals' density at zero taken from a Laplace
-        distribution of the same mean error.
-        """
-        weights = self.fit(data) if weights is None else weights | {"coefficients": weights["next"]}
-        scales, shape, cutoffs, held_out = data.scales, data.timeline.shape, data.cutoffs, data.timeline.validation
-
-        def terms(segment_batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-            for segments in segment_batches:
-                for batch in iter_windows([segments], shape, cutoffs):
-                    design = Design.of(Inputs(batch, scales), self.summarize)
-                    residual = standardized(batch.future(), scales["y"]) - design.forecast(weights["coefficients"])
-                    yield {
-                        "n_train": np.array(len(batch)),
-                        "train_error": np.abs(residual).sum(axis=0),
-                        "descent": design.project(np.sign(residual)),
-                    }
-                for batch in iter_windows([segments], shape, held_out):
-                    inputs = Inputs(batch, scales)
-                    yield validation_terms(inputs, self.forecast(weights, inputs))
-
-        sums = sum_tasks(data.segments, terms)
-        outcome = epoch_from_sums(sums, data)
-        step = _solve(weights, sums["descent"]) * (sums["train_error"] / sums["n_train"])[:, None]
-        return weights | {"next": weights["coefficients"] + step}, outcome
+
+def run_epoch(data: TrainingData, weights: Mapping[Family, Arrays]) -> dict[Family, tuple[Arrays, Epoch]]:
+    """Let each family take its pending step, then score both splits and find the next step, all in one pass.
+
+    The step is Newton's for the absolute error, with the residuals' density at zero taken from a Laplace
+    distribution of the same mean error.
+    """
+    coefficients = {family: own.get("next", own["coefficients"]) for family, own in weights.items()}
+    splits = {"train": (data.cutoffs, _descent_terms), "validation": (data.timeline.validation, _validation_terms)}
+    terms = {
+        (family, split): (cutoffs, partial(compute, family, data.scales, coefficients[family]))
+        for family in weights
+        for split, (cutoffs, compute) in splits.items()
+    }
+    sums = sum_together(data.segments, terms)
+    if empty := {split: None for (_, split), found in sums.items() if not found}:
+        raise data.timeline.empty_split_error(*empty)
+
+    def outcome(family: Family) -> tuple[Arrays, Epoch]:
+        train, current = sums[family, "train"], coefficients[family]
+        step = _solve(weights[family], train["descent"]) * (train["error"] / train["n_train"])[:, None]
+        moved = weights[family] | {"coefficients": current, "next": current + step}
+        return moved, _epoch(train, sums[family, "validation"])
+
+    return {family: outcome(family) for family in weights}
+
+
+def error_terms(batch: WindowBatch, forecast: np.ndarray) -> Arrays:
+    """One batch's windows, and the sum and count of each metric's terms; a term that divides by 0 is left out."""
+    actual = batch.future().astype(np.float64)
+    errors = np.abs(actual - forecast)
+    fractions = {
+        "naive_loss": (np.abs(actual - batch.last()), 1),
+        "val_mae": (errors, 1),
+        "val_rmse": (errors**2, 1),
+        "val_mape": (errors, np.abs(actual)),
+        "val_smape": (2 * errors, np.abs(actual) + np.abs(forecast)),
+        "val_mase": (errors, np.abs(np.diff(batch.past())).mean(axis=1, keepdims=True)),
+    }
+    terms = {"n_validation": np.array(len(batch))}
+    for name, (above, below) in fractions.items():
+        defined = np.broadcast_to(below, above.shape) > 0
+        terms[name] = np.array([np.divide(above, below, np.zeros_like(above), where=defined).sum(), defined.sum()])
+    return terms
+
+
+def _equation_terms(family: Family, scales: Scales, batch: WindowBatch) -> Arrays:
+    inputs = Inputs(batch, family.sees(scales))
+    design = Design.of(inputs, family.summarize)
+    moments = design.project(inputs.outcome() - design.anchor)
+    return {"n_train": np.array(len(batch)), "gram": design.gram(), "moments": moments}
+
+
+def _descent_terms(family: Family, scales: Scales, coefficients: np.ndarray, batch: WindowBatch) -> Arrays:
+    inputs = Inputs(batch, family.sees(scales))
+    design = Design.of(inputs, family.summarize)
+    residual = inputs.outcome() - design.forecast(coefficients)
+    return {
+        "n_train": np.array(len(batch)),
+        "error": np.abs(residual).sum(axis=0),
+        "loss": np.abs(residual).mean(axis=1) @ inputs.target_scale().scale[:, 0],
+        "descent": design.project(np.sign(residual)),
+    }
+
+
+def _validation_terms(family: Family, scales: Scales, coefficients: np.ndarray, batch: WindowBatch) -> Arrays:
+    inputs = Inputs(batch, family.sees(scales))
+    return error_terms(batch, inputs.in_units(Design.of(inputs, family.summarize).forecast(coefficients)))
+
+
+def _epoch(train: Arrays, validation: Arrays) -> Epoch:
+    def mean(name: str) -> float:
+        total, count = validation[name]
+        return float(total / count) if count else float("nan")
+
+    counts = int(train["n_train"]), int(validation["n_validation"])
+    metrics = {name: mean(name) for name in VALIDATION_METRICS} | {"val_rmse": mean("val_rmse") ** 0.5}
+    return Epoch(*counts, mean("naive_loss"), float(train["loss"] / train["n_train"]), mean("val_mae"), metrics)
 
 
 def _solve(equations: Arrays, right_sides: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,54 +15,58 @@ from hourcast.functions.clock import hour_start, plus_hours
 from hourcast.models.batches import Arrays, WindowBatch, iter_windows
 from hourcast.operators.segments import Segments
 from hourcast.runtime import ship_package
+from hourcast.settings import WindowShape
 
 # The most partial sums that are added up in one place.
 FAN_IN = 64
 
 WINDOW_ERRORS = ("mae", "mse", "naive_mae")
 
+Key = TypeVar("Key")
 Predictor = Callable[[WindowBatch], np.ndarray]
+Compute = Callable[[WindowBatch], Arrays]
+
+# The cutoffs of some windows, and what to compute for them.
+Work = tuple[range, Compute]
 
 
 def map_windows(
-    segments: Segments,
-    cutoffs: range,
-    compute: Callable[[WindowBatch], Arrays],
-    scalars: Sequence[str] = (),
-    vectors: Sequence[str] = (),
+    segments: Segments, cutoffs: range, compute: Compute, scalars: Sequence[str] = (), vectors: Sequence[str] = ()
 ) -> DataFrame:
     """One row per window: `unique_id`, `cutoff`, and the named numbers and arrays that `compute` returns."""
+    return map_windows_by_model(segments, {"": (cutoffs, compute)}, scalars, vectors).drop("model")
+
+
+def map_windows_by_model(
+    segments: Segments, work: Mapping[str, Work], scalars: Sequence[str] = (), vectors: Sequence[str] = ()
+) -> DataFrame:
+    """`map_windows` for several models in one pass, with one row per `model` and window."""
     shape = segments.timeline.shape
 
     def apply(segment_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in iter_windows(segment_batches, shape, cutoffs):
-            results = compute(batch)
-            columns = {name: _to_arrow(results[name]) for name in (*scalars, *vectors)}
-            yield pa.record_batch({"unique_id": batch.unique_id, "cutoff": batch.cutoff, **columns})
+        for model, batch, results in _computed(segment_batches, shape, work):
+            keys = {"model": pa.repeat(model, len(batch)), "unique_id": batch.unique_id, "cutoff": batch.cutoff}
+            yield pa.record_batch(keys | {name: _to_arrow(results[name]) for name in (*scalars, *vectors)})
 
     fields = [f"{name} double" for name in scalars] + [f"{name} array<double>" for name in vectors]
     ship_package(segments.frame.sparkSession)
-    rows = segments.frame.mapInArrow(apply, ", ".join(["unique_id string", "cutoff bigint", *fields]))
+    rows = segments.frame.mapInArrow(apply, ", ".join(["model string", "unique_id string", "cutoff bigint", *fields]))
     return rows.withColumn("cutoff", hour_start("cutoff"))
 
 
 def forecast_windows(segments: Segments, cutoffs: range, predict: Predictor) -> DataFrame:
     """One row per window, with the arrays `y` and `yhat`."""
+    return forecast_with_all(segments, {"": (cutoffs, predict)}).drop("model")
 
-    def compute(batch: WindowBatch) -> Arrays:
-        return {"y": batch.future(), "yhat": predict(batch)}
 
-    return map_windows(segments, cutoffs, compute, vectors=["y", "yhat"])
+def forecast_with_all(segments: Segments, models: Mapping[str, tuple[range, Predictor]]) -> DataFrame:
+    """`forecast_windows` for several predictors, each with its cutoffs, with one row per `model` and window."""
 
+    def beside_actuals(predict: Predictor) -> Compute:
+        return lambda batch: {"y": batch.future(), "yhat": predict(batch)}
 
-def forecast_with_all(segments: Segments, cutoffs: range, predictors: Mapping[str, Predictor]) -> DataFrame:
-    """`forecast_windows` for several predictors in one pass, with one row per `model` and window."""
-
-    def compute(batch: WindowBatch) -> Arrays:
-        return {"y": batch.future()} | {name: predict(batch) for name, predict in predictors.items()}
-
-    windows = map_windows(segments, cutoffs, compute, vectors=["y", *predictors])
-    return windows.unpivot(["unique_id", "cutoff", "y"], list(predictors), "model", "yhat")
+    work = {name: (cutoffs, beside_actuals(predict)) for name, (cutoffs, predict) in models.items()}
+    return map_windows_by_model(segments, work, vectors=["y", "yhat"])
 
 
 def window_errors(batch: WindowBatch, forecast: np.ndarray) -> Arrays:
@@ -89,10 +94,24 @@ def per_step(windows: DataFrame) -> DataFrame:
     )
 
 
-def sum_windows(segments: Segments, cutoffs: range, compute: Callable[[WindowBatch], Arrays]) -> Arrays:
+def sum_windows(segments: Segments, cutoffs: range, compute: Compute) -> Arrays:
     """Add up what `compute` returns for each batch of windows. The result is empty if there is no window."""
-    shape = segments.timeline.shape
-    return sum_tasks(segments, lambda batches: map(compute, iter_windows(batches, shape, cutoffs)))
+    return sum_together(segments, {"": (cutoffs, compute)})[""]
+
+
+def sum_together(segments: Segments, work: Mapping[Key, Work]) -> dict[Key, Arrays]:
+    """`sum_windows` for several pieces of work in one pass."""
+    shape, keys, numbered = segments.timeline.shape, list(work), dict(enumerate(work.values()))
+
+    def terms(segment_batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        for number, _, results in _computed(segment_batches, shape, numbered):
+            yield {f"{number} {name}": values for name, values in results.items()}
+
+    sums: dict[Key, Arrays] = {key: {} for key in keys}
+    for label, total in (sum_tasks(segments, terms) if work else {}).items():
+        number, name = label.split(" ", 1)
+        sums[keys[int(number)]][name] = total
+    return sums
 
 
 def sum_tasks(
@@ -128,6 +147,14 @@ def unpack(packed: bytes) -> Arrays:
     return dict(np.load(io.BytesIO(packed)))
 
 
+def _computed(
+    segment_batches: Iterable[pa.RecordBatch], shape: WindowShape, work: Mapping[Key, Work]
+) -> Iterator[tuple[Key, WindowBatch, Arrays]]:
+    for segments in segment_batches:
+        for key, (cutoffs, compute) in work.items():
+            yield from ((key, batch, compute(batch)) for batch in iter_windows([segments], shape, cutoffs))
+
+
 def _add(terms: Iterable[Arrays]) -> Arrays:
     total: Arrays = {}
     for term in terms:

@@ -4,23 +4,50 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from hourcast.errors import TrainingError
-from hourcast.models.family import VALIDATION_METRICS, Epoch, Family, TrainingData
+from hourcast.models import linear
+from hourcast.models.batches import Arrays
+from hourcast.models.catalog import Family
 from hourcast.models.forecaster import Forecaster, numbered_versions
+from hourcast.models.linear import VALIDATION_METRICS, Epoch
+from hourcast.models.training_data import TrainingData
 from hourcast.operators.epochs import PATIENCE
-from hourcast.settings import Settings
 from hourcast.sources import files
 
 
-@dataclass(frozen=True)
+@dataclass
 class Training:
-    """A finished training: the folder with its checkpoints and metrics log, and its epochs in order."""
+    """One family's training. After each epoch its `folder` holds `best.npz`, `last.npz` and `metrics.csv`.
 
+    Attributes:
+        inputs: The `fingerprint` of what it learns from.
+        last: The model after the latest epoch, whose notes list all epochs so far.
+        error: Why it can't go on, if so.
+    """
+
+    family: Family
     folder: str
-    epochs: Sequence[Epoch]
+    inputs: str
+    last: Forecaster | None = None
+    error: str | None = None
+
+    @classmethod
+    def open(cls, family: Family, inputs: str, models_dir: str, max_epochs: int) -> Training:
+        """The newest `<models_dir>/<name>_logs/version_<n>` if it had the same `inputs`, else a new version."""
+        logs = f"{models_dir}/{family.name}_logs"
+        newest = max(numbered_versions(logs), default=-1)
+        if files.exists(checkpoint := f"{logs}/version_{newest}/last.npz"):
+            last = Forecaster.load(checkpoint)
+            if last.notes["inputs"] == inputs and len(last.notes["epochs"]) <= max_epochs:
+                return cls(family, f"{logs}/version_{newest}", inputs, last)
+        return cls(family, f"{logs}/version_{newest + 1}", inputs)
+
+    @property
+    def epochs(self) -> list[Epoch]:
+        return [Epoch(**saved) for saved in self.last.notes["epochs"]] if self.last else []
 
     @property
     def best_epoch(self) -> int:
@@ -28,54 +55,54 @@ class Training:
         losses = [epoch.val_loss for epoch in self.epochs]
         return losses.index(min(losses))
 
-    @property
-    def stalled(self) -> bool:
-        return bool(self.epochs) and len(self.epochs) - 1 - self.best_epoch >= PATIENCE
+    def goes_on(self, max_epochs: int) -> bool:
+        stalled = self.last is not None and len(self.epochs) - 1 - self.best_epoch >= PATIENCE
+        return self.error is None and len(self.epochs) < max_epochs and not stalled
+
+    def record(self, data: TrainingData, weights: Arrays, outcome: Epoch) -> None:
+        if not math.isfinite(outcome.val_loss):
+            self.error = f"The validation loss of {self.family.name} is not finite in epoch {len(self.epochs)}"
+            return
+        notes = {"inputs": self.inputs, "epochs": [asdict(epoch) for epoch in (*self.epochs, outcome)]}
+        self.last = Forecaster.of(self.family, data, weights, notes)
+        if self.best_epoch == len(self.epochs) - 1:
+            self.last.save(f"{self.folder}/best.npz")
+        files.write_text(f"{self.folder}/metrics.csv", _metrics_log(self.epochs))
+        # Saved last, so that an epoch which was stopped before all its files were written is run again.
+        self.last.save(f"{self.folder}/last.npz")
+
+    def require_success(self) -> None:
+        if self.error:
+            raise TrainingError(self.error)
 
     def best_model(self) -> Forecaster:
+        self.require_success()
         return Forecaster.load(f"{self.folder}/best.npz")
 
 
-def fingerprint(data: TrainingData, settings: Settings) -> str:
-    """A digest of every value in `data` and of the settings that shape the weights."""
-    content = data.segments.frame.selectExpr("bit_xor(xxhash64(*))").first()[0]
-    described = (content, data.segments.columns, data.cutoffs, settings.shape, settings.batch_size, settings.seed)
+def fingerprint(data: TrainingData) -> str:
+    """A digest of every value in `data` and of the shape of its windows."""
+    values = ", ".join(f"`{name}`" for name in data.segments.columns)
+    content = data.segments.frame.selectExpr(f"bit_xor(xxhash64(unique_id, start, {values}))").first()[0]
+    described = (content, data.segments.columns, data.cutoffs, data.timeline.shape)
     return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
 
 
-def train(family: Family, data: TrainingData, inputs: str, models_dir: str, settings: Settings) -> Training:
-    """Run epochs for as long as the family wants them, stopping after `PATIENCE` in a row that don't improve.
+def train(
+    trainings: Sequence[Training], data: TrainingData, equations: Mapping[Family, Arrays], max_epochs: int
+) -> None:
+    """Run epochs, one pass for all, until each has had `max_epochs`, or `PATIENCE` in a row that don't improve.
 
-    After each epoch `<models_dir>/<name>_logs/version_<n>` holds `best.npz`, `last.npz` and `metrics.csv`.
-    If the newest version was trained on the same `inputs`, a `fingerprint`, training goes on from there.
+    A training without a checkpoint starts from the least-squares fit of its family's normal `equations`.
     """
-    data = data.seen_by(family)
-    folder, last = _resume_or_start(f"{models_dir}/{family.name}_logs", inputs, settings.epochs)
-    epochs = [Epoch(**saved) for saved in last.notes["epochs"]] if last else []
-    training = Training(folder, epochs)
-    while family.wants_epoch(epochs, settings) and not training.stalled:
-        weights, outcome = family.run_epoch(data, last.weights if last else None, epochs, settings)
-        if not math.isfinite(outcome.val_loss):
-            raise TrainingError(f"The validation loss of {family.name} is not finite in epoch {len(epochs)}")
-        epochs.append(outcome)
-        notes = {"inputs": inputs, "epochs": [asdict(epoch) for epoch in epochs]}
-        last = Forecaster(family, data.timeline.shape, data.scales, weights, notes)
-        if training.best_epoch == len(epochs) - 1:
-            last.save(f"{folder}/best.npz")
-        files.write_text(f"{folder}/metrics.csv", _metrics_log(epochs))
-        # Saved last, so that an epoch which was stopped before all its files were written is run again.
-        last.save(f"{folder}/last.npz")
-    return training
-
-
-def _resume_or_start(logs: str, inputs: str, max_epochs: int) -> tuple[str, Forecaster | None]:
-    newest = max(numbered_versions(logs), default=-1)
-    checkpoint = f"{logs}/version_{newest}/last.npz"
-    if files.exists(checkpoint):
-        last = Forecaster.load(checkpoint)
-        if last.notes["inputs"] == inputs and len(last.notes["epochs"]) <= max_epochs:
-            return f"{logs}/version_{newest}", last
-    return f"{logs}/version_{newest + 1}", None
+    while active := [training for training in trainings if training.goes_on(max_epochs)]:
+        weights = {
+            one.family: one.last.weights if one.last else linear.least_squares(data, equations[one.family])
+            for one in active
+        }
+        outcomes = linear.run_epoch(data, weights)
+        for training in active:
+            training.record(data, *outcomes[training.family])
 
 
 def _metrics_log(epochs: Sequence[Epoch]) -> str:

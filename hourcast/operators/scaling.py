@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.joins import attach
@@ -22,15 +22,34 @@ class Scale(NamedTuple):
     scale: float | None
 
 
-def fit_target_scales(training: DataFrame) -> DataFrame:
-    """Per series: `n_rows`, the mean `y_center`, and `y_scale`, the sample deviation or 1 for a constant."""
+def fit_target_scales(training: DataFrame, moments_of: Sequence[str] = ()) -> DataFrame:
+    """Per series: `n_rows`, the mean `y_center`, and `y_scale`, the sample deviation or 1 for a constant.
+
+    Each column in `moments_of` is summed up in the same pass, for `pool_moments`.
+    """
+    moments = "struct(count({0}) AS n, avg({0}) AS mean, var_pop({0}) AS variance) AS {0}"
     return training.groupBy("unique_id").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("avg(y) AS y_center"),
         F.expr("IF(min(y) = max(y), 1, stddev_samp(y)) AS y_scale"),
+        *(F.expr(moments.format(f"`{name}`")) for name in moments_of),
     )
 
 
+def pool_moments(per_series: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """The scales that `fit_pooled_scales` gives, from the series' moments instead of another pass over the rows."""
+
+    def pooled(name: str) -> Column:
+        n, mean, variance = (F.col(f"`{name}`.{moment}") for moment in ("n", "mean", "variance"))
+        center = F.try_divide(F.sum(n * mean), F.sum(n))
+        between = F.when(F.min(mean) < F.max(mean), F.try_divide(F.sum(n * mean * mean), F.sum(n)) - center * center)
+        deviation = F.sqrt(F.try_divide(F.sum(n * variance), F.sum(n)) + F.greatest(between, F.lit(0)))
+        return F.struct(center, F.when(deviation < MIN_SCALE, 1).otherwise(deviation))
+
+    found = per_series.select(*map(pooled, columns)).first() if columns else ()
+    return {name: Scale(*scale) for name, scale in zip(columns, found, strict=True)}
+
+
 def typical_scale(target_scales: DataFrame) -> Scale:
     """The median centre and scale over the series; both are None if there is none."""
     both = target_scales.unpivot([], ["y_center", "y_scale"], "statistic", "value")

@@ -9,23 +9,21 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.errors import SettingsError
 from hourcast.functions.clock import hour_as_datetime
-from hourcast.models import catalog, explain
+from hourcast.models import catalog, explain, linear
 from hourcast.models.baselines import same_hour_yesterday
-from hourcast.models.batches import Arrays, WindowBatch
-from hourcast.models.external import OnnxForecaster
-from hourcast.models.family import TrainingData
+from hourcast.models.batches import Arrays, Inputs, WindowBatch
+from hourcast.models.catalog import Family
 from hourcast.models.forecaster import Forecaster, ModelRegistry, segments_for
-from hourcast.models.linear import LinearFamily
-from hourcast.models.passes import forecast_windows, map_windows, per_step, sum_windows, window_errors
-from hourcast.operators.panel import weather_of
+from hourcast.models.passes import map_windows, per_step, sum_windows, window_errors
+from hourcast.models.training_data import TrainingData, with_series_scales
 from hourcast.operators.segments import Segments
+from hourcast.operators.splits import Timeline
 from hourcast.plans.datasets import panel_and_timeline
-from hourcast.runtime import literal_frame, qualify
+from hourcast.plans.preparation import repair_panel
+from hourcast.runtime import literal_frame
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources import files
-from hourcast.sources.tables import require_columns
 from hourcast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -33,38 +31,44 @@ logger = logging.getLogger(__name__)
 _RETRAINING_SCHEMA = "cutoff timestamp_ntz, n_train bigint, n_series bigint, naive_mae double, mae double, rmse double"
 
 
-def covariate_model_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def covariate_model_forecast(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit one model on history and known-future covariates, save it, and predict all test windows with it."""
     return _fit_save_and_predict(spark, tables, settings, catalog.COVARIATE)
 
 
-def univariate_model_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def univariate_model_forecast(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit one model on the target's history alone, save it, and predict all test windows with it."""
     return _fit_save_and_predict(spark, tables, settings, catalog.UNIVARIATE)
 
 
-def predict_with_user_model(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:
-    """Predict all test windows with the model in `settings.model_file`, giving it only the inputs it takes."""
-    if not settings.model_file:
-        raise SettingsError("Name the model to predict with in the setting model_file")
-    path = qualify(spark, settings.model_file)
-    panel, timeline = panel_and_timeline(spark, tables, settings)
-    if path.endswith(".npz"):
-        return per_step(Forecaster.load(path).forecast(panel, timeline, timeline.test))
-    model = OnnxForecaster.open(path, timeline.shape, weather_of(panel))
-    require_columns(panel, model.columns, f"The panel for the model at {path}")
-    segments = Segments.of(panel, timeline, model.columns, since=timeline.test_cut)
-    return per_step(forecast_windows(segments, timeline.test, model.predict))
+def mixed_unit_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Repair the imported panel, fit one model across its series' different units, and forecast each in its own.
+
+    Each row also shows the centre and scale under which the model saw its series.
+    """
+    workspace = Workspace.open(spark, settings)
+    panel = repair_panel(spark, tables, workspace.pinned_settings)
+    timeline = replace(Timeline.of(panel, settings.shape), gap_free=True)
+    model = _fit_save_and_load(workspace, panel, timeline, catalog.COVARIATE, "mixed_units")
+
+    def compute(batch: WindowBatch) -> Arrays:
+        center, scale = Inputs(batch, model.scales).target_scale()
+        return {"y_center": center[:, 0], "y_scale": scale[:, 0], "y": batch.future(), "yhat": model.predict(batch)}
+
+    segments = segments_for([model], panel, timeline, timeline.test_cut)
+    return per_step(map_windows(segments, timeline.test, compute, ["y_center", "y_scale"], ["y", "yhat"])).drop("ds")
 
 
-def covariate_model_backtest(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def covariate_model_backtest(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a covariate model once and forecast the back-to-back backtest windows without refitting.
 
     The forecasts are what matters here: if the model can't be saved, the error is noted among the reports.
+    Its series' scales therefore go to the data folder rather than to that of the models.
     """
     workspace, family = Workspace.open(spark, settings), catalog.COVARIATE_CV
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    model = Forecaster.fit(family, TrainingData.of(panel, timeline, timeline.backtest.start, family))
+    data = TrainingData.of(panel, timeline, timeline.backtest.start, [family], workspace.root)
+    [model] = Forecaster.fit(data, family)
     try:
         ModelRegistry(workspace.models).save(family.name, model)
     except (OSError, ValueError):
@@ -73,13 +77,13 @@ def covariate_model_backtest(spark: SparkSession, tables: str, settings: Setting
     return per_step(model.forecast(panel, timeline, timeline.backtest))
 
 
-def full_history_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def full_history_forecast(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit on all history and store each series' real next horizon, from what is known in advance only."""
     workspace, family = Workspace.open(spark, settings), catalog.CALENDAR_ONLY
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    data = TrainingData.of(panel, timeline, timeline.last_hour, family)
+    data = TrainingData.of(panel, timeline, timeline.last_hour, [family], workspace.models)
     with data.segments.cached() as segments:
-        model = Forecaster.fit(family, data)
+        [model] = Forecaster.fit(data, family)
         ModelRegistry(workspace.models).save("full_history", model)
 
         def compute(batch: WindowBatch) -> Arrays:
@@ -88,18 +92,19 @@ def full_history_forecast(spark: SparkSession, tables: str, settings: Settings =
             return {"last_y": history[:, -1], "day_before_y": day_before, "yhat": model.predict(batch)}
 
         any_end = range(timeline.first_hour, timeline.last_hour + 1)
-        windows = map_windows(segments.latest(), any_end, compute, ["last_y"], ["day_before_y", "yhat"])
+        latest = with_series_scales(segments.latest(), model.scales)
+        windows = map_windows(latest, any_end, compute, ["last_y"], ["day_before_y", "yhat"])
         forecasts = per_step(windows).select("unique_id", "step", "ds", "day_before_y", "last_y", "yhat")
         return workspace.table("forecasts").replace(forecasts)
 
 
-def oracle_weather_gap(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def oracle_weather_gap(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the skill that comes from observed future weather, which no real forecast has, per step."""
     variants = {"all": catalog.COVARIATE, "calendar": catalog.CALENDAR_ONLY}
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    data = TrainingData.of(panel, timeline, timeline.val_cut, *variants.values())
+    data = TrainingData.of(panel, timeline, timeline.val_cut, variants.values(), Workspace.open(spark, settings).models)
     with data.segments.cached() as segments:
-        models = {variant: Forecaster.fit(family, data) for variant, family in variants.items()}
+        models = dict(zip(variants, Forecaster.fit(data, *variants.values()), strict=True))
 
         def errors_per_step(batch: WindowBatch) -> Arrays:
             forecasts = {"naive": batch.last()} | {variant: model.predict(batch) for variant, model in models.items()}
@@ -117,7 +122,7 @@ def oracle_weather_gap(spark: SparkSession, tables: str, settings: Settings = DE
     return literal_frame(spark, rows, "variant string, step int, n_windows bigint, naive_mae double, mae double")
 
 
-def daily_retraining(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_retraining(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Refit at each backtest cutoff on all that is known by then, forecast one horizon, and log the errors.
 
     Only the first fit reads the whole history. Each later one adds the windows completed since to the normal
@@ -134,41 +139,49 @@ def daily_retraining(spark: SparkSession, tables: str, settings: Settings = DEFA
     pending = [cutoff for cutoff in days if last_done is None or cutoff > last_done.mark]
     if not pending:
         return errors.read()
-    data = TrainingData.of(panel, timeline, days[0], family)
-    model = Forecaster.fit(family, replace(data, cutoffs=timeline.ending_by(pending[0])))
+    data = TrainingData.of(panel, timeline, days[0], [family], workspace.models)
+    [model] = Forecaster.fit(replace(data, cutoffs=timeline.ending_by(pending[0])), family)
     horizon = timeline.shape.horizon
-    with Segments.of(panel, timeline, since=pending[0] - horizon).cached() as recent:
+    with segments_for([model], panel, timeline, pending[0] - horizon).cached() as recent:
         for cutoff in pending:
             if cutoff > pending[0]:
-                completed = replace(data, segments=recent, cutoffs=timeline.ending_by(cutoff)[-horizon:])
-                model = replace(model, weights=family.fit(completed, earlier=model.weights))
+                completed = {family: timeline.ending_by(cutoff)[-horizon:]}
+                added = linear.normal_equations(replace(data, segments=recent), completed)[family]
+                model = replace(model, weights=linear.least_squares(data, model.weights, added))
             registry.save("daily", model, version=int(f"{hour_as_datetime(cutoff):%Y%m%d%H}"))
             errors.append(_errors_at(recent, cutoff, model), mark=cutoff)
     return errors.read()
 
 
-def explain_forecasts(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def explain_forecasts(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each backtest prediction of the covariate model into what history, weather and calendar add.
 
     Each input's overall importance is stored as a table.
     """
-    family = catalog.COVARIATE
+    workspace, family = Workspace.open(spark, settings), catalog.COVARIATE
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    model = Forecaster.fit(family, TrainingData.of(panel, timeline, timeline.backtest.start, family))
+    data = TrainingData.of(panel, timeline, timeline.backtest.start, [family], workspace.models)
+    [model] = Forecaster.fit(data, family)
     segments = segments_for([model], panel, timeline, timeline.backtest.start)
     importance = explain.input_importance(model, segments, timeline.backtest)
-    Workspace.open(spark, settings).table("input_importance").replace(importance.coalesce(1))
+    workspace.table("input_importance").replace(importance.coalesce(1))
     return explain.forecast_parts(model, segments, timeline.backtest)
 
 
-def _fit_save_and_predict(spark: SparkSession, tables: str, settings: Settings, family: LinearFamily) -> DataFrame:
-    registry = ModelRegistry(Workspace.open(spark, settings).models)
+def _fit_save_and_predict(spark: SparkSession, tables: str | None, settings: Settings, family: Family) -> DataFrame:
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    fitted = Forecaster.fit(family, TrainingData.of(panel, timeline, timeline.val_cut, family))
-    model = registry.load(family.name, registry.save(family.name, fitted))
+    model = _fit_save_and_load(Workspace.open(spark, settings), panel, timeline, family, family.name)
     return per_step(model.forecast(panel, timeline, timeline.test))
 
 
+def _fit_save_and_load(
+    workspace: Workspace, panel: DataFrame, timeline: Timeline, family: Family, name: str
+) -> Forecaster:
+    [fitted] = Forecaster.fit(TrainingData.of(panel, timeline, timeline.val_cut, [family], workspace.models), family)
+    registry = ModelRegistry(workspace.models)
+    return registry.load(name, registry.save(name, fitted))
+
+
 def _errors_at(segments: Segments, cutoff: int, model: Forecaster) -> DataFrame:
     """The model's errors over all series at one cutoff, as one row; no row if no series has a window there."""
 
@@ -187,7 +200,7 @@ def _errors_at(segments: Segments, cutoff: int, model: Forecaster) -> DataFrame:
 JOBS = (
     covariate_model_forecast,
     univariate_model_forecast,
-    predict_with_user_model,
+    mixed_unit_forecast,
     covariate_model_backtest,
     full_history_forecast,
     oracle_weather_gap,

@@ -1,56 +1,88 @@
-"""Training jobs, and the whole chain from the raw folder to the comparison of the trained models."""
+"""Training jobs, and the whole chains from raw data to the comparison and scores of the trained models."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourcast.models import catalog, trainer
-from hourcast.models.experiment import saved_models, train
-from hourcast.models.family import TrainingData
-from hourcast.models.forecaster import segments_for
+from hourcast.errors import SettingsError
+from hourcast.models import catalog, linear, trainer
+from hourcast.models.experiment import run_params, saved_models, tested_cutoffs, train
+from hourcast.models.forecaster import ModelRegistry, segments_for
 from hourcast.models.passes import forecast_with_all
+from hourcast.models.training_data import TrainingData
 from hourcast.operators import runs
-from hourcast.plans import ingestion
-from hourcast.plans.datasets import panel_and_timeline, read_panel
+from hourcast.plans import evaluation, ingestion, preparation
+from hourcast.plans.datasets import panel_and_timeline
+from hourcast.plans.inputs import read_panel
 from hourcast.runtime import literal_frame
 from hourcast.settings import DEFAULTS, Settings
-from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.reports import write_comparison
 from hourcast.sources.run_log import Run, RunLog
 from hourcast.sources.tables import SCHEMAS
 from hourcast.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 _SUMMARY = ("naive_mae", *runs.METRICS)
 _EPOCH_SCHEMA = (
     "epoch int, n_train bigint, n_validation bigint, "
     "naive_loss double, train_loss double, val_loss double, is_best boolean"
 )
 
+# Its third name is no model, which shows how a mistake in a list is recorded.
+TRACKED_MODELS = ("covariate", "basis", "nonesuch", "recurrent")
+
 
-def train_models(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def train_models(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit, save and test the chosen forecasters on the hourly panel, and log one run for each."""
     families = catalog.choose_families(settings.models or catalog.DEFAULT_MODELS)
-    return summarize(spark, train(Workspace.open(spark, settings), read_panel(spark, tables, settings), families))
-
+    return _summarize(spark, train(Workspace.open(spark, settings), read_panel(spark, tables, settings), families))
 
-def train_neural_forecasters(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit, save and test the four neural forecasters across the cluster, and log one run for each."""
-    return train_models(spark, tables, replace(settings, models=settings.models or catalog.NEURAL_MODELS))
 
+def track_training_runs(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train a list of models up to its first unknown name, and show every status in which their runs were logged.
 
-def early_stopped_training(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    Unlike `train_models`, it doesn't refuse the whole list: the unknown name gets a failed run, which is reported.
+    """
+    workspace, names = Workspace.open(spark, settings), settings.models or TRACKED_MODELS
+    log, known = RunLog(workspace), list(takewhile(catalog.FAMILIES.__contains__, names))
+    logged = train(workspace, read_panel(spark, tables, settings), catalog.choose_families(known))
+    for unknown in names[len(known) :][:1]:
+        logged += log.start(settings.experiment, [run_params(settings) | {"model": unknown}])
+        try:
+            catalog.choose_families([unknown])
+        except SettingsError as error:
+            logger.error("Training stopped: %s", error)
+            log.add([logged[-1].failed(str(error))])
+
+    params = ("horizon_hours", "encoder_hours", "n_windows", "epochs")
+    metrics = {"n_points": "bigint", "naive_mae": "double", "test_mae": "double", "n_charts": "bigint"}
+    own_runs = log.history(settings.experiment).where(F.col("run_id").isin([run.run_id for run in logged]))
+    return own_runs.selectExpr(
+        "params['model'] AS model",
+        "status",
+        "run_id",
+        *(f"int(params['{name}']) AS {name}" for name in params),
+        *(f"{data_type}(metrics['{name}']) AS {name}" for name, data_type in metrics.items()),
+    )
+
+
+def early_stopped_training(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the univariate forecaster epoch by epoch with early stopping, and show its losses per epoch."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    family = replace(catalog.UNIVARIATE, tolerance=0.0)
-    data = TrainingData.of(panel, timeline, timeline.val_cut, family)
-    models_dir = Workspace.open(spark, settings).models
+    family, models_dir = catalog.UNIVARIATE, Workspace.open(spark, settings).models
+    data = TrainingData.of(panel, timeline, timeline.val_cut, [family], models_dir)
     with data.segments.cached():
-        training = trainer.train(family, data, trainer.fingerprint(data, settings), models_dir, settings)
+        training = trainer.Training.open(family, trainer.fingerprint(data), models_dir, settings.epochs)
+        equations = linear.normal_equations(data, {} if training.last else {family: data.cutoffs})
+        trainer.train([training], data, equations, settings.epochs)
+    training.require_success()
     rows = [
         (number, e.n_train, e.n_validation, e.naive_loss, e.train_loss, e.val_loss, number == training.best_epoch)
         for number, e in enumerate(training.epochs)
@@ -58,17 +90,31 @@ def early_stopped_training(spark: SparkSession, tables: str, settings: Settings
     return literal_frame(spark, rows, _EPOCH_SCHEMA)
 
 
-def predict_with_saved_models(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict all test windows with the saved models, as a table of backtest windows for the scoring jobs."""
-    workspace = Workspace.open(spark, settings)
+def predict_with_saved_models(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Predict each saved model's test windows, and store them as backtest windows for the scoring jobs.
+
+    With a folder of tables, models that aren't saved yet are trained on its panel first. On the stored panel,
+    a missing model is an error.
+    """
+    workspace, names = Workspace.open(spark, settings), settings.models or catalog.DEFAULT_MODELS
     panel, timeline = panel_and_timeline(spark, tables, settings)
-    models = saved_models(workspace, panel, settings.models or catalog.DEFAULT_MODELS)
-    segments = segments_for(models.values(), panel, timeline, timeline.test_cut)
-    windows = forecast_with_all(segments, timeline.test, {name: model.predict for name, model in models.items()})
+    registry = ModelRegistry(workspace.models)
+    models = saved_models(workspace, panel, names) if tables else {name: registry.load(name) for name in names}
+    work = {name: (tested_cutoffs(model, timeline), model.predict) for name, model in models.items()}
+    windows = forecast_with_all(segments_for(models.values(), panel, timeline, timeline.test_cut), work)
     numbered = windows.withColumn("window_id", F.monotonically_increasing_id())
     return workspace.table("backtest_windows").replace(numbered.to(StructType.fromDDL(SCHEMAS["backtest_windows"])))
 
 
+def score_stored_predictions(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Go from the raw feed to each station's scores: prepare, train, predict and score through one data folder."""
+    settings = Workspace.open(spark, settings).pinned_settings
+    preparation.prepare_panel(spark, tables, settings)
+    train_models(spark, None, settings)
+    predict_with_saved_models(spark, None, settings)
+    return evaluation.score_predictions(spark, None, settings)
+
+
 def run_all(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put the downloaded files into the raw folder, then preprocess, train and compare."""
     return run_stages(ingestion.fill_raw_folder(spark, tables, settings))
@@ -81,10 +127,7 @@ def run_stages(workspace: Workspace) -> DataFrame:
     run on that panel with these settings.
     """
     families = catalog.choose_families(workspace.settings.models or catalog.DEFAULT_MODELS)
-    store = PanelStore(workspace)
-    if not store.table.has_mark(ingestion.raw_fingerprint(workspace)):
-        ingestion.preprocess(workspace)
-    train(workspace, store.read(), families, skip_finished=True)
+    train(workspace, ingestion.preprocess(workspace, unless_current=True), families, skip_finished=True)
     counts = ("panel_rows", "n_series", "n_points")
     compared = evaluate(workspace, (*counts, "naive_mae"))
     return compared.withColumns({name: F.col(name).cast("bigint") for name in counts})
@@ -93,15 +136,22 @@ def run_stages(workspace: Workspace) -> DataFrame:
 def evaluate(workspace: Workspace, extra_metrics: Sequence[str] = ()) -> DataFrame:
     """Compare the latest finished runs in the workspace's own run log, and write the reports."""
     settings = workspace.settings
-    logged = RunLog(workspace).read(settings.experiment)
+    logged = RunLog(workspace).history(settings.experiment)
     return write_comparison(logged, settings.models or catalog.DEFAULT_MODELS, workspace.reports, extra_metrics)
 
 
-def summarize(spark: SparkSession, logged: Sequence[Run]) -> DataFrame:
+def _summarize(spark: SparkSession, logged: Sequence[Run]) -> DataFrame:
     """One row per finished run: its model, the steps tested, and its errors beside the last value's."""
     rows = [(run.params["model"], int(run.metrics["n_points"]), *map(run.metrics.get, _SUMMARY)) for run in logged]
     schema = ", ".join(["model string", "n_points bigint", *(f"{name} double" for name in _SUMMARY)])
     return literal_frame(spark, rows, schema)
 
 
-JOBS = (train_models, train_neural_forecasters, early_stopped_training, predict_with_saved_models, run_all)
+JOBS = (
+    train_models,
+    track_training_runs,
+    early_stopped_training,
+    predict_with_saved_models,
+    score_stored_predictions,
+    run_all,
+)

@@ -47,11 +47,11 @@ class Settings:
         horizon_hours: Hours that it forecasts.
         n_windows: Horizons held out for validation, and again for the test.
         epochs: The most passes over the training windows.
-        batch_size: Windows per gradient step of the neural forecasters.
-        max_steps: A network that has taken this many gradient steps starts no further epoch.
-        seed: Seeds the networks' first weights and the order of their windows.
+        served_models: The names that requests may ask for, each as `name=model` with the saved model behind it.
+        default_model: Answers the requests that name no model.
         experiment: The experiment under which runs are logged and compared.
         buckets: Hash partitions of tables keyed by series. Aim at a few gigabytes each.
+        panel_partition_days: Days in a partition of the stored panel, which a refresh rewrites whole.
         days_per_partition: Days in a partition of the streamed station hours; fewer as the stations grow.
         files_per_batch: The most new files in one batch of a stream; unset, all that are waiting.
         trigger_seconds: How often a stream looks for new files; unset, it stops once it has caught up.
@@ -67,19 +67,25 @@ class Settings:
     horizon_hours: int = 24
     n_windows: int = 7
     epochs: int = 5
-    batch_size: int = 256
-    max_steps: int = 1000
-    seed: int = 42
+    served_models: tuple[str, ...] = ("tft=covariate", "nbeats=basis", "timexer=covariate_cv", "xlstmtime=recurrent")
+    default_model: str = "basis"
     experiment: str = "hourly_forecasting"
     buckets: int = 8
-    days_per_partition: int = 32
+    panel_partition_days: int = 91
+    days_per_partition: int = 7
     files_per_batch: int | None = None
     trigger_seconds: int | None = None
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            if isinstance(value, int) and value < 1 and name != "seed":
+            if isinstance(value, int) and value < 1:
                 raise SettingsError(f"{name} must be at least 1, not {value}")
+        if malformed := [entry for entry in self.served_models if entry.count("=") != 1]:
+            raise SettingsError(f"Give each served model as name=model, not as {', '.join(malformed)}")
+
+    @property
+    def model_aliases(self) -> dict[str, str]:
+        return dict(entry.split("=") for entry in self.served_models)
 
     @property
     def shape(self) -> WindowShape:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.errors import MissingInputError
+from hourcast.operators.runs import FAILED, FINISHED, RUNNING, in_latest_status
 from hourcast.runtime import literal_frame
 from hourcast.sources.tables import SCHEMAS
 from hourcast.sources.workspace import Workspace
@@ -23,13 +25,23 @@ class Run:
     experiment_id: int
     status: str
     start_time: datetime
-    end_time: datetime
+    end_time: datetime | None
     params: dict[str, str]
     metrics: dict[str, float]
 
+    def finished(self, metrics: Mapping[str, float]) -> Run:
+        numbers = {name: float(value) for name, value in metrics.items()}
+        return replace(self, status=FINISHED, end_time=_now(), metrics=numbers)
+
+    def failed(self, error: str) -> Run:
+        return replace(self, status=FAILED, end_time=_now(), params=self.params | {"error": error})
+
 
 class RunLog:
-    """The workspace's tables `tracking_runs` and `experiments`, shaped like the input tables of those names."""
+    """The workspace's tables `tracking_runs` and `experiments`, shaped like the input tables of those names.
+
+    A run is appended when it starts and again when it ends, so logging never rewrites earlier runs.
+    """
 
     def __init__(self, workspace: Workspace) -> None:
         self.spark = workspace.spark
@@ -42,18 +54,37 @@ class RunLog:
             return found
         tables = [table.read() for table in (self.experiments, self.runs) if table.exists()]
         new_id = 1 + max((table.agg(F.max("experiment_id")).first()[0] or 0 for table in tables), default=0)
-        self.experiments.append(literal_frame(self.spark, [(new_id, name, now())], SCHEMAS["experiments"]))
+        self.experiments.append(literal_frame(self.spark, [(new_id, name, _now())], SCHEMAS["experiments"]))
         return new_id
 
-    def add(self, run: Run) -> None:
-        self.runs.append(literal_frame(self.spark, [astuple(run)], SCHEMAS["tracking_runs"]))
+    def start(self, experiment: str, params: Iterable[dict[str, str]]) -> list[Run]:
+        """Log a running run for each set of params."""
+        experiment_id = self.open_experiment(experiment)
+        started = [Run(uuid.uuid4().hex, experiment_id, RUNNING, _now(), None, own, {}) for own in params]
+        self.add(started)
+        return started
 
-    def read(self, experiment: str) -> DataFrame:
-        """The runs of one experiment; it is an error if there is no such experiment."""
+    def add(self, runs: Iterable[Run]) -> None:
+        self.runs.append(literal_frame(self.spark, map(astuple, runs), SCHEMAS["tracking_runs"]).coalesce(1))
+
+    def has_runs(self, experiment: str) -> bool:
+        stored = self.experiments.exists() and self.runs.exists()
+        return stored and find_experiment(self.experiments.read(), experiment) is not None
+
+    def table(self) -> DataFrame:
+        """The run table: every run once, in its latest status."""
+        return in_latest_status(self.runs.read())
+
+    def history(self, experiment: str) -> DataFrame:
+        """A row for each status that each run of the experiment has had; it is an error if there is none such."""
         if not (self.experiments.exists() and self.runs.exists()):
             raise MissingInputError(f"The experiment {experiment!r} has no runs yet; run `train` first")
         return runs_of(self.runs.read(), self.experiments.read(), experiment)
 
+    def read(self, experiment: str) -> DataFrame:
+        """The experiment's part of the run table."""
+        return in_latest_status(self.history(experiment))
+
 
 def find_experiment(experiments: DataFrame, name: str) -> int | None:
     found = experiments.where(F.col("name") == name).first()
@@ -68,10 +99,6 @@ def runs_of(runs: DataFrame, experiments: DataFrame, name: str) -> DataFrame:
     return runs.where(F.col("experiment_id") == experiment_id)
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
-
-
-def now() -> datetime:
+def _now() -> datetime:
     """The time in UTC, without a zone, as the log keeps it."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -8,19 +8,34 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from hourcast.errors import MissingInputError, SchemaError, SettingsError
-from hourcast.models import catalog
-from hourcast.models.family import TrainingData
-from hourcast.plans import forecasting
+from hourcast.models import catalog, linear
+from hourcast.models.training_data import TrainingData
+from hourcast.plans import forecasting, preparation
 from hourcast.plans.datasets import panel_and_timeline
+from hourcast.plans.user_models import predict_with_user_model
 from hourcast.settings import Settings
 from tests import by_hand
-from tests.support import assert_same_table, hourly_series, hours_before_end, read_input, to_pandas, write_panel
+from tests.support import (
+    assert_same_table,
+    hour,
+    hourly_series,
+    hours_before_end,
+    read_input,
+    to_pandas,
+    weather_panel,
+    write_panel,
+    write_table,
+)
 
 KEY = ["unique_id", "cutoff", "step"]
 
+# Series in other units than degrees, each with its zero point and the size of a degree.
+UNITS = [("large", 5000, 1000), ("small", -0.1, 0.01)]
+
 
 def held_out_steps(tables: str, every: int = 1) -> pd.DataFrame:
     """The steps of the test windows whose cutoffs are `every` hours apart, with the last value's error."""
@@ -68,19 +83,19 @@ def test_a_saved_univariate_model_needs_only_the_core_columns(spark, sample_tabl
     bare = write_panel(tmp_path, read_input(sample_tables, "panel_hours")[["unique_id", "ds", "y"]])
     fitted = forecasting.univariate_model_forecast(spark, bare, settings)
     saved = Settings(model_file=f"{settings.data_dir}/models/univariate/version_0.npz")
-    assert_same_table(forecasting.predict_with_user_model(spark, sample_tables, saved).toArrow(), fitted.toArrow())
+    assert_same_table(predict_with_user_model(spark, sample_tables, saved).drop("model").toArrow(), fitted.toArrow())
     with pytest.raises(SettingsError, match="was fitted for"):
-        forecasting.predict_with_user_model(spark, bare, replace(saved, horizon_hours=12))
+        predict_with_user_model(spark, bare, replace(saved, horizon_hours=12))
 
 
 def test_a_users_model_must_exist_and_find_its_covariates(spark, sample_tables, settings, tmp_path):
     saved = Settings(model_file=f"{settings.data_dir}/models/covariate/version_0.npz")
     with pytest.raises(MissingInputError, match="No model is saved"):
-        forecasting.predict_with_user_model(spark, sample_tables, saved)
+        predict_with_user_model(spark, sample_tables, saved)
     forecasting.covariate_model_forecast(spark, sample_tables, settings)
     dry = write_panel(tmp_path, read_input(sample_tables, "panel_hours").drop(columns="rh"))
     with pytest.raises(SchemaError, match="lacks the columns rh"):
-        forecasting.predict_with_user_model(spark, dry, saved)
+        predict_with_user_model(spark, dry, saved)
 
 
 def test_a_backtest_survives_a_model_that_cannot_be_saved(spark, sample_tables, settings, tmp_path):
@@ -114,19 +129,42 @@ def test_explanations_add_up_to_the_models_forecast(spark, odd_tables, settings,
     total = explained.selectExpr(*KEY, "y", "base + from_history + from_weather + from_calendar AS yhat")
     forecasts = forecasting.covariate_model_backtest(spark, odd_tables).drop("ds")
     assert_same_table(total.toArrow(), forecasts.toArrow(), 1e-4)
-    assert explained.select("step", "base").distinct().count() == 24
+    assert explained.select("unique_id", "step", "base").distinct().count() == 24 * len(set(to_pandas(total).unique_id))
     weather = workspace.table("input_importance").read().where("source = 'weather'")
     assert weather.selectExpr("max_by(input, importance)").first()[0] == "u"
 
 
-def test_adding_windows_to_a_fit_equals_fitting_on_all(spark, sample_tables):
+def test_adding_windows_to_a_fit_equals_fitting_on_all(spark, sample_tables, workspace):
     panel, timeline = panel_and_timeline(spark, sample_tables, Settings())
     family = catalog.CALENDAR_ONLY
-    data = TrainingData.of(panel, timeline, timeline.last_hour, family)
+    data = TrainingData.of(panel, timeline, timeline.last_hour, [family], workspace.models)
     with data.segments.cached():
-        earlier = family.fit(replace(data, cutoffs=data.cutoffs[:-100]))
-        extended = family.fit(replace(data, cutoffs=data.cutoffs[-100:]), earlier)
-        np.testing.assert_allclose(extended["coefficients"], family.fit(data)["coefficients"], atol=1e-3)
+        parts = (data.cutoffs[:-100], data.cutoffs[-100:], data.cutoffs)
+        earlier, later, whole = (linear.normal_equations(data, {family: cutoffs})[family] for cutoffs in parts)
+    extended = linear.least_squares(data, linear.least_squares(data, earlier), later)
+    np.testing.assert_allclose(extended["coefficients"], linear.least_squares(data, whole)["coefficients"], atol=1e-3)
+
+
+def test_the_same_series_in_other_units_gets_the_same_forecast_in_those_units(spark, tmp_path):
+    degrees, unseen = weather_panel({"degrees": range(900)}), weather_panel({"unseen": range(700, 900)}, seed=1)
+    others = [degrees.assign(unique_id=name, y=zero + unit * degrees.y) for name, zero, unit in UNITS]
+    panel = pd.concat([degrees, *others, unseen], ignore_index=True).rename_axis("row_id").reset_index()
+    tables = write_table(tmp_path, "imported_panel", pa.Table.from_pandas(panel))
+    found = to_pandas(forecasting.mixed_unit_forecast(spark, tables)).set_index(KEY).sort_index()
+
+    known = degrees.y[degrees.ds <= hour(899 - 336)]
+    for name, zero, unit in [*UNITS, ("degrees", 0, 1), ("unseen", 0, 1)]:
+        scales = found.loc[name, ["y_center", "y_scale"]].drop_duplicates()
+        np.testing.assert_allclose(scales, [[zero + unit * known.mean(), unit * known.std()]], rtol=1e-5)
+    for name, zero, unit in UNITS:
+        np.testing.assert_allclose((found.yhat[name] - zero) / unit, found.yhat["degrees"], atol=1e-3)
+
+
+def test_imported_series_are_each_forecast_better_than_by_their_last_value(spark, sample_tables):
+    last_values = preparation.repair_panel(spark, sample_tables).selectExpr("unique_id", "ds AS cutoff", "y AS last_y")
+    forecasts = forecasting.mixed_unit_forecast(spark, sample_tables).join(last_values, ["unique_id", "cutoff"])
+    errors = to_pandas(forecasts.selectExpr("unique_id", "abs(y - yhat) AS own", "abs(y - last_y) AS naive"))
+    assert errors.groupby("unique_id").mean().query("naive > 0").eval("own / naive").median() < 0.5
 
 
 def test_retraining_goes_on_after_a_stop_without_repeating_a_day(spark, odd_tables, settings, stop_at_commit):

@@ -9,11 +9,10 @@ import pytest
 from hourcast.errors import MissingInputError
 from hourcast.functions.calendar import CALENDAR
 from hourcast.models import catalog
-from hourcast.models.batches import SEGMENTS_AT_ONCE, Inputs, WindowBatch, iter_windows
-from hourcast.models.family import validation_terms
+from hourcast.models.batches import SEGMENTS_AT_ONCE, Inputs, Scales, WindowBatch, iter_windows
 from hourcast.models.features import Design
 from hourcast.models.forecaster import Forecaster, ModelRegistry
-from hourcast.models.networks import Layers
+from hourcast.models.linear import error_terms
 from hourcast.operators.scaling import Scale
 from hourcast.settings import WindowShape
 
@@ -29,19 +28,14 @@ def batch_of(shape: WindowShape, windows: dict[str, np.ndarray]) -> WindowBatch:
     return WindowBatch.of(shape, np.full(len(windows["y"]), 440_000), windows)
 
 
-def scales_for(family) -> dict[str, Scale]:
-    names = ["y", *["u"] * family.sees_weather, *CALENDAR * family.sees_calendar]
-    return dict.fromkeys(names, Scale(0.5, 2.0))
+def scales_for(family) -> Scales:
+    return family.sees(Scales(dict.fromkeys(["y", "u", *CALENDAR], Scale(0.5, 2.0))))
 
 
 def random_model(family, shape: WindowShape) -> Forecaster:
-    random = np.random.default_rng(1)
     inputs = Inputs(batch_of(shape, random_windows(shape)), scales_for(family))
-    linear = family if family in catalog.LINEAR else family.skip_path
-    weights = {"coefficients": random.normal(size=(shape.horizon, len(Design.of(inputs, linear.summarize).keys)))}
-    if family in catalog.NEURAL:
-        family.correction(Layers(weights, random), inputs)
-    return Forecaster(family, shape, inputs.scales, weights)
+    size = (shape.horizon, len(Design.of(inputs, family.summarize).keys))
+    return Forecaster(family, shape, inputs.scales, {"coefficients": np.random.default_rng(1).normal(size=size)})
 
 
 @pytest.mark.parametrize("shape", SHAPES, ids=str)
@@ -76,23 +70,28 @@ def test_a_designs_sums_equal_those_of_its_full_feature_matrix():
     np.testing.assert_allclose(design.forecast(np.ones((24, len(features)))), sum(terms.values()), atol=1e-4)
 
 
-@pytest.mark.parametrize("family", catalog.NEURAL, ids=catalog.NEURAL_MODELS)
-def test_gradients_match_finite_differences(family):
-    random = np.random.default_rng(0)
-    history, covariates, slope = (random.normal(size=size) for size in [(3, 50), (3, 4, 56), (3, 6)])
-    family.network(drawn := Layers({}, random), history, covariates, 6)
-    weights = {name: random.normal(0, 0.2, weight.shape) for name, weight in drawn.weights.items()}
-    found = family.network(layers := Layers(weights), history, covariates, 6).gradients(slope)
-    for name, values in weights.items():
-        nudge = 1e-6 * random.normal(size=values.shape)
-        nudged = (Layers(weights | {name: values + sign * nudge}) for sign in (1, -1))
-        above, below = ((family.network(moved, history, covariates, 6).value * slope).sum() for moved in nudged)
-        assert (found[layers.used[name]] * nudge).sum() == pytest.approx((above - below) / 2, rel=1e-4, abs=1e-12)
+def test_a_cloudburst_eight_deviations_out_reaches_the_model_unchanged():
+    shape = WindowShape()
+    windows = {"y": np.zeros((1, shape.length)), "rh": np.zeros((1, shape.length))}
+    windows["rh"][0, shape.encoder + 5] = 4.0
+    inputs = Inputs(batch_of(shape, windows), Scales({"y": Scale(0.0, 1.0), "rh": Scale(0.0, 0.5)}))
+    design = Design.of(inputs, catalog.COVARIATE.summarize)
+    assert design.terms(np.ones((shape.horizon, len(design.keys))))["weather", "rh"][0, 5] == 8
+
+
+def test_a_series_is_standardised_by_its_own_scale_or_else_by_the_typical_one():
+    scales = Scales({"y": Scale(1.0, 2.0)}, series="scales/abc")
+    known = {"unique_id": "known", "start": 0, "y": [10.0, 30, 50], scales.label: {"center": 10.0, "scale": 20.0}}
+    segments = pa.RecordBatch.from_pylist([known, {"unique_id": "new", "start": 0, "y": [1.0, 7, 5]}])
+    [batch] = iter_windows([segments], WindowShape(2, 1), range(9))
+    inputs = Inputs(batch, scales)
+    assert (inputs.history().tolist(), inputs.outcome().tolist()) == ([[0, 1], [0, 3]], [[2], [2]])
+    assert inputs.in_units(inputs.outcome()).tolist() == [[50], [5]]
 
 
 def test_validation_metrics_skip_only_the_terms_that_divide_by_zero():
     batch = batch_of(WindowShape(2, 2), {"y": np.array([[1.0, 3, 4, 0], [5, 5, 5, 5]])})
-    terms = validation_terms(Inputs(batch, {"y": Scale(1.0, 2.0)}), np.array([[0.5, 0], [2, 2]]))
+    terms = error_terms(batch, np.array([[2.0, 1], [5, 5]]))
     assert {name: terms[name].tolist() for name in terms} == {
         "n_validation": 2,
         "naive_loss": [4, 4],
@@ -104,7 +103,7 @@ def test_validation_metrics_skip_only_the_terms_that_divide_by_zero():
     }
 
 
-@pytest.mark.parametrize("name", ["covariate", "tft"])
+@pytest.mark.parametrize("name", ["covariate", "recurrent"])
 def test_the_registry_returns_the_newest_model_as_it_was_saved(tmp_path, name):
     registry, shape = ModelRegistry(str(tmp_path)), WindowShape()
     with pytest.raises(MissingInputError, match="train it first"):

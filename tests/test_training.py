@@ -9,26 +9,31 @@ import pandas as pd
 import pytest
 
 from hourcast.errors import MissingInputError, SettingsError, TrainingError
-from hourcast.models import catalog
-from hourcast.models.family import VALIDATION_METRICS, Epoch
+from hourcast.models import catalog, linear
 from hourcast.models.forecaster import Forecaster
-from hourcast.models.linear import LinearFamily
+from hourcast.models.linear import VALIDATION_METRICS, Epoch
 from hourcast.operators import scoring
-from hourcast.plans import tracking, training
+from hourcast.plans import evaluation, preparation, tracking, training
+from hourcast.sources import files
 from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.run_log import RunLog
 from tests import by_hand
-from tests.support import assert_same_table, rows_of, to_pandas, write_panel
+from tests.support import assert_same_rows, assert_same_table, rows_of, to_pandas, write_panel
 
 
 def script_losses(monkeypatch, *losses: float) -> None:
-    """Make the linear families report these validation losses, and fail when they run out."""
+    """Make the families report these validation losses at an unchanging training loss, and fail when they run out."""
     remaining = list(losses)
 
-    def run_epoch(family, data, weights, earlier, settings):
-        return {"epoch": len(earlier)}, Epoch(10, 5, 9.0, 1.0, remaining.pop(0), dict.fromkeys(VALIDATION_METRICS, 1.0))
+    def run_epoch(data, weights):
+        outcome = Epoch(10, 5, 9.0, 1.0, remaining.pop(0), dict.fromkeys(VALIDATION_METRICS, 1.0))
+        return {family: (own | {"epoch": own.get("epoch", -1) + 1}, outcome) for family, own in weights.items()}
 
-    monkeypatch.setattr(LinearFamily, "run_epoch", run_epoch)
+    monkeypatch.setattr(linear, "run_epoch", run_epoch)
+
+
+def statuses(runs) -> list[tuple]:
+    return rows_of(runs.selectExpr("params['model'] AS model", "status"))
 
 
 def assert_tested_on_the_right_windows(summary: pd.DataFrame, tables: str) -> None:
@@ -48,7 +53,7 @@ def test_training_logs_and_saves_models_that_beat_the_last_value(spark, odd_tabl
     assert rows_of(RunLog(workspace).read(settings.experiment), "status") == [("FINISHED",)] * 4
     assert_tested_on_the_right_windows(summary.reset_index(), odd_tables)
     tested_series = by_hand.last_value_errors(odd_tables).query("ago <= 168").unique_id.nunique()
-    assert workspace.table("examples_basis").read().count() == 24 * tested_series
+    assert workspace.table("examples").read(["basis"]).count() == 24 * tested_series
 
     logs = tracking.read_log_folder(spark, settings.data_dir).where("val_rmse >= val_mae")
     last_losses = to_pandas(logs).sort_values("epoch").groupby("family").val_loss.last()
@@ -56,33 +61,84 @@ def test_training_logs_and_saves_models_that_beat_the_last_value(spark, odd_tabl
 
     scored = scoring.scores(training.predict_with_saved_models(spark, odd_tables, settings), ["model"])
     again = scored.selectExpr("model", "n_pairs AS n_points", "mae AS test_mae", "rmse AS test_rmse")
-    every_hour = "model != 'covariate_cv'"
-    assert_same_table(again.where(every_hour).toArrow(), trained.select(*again.columns).where(every_hour).toArrow())
+    assert_same_table(again.toArrow(), trained.select(*again.columns).toArrow())
+
 
+def test_only_the_epochs_and_patience_end_a_training(spark, sample_tables, settings, monkeypatch):
+    script_losses(monkeypatch, *(1 - epoch * 1e-9 for epoch in range(9)))
+    training.train_models(spark, sample_tables, replace(settings, models=("basis",), epochs=7))
+    assert tracking.read_log_folder(spark, settings.data_dir).count() == 7
 
-def test_the_networks_learn(spark, odd_tables, settings):
-    settings = replace(settings, epochs=3, batch_size=32)
-    summary = to_pandas(training.train_neural_forecasters(spark, odd_tables, settings))
-    assert tuple(summary.model) == catalog.NEURAL_MODELS
-    assert (summary.test_mae < 0.6 * summary.naive_mae).all()
-    losses = to_pandas(tracking.read_log_folder(spark, settings.data_dir)).set_index(["epoch", "family"]).sort_index()
-    assert (losses.train_loss_epoch[2] < losses.train_loss_epoch[0]).all()
 
+def test_all_families_share_one_pass_for_the_fit_and_one_for_each_epoch(spark, sample_tables, settings, monkeypatch):
+    passes, sum_together = [], linear.sum_together
+    monkeypatch.setattr(linear, "sum_together", lambda data, work: passes.append(work) or sum_together(data, work))
+    training.train_models(spark, sample_tables, replace(settings, epochs=2))
+    assert [len(work) for work in passes] == [4, 6, 6]
+    assert len(passes[0][catalog.COVARIATE_CV][0]) == settings.shape.holdout
 
-def test_a_network_sees_every_window_even_if_one_epoch_spends_its_steps(spark, odd_tables, settings):
-    settings = replace(settings, models=("nbeats", "basis"), epochs=2, batch_size=4, max_steps=10)
-    training.train_models(spark, odd_tables, settings)
-    seen = rows_of(tracking.read_log_folder(spark, settings.data_dir), "family", "step")
-    n_train = seen[0][1]
-    assert seen == [("basis", n_train), ("basis", 2 * n_train), ("nbeats", n_train)]
+
+def test_runs_are_logged_from_their_start_and_end_with_model_and_charts(spark, odd_tables, settings, workspace, caplog):
+    tracked = training.track_training_runs(spark, odd_tables, settings)
+    ended = [("basis", "FINISHED"), ("covariate", "FINISHED"), ("nonesuch", "FAILED")]
+    assert rows_of(tracked, "model", "status") == sorted([*ended, *((model, "RUNNING") for model, _ in ended)])
+    assert len(set(rows_of(tracked, "model", "run_id"))) == len(set(rows_of(tracked, "run_id"))) == 3
+    assert set(rows_of(tracked, "horizon_hours", "encoder_hours", "n_windows", "epochs")) == {(24, 168, 7, 5)}
+    assert set(rows_of(tracked.where("status != 'FINISHED'"), "n_points", "test_mae", "n_charts")) == {(None,) * 3}
+    assert_tested_on_the_right_windows(to_pandas(tracked.where("status = 'FINISHED'")), odd_tables)
+    assert "Unknown model nonesuch" in caplog.text
+
+    table = RunLog(workspace).table()
+    assert statuses(table) == ended
+    tested_series = by_hand.last_value_errors(odd_tables).query("ago <= 168").unique_id.nunique()
+    for run in table.where("status = 'FINISHED'").collect():
+        assert Forecaster.load(run.params["model_path"]).family.name == run.params["model"]
+        assert len(files.list_names(run.params["charts_path"])) == run.metrics["n_charts"] == tested_series
+
+
+def test_a_killed_training_stays_visible_as_running(spark, sample_tables, settings, workspace, monkeypatch):
+    def killed(*arguments):
+        raise SystemExit
+
+    monkeypatch.setattr(linear, "normal_equations", killed)
+    with pytest.raises(SystemExit):
+        training.train_models(spark, sample_tables, replace(settings, models=("basis",)))
+    assert statuses(RunLog(workspace).table()) == [("basis", "RUNNING")]
+
+
+def test_each_stage_from_the_feed_to_the_scores_needs_what_the_one_before_stored(spark, sample_tables, settings):
+    settings = replace(settings, models=("basis",), epochs=1)
+    with pytest.raises(MissingInputError, match="No panel is stored"):
+        training.train_models(spark, None, settings)
+    preparation.prepare_panel(spark, sample_tables, settings)
+    with pytest.raises(MissingInputError, match="train it first"):
+        training.predict_with_saved_models(spark, None, settings)
+    [trained] = training.train_models(spark, None, settings).collect()
+    with pytest.raises(MissingInputError, match="No predictions are stored"):
+        evaluation.score_forecasts(spark, None, settings)
+    training.predict_with_saved_models(spark, None, settings)
+    scores = evaluation.score_forecasts(spark, None, settings)
+    assert scores.selectExpr("sum(mae * n_pairs) / sum(n_pairs)").first()[0] == pytest.approx(trained.test_mae)
+    assert rows_of(tracking.register_models(spark, None, settings), "test_mae", "serving") == [(trained.test_mae, True)]
+
+
+def test_stored_predictions_are_scored_on_the_tested_windows(spark, sample_tables, settings, workspace):
+    scores = training.score_stored_predictions(spark, sample_tables, replace(settings, epochs=1))
+    panel = write_panel(Path(settings.data_dir), to_pandas(PanelStore(workspace).read()))
+    held_out = by_hand.last_value_errors(panel).query("ago <= 168")
+    for model in catalog.DEFAULT_MODELS:
+        windows = held_out.query("ago % 24 == 0") if model == "covariate_cv" else held_out
+        expected = windows.groupby("unique_id").error.agg(n_windows="count", naive_mae="mean").reset_index()
+        assert_same_rows(scores.where(scores.model == model), expected.assign(n_pairs=24 * expected.n_windows), 1e-5)
+    totals = to_pandas(scores).eval("gain = (naive_mae - mae) * n_pairs").groupby("model").gain.sum()
+    assert (totals > 0).all() and workspace.table("scores").read().count() == scores.count()
 
 
 def test_a_failed_model_is_logged_and_the_others_finish(spark, sample_tables, settings, workspace, monkeypatch):
     script_losses(monkeypatch, float("nan"))
     with pytest.raises(TrainingError, match="basis is not finite"):
         training.train_models(spark, sample_tables, replace(settings, models=("basis", "covariate_cv")))
-    logged = RunLog(workspace).read(settings.experiment).selectExpr("params['model'] AS model", "status")
-    assert rows_of(logged) == [("basis", "FAILED"), ("covariate_cv", "FINISHED")]
+    assert statuses(RunLog(workspace).read(settings.experiment)) == [("basis", "FAILED"), ("covariate_cv", "FINISHED")]
 
 
 def test_bad_requests_fail_before_any_training(spark, sample_tables, settings, workspace, tmp_path):
