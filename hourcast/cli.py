@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast import jobs
 from hourcast.errors import HourcastError, MissingInputError, SettingsError
 from hourcast.functions.text import split_list
-from hourcast.models.catalog import DEFAULT_MODELS, choose_families
-from hourcast.models.experiment import train
-from hourcast.plans import ingestion, training
+from hourcast.plans import evaluation, ingestion, training
 from hourcast.runtime import literal_frame, session_builder
 from hourcast.settings import Settings
 from hourcast.sources.panel_store import PanelStore
+from hourcast.sources.run_log import RunLog
 from hourcast.sources.workspace import Workspace
 
 ENVIRONMENT_PREFIX = "HOURCAST_"
@@ -47,11 +46,11 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "horizon_hours": (int, "hours to forecast"),
     "n_windows": (int, "horizons held out for validation, and again for the test"),
     "epochs": (int, "most passes over the training windows"),
-    "batch_size": (int, "windows per gradient step of a network"),
-    "max_steps": (int, "gradient steps after which a network starts no further epoch"),
-    "seed": (int, "seed of the networks"),
+    "served_models": (names, "comma list of name=model: the saved model behind each name in a request"),
+    "default_model": (str, "model for the requests that name none"),
     "experiment": (str, "experiment under which runs are logged and compared"),
     "buckets": (int, "hash partitions of the tables keyed by series"),
+    "panel_partition_days": (int, "days in a partition of the stored panel"),
     "days_per_partition": (int, "days in a partition of the streamed station hours"),
     "files_per_batch": (int, "most new files in one batch of a stream"),
     "trigger_seconds": (int, "keep a stream running, looking for new files this often"),
@@ -92,8 +91,17 @@ def _preprocess(spark: SparkSession, settings: Settings, arguments: argparse.Nam
 
 def _train(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
     """Fit, save and test forecasters on the stored panel, and log their runs."""
-    workspace, families = Workspace.open(spark, settings), choose_families(settings.models or DEFAULT_MODELS)
-    return training.summarize(spark, train(workspace, PanelStore(workspace).read(), families))
+    return training.train_models(spark, None, settings)
+
+
+def _predict(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
+    """Predict the stored panel's test windows with the saved models, and store the predictions."""
+    return training.predict_with_saved_models(spark, None, settings)
+
+
+def _score(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
+    """Score the stored predictions by model and station, and store the scores."""
+    return evaluation.score_predictions(spark, None, settings)
 
 
 def _evaluate(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
@@ -109,7 +117,7 @@ def _run_all(spark: SparkSession, settings: Settings, arguments: argparse.Namesp
 
 
 def _job(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
-    """Run any job on the input tables."""
+    """Run any job on the input tables, or without them on the stored panel, predictions and run log."""
     return jobs.run_job(arguments.name, spark, arguments.tables, settings)
 
 
@@ -119,7 +127,8 @@ def _show(spark: SparkSession, settings: Settings, arguments: argparse.Namespace
     stored = workspace.stored_tables()
     if arguments.table not in stored:
         raise MissingInputError(f"No table {arguments.table!r} is stored; there are: {', '.join(stored) or 'none'}")
-    return PanelStore(workspace).read() if arguments.table == "panel" else stored[arguments.table].read()
+    views = {"panel": lambda: PanelStore(workspace).read(), "tracking_runs": RunLog(workspace).table}
+    return views.get(arguments.table, stored[arguments.table].read)()
 
 
 def _tidy(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
@@ -150,11 +159,13 @@ def _parser() -> argparse.ArgumentParser:
     add("stage", _stage).add_argument("--tables", required=True, help=tables)
     add("preprocess", _preprocess)
     add("train", _train)
+    add("predict", _predict)
+    add("score", _score)
     add("evaluate", _evaluate)
     add("run-all", _run_all).add_argument("--tables", help=tables)
     job = add("job", _job)
     job.add_argument("name", help="one of the names that `hourcast jobs` lists")
-    job.add_argument("--tables", required=True, help=tables)
+    job.add_argument("--tables", help=tables)
     add("show", _show).add_argument("table", help="the table's name, such as panel")
     add("tidy", _tidy)
     commands.add_parser("jobs", help="List all jobs.")

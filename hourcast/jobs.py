@@ -19,6 +19,7 @@ from hourcast.plans import (
     serving,
     tracking,
     training,
+    user_models,
 )
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.streaming import readings, results, service
@@ -32,6 +33,7 @@ _MODULES = (
     baselines,
     training,
     forecasting,
+    user_models,
     evaluation,
     tracking,
     serving,
@@ -41,6 +43,16 @@ _MODULES = (
     results,
 )
 
+# The jobs whose input isn't divided into stations.
+_WITHOUT_STATIONS = {
+    ingestion.archive_audit,
+    preparation.repair_panel,
+    forecasting.mixed_unit_forecast,
+    serving.answer_forecast_requests,
+    serving.forecast_request_rows,
+    *(job for module in (tracking, monitoring, service, results) for job in module.JOBS),
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, in the order in which data flows through them."""
@@ -51,10 +63,15 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def run_job(name: str, spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the named job on the input tables, with `settings` if it takes any."""
+def run_job(name: str, spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the named job on the input tables, with `settings` if it takes any.
+
+    Without `tables`, jobs on the panel, on predictions or on the run log read those in `settings.data_dir`.
+    """
     job = all_jobs().get(name)
     if job is None:
         raise SettingsError(f"There is no job named {name!r}; `hourcast jobs` lists them")
+    if settings.stations and job in _WITHOUT_STATIONS:
+        raise SettingsError(f"The job {name} can't be limited to stations")
     takes_settings = "settings" in inspect.signature(job).parameters
     return job(spark, tables, settings) if takes_settings else job(spark, tables)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import MICROS_PER_SECOND, epoch_micros
-from hourcast.functions.numbers import nan_to_null, parse_number
+from hourcast.functions.numbers import finite_or_null, nan_to_null, parse_number
 from hourcast.operators.scoring import flatten, mae, rmse
 
 # The models and the metrics of a comparison, in the order in which reports show them.
@@ -17,7 +17,7 @@ METRICS = ("test_mae", "test_rmse", "val_loss")
 
 INTEGER_PARAMS = ("horizon_hours", "encoder_hours", "n_windows", "epochs", "batch_size")
 
-FINISHED, FAILED = "FINISHED", "FAILED"
+RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
 
 
 def metric(name: str) -> Column:
@@ -25,6 +25,12 @@ def metric(name: str) -> Column:
     return nan_to_null(F.expr(f"metrics['{name}']")).alias(name)
 
 
+def in_latest_status(log: DataFrame) -> DataFrame:
+    """Each run of a log once: as it ended, or as running if it hasn't."""
+    ended = log.where(F.col("status") != RUNNING)
+    return ended.unionByName(log.where(F.col("status") == RUNNING).join(ended.select("run_id"), "run_id", "left_anti"))
+
+
 def finished(runs: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The finished runs, with their station, model and metrics as columns."""
     return runs.where(f"status = '{FINISHED}'").select(
@@ -78,6 +84,39 @@ def station_rankings(runs: DataFrame, models: Sequence[str]) -> DataFrame:
     return latest(usable, ["experiment_id", "station_id", "model"]).selectExpr("*", ranked)
 
 
+def versions(runs: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Number the finished runs of each station and model by their start, and tell which were `promoted`.
+
+    A run is promoted if its `test_mae` beats all earlier ones, and the last promoted one is `serving`. Each day's
+    runs are sorted apart and learn of the days before from one summary row each, so no station needs one task.
+    """
+    keys = ["station_id", "model"]
+    usable = finished(runs).where(F.col("station_id").isNotNull() & F.col("model").isin(*models))
+    dated = usable.withColumns({"test_mae": finite_or_null(F.col("test_mae")), "day": F.expr("date(start_time)")})
+
+    def before(*group: str, order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    days = dated.groupBy(*keys, "day").agg(F.expr("count(*) AS n_runs"), F.expr("min(test_mae) AS best"))
+    earlier_days, earlier_runs = before(*keys, order=["day"]), before(*keys, "day", order=["start_time", "run_id"])
+    carried = days.select(
+        *keys,
+        "day",
+        F.coalesce(F.sum("n_runs").over(earlier_days), F.lit(0)).alias("runs_before"),
+        F.min("best").over(earlier_days).alias("best_before"),
+        F.min("best").over(Window.partitionBy(*keys)).alias("best_ever"),
+    )
+    to_beat = F.least("best_before", F.min("test_mae").over(earlier_runs), F.lit(float("inf")))
+    numbered = dated.join(carried, [*keys, "day"]).withColumns(
+        {
+            "version": (F.col("runs_before") + F.count("*").over(earlier_runs) + 1).cast("int"),
+            "promoted": F.coalesce(F.col("test_mae") < to_beat, F.lit(False)),
+        }
+    )
+    serving = "promoted AND test_mae = best_ever AS serving"
+    return numbered.selectExpr(*keys, "version", "run_id", "start_time", "test_mae", "promoted", serving)
+
+
 def typed_runs(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     """Every run with its experiment's name, and its known params and metrics as typed columns."""
     integers = (parse_number(F.expr(f"params['{name}']"), "[0-9]{1,9}", "int").alias(name) for name in INTEGER_PARAMS)

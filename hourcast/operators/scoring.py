@@ -61,6 +61,26 @@ def scores(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return grouped.agg(F.expr("count(y, yhat) AS n_pairs"), mae(), rmse(), mape(), smape())
 
 
+def scores_beside_naive(windows: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per model and series: its windows, its `scores`, and `naive_mae`, that of the panel's `y` at the cutoff."""
+    first_cutoff = windows.select(F.coalesce(epoch_hour("min(cutoff)"), F.lit(0))).first()[0]
+    last_values = panel.where(F.col("ds") >= hour_start(first_cutoff)).selectExpr("unique_id", "ds cutoff", "y last_y")
+    return (
+        flatten(windows.join(last_values, ["unique_id", "cutoff"], "left"), keep_empty=True)
+        .groupBy("model", "unique_id")
+        .agg(
+            F.expr("count_if(coalesce(step, 1) = 1) AS n_windows"),
+            F.expr("max(cutoff) AS last_cutoff"),
+            F.expr("count(y, yhat) AS n_pairs"),
+            mae("naive_mae", forecast="nvl2(yhat, last_y, NULL)"),
+            mae(),
+            rmse(),
+            mape(),
+            smape(),
+        )
+    )
+
+
 def errors_by_step(windows: DataFrame) -> DataFrame:
     """Per model and step: the `bias`, predicted minus actual, beside MAE and RMSE."""
     grouped = pairs(windows).groupBy("model", "step")

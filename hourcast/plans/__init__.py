@@ -1,5 +1,6 @@
 """Batch jobs: read the input tables, apply the operators, store the outputs and return the result.
 
 Every job takes a session and the folder of the input tables. Jobs that store something or depend on the
-window shape also take `Settings`.
+window shape also take `Settings`. Where the folder may be None, the job then reads the panel, predictions or
+run log that earlier jobs stored in the settings' data folder.
 """

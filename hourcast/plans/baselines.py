@@ -18,9 +18,9 @@ from hourcast.operators.scoring import mae, rmse
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import rows_until, window_split
 from hourcast.plans.datasets import panel_and_timeline
+from hourcast.plans.inputs import read_feed
 from hourcast.runtime import cached, literal_frame
 from hourcast.settings import DEFAULTS, Settings
-from hourcast.sources.tables import read_table
 from hourcast.sources.workspace import Workspace
 
 BACKTESTED_MODELS = ("naive", "seasonal", "level")
@@ -32,17 +32,17 @@ TIE_MARGIN = 1e-9
 
 def naive_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every station's next hours from its last known temperature, straight from the raw feed."""
-    series = as_series(first_deliveries(valid_rows(read_table(spark, tables, "observations"))))
+    series = as_series(first_deliveries(valid_rows(read_feed(spark, tables, settings))))
     return naive.last_value_forecast(series, settings.horizon_hours)
 
 
-def pooled_profile_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pooled_profile_forecast(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast all series, new ones too, from one daily profile scaled to each series' own units."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     return naive.profile_forecast(panel, rows_until(panel, timeline.val_cut), settings.horizon_hours)
 
 
-def naive_backtest(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def naive_backtest(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Backtest the last-value forecast on back-to-back horizons at the end of the panel."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     cutoffs = timeline.backtest
@@ -58,7 +58,7 @@ def naive_backtest(spark: SparkSession, tables: str, settings: Settings = DEFAUL
     )
 
 
-def basis_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def basis_forecast(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every test window from the trend and daily seasonality of its own history, showing both."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
 
@@ -71,7 +71,7 @@ def basis_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAUL
     return per_step(windows).selectExpr("*", "trend + seasonality AS yhat")
 
 
-def level_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def level_forecast(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every test window by its exponentially smoothed level, and score each window."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
 
@@ -84,7 +84,7 @@ def level_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAUL
     return map_windows(segments, timeline.test, compute, scalars=["yhat", "mae", "rmse"])
 
 
-def tune_level_smoothing(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tune_level_smoothing(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose each series' smoothing weight on its validation windows, and report that weight's test error."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
 
@@ -111,7 +111,7 @@ def tune_level_smoothing(spark: SparkSession, tables: str, settings: Settings =
     )
 
 
-def backtest_model_list(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def backtest_model_list(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Backtest the named baselines on the same windows, store their predictions, and score each cutoff."""
     models = baselines.choose_baselines(settings.models or BACKTESTED_MODELS)
     panel, timeline = panel_and_timeline(spark, tables, settings)
@@ -128,7 +128,7 @@ def backtest_model_list(spark: SparkSession, tables: str, settings: Settings = D
     return stored.groupBy("model", "cutoff").agg(F.expr("count_if(step = 1) AS n_series"), mae(), rmse())
 
 
-def station_regression(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def station_regression(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a small day-ahead ridge regression for each series alone, and test it."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     calendar = calendar_formulas("ds")
@@ -153,7 +153,7 @@ def station_regression(spark: SparkSession, tables: str, settings: Settings = DE
     )
 
 
-def fit_absolute_error_model(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fit_absolute_error_model(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit one day-ahead linear model for all series under the absolute-error loss, to convergence."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     features = {"b0": "1", "b_24": "y_24", "b_48": "y_48", "b_u": "double(u) - u_24"}

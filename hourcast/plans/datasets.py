@@ -11,31 +11,24 @@ from pyspark.sql import functions as F
 from hourcast.functions.calendar import CALENDAR, calendar_formulas
 from hourcast.functions.clock import epoch_hour, hour_start
 from hourcast.operators import scaling, splits
-from hourcast.operators.observations import series_ids
-from hourcast.operators.panel import as_panel, weather_of, with_calendar
+from hourcast.operators.panel import weather_of, with_calendar
 from hourcast.operators.segments import Segments
 from hourcast.operators.splits import Timeline, rows_until
+from hourcast.plans.inputs import read_panel
 from hourcast.runtime import checkpoint, computed_once
 from hourcast.settings import DEFAULTS, Settings, WindowShape
-from hourcast.sources.tables import read_table
 from hourcast.sources.workspace import Workspace
 
 SHORT_SHAPE = WindowShape(encoder=72, horizon=24, folds=3)
 
 
-def read_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The input panel, or those of its stations that the settings name."""
-    panel = as_panel(read_table(spark, tables, "panel_hours"))
-    return panel.where(F.col("unique_id").isin(series_ids(settings.stations))) if settings.stations else panel
-
-
-def panel_and_timeline(spark: SparkSession, tables: str, settings: Settings) -> tuple[DataFrame, Timeline]:
+def panel_and_timeline(spark: SparkSession, tables: str | None, settings: Settings) -> tuple[DataFrame, Timeline]:
     """The input panel with its extent and split borders."""
     panel = read_panel(spark, tables, settings)
     return panel, Timeline.of(panel, settings.shape)
 
 
-def split_cutoffs(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def split_cutoffs(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the panel's borders, in hours from its start, and split sizes, as configured and when short."""
     panel = read_panel(spark, tables, settings)
 
@@ -53,7 +46,7 @@ def split_cutoffs(spark: SparkSession, tables: str, settings: Settings = DEFAULT
     return reduce(DataFrame.unionByName, map(describe, dict.fromkeys([settings.shape, SHORT_SHAPE])))
 
 
-def station_split_cutoffs(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def station_split_cutoffs(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the borders each series would get if trained alone, and flag those too short for all three splits."""
     counts = splits.window_counts(settings.shape, "val_cut", "test_cut")
     spans = splits.with_cuts(splits.series_spans(read_panel(spark, tables, settings)), settings.shape)
@@ -67,7 +60,7 @@ def station_split_cutoffs(spark: SparkSession, tables: str, settings: Settings =
     )
 
 
-def validate_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_panel(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the panel before training: holes, constant targets and each series' windows per split."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     checks = (F.expr("count(*) AS n_rows"), F.expr("min(y) = max(y) AS constant_y"))
@@ -79,14 +72,14 @@ def validate_panel(spark: SparkSession, tables: str, settings: Settings = DEFAUL
     )
 
 
-def temporal_split(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def temporal_split(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Index the panel by hour and store it with one partition each for training, validation and test."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     table = Workspace.open(spark, settings).table("panel_splits", F.col("split"), rebalance=False)
     return table.replace(splits.with_split(panel, timeline)).select("unique_id", "ds", "time_idx", "split", "y")
 
 
-def target_windows(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def target_windows(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every sliding window of the target alone, with one partition per split."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     segments = Segments.of(panel, timeline)
@@ -101,7 +94,7 @@ def target_windows(spark: SparkSession, tables: str, settings: Settings = DEFAUL
     return table.replace(windows.where("split IS NOT NULL"))
 
 
-def covariate_windows(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def covariate_windows(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Build a covariate model's input for each backtest window: history, horizon and static features."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     shape, weather = timeline.shape, weather_of(panel)
@@ -125,7 +118,7 @@ def covariate_windows(spark: SparkSession, tables: str, settings: Settings = DEF
     )
 
 
-def future_covariates(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def future_covariates(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every step of every test window its covariates and actual value, as flat rows for a regression."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     weather = weather_of(panel)
@@ -145,14 +138,14 @@ def future_covariates(spark: SparkSession, tables: str, settings: Settings = DEF
     return with_calendar(steps, "float")
 
 
-def target_scaler_fit(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def target_scaler_fit(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and store each series' target centre and scale on the training period."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     scales = scaling.fit_target_scales(rows_until(panel, timeline.val_cut))
     return Workspace.open(spark, settings).table("target_scales").replace(scales)
 
 
-def normalize_target(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def normalize_target(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Standardise the whole panel's target with training statistics; unseen series take the median ones."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     scales = checkpoint(scaling.fit_target_scales(rows_until(panel, timeline.val_cut)))
@@ -160,20 +153,20 @@ def normalize_target(spark: SparkSession, tables: str, settings: Settings = DEFA
     return normalized.select("unique_id", "ds", "seen", "y_center", "y_scale", "y_norm")
 
 
-def covariate_scaler_fit(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def covariate_scaler_fit(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit and store every covariate's mean and scale on the training period, over all series together."""
     scales = _covariate_scales(*panel_and_timeline(spark, tables, settings))
     return Workspace.open(spark, settings).table("covariate_scales").replace(scales)
 
 
-def scale_covariates(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scale_covariates(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Standardise the whole panel's covariates with the training period's statistics."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     scales = scaling.collect_scales(_covariate_scales(panel, timeline))
     return scaling.standardize(with_calendar(panel), scales).select("unique_id", "ds", *scales)
 
 
-def series_codes(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def series_codes(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the series that training sees dense integer codes, and store them."""
     panel, timeline = panel_and_timeline(spark, tables, settings)
     spans = splits.series_spans(panel, F.expr("count(*) AS n_rows"))

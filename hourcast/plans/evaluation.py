@@ -10,63 +10,69 @@ from hourcast.functions.quantiles import approximate_percentiles
 from hourcast.functions.text import file_stem
 from hourcast.operators import intervals, scoring
 from hourcast.operators.runs import COMPARED_MODELS
-from hourcast.plans.datasets import read_panel
+from hourcast.plans.inputs import read_panel, read_windows
 from hourcast.runtime import checkpoint, spread
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources import folders, plots
-from hourcast.sources.tables import read_table
 from hourcast.sources.workspace import Workspace
 
 # Interval coverage is judged on the cutoffs of this many horizons before the newest.
 JUDGED_HORIZONS = 3
 
 
-def flatten_predictions(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def flatten_predictions(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the nested window outputs as a flat table, each value at its forecast hour."""
-    rows = scoring.flatten(spread(_windows(spark, tables), "window_id"))
+    rows = scoring.flatten(spread(read_windows(spark, tables, settings), "window_id"))
     return Workspace.open(spark, settings).table("predictions").replace(rows)
 
 
-def score_forecasts(spark: SparkSession, tables: str) -> DataFrame:
+def score_forecasts(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every model on every series by MAE, RMSE, MAPE and SMAPE."""
-    return scoring.scores(_windows(spark, tables), ["model", "unique_id"])
+    return scoring.scores(read_windows(spark, tables, settings), ["model", "unique_id"])
 
 
-def score_mase(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def score_predictions(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the scores of `score_forecasts` beside the error of repeating the panel's value at each cutoff."""
+    scores = scoring.scores_beside_naive(read_windows(spark, tables, settings), read_panel(spark, tables, settings))
+    return Workspace.open(spark, settings).table("scores").replace(scores)
+
+
+def score_mase(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every model on every series against the hour-to-hour movement of each window's history."""
-    return scoring.scaled_errors(_windows(spark, tables), read_panel(spark, tables), settings.encoder_hours)
+    windows, panel = read_windows(spark, tables, settings), read_panel(spark, tables, settings)
+    return scoring.scaled_errors(windows, panel, settings.encoder_hours)
 
 
-def error_by_step(spark: SparkSession, tables: str) -> DataFrame:
+def error_by_step(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how each model's bias and error grow with the forecast step."""
-    return scoring.errors_by_step(_windows(spark, tables))
+    return scoring.errors_by_step(read_windows(spark, tables, settings))
 
 
-def error_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
+def error_quantiles_approx(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the median and tail of each model's absolute error per step, without sorting the errors."""
-    grouped = scoring.pairs(_windows(spark, tables)).groupBy("model", "step")
+    grouped = scoring.pairs(read_windows(spark, tables, settings)).groupBy("model", "step")
     return grouped.agg(F.expr("count(*) AS n_pairs"), *approximate_percentiles("abs(residual)", 50, 90, 99))
 
 
-def compare_on_common_windows(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def compare_on_common_windows(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the models like for like, on only the points that all of them predicted."""
-    return scoring.common_point_scores(_windows(spark, tables), settings.models or COMPARED_MODELS)
+    return scoring.common_point_scores(read_windows(spark, tables, settings), settings.models or COMPARED_MODELS)
 
 
-def best_model_per_series(spark: SparkSession, tables: str) -> DataFrame:
+def best_model_per_series(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick the model with the lowest backtest error for each series, with its runner-up."""
-    return scoring.best_models(_windows(spark, tables))
+    return scoring.best_models(read_windows(spark, tables, settings))
 
 
-def example_window(spark: SparkSession, tables: str) -> DataFrame:
+def example_window(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Extract each model's last test window of each series, actual beside predicted, for plotting."""
-    return scoring.flatten(scoring.last_windows(_windows(spark, tables))).drop("cutoff")
+    return scoring.flatten(scoring.last_windows(read_windows(spark, tables, settings))).drop("cutoff")
 
 
-def example_plots(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def example_plots(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Draw each model's last test window of each series, and write the charts as SVG files among the reports."""
     workspace = Workspace.open(spark, settings)
-    examples = scoring.last_windows(_windows(spark, tables))
+    examples = scoring.last_windows(read_windows(spark, tables, settings))
     charts = plots.with_chart(examples, title=F.format_string("%s on %s", "model", "unique_id"))
     name = F.format_string("%s/%s.svg", file_stem(F.col("model")), file_stem(F.col("unique_id")))
     named = checkpoint(charts.select("model", "unique_id", "window_id", name.alias("name"), "svg"))
@@ -74,27 +80,22 @@ def example_plots(spark: SparkSession, tables: str, settings: Settings = DEFAULT
     return named
 
 
-def prediction_intervals(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def prediction_intervals(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Put 90% intervals around the newest forecasts, from the windows whose outcome was known by then."""
-    windows = _windows(spark, tables)
+    windows = read_windows(spark, tables, settings)
     newest = _newest_cutoff(windows)
     known = windows.where(F.col("cutoff") <= plus_hours(newest, -settings.horizon_hours))
     return intervals.with_intervals(windows.where(F.col("cutoff") == newest), known)
 
 
-def interval_coverage(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def interval_coverage(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Check on the later windows whether intervals from the earlier ones hold 90% of the actual values."""
-    windows = _windows(spark, tables)
+    windows = read_windows(spark, tables, settings)
     first_judged = plus_hours(_newest_cutoff(windows), -JUDGED_HORIZONS * settings.horizon_hours)
     known = windows.where(F.col("cutoff") <= plus_hours(first_judged, -settings.horizon_hours))
     return intervals.coverage(windows.where(F.col("cutoff") >= first_judged), known)
 
 
-def _windows(spark: SparkSession, tables: str) -> DataFrame:
-    windows = read_table(spark, tables, "backtest_windows")
-    return windows.select("window_id", "model", "unique_id", "cutoff", "y", "yhat")
-
-
 def _newest_cutoff(windows: DataFrame) -> Column:
     """The latest cutoff as a constant, so that filters on it reach the scan."""
     return F.lit(windows.selectExpr("string(max(cutoff))").first()[0]).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourcast.operators import filling, quality
 from hourcast.operators.observations import PERIOD_HOURS, as_series, first_deliveries, rejected_rows, valid_rows
 from hourcast.operators.panel import one_per_hour
+from hourcast.plans.inputs import read_feed
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.tables import read_table
@@ -16,27 +17,33 @@ from hourcast.sources.workspace import Workspace
 
 def prepare_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build and store the gap-free hourly panel from the observation feed."""
-    return PanelStore(Workspace.open(spark, settings)).rebuild(_kept(spark, tables))
+    return PanelStore(Workspace.open(spark, settings)).rebuild(_kept(spark, tables, settings))
 
 
-def prepare_panel_causal(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_panel_causal(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build an hourly panel filled from the past only, so that no value leaks backwards over a split."""
-    return filling.fill_from_past(as_series(_kept(spark, tables)), PERIOD_HOURS)
+    return filling.fill_from_past(as_series(_kept(spark, tables, settings)), PERIOD_HOURS)
 
 
-def prepare_daily_panel(spark: SparkSession, tables: str) -> DataFrame:
+def prepare_daily_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the gap-free daily mean temperature of every station."""
-    return filling.daily_target(as_series(_kept(spark, tables)), PERIOD_HOURS)
+    return filling.daily_target(as_series(_kept(spark, tables, settings)), PERIOD_HOURS)
 
 
-def regularize_hourly(spark: SparkSession, tables: str) -> DataFrame:
+def regularize_hourly(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put every station on a complete hourly index and leave its gaps as nulls."""
-    return filling.expose_gaps(as_series(_kept(spark, tables), keep=["obs_id"]), PERIOD_HOURS)
+    return filling.expose_gaps(as_series(_kept(spark, tables, settings), keep=["obs_id"]), PERIOD_HOURS)
 
 
-def repair_panel(spark: SparkSession, tables: str) -> DataFrame:
-    """Rid a panel that was made elsewhere of repeats and holes, as for the feed, and add the calendar."""
-    return filling.build_panel(one_per_hour(read_table(spark, tables, "panel_hours"))).where("y IS NOT NULL")
+def repair_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rid a panel that was made elsewhere of repeats and holes, as for the feed, add the calendar, and store it.
+
+    A row counts for the clock hour that holds its time, and of several the smallest `row_id` stays. Values that
+    aren't finite are missing. Rows without a series or a time, and series without any target, are left out.
+    """
+    repaired = filling.build_panel(one_per_hour(read_table(spark, tables, "imported_panel"), order="row_id"))
+    table = Workspace.open(spark, settings).series_table("repaired_panel", sort_by=("unique_id", "ds"))
+    return table.replace(repaired.where("y IS NOT NULL"))
 
 
 def refresh_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,7 +53,7 @@ def refresh_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULT
     after the merge and its `stored_y` before.
     """
     store = PanelStore(Workspace.open(spark, settings))
-    feed = valid_rows(read_table(spark, tables, "observations"))
+    feed = valid_rows(read_feed(spark, tables, settings))
     is_new = F.expr(f"received_at >= TIMESTAMP_NTZ '{settings.received_since}'")
     before = store.read() if store.table.exists() else store.rebuild(first_deliveries(feed.where(~is_new)))
     store.merge(feed.where(is_new))
@@ -57,34 +64,34 @@ def refresh_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULT
 def validate_observations(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the usable readings in whole units, quarantine the rest, and list the quarantined rows."""
     workspace = Workspace.open(spark, settings)
-    feed = read_table(spark, tables, "observations")
+    feed = read_feed(spark, tables, settings)
     workspace.table("accepted_observations").replace(as_series(valid_rows(feed), keep=["obs_id"]))
     rejected = workspace.table("rejected_observations").replace(rejected_rows(feed))
     return rejected.select("obs_id", "stn", "yyyymmdd", "hh", "reason")
 
 
-def repeated_hours(spark: SparkSession, tables: str) -> DataFrame:
+def repeated_hours(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the station hours that were delivered more than once, and whether the copies disagree."""
-    return quality.repeats(valid_rows(read_table(spark, tables, "observations")))
+    return quality.repeats(valid_rows(read_feed(spark, tables, settings)))
 
 
-def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
+def station_coverage(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report each station's span, repeats and missing hours."""
-    return quality.coverage(_kept(spark, tables))
+    return quality.coverage(_kept(spark, tables, settings))
 
 
-def target_gaps(spark: SparkSession, tables: str) -> DataFrame:
+def target_gaps(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every stretch of hours for which preparation has to invent the temperature."""
-    return quality.blank_runs(_kept(spark, tables))
+    return quality.blank_runs(_kept(spark, tables, settings))
 
 
-def fill_provenance(spark: SparkSession, tables: str) -> DataFrame:
+def fill_provenance(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count, per station and reading, the measured hours and those of each kind of fill."""
-    return quality.provenance(_kept(spark, tables))
+    return quality.provenance(_kept(spark, tables, settings))
 
 
-def _kept(spark: SparkSession, tables: str) -> DataFrame:
-    return first_deliveries(valid_rows(read_table(spark, tables, "observations")))
+def _kept(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:
+    return first_deliveries(valid_rows(read_feed(spark, tables, settings)))
 
 
 JOBS = (

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from hourcast.functions.text import file_stem
 from hourcast.operators import epochs, runs
 from hourcast.operators.runs import COMPARED_MODELS
+from hourcast.plans.inputs import read_runs
 from hourcast.runtime import checkpoint, spread
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources import folders, reports
@@ -19,31 +20,31 @@ from hourcast.sources.workspace import Workspace
 RECENT_RUNS = 200
 
 
-def compare_models(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def compare_models(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each model's latest finished run in the experiment, and write the CSV and Markdown reports."""
-    logged = runs_of(*_runs_and_experiments(spark, tables), settings.experiment)
+    logged = runs_of(*read_runs(spark, tables, settings), settings.experiment)
     return reports.write_comparison(logged, _models(settings), Workspace.open(spark, settings).reports)
 
 
-def compare_recent_runs(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def compare_recent_runs(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare models within each experiment's newest finished runs, so that a stale model shows as missing."""
-    return runs.recent_comparison(*_runs_and_experiments(spark, tables), _models(settings), RECENT_RUNS)
+    return runs.recent_comparison(*read_runs(spark, tables, settings), _models(settings), RECENT_RUNS)
 
 
-def latest_runs_per_station(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_runs_per_station(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the models' latest finished runs within every experiment and station."""
-    return runs.station_rankings(read_table(spark, tables, "tracking_runs"), _models(settings))
+    return runs.station_rankings(read_runs(spark, tables, settings)[0], _models(settings))
 
 
-def run_metrics_table(spark: SparkSession, tables: str) -> DataFrame:
+def run_metrics_table(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Flatten the run log's parameter and metric maps into one typed table."""
-    return runs.typed_runs(*_runs_and_experiments(spark, tables))
+    return runs.typed_runs(*read_runs(spark, tables, settings))
 
 
-def station_markdown_reports(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
+def station_markdown_reports(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the Markdown comparison of every station in the experiment as its own file."""
     workspace = Workspace.open(spark, settings)
-    logged = runs.finished(runs_of(*_runs_and_experiments(spark, tables), settings.experiment))
+    logged = runs.finished(runs_of(*read_runs(spark, tables, settings), settings.experiment))
     stations = runs.lineup(logged.where("station_id IS NOT NULL"), ["station_id"], _models(settings))
     pages = checkpoint(stations.select("station_id", reports.markdown_report().alias("report")))
     name = F.format_string("station_%s.md", file_stem(F.col("station_id")))
@@ -52,13 +53,19 @@ def station_markdown_reports(spark: SparkSession, tables: str, settings: Setting
     return pages
 
 
+def register_models(spark: SparkSession, tables: str | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the model registry: each finished run's version under its station and model, and which one is served."""
+    logged = runs_of(*read_runs(spark, tables, settings), settings.experiment)
+    return Workspace.open(spark, settings).table("model_registry").replace(runs.versions(logged, _models(settings)))
+
+
 def log_backtest_runs(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the backtests and upsert them as finished runs; doing so again adds nothing.
 
     A workspace without a run log starts from a copy of the input tables.
     """
     log = RunLog(Workspace.open(spark, settings))
-    for table, given in zip((log.runs, log.experiments), _runs_and_experiments(spark, tables), strict=True):
+    for table, given in zip((log.runs, log.experiments), read_runs(spark, tables, settings), strict=True):
         if not table.exists():
             table.replace(given)
     windows = read_table(spark, tables, "backtest_windows")
@@ -105,10 +112,6 @@ def early_stop_epoch(spark: SparkSession, tables: str) -> DataFrame:
     return epochs.replay_early_stopping(_log_lines(spark, tables))
 
 
-def _runs_and_experiments(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "tracking_runs"), read_table(spark, tables, "experiments")
-
-
 def _models(settings: Settings) -> tuple[str, ...]:
     return settings.models or COMPARED_MODELS
 
@@ -127,6 +130,7 @@ JOBS = (
     latest_runs_per_station,
     run_metrics_table,
     station_markdown_reports,
+    register_models,
     log_backtest_runs,
     read_training_logs,
     epoch_summary,

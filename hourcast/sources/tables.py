@@ -18,6 +18,8 @@ SCHEMAS = {
         "t int, fh int, ff int, fx int, u int, p int, q int, rh int, received_at timestamp_ntz"
     ),
     "panel_hours": "unique_id string, ds timestamp_ntz, y float",
+    "imported_panel": "row_id bigint, unique_id string, ds timestamp_ntz, y double",
+    "saved_models": "model_id bigint, name string, encoder_hours int, covariates array<string>, content binary",
     "backtest_windows": (
         "window_id bigint, model string, unique_id string, cutoff timestamp_ntz, "
         "y array<float>, yhat array<float>"
@@ -29,6 +31,7 @@ SCHEMAS = {
     ),
     "training_logs": "log_path string, content string",
     "api_payloads": "request_id bigint, received_at timestamp_ntz, body string",
+    "model_requests": "request_id bigint, received_at timestamp_ntz, unique_id string, body string",
     "http_requests": (
         "event_id bigint, ts timestamp_ntz, logged_at timestamp_ntz, "
         "method string, path string, status string, duration double"
@@ -48,9 +51,9 @@ def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> Non
         raise SchemaError(f"{what} lacks the columns {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: str | None, name: str) -> DataFrame:
     """An input table, checked for its declared columns. Further columns, such as covariates, are kept."""
-    return read_checked(spark, tables, name, SCHEMAS[name])
+    return read_checked(spark, _required(tables, name), name, SCHEMAS[name])
 
 
 def read_checked(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
@@ -72,4 +75,10 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.parquet(f"{tables}/{{{name}}}.parquet")
+    return reader.parquet(f"{_required(tables, name)}/{{{name}}}.parquet")
+
+
+def _required(tables: str | None, name: str) -> str:
+    if tables is None:
+        raise MissingInputError(f"The job reads the input table {name}; give the folder of the tables")
+    return tables

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 
 from hourcast.operators.counters import LATENCY_BUCKET, REQUEST_COUNTER
 from hourcast.operators.observations import READINGS
@@ -47,6 +48,7 @@ def write_odd_tables(folder: Path) -> str:
         dice.shuffle(rows)
         for first in range(FILES_PER_TABLE):
             write_table(folder, make.__name__, rows[first::FILES_PER_TABLE])
+    write_table(folder, "imported_panel", imported_panel())
     return write_panel(folder, panel_hours())
 
 
@@ -141,6 +143,17 @@ def panel_hours() -> pd.DataFrame:
     return panel
 
 
+def imported_panel() -> pa.Table:
+    """The hourly panel with repeated hours, times off the hour, values that are no numbers, and unnamed rows."""
+    panel = panel_hours().astype({name: "float64" for name in ("y", *READINGS[1:])})
+    repeats = panel[::7].assign(y=99.0, ds=lambda rows: rows.ds + timedelta(minutes=59))
+    unplaced = [panel[:1].assign(unique_id=None), panel[1:2].assign(ds=lambda rows: rows.ds.where(rows.y > INF))]
+    rows = pd.concat([panel, repeats, *unplaced, panel[:3].assign(unique_id="a=b/c", y=NAN)], ignore_index=True)
+    rows.loc[::11, "y"], rows.loc[::13, "u"], rows.loc[::17, "p"] = INF, NAN, -INF
+    rows.insert(0, "row_id", random.Random(6).sample(range(len(rows)), len(rows)))
+    return pa.Table.from_pandas(rows, preserve_index=False)
+
+
 def backtest_windows() -> Iterator[dict]:
     dice = random.Random(2)
 
@@ -219,7 +232,8 @@ def api_payloads() -> Iterator[dict]:
         {"h": 2, "horizon_hours": 5, "series": [{"ds": "2021-03-14 02:30:15"}, point, point | {"y": -1}]},
         {"h": None, "horizon_hours": 3, "series": [point | {"y": None}]},
         {"horizon_hours": "soon", "series": [point]},
-        *({"h": h, "series": [point]} for h in (0, -3, "6", 6.5, True, [6])),
+        *({"h": h, "series": [point]} for h in (0, -3, "6", 6.5, True, [6], 3_000_000_000, -3_000_000_000)),
+        {"h": 3_000_000_000, "series": []},
         *({"series": series} for series in (None, [], [None], [3], "text", point)),
         *({"series": [point, point | {"y": y}]} for y in ("4.2", "NaN", True, [1], {})),
         *({"series": [point | {"ds": ds}]} for ds in (None, 5, "2021-02-30T00:00:00", "2021-03-14", "2021-3-14 1:0:0")),
@@ -232,6 +246,8 @@ def api_payloads() -> Iterator[dict]:
     ]
     good = json.dumps({"series": [point]})
     bodies = [*map(json.dumps, documents), None, "", good[:-3], f"{good} x", f"{good},{good}", good.replace('"', "'")]
+    bodies += [good + ending for ending in ('], "closed": true} junk', "]} junk", ',{"model": ""}]}', "]")]
+    bodies.append(f'{good}], "bodies": [{{}}, {good}')
     for request_id, body in enumerate(bodies):
         yield from [{"request_id": request_id, "received_at": hour(request_id % 3), "body": body}] * 2
 

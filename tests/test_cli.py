@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -17,6 +19,7 @@ def test_the_commands_hand_over_through_the_data_folder(sample_tables, tmp_path,
     assert main(["stage", "--tables", sample_tables]) == 0
     assert main(["preprocess"]) == 0
     assert main(["train", "--models", " basis,,", *short]) == 0
+    assert main(["predict", "--models", "basis", *short]) == main(["score"]) == main(["job", "error_by_step"]) == 0
     assert main(["evaluate", "--output", str(tmp_path / "compared")]) == 0
     compared = pd.read_parquet(tmp_path / "compared")
     assert list(compared.model[compared.test_mae > 0]) == ["basis"]
@@ -24,7 +27,7 @@ def test_the_commands_hand_over_through_the_data_folder(sample_tables, tmp_path,
     assert pd.read_parquet(tmp_path / "panel").notna().all(axis=None)
     capsys.readouterr()
     assert main(["tidy"]) == 0
-    assert str(tmp_path) not in capsys.readouterr().out
+    assert re.findall(r"tables/(\w+)/data", capsys.readouterr().out) == ["tracking_runs"] * 2
 
 
 def test_any_job_runs_by_name(odd_tables, capsys):
@@ -48,6 +51,9 @@ def test_all_jobs_are_listed_with_what_they_do(capsys):
         (["train", "--epochs", "0"], "epochs must be at least 1"),
         (["evaluate"], "run `train` first"),
         (["show", "nothing"], "No table 'nothing' is stored"),
+        (["score"], "run `predict` first"),
+        (["job", "target_gaps"], "give the folder of the tables"),
+        (["job", "request_counts", "--tables", ".", "--stations", "1"], "can't be limited to stations"),
         (["job", "nothing", "--tables", "."], "no job named 'nothing'"),
     ],
 )
