@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
@@ -104,7 +105,10 @@ def run_statement(statement: str, tables: str) -> pa.Table:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-6) -> None:
-    """The same columns and the same rows in any order, with numbers equal up to rounding."""
+    """The same columns and the same rows in any order, with numbers equal up to rounding.
+
+    The width of a number may differ, but a number never passes for a text, a time or a truth value.
+    """
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
@@ -119,11 +123,18 @@ def assert_same_rows(actual: DataFrame, expected: pd.DataFrame, tolerance: float
     assert_same_table(actual.select(*expected.columns).toArrow(), wanted, tolerance)
 
 
+def _kind(data_type: pa.DataType) -> str:
+    if pa.types.is_integer(data_type) or pa.types.is_floating(data_type) or pa.types.is_decimal(data_type):
+        return "number"
+    return re.match("[a-z]+", str(data_type).removeprefix("large_"))[0]
+
+
 def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, tolerance: float) -> None:
     np.testing.assert_array_equal(actual.is_null(), expected.is_null(), err_msg=f"nulls of {name}")
     actual, expected = actual.drop_null(), expected.drop_null()
     if len(actual) == 0:
         return
+    assert _kind(actual.type) == _kind(expected.type), f"{name} is {actual.type}, not {expected.type}"
     if pa.types.is_list(actual.type):
         np.testing.assert_array_equal(actual.value_lengths(), expected.value_lengths(), err_msg=name)
         _assert_same_values(actual.flatten(), expected.flatten(), name, tolerance)
