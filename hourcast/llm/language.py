@@ -6,18 +6,21 @@ documents, stochastic gradient descent fits the model to them, and executors app
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.frames import map_texts, require, sample_ids
 from hourcast.llm.subwords import SubwordCounts, count_subwords
-from hourcast.llm.texts import as_lists, from_lists, list_sums
+from hourcast.llm.texts import as_lists, chunks, from_lists, list_sums
 from hourcast.runtime import literal_frame
 
 UNDETERMINED = "und"
@@ -26,6 +29,7 @@ MAX_LANGUAGES = 2_000
 _SIZES = range(2, 5)
 _BITS = 17
 _CALIBRATE_EVERY = 5
+_EXCERPTS = 3
 _PREDICTION = "struct<lang_pred:string,score:double,rejected:boolean>"
 
 
@@ -73,7 +77,7 @@ def fit_language_model(
     labelled: DataFrame,
     max_rows: int = 6_000,
     dimensions: int = 16,
-    epochs: int = 6,
+    epochs: int = 3,
     max_error: float = 0.01,
     seed: int = 0,
 ) -> LanguageModel:
@@ -87,17 +91,18 @@ def fit_language_model(
         max_error: The share of wrong predictions that may remain among those which aren't rejected.
     """
     require(min(max_rows, dimensions, epochs) >= 1, "The sample size, dimensions and epochs must be positive")
-    names, texts = _sample(labelled, max_rows, seed)
+    names, docs = _sample(labelled, max_rows, seed)
     languages, targets = np.unique(np.array(names, object), return_inverse=True)
-    random = np.random.default_rng(seed)
-    output = random.normal(0, dimensions**-0.5, (dimensions, max(len(languages), 1))).astype(np.float32)
+    dice = np.random.default_rng(seed)
+    output = dice.normal(0, dimensions**-0.5, (dimensions, max(len(languages), 1))).astype(np.float32)
     model = LanguageModel(tuple(languages) or (UNDETERMINED,), np.zeros((1 << _BITS, dimensions), np.float32), output)
 
-    by_language = [np.flatnonzero(targets == number) for number in range(len(languages))]
-    held_back = {row for rows in by_language for row in rows[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]}
-    examples = list(zip(texts, targets, strict=True))
-    _descend(model, [example for row, example in enumerate(examples) if row not in held_back], epochs, random)
-    return _calibrate(model, [examples[row] for row in sorted(held_back)], max_error, random) if held_back else model
+    for_training, for_calibration, seen = [], [], Counter()
+    for texts, target in zip(docs, targets, strict=True):
+        seen[target] += 1
+        (for_training if seen[target] % _CALIBRATE_EVERY else for_calibration).extend((text, target) for text in texts)
+    _descend(model, for_training, epochs, dice)
+    return _calibrate(model, for_calibration, max_error) if for_calibration else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,7 +122,8 @@ _Text = tuple[np.ndarray, np.ndarray]
 _Example = tuple[_Text, int]
 
 
-def _sample(labelled: DataFrame, max_rows: int, seed: int) -> tuple[list[str], list[_Text]]:
+def _sample(labelled: DataFrame, max_rows: int, seed: int) -> tuple[list[str], list[list[_Text]]]:
+    """The language of each sampled document that has a letter, and the counts of its text and excerpts."""
     usable = labelled.select("doc_id", F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     require(len(sizes) <= MAX_LANGUAGES, f"The column lang has more than {MAX_LANGUAGES} distinct values")
@@ -126,34 +132,40 @@ def _sample(labelled: DataFrame, max_rows: int, seed: int) -> tuple[list[str], l
     chosen = usable.join(sample_ids(rated, max_rows, seed, F.col("rate")), "doc_id", "left_semi")
     once = chosen.groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).select("doc_id", "row.*")
 
-    def features(chunk: pa.LargeStringArray) -> pa.StructArray:
-        found = count_subwords(chunk, _SIZES, _BITS)
+    features = map_texts("text", _count_with_excerpts, "array<struct<buckets:array<int>,counts:array<float>>>")
+    rows = once.withColumn("text", features).toArrow()
+    texts = pc.list_flatten(rows["text"])
+    (buckets, offsets), (counts, _) = (from_lists(pc.struct_field(texts, name)) for name in ("buckets", "counts"))
+    docs = [[] for _ in range(len(rows))]
+    for number in np.flatnonzero(np.diff(offsets)):
+        part = slice(*offsets[number : number + 2])
+        docs[number // (_EXCERPTS + 1)].append((buckets[part], counts[part]))
+    in_order = [row for row in np.argsort(rows["doc_id"].to_numpy()) if docs[row]]
+    return [rows["lang"][row].as_py() for row in in_order], [docs[row] for row in in_order]
+
+
+def _count_with_excerpts(chunk: pa.LargeStringArray) -> pa.ListArray:
+    """The subwords of each whole text and of a few runs of 1 to 30 of its words, since samples lack short texts."""
+    texts = []
+    for content in chunk.cast(pa.large_binary()).to_pylist():
+        words, dice = content.split(), random.Random(content)
+        lengths = (min(int(2 ** dice.uniform(0, 5)), len(words)) for _ in range(_EXCERPTS))
+        texts += [content, *(b" ".join(words[dice.randint(0, len(words) - n) :][:n]) for n in lengths)]
+
+    def count(part: pa.LargeStringArray) -> pa.StructArray:
+        found = count_subwords(part, _SIZES, _BITS)
         lists = [as_lists(values, found.offsets) for values in (found.buckets, found.counts)]
         return pa.StructArray.from_arrays(lists, ["buckets", "counts"])
 
-    counted = once.withColumn("text", map_texts("text", features, "struct<buckets:array<int>,counts:array<float>>"))
-    rows = counted.select("doc_id", "lang", "text.*").toArrow()
-    (buckets, offsets), (counts, _) = from_lists(rows["buckets"]), from_lists(rows["counts"])
-    in_order = sorted(zip(rows["doc_id"].to_pylist(), rows["lang"].to_pylist(), pairwise(offsets), strict=True))
-    with_letters = [(lang, slice(start, end)) for _, lang, (start, end) in in_order if end > start]
-    return [lang for lang, _ in with_letters], [(buckets[part], counts[part]) for _, part in with_letters]
+    counted = pa.concat_arrays([count(part) for part in chunks(pa.array(texts, pa.binary()).view(pa.string()))])
+    return as_lists(counted, np.arange(len(chunk) + 1) * (_EXCERPTS + 1))
 
 
-def _snippet(text: _Text, random: np.random.Generator) -> _Text:
-    """A few words' worth of the text's subwords, which stands in for the short texts that samples often lack."""
-    buckets, counts = text
-    ends = np.cumsum(counts, dtype=np.float64)
-    drawn = np.searchsorted(ends, ends[-1] * random.random(int(2 ** random.uniform(3, 8))), "right")
-    places, repeats = np.unique(drawn, return_counts=True)
-    return buckets[places], repeats.astype(np.float32)
-
-
-def _descend(model: LanguageModel, examples: Sequence[_Example], epochs: int, random: np.random.Generator) -> None:
+def _descend(model: LanguageModel, examples: Sequence[_Example], epochs: int, dice: np.random.Generator) -> None:
     """Fit the model's arrays in place, one example at a time, at a rate that falls linearly to zero."""
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+    order = np.concatenate([dice.permutation(len(examples)) for _ in range(epochs)])
     for step, number in enumerate(order):
-        text, target = examples[number]
-        buckets, counts = _snippet(text, random) if step % 2 else text
+        (buckets, counts), target = examples[number]
         shares, rate = counts / counts.sum(), 1 - step / len(order)
         hidden = shares @ model.embeddings[buckets]
         error = _softmax(hidden @ model.output)
@@ -163,11 +175,9 @@ def _descend(model: LanguageModel, examples: Sequence[_Example], epochs: int, ra
         model.output[:] -= np.outer(0.1 * rate * hidden, error)
 
 
-def _calibrate(
-    model: LanguageModel, examples: Sequence[_Example], max_error: float, random: np.random.Generator
-) -> LanguageModel:
+def _calibrate(model: LanguageModel, examples: Sequence[_Example], max_error: float) -> LanguageModel:
     """Choose the temperature with the least log loss, then the lowest threshold that keeps the error in bounds."""
-    texts, targets = zip(*examples, *((_snippet(text, random), target) for text, target in examples), strict=True)
+    texts, targets = zip(*examples, strict=True)
     buckets, counts = zip(*texts, strict=True)
     offsets = np.cumsum([0, *map(len, buckets)])
     logits, lengths = model.logits(SubwordCounts(offsets, np.concatenate(buckets), np.concatenate(counts)))
