@@ -29,6 +29,7 @@ _SIZES = range(4, 7)
 _PRESENT = "struct<cues:array<int>,n_subwords:bigint>"
 _RATE = 0.3
 _SPARSITY = 1e-4
+_DROPOUT = 0.4
 
 
 @dataclass(frozen=True)
@@ -170,12 +171,14 @@ def _minimise_risk(
 
     `toxic` and `unlabelled` weigh the texts so as to average over each sample. The first half of the steps uses
     the logistic loss, which pulls hardest on missed examples, and the second the sigmoid loss, which is bounded
-    and so is not swayed by a few wrong labels.
+    and so is not swayed by a few wrong labels. Each step hides some cues, so that part of a word is enough.
     """
     fitted = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
     squares, clean = np.zeros_like(fitted), unlabelled - prior * toxic
+    dice = np.random.default_rng(0)
     for step in range(steps):
-        margins = features.times(fitted) + fitted[-1]
+        shown = replace(features, values=features.values * (dice.random(len(features.values)) >= _DROPOUT))
+        margins = shown.times(fitted) + fitted[-1]
         scores = _sigmoid(margins)
         if 2 * step < steps:
             loss_if_clean, slope_if_clean, slope_if_toxic = np.logaddexp(0, margins), scores, scores - 1
@@ -183,7 +186,7 @@ def _minimise_risk(
             loss_if_clean, slope_if_clean, slope_if_toxic = scores, scores * (1 - scores), scores * (scores - 1)
         slopes = clean * slope_if_clean
         slopes = slopes + prior * toxic * slope_if_toxic if clean @ loss_if_clean >= 0 else -slopes
-        of_weights = np.bincount(features.columns, features.values * slopes[features.rows], n_cues) + _SPARSITY
+        of_weights = np.bincount(shown.columns, shown.values * slopes[shown.rows], n_cues) + _SPARSITY
         gradient = np.append(of_weights, slopes.sum())
         squares += gradient**2
         fitted -= _RATE * gradient / (np.sqrt(squares) + 1e-3)
