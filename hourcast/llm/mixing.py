@@ -173,24 +173,26 @@ def _cuts(sized: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
 
 
 def _fill_gap(cell: pa.Table) -> pa.Table:
-    """Take the cell's documents in order while they fit, then later ones that do, then one more if that is nearer."""
+    """Choose the cell's documents whose sizes come nearest to its gap, in their order where possible."""
     cell = cell.sort_by("place")
     places, sizes, gap = cell["place"].to_numpy(), cell["size"].to_numpy(), cell["gap"][0].as_py()
-    n_first = np.searchsorted(np.cumsum(sizes), gap, "right")
-    gap -= sizes[:n_first].sum()
-    late_fits, too_large = [], []
-    for place, size in zip(places[n_first:].tolist(), sizes[n_first:].tolist(), strict=True):
-        if size > gap:
-            too_large.append((size, place))
-        elif size:
-            late_fits.append(place)
-            gap -= size
-    if too_large and min(too_large)[0] < 2 * gap:
-        late_fits.append(min(too_large)[1])
-    cut = np.nextafter(places[n_first - 1], 1) if n_first else places[0]
-    return pa.table(
-        {"stream": cell["stream"][:1], "cut": [cut], "late_fits": pa.array([late_fits], pa.list_(pa.float64()))}
-    )
+    taken = _first_fit(sizes, gap)
+    if not taken.all():
+        # If only large documents are left over, it is nearer to take one of them and leave small ones out.
+        starting_large = _first_fit(sizes, gap, forced=np.flatnonzero(~taken)[sizes[~taken].argmin()])
+        taken = min(taken, starting_large, key=lambda chosen: abs(sizes[chosen].sum() - gap))
+    cut = np.nextafter(places[-1], 1) if taken.all() else places[taken.argmin()]
+    late_fits = pa.array([places[taken & (places > cut) & (sizes > 0)]], pa.list_(pa.float64()))
+    return pa.table({"stream": cell["stream"][:1], "cut": [cut], "late_fits": late_fits})
+
+
+def _first_fit(sizes: np.ndarray, gap: float, forced: int | None = None) -> np.ndarray:
+    taken = np.arange(len(sizes)) == forced
+    gap -= sizes[taken].sum()
+    for number, size in enumerate(sizes.tolist()):
+        if size <= gap and number != forced:
+            taken[number], gap = True, gap - size
+    return taken
 
 
 def _draws(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: int) -> DataFrame:
