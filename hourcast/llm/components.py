@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For a frame of two integer columns, each linked `node` with the smallest node that it reaches, `component`.
 
     The smallest node of a component has no row. Links may be repeated, in either direction; loops and links
-    with a null end are ignored. The number of rounds grows about with the logarithm of a component's size, and
+    with a null end are ignored. The number of steps grows about with the logarithm of a component's size, and
     each is stored in the shared folder. No task ever gathers the neighbours of a node.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")

@@ -115,6 +115,10 @@ class MinHash:
     def reaches_threshold(self, intersection: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         return intersection * self._ratio.denominator >= (summed_sizes - intersection) * self._ratio.numerator
 
+    def largest_partner(self, intersection: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The size of the largest set with which a set of `size` reaches the threshold by this intersection."""
+        return intersection * self._ratio.denominator // self._ratio.numerator + intersection - size
+
     @cached_property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)

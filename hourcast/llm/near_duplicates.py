@@ -2,15 +2,13 @@
 
 Pairs are never written out. Documents that share a band are put into slices of bounded size, with likely
 partners in the same slice. A task compares a tile, which is one slice or two, and returns at most one link for
-each document. Two rounds cover every pair that shares a band:
+each document. Two phases cover every pair that shares a band:
 
 1. Each slice is compared within itself. A few members of a group that fills several slices also visit a second
    one, which is enough to connect even a huge group of near copies at linear cost.
-2. A bucket that still spans several slices and several components is finished exactly: each of its members meets
-   just those slices in which it has a bucket mate from another component.
-
-Only the second round can cost more than linear time, for a crowd of texts that are alike enough to share bands
-but too different to be linked. That work is spread over bounded tiles too.
+2. Buckets that still span several slices and components are finished exactly. An exact prefix filter rules out
+   nearly all texts that only resemble such a group or share its template. Each of the rest meets just those
+   slices in which it has a possible partner from another component.
 """
 
 from __future__ import annotations
@@ -26,8 +24,9 @@ from pyspark.sql import functions as F
 from hourcast.llm.components import connected_components
 from hourcast.llm.frames import group_values, map_texts, require, stored, with_group_values
 from hourcast.llm.minhash import MinHash, ShingleSets, link
+from hourcast.llm.prefixes import possible_partners
 from hourcast.llm.texts import as_lists, chunks
-from hourcast.runtime import checkpoint, cores
+from hourcast.runtime import checkpoint, shuffle_tasks
 
 SLICE_SHINGLES = 400_000
 
@@ -49,7 +48,7 @@ def near_duplicate_groups(
     of their texts can link. A row with a null `doc_id` is linked with nothing, has a null component and is kept.
 
     Args:
-        slice_shingles: The shingles in a slice; a task holds two. It doesn't affect the result.
+        slice_shingles: The most shingles in a slice; a task holds two. It doesn't affect the result.
     """
     require(slice_shingles >= 1, "A slice must hold at least one shingle")
     sketch = map_texts("text", partial(_sketch, minhash=minhash), _SKETCH)
@@ -59,8 +58,8 @@ def near_duplicate_groups(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     by_set = checkpoint(with_group_values(linkable, ["set_high", "set_low"], original=F.min("doc_id")))
     mates = _bucket_mates(by_set.where("doc_id = original"))
-    homes = mates.groupBy("doc_id").agg(F.min("anchor").alias("home"), F.max("weight").alias("weight"))
-    slices = stored(_slices(homes, slice_shingles))
+    homes = stored(mates.groupBy("doc_id").agg(F.min("anchor").alias("home"), F.max("weight").alias("weight")))
+    slices = _slices(homes, _slice_size(homes, slice_shingles))
     candidates = checkpoint(texts.join(slices, "doc_id"))
 
     visits = candidates.select("doc_id", "text", F.explode(F.array_distinct(F.array("slice", "visited"))).alias("at"))
@@ -69,7 +68,8 @@ def near_duplicate_groups(
 
     unsettled = stored(_unsettled(mates, slices, components))
     if not unsettled.isEmpty():
-        tiles = _remaining_tiles(unsettled, slice_shingles).join(candidates.select("doc_id", "text"), "doc_id")
+        crowd = checkpoint(candidates.select("doc_id", "text").join(unsettled, "doc_id"))
+        tiles = _remaining_tiles(possible_partners(crowd, minhash), slice_shingles).join(crowd, "doc_id")
         components = connected_components(components.union(_links(tiles, minhash)))
 
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
@@ -104,15 +104,23 @@ def _bucket_mates(sketches: DataFrame) -> DataFrame:
     return stored(members.join(buckets.where("anchor < last").drop("last"), "bucket"))
 
 
-def _slices(homes: DataFrame, slice_shingles: int) -> DataFrame:
+def _weight_of(docs: DataFrame) -> int:
+    return docs.agg(F.sum("weight")).first()[0] or 0
+
+
+def _slice_size(docs: DataFrame, largest: int) -> float:
+    """Slices shrink, within limits, until there is one for each task."""
+    return min(max(_weight_of(docs) / shuffle_tasks(docs.sparkSession), largest / 32), largest)
+
+
+def _slices(homes: DataFrame, slice_shingles: float) -> DataFrame:
     """Give each document, which has a `home` and a `weight`, its `slice` and the one that it has `visited`.
 
     Small homes share slices and stay whole. A large one gets slices of its own, as many as it needs.
     """
     weighed = stored(with_group_values(homes, ["home"], total=F.sum("weight")))
     is_small = F.col("total") < slice_shingles / 4
-    small_weight = weighed.where(is_small).agg(F.sum("weight")).first()[0] or 0
-    n_shared = max(math.ceil(2 * small_weight / slice_shingles), cores(homes.sparkSession))
+    n_shared = max(math.ceil(_weight_of(weighed.where(is_small)) / slice_shingles), 1)
 
     def draw(number: int) -> Column:
         part = F.pmod(F.xxhash64("doc_id", F.lit(number)), F.ceil(F.col("total") / slice_shingles))
@@ -124,30 +132,33 @@ def _slices(homes: DataFrame, slice_shingles: int) -> DataFrame:
 
 
 def _unsettled(mates: DataFrame, slices: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several slices and components, each with its component as `label`."""
+    """The documents in buckets that span several slices and components, each with its component as `label`."""
     placed = slices.join(components, F.col("doc_id") == F.col("node"), "left")
     members = mates.join(placed.select("doc_id", "slice", F.coalesce("component", "doc_id").alias("label")), "doc_id")
     is_open = (F.min("slice") < F.max("slice")) & (F.min("label") < F.max("label"))
     buckets = group_values(members, ["bucket"], is_open=is_open).where("is_open")
-    return members.join(buckets, "bucket").select("bucket", "anchor", "doc_id", "weight", "label")
+    return members.join(buckets, "bucket").select("doc_id", "label").distinct()
 
 
-def _remaining_tiles(unsettled: DataFrame, slice_shingles: int) -> DataFrame:
+def _remaining_tiles(partners: DataFrame, slice_shingles: int) -> DataFrame:
     """For each document, the tiles in which it meets a bucket mate from another component.
 
     Large components get slices of their own, so that their members needn't meet each other again.
     """
-    docs = unsettled.groupBy("doc_id", "label").agg(F.min("anchor").alias("anchor"), F.max("weight").alias("weight"))
+    mates = stored(with_group_values(partners, ["bucket"], anchor=F.min("doc_id")))
+    weight = F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight")
+    docs = stored(mates.groupBy("doc_id", "label").agg(F.min("anchor").alias("anchor"), weight))
+    slice_shingles = _slice_size(docs, slice_shingles)
     is_large = F.col("total") >= slice_shingles / 4
     home = F.when(is_large, F.xxhash64("label")).otherwise(F.col("anchor")).alias("home")
     homes = with_group_values(docs, ["label"], total=F.sum("weight")).select("doc_id", home, "weight")
-    members = unsettled.join(_slices(homes, slice_shingles), "doc_id").select("bucket", "slice", "doc_id", "label")
+    members = mates.join(_slices(homes, slice_shingles), "doc_id").select("bucket", "slice", "doc_id", "label")
     present = members.groupBy("bucket", F.col("slice").alias("other")).agg(
         F.min("label").alias("least"), F.max("label").alias("most")
     )
     meetings = members.join(present, "bucket").where("label != least OR label != most")
     tile = F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high")
-    return meetings.select(*tile, "slice", "doc_id", "label").distinct()
+    return meetings.select(*tile, "slice", "doc_id").distinct()
 
 
 def _links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -161,4 +172,4 @@ def _links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         return pa.table({"label": merged, "joins": after[before != after][first]})
 
     members = tiles.select("low", "high", "slice", "label", "text")
-    return members.groupBy("low", "high").applyInArrow(link_tile, "label bigint, joins bigint")
+    return stored(members.groupBy("low", "high").applyInArrow(link_tile, "label bigint, joins bigint"))
