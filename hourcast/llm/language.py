@@ -30,7 +30,7 @@ _SIZES = range(2, 5)
 _BITS = 17
 _CALIBRATE_EVERY = 5
 _EXCERPTS = 3
-_PREDICTION = "struct<lang_pred:string,score:double,rejected:boolean>"
+_PREDICTION = "struct<lang_pred:string,score:double>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,6 @@ class LanguageModel:
         output: The linear layer, with a column for each language.
         sharpness: The calibrated factor on the logits of a long text.
         half_length: The number of subwords at which a text gets half that factor, since its average is noisier.
-        reject_below: The calibrated probability under which a prediction is rejected.
     """
 
     languages: tuple[str, ...]
@@ -51,7 +50,6 @@ class LanguageModel:
     output: np.ndarray
     sharpness: float = 1.0
     half_length: float = 0.0
-    reject_below: float = 0.0
 
     def logits(self, texts: SubwordCounts) -> tuple[np.ndarray, np.ndarray]:
         """The uncalibrated logits of each text, and its number of subwords."""
@@ -69,17 +67,11 @@ class LanguageModel:
         probabilities = self.probabilities(logits, lengths)
         names = np.where(lengths > 0, np.array(self.languages, object)[probabilities.argmax(axis=1)], UNDETERMINED)
         scores = np.where(names == UNDETERMINED, 0.0, probabilities.max(axis=1))
-        columns = [pa.array(names, pa.string()), scores, (scores < self.reject_below) | (names == UNDETERMINED)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
 def fit_language_model(
-    labelled: DataFrame,
-    max_rows: int = 6_000,
-    dimensions: int = 16,
-    epochs: int = 3,
-    max_error: float = 0.01,
-    seed: int = 0,
+    labelled: DataFrame, max_rows: int = 6_000, dimensions: int = 16, epochs: int = 3, seed: int = 0
 ) -> LanguageModel:
     """Fit a model to the `text` and `lang` of documents, and calibrate it on a fifth of them that it hasn't seen.
 
@@ -88,7 +80,6 @@ def fit_language_model(
 
     Args:
         max_rows: The bound on the sample, which is drawn about equally from each language. Texts are taken whole.
-        max_error: The share of wrong predictions that may remain among those which aren't rejected.
     """
     require(min(max_rows, dimensions, epochs) >= 1, "The sample size, dimensions and epochs must be positive")
     names, docs = _sample(labelled, max_rows, seed)
@@ -102,19 +93,20 @@ def fit_language_model(
         seen[target] += 1
         (for_training if seen[target] % _CALIBRATE_EVERY else for_calibration).extend((text, target) for text in texts)
     _descend(model, for_training, epochs, dice)
-    return _calibrate(model, for_calibration, max_error) if for_calibration else model
+    return _calibrate(model, for_calibration) if for_calibration else model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, max_error: float = 0.15) -> DataFrame:
     """Add the likeliest language of each whole text, `lang_pred`, its probability `score`, and `rejected`.
 
-    A prediction is rejected, though still shown, if its probability is too low to trust: the text is too short,
-    mixed, or in an unknown script. A null text, or one without a letter, is `und` with score 0 and is rejected.
-    Of equally likely languages the first by name wins.
+    A prediction is rejected, though still shown, if its calibrated chance of being wrong is above `max_error`: the
+    text is too short, mixed, or in an unknown script. A null text, or one without a letter, is `und` with score 0
+    and is rejected. Of equally likely languages the first by name wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     prediction = map_texts("text", lambda chunk: shared.value.predict(chunk), _PREDICTION)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "rejected")})
+    predicted = docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    return predicted.withColumn("rejected", F.col("score") < 1 - max_error)
 
 
 # A text's distinct buckets with their counts, and such a text with the number of its language.
@@ -175,8 +167,8 @@ def _descend(model: LanguageModel, examples: Sequence[_Example], epochs: int, di
         model.output[:] -= np.outer(0.1 * rate * hidden, error)
 
 
-def _calibrate(model: LanguageModel, examples: Sequence[_Example], max_error: float) -> LanguageModel:
-    """Choose the temperature with the least log loss, then the lowest threshold that keeps the error in bounds."""
+def _calibrate(model: LanguageModel, examples: Sequence[_Example]) -> LanguageModel:
+    """Choose the temperatures, for long and for short texts, that give the examples the least log loss."""
     texts, targets = zip(*examples, strict=True)
     buckets, counts = zip(*texts, strict=True)
     offsets = np.cumsum([0, *map(len, buckets)])
@@ -189,14 +181,7 @@ def _calibrate(model: LanguageModel, examples: Sequence[_Example], max_error: fl
         return -np.sum(labels * np.log(candidate.probabilities(logits, lengths) + 1e-300))
 
     grid = product(np.geomspace(0.25, 16, 25), (0, 4, 8, 16, 32, 64, 128))
-    model = min((replace(model, sharpness=factor, half_length=length) for factor, length in grid), key=log_loss)
-
-    probabilities = model.probabilities(logits, lengths)
-    surest_first = np.argsort(-probabilities.max(axis=1), kind="stable")
-    errors = np.cumsum((probabilities.argmax(axis=1) != targets)[surest_first])
-    acceptable = surest_first[errors <= max_error * np.arange(1, len(texts) + 1)]
-    threshold = probabilities[acceptable[-1]].max() if len(acceptable) else np.inf
-    return replace(model, reject_below=max(float(threshold), 0.5))
+    return min((replace(model, sharpness=factor, half_length=length) for factor, length in grid), key=log_loss)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
