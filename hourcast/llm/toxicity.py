@@ -5,11 +5,14 @@ documents, the loss on clean text can still be estimated: it is the loss on unla
 the toxic documents in it contribute. A flexible model overfits by driving that estimate below zero, so whenever
 it is negative, training steps back instead.
 
-The classifier is linear in the presence of subwords, so it also knows unseen inflections of an insult.
+The classifier is linear in the presence of subwords, so it also knows unseen inflections of an insult. The
+whole corpus is its unlabelled text: that is hashed into bags of bounded size, a task fits the toxic examples
+against each bag, and the weights are averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -30,6 +33,10 @@ _PRESENT = "struct<cues:array<int>,n_subwords:bigint>"
 _RATE = 0.3
 _SPARSITY = 1e-4
 _DROPOUT = 0.4
+_ALL_TEXTS = -1
+
+# So many of the most copied texts are named to every task, which then passes over their copies.
+_MOST_COPIED = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,41 +70,51 @@ def fit_toxicity_model(
     toxic_ids: DataFrame,
     prior: float,
     max_toxic: int = 10_000,
-    max_unlabelled: int = 40_000,
     max_cues: int = 2_048,
+    bag_size: int = 40_000,
     steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the documents whose `doc_id` is in `toxic_ids`, against all `docs` as unlabelled text.
 
-    Copies of a text count once, and rows with a null id or text are ignored. Without toxic examples, or with a
-    prior of 0 or 1, every text gets the prior as its score.
+    Texts are taken whole, and a much-copied one counts once. Rows with a null id or text are ignored. Without toxic
+    examples, or with a prior of 0 or 1, every text gets the prior as its score.
 
     Args:
         prior: The share of toxic documents among `docs`, as from an audit of a random sample.
-        max_toxic: The bound on the sample of confirmed examples. Texts are taken whole.
-        max_unlabelled: The bound on the sample of unlabelled documents.
-        max_cues: How many of the subwords that are most typical of the toxic examples get a weight.
+        max_toxic: The bound on the sample of confirmed examples.
+        max_cues: The size of the model: so many of the subwords most typical of the examples get a weight.
+        bag_size: About the unlabelled documents that one task learns from.
     """
     require(0 <= prior <= 1, f"The share of toxic documents must lie between 0 and 1, not {prior}")
-    require(min(max_toxic, max_unlabelled, max_cues, steps) >= 1, "Sample sizes, cues and steps must be positive")
+    require(min(max_toxic, max_cues, bag_size, steps) >= 1, "Sample and bag sizes, cues and steps must be positive")
     ship_package(docs.sparkSession)
     bounded = np.clip(prior, 1e-9, 1 - 1e-9)
     constant = ToxicityModel(np.zeros(0, np.int32), np.zeros(0), float(np.log(bounded / (1 - bounded))))
-    if prior in (0, 1):
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).dropna()
+    confirmed = texts.join(sample_ids(toxic_ids, max_toxic, seed), "doc_id", "left_semi")
+    toxic = checkpoint(confirmed.groupBy("digest").agg(F.min("text").alias("text")))
+    if prior in (0, 1) or toxic.isEmpty():
         return constant
 
-    sample = _sample(docs, sample_ids(toxic_ids, max_toxic, seed), sample_ids(docs, max_unlabelled, seed + 1))
-    n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
-    if not n_toxic or not n_unlabelled:
-        return constant
+    unlabelled = _without_mass_copies(texts)
+    cues, n_unlabelled = _choose_cues(toxic, unlabelled, prior, max_cues)
+    present = map_texts("text", replace(constant, cues=cues).present, _PRESENT).alias("present")
+    examples = docs.sparkSession.sparkContext.broadcast(toxic.select("digest", present).toArrow().sort_by("digest"))
 
-    model = replace(constant, cues=_choose_cues(sample, n_toxic, n_unlabelled, prior, max_cues))
-    present = map_texts("text", model.present, _PRESENT).alias("present")
-    rows = sample.select("digest", "toxic", "unlabelled", present).toArrow().sort_by("digest")
-    toxic, unlabelled = (rows[name].to_numpy() / pc.sum(rows[name]).as_py() for name in ("toxic", "unlabelled"))
-    fitted = _minimise_risk(_Features.of(rows["present"]), len(model.cues), toxic, unlabelled, prior, steps)
-    return replace(model, weights=fitted[:-1], bias=float(fitted[-1]))
+    def fit_bag(bag: pa.Table) -> pa.Table:
+        both = pa.chunked_array([*examples.value["present"].chunks, *bag.sort_by("digest")["present"].chunks])
+        is_toxic = np.arange(len(both)) < len(examples.value)
+        averages = is_toxic / is_toxic.sum(), ~is_toxic / len(bag)
+        fitted = _minimise_risk(_Features.of(both), len(cues), *averages, prior, steps)
+        return pa.table({"number": np.arange(len(fitted)), "weight": fitted})
+
+    bag = F.pmod("digest", F.lit(math.ceil(n_unlabelled / bag_size))).alias("bag")
+    fits = unlabelled.select(bag, "digest", present).groupBy("bag").applyInArrow(fit_bag, "number long, weight double")
+    # Decimals add up the same in any order.
+    means = fits.groupBy("number").agg(F.expr("double(avg(CAST(weight AS DECIMAL(18, 9))))")).collect()
+    *weights, bias = (mean for _, mean in sorted(means))
+    return ToxicityModel(cues, np.array(weights), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,34 +151,38 @@ class _Features:
         return np.bincount(self.rows, self.values * weights[self.columns], self.n_texts)
 
 
-def _sample(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame) -> DataFrame:
-    """One row for each distinct text of the two bounded samples of ids, flagged `toxic` and `unlabelled`."""
-    flags = F.max("toxic").alias("toxic"), F.max("unlabelled").alias("unlabelled")
-    ids = toxic_ids.withColumn("toxic", F.lit(True)).union(unlabelled_ids.withColumn("toxic", F.lit(False)))
-    rows = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("unlabelled", ~F.col("toxic"))), "doc_id")
-    by_id = rows.where("text IS NOT NULL").groupBy("doc_id").agg(F.min("text").alias("text"), *flags)
-    return checkpoint(by_id.groupBy(F.xxhash64("text").alias("digest")).agg(F.min("text").alias("text"), *flags))
+def _without_mass_copies(texts: DataFrame) -> DataFrame:
+    """The `digest` and `text` of all documents, with only the first copy of each of the most copied texts."""
+    copied = texts.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    most_copied = F.broadcast(checkpoint(copied.orderBy(F.desc("n"), "digest").limit(_MOST_COPIED)))
+    return texts.join(most_copied, "digest", "left").where("doc_id = coalesce(first, doc_id)").select("digest", "text")
+
 
+def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, limit: int) -> tuple[np.ndarray, int]:
+    """The sorted buckets that are common in toxic texts and much rarer in unlabelled ones, and how many those are."""
+    both = toxic.withColumn("is_toxic", F.lit(True)).union(unlabelled.withColumn("is_toxic", F.lit(False)))
+    partial = both.mapInArrow(_count_texts, "bucket int, toxic int, unlabelled int").groupBy("bucket")
+    counts = checkpoint(partial.agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled")))
+    [(_, n_toxic, n_unlabelled)] = counts.where(F.col("bucket") == _ALL_TEXTS).collect()
 
-def _choose_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> np.ndarray:
-    """The sorted buckets that are most common among toxic texts and much rarer among unlabelled ones."""
-    counts = sample.mapInArrow(_count_texts, "bucket int, toxic int, unlabelled int").groupBy("bucket")
-    share = F.sum("toxic") / n_toxic
+    # The share is a low estimate, since among millions of subwords many are in a few examples by chance.
+    share = (F.col("toxic") - 1.5 * F.sqrt("toxic")) / n_toxic
     # A subword that only toxic texts have is 1 / prior times as common in them. A cue must come near to that.
-    lift = F.log(share * (n_unlabelled + 1) / (F.sum("unlabelled") + 1)) + 0.4 * np.log(prior)
-    rated = counts.agg(F.sum("toxic").alias("seen"), (share * lift).alias("merit")).where("seen > 1 AND merit > 0")
-    return np.sort(rated.orderBy(F.desc("merit"), "bucket").limit(limit).toArrow()["bucket"].to_numpy())
+    merit = share * (F.log(share * (n_unlabelled + 1) / (F.col("unlabelled") + 1)) + 0.4 * np.log(prior))
+    best = counts.where(merit > 0).orderBy(merit.desc(), "bucket").limit(limit)
+    return np.sort(best.toArrow()["bucket"].to_numpy()), n_unlabelled
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a partition's toxic and unlabelled texts each bucket occurs."""
-    counts = {name: np.zeros(1 << MAX_BITS, np.int32) for name in ("toxic", "unlabelled")}
+    """In how many of a partition's toxic and unlabelled texts each bucket occurs; `_ALL_TEXTS` is in all of them."""
+    toxic, unlabelled = np.zeros((2, (1 << MAX_BITS) + 1), np.int32)
     for batch in batches:
-        for name, total in counts.items():
-            for chunk in chunks(batch["text"].filter(batch[name])):
-                np.add.at(total, count_subwords(chunk, _SIZES, MAX_BITS).buckets, np.int32(1))
-    buckets = np.flatnonzero(sum(counts.values())).astype(np.int32)
-    yield pa.record_batch({"bucket": buckets} | {name: total[buckets] for name, total in counts.items()})
+        for counts, is_wanted in ((toxic, batch["is_toxic"]), (unlabelled, pc.invert(batch["is_toxic"]))):
+            for chunk in chunks(batch["text"].filter(is_wanted)):
+                np.add.at(counts, count_subwords(chunk, _SIZES, MAX_BITS).buckets, np.int32(1))
+                counts[_ALL_TEXTS] += len(chunk)
+    buckets = np.append(np.flatnonzero(toxic[:-1] | unlabelled[:-1]), _ALL_TEXTS).astype(np.int32)
+    yield pa.record_batch({"bucket": buckets, "toxic": toxic[buckets], "unlabelled": unlabelled[buckets]})
 
 
 def _minimise_risk(
