@@ -35,7 +35,7 @@ _ANSWERS = "block int, shard int, exact boolean, size int, repeated binary"
 _CLEANED = "text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int | None = None) -> DataFrame:
     """Cut out each word under a window of `window` words that also starts anywhere else, in any document.
 
     Every occurrence goes, and windows are judged on the input. Each row is returned with its cleaned `text`, in
@@ -47,12 +47,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
 
     Args:
         block_bytes: The text that one task holds at a time, in about 15 times as much memory. It doesn't affect
-            the result. Every block writes to every shard, so use a few hundred megabytes for tens of terabytes.
+            the result. Every block writes to every shard, so to keep these messages worth sending it grows by
+            default with the root of the corpus: 8 MB up to 175 GB, and 200 MB at 100 TB.
     """
-    require(window >= 1 and block_bytes >= 1, "The window and the block size must be positive")
+    require(window >= 1 and (block_bytes is None or block_bytes >= 1), "Window and block size must be positive")
     ship_package(docs.sparkSession)
     text = F.col("text").cast("string")
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64)).first()[0] or 0
+    block_bytes = block_bytes or max(8 << 20, 20 * math.isqrt(size))
     n_blocks = max(math.ceil(size / block_bytes), cores(docs.sparkSession))
     block = F.pmod(F.xxhash64("doc_id", text), F.lit(n_blocks)).cast("int").alias("block")
     others = F.struct("*").dropFields("text").alias("others")
