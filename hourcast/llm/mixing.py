@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import require, uniform
+from hourcast.llm.frames import require, stored, uniform
 from hourcast.llm.splitting import MAX_BLOCKS, blocks_of_shard
 from hourcast.runtime import cores, literal_frame, ship_package
 
@@ -34,6 +34,7 @@ class SourcePlan:
 
     Attributes:
         source: Its name; null is a source like any other.
+        n_documents: The number of its documents.
         size: The summed sizes of its documents.
         target: The size that the mix should take, repeats counted.
         epochs: How often every document is taken.
@@ -42,6 +43,7 @@ class SourcePlan:
     """
 
     source: str | None
+    n_documents: int
     size: int
     target: float
     epochs: int
@@ -99,16 +101,16 @@ def plan_mix(
     require(all(0 <= weight < math.inf for weight in weights.values()), "Weights must be finite and not negative")
     require(max_epochs >= 1 and (total or 0) >= 0 and seed >= 0, "Epochs must be positive, total and seed not negative")
     found = source_sizes(sized)
-    sizes = np.array([size for size, _ in found.values()], np.int64)
+    sizes, counts = np.array(list(found.values()), np.int64).reshape(-1, 2).T
     shares = np.array([weights.get(name, 0) for name in found], np.float64)
     targets = share_targets(sizes, shares, sizes.sum() if total is None else total, max_epochs)
     epochs, rests = np.divmod(targets, np.maximum(sizes, 1))
 
-    n_cells = (math.ceil(math.sqrt(count) / 16) for _, count in found.values())
+    n_cells = (math.ceil(math.sqrt(count) / 16) for count in counts)
     streams = zip(range(len(found)), found, rests.tolist(), n_cells, strict=True)
     wanted = literal_frame(sized.sparkSession, streams, "stream int, name string, rest double, n_cells int")
     cuts = {row.stream: (row.cut, tuple(row.late_fits)) for row in _cuts(sized, wanted, seed).collect()}
-    plans = zip(found, sizes.tolist(), targets.tolist(), epochs.astype(int).tolist(), strict=True)
+    plans = zip(found, counts.tolist(), sizes.tolist(), targets.tolist(), epochs.astype(int).tolist(), strict=True)
     return MixPlan(tuple(SourcePlan(*plan, *cuts.get(number, ())) for number, plan in enumerate(plans)), seed)
 
 
@@ -123,10 +125,12 @@ def mix_sources(docs: DataFrame, plan: MixPlan, shard_size: int = 1_000_000, blo
         blocks_per_shard: More blocks bring each shard's share of the sources closer to that of the mix.
     """
     require(shard_size >= 1 and blocks_per_shard >= 1, "Shards and blocks can't be empty")
-    n_shards = max(math.ceil(sum(source.target for source in plan.sources) / shard_size), 1)
-    per_epoch = [math.ceil(source.size * blocks_per_shard / shard_size) for source in plan.sources]
+    # A source of mostly empty documents is divided by its rows, so that no block holds too many of them.
+    loads = (max(source.size, source.n_documents) for source in plan.sources)
+    per_epoch = [math.ceil(load * blocks_per_shard / shard_size) for load in loads]
     quotas = [_quota(source, blocks) for source, blocks in zip(plan.sources, per_epoch, strict=True)]
     require(sum(quotas) < MAX_BLOCKS, "The mix has too many blocks; use larger shards")
+    n_shards = max(math.ceil(sum(quotas) / blocks_per_shard), 1)
 
     rows = (
         (number, source.source, source.epochs, source.cut, source.late_fits, per_epoch[number], quotas[number])
@@ -196,7 +200,7 @@ def _first_fit(sizes: np.ndarray, gap: float, forced: int | None = None) -> np.n
 
 
 def _draws(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: int) -> DataFrame:
-    """The `shard` that draws each `block` of each `stream`."""
+    """The `shard` that draws each `block` of each `stream`. It is stored, so Spark knows if it can be broadcast."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,4 +211,4 @@ def _draws(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: int) ->
 
     ship_package(spark)
     shards = spark.range(n_shards, numPartitions=min(n_shards, cores(spark)))
-    return shards.mapInArrow(draw, "stream int, block bigint, shard int").hint("shuffle_hash")
+    return stored(shards.mapInArrow(draw, "stream int, block bigint, shard int"))
