@@ -7,6 +7,7 @@ import os
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column
 
@@ -17,7 +18,12 @@ from hourcast.sources import files
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies split a text before merging: contractions, letters, digits, signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+# The tokenizer overflows its stack on a huge run of white space that something follows. Before the run's last
+# character the pattern splits anyway, so a long text can be cut there without changing its tokens.
+_LONG_TEXT = 200_000
+_END_OF_LONG_SPACE = regex.compile(r"(?=\p{White_Space}\P{White_Space})(?<=\p{White_Space}{1000})")
 
 
 def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
@@ -32,12 +38,17 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     ranks = files.read_bytes(vocabulary or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
 
     def count(chunk: pa.LargeStringArray) -> pa.Int64Array:
-        encode, texts = _encoding(ranks).encode_ordinary, chunk.cast(pa.large_binary()).to_pylist()
-        return pa.array([len(encode(text.decode(errors="replace"))) for text in texts], pa.int64())
+        encoding, texts = _encoding(ranks), chunk.cast(pa.large_binary()).to_pylist()
+        return pa.array([_count(encoding, text.decode(errors="replace")) for text in texts], pa.int64())
 
     return map_texts(text, count, "bigint")
 
 
+def _count(encoding: tiktoken.Encoding, text: str) -> int:
+    parts = _END_OF_LONG_SPACE.split(text) if len(text) > _LONG_TEXT else [text]
+    return sum(len(encoding.encode_ordinary(part)) for part in parts)
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}

@@ -91,7 +91,7 @@ def test_nulls_empty_documents_other_columns_and_no_rows(spark):
 
 
 def test_tokens_are_counted_in_odd_and_very_long_texts(spark, tokens_of):
-    texts = [*ODD_TEXTS, "it's <|endoftext|> here", "many words, " * 50_000, "x" * 300_000, " " * 300_000 + "x"]
+    texts = [*ODD_TEXTS, "it's <|endoftext|> here", "many words, " * 50_000, "x" * 300_000, " " * 1_200_000 + "x"]
     counted = by_id(documents(spark, texts).withColumn("n_tokens", token_count("text")))
     assert [row.n_tokens for row in counted] == list(map(tokens_of, texts))
 
