@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import require
+from hourcast.llm.frames import require, with_group_values
+from hourcast.operators.joins import attach
+from hourcast.operators.ranking import with_positions
+from hourcast.runtime import checkpoint
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
@@ -51,13 +54,13 @@ def expand_prefix_targets(
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into an example for each assistant turn.
 
-    The result has `conv_id`; `example`, the number of turns before the example's last one; `part`; `text`; the
-    loss mask, from the code point `loss_start` to before `loss_end`, counted from 0; and `is_final`, whether the
-    example is the whole conversation.
+    The result has `conv_id`; `example`, the number of turns before the example's last one; `part`; `n_parts`;
+    `text`; the loss mask, from the code point `loss_start` to before `loss_end`, counted from 0; and `is_final`,
+    whether the example is the whole conversation.
 
-    An example is one row, with `part` 0, unless it spans more than `part_turns` turn numbers. It then has a row
-    for each such span: their texts join in the order of `part`, and the last one has the mask. No conversation is
-    therefore gathered in one task, and none is cut short.
+    An example is one row, with `part` 0, unless it has more than `part_turns` turns. It then has `n_parts` rows of
+    at most that many: their texts join in the order of `part`, and the last one has the mask. No long conversation
+    is therefore gathered in one task, and none is cut short.
 
     Turns are ordered by `turn`, null last, then by role and text, and repeated rows are repeated turns. A null
     role or text is empty. Rows with a null `conv_id` belong to no conversation and give nothing.
@@ -70,21 +73,20 @@ def expand_prefix_targets(
     require(part_turns >= 1, "A part must hold at least one turn")
     order = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.call_function("div", order, F.lit(part_turns)).alias("span"),
-        F.struct(order.alias("order"), role, text).alias("turn"),
-    )
-    spans = rows.groupBy("conv_id", "span")
+    turn = F.struct(order.alias("order"), role, text).alias("turn")
+    rows = _in_parts(turns.where(F.col("conv_id").isNotNull()).select("conv_id", turn), part_turns)
     written = F.transform(F.sort_array(F.collect_list("turn")), _written)
-    parts = spans.agg(written.alias("turns")).join(_layout(spans.count()), ["conv_id", "span"])
+    parts = rows.groupBy("conv_id", "part", "is_last").agg(written.alias("turns"))
 
     def ends_example(turn: Column, index: Column) -> Column:
         is_tail = F.col("is_last") & (index == F.size("turns") - 1)
         return F.when(turn["is_reply"] | (is_tail & F.lit(keep_unanswered)), index)
 
     ends = parts.select("*", F.explode(F.array_compact(F.transform("turns", ends_example))).alias("index")).selectExpr(
-        "*", "turns_before + index AS example", "is_last AND index = size(turns) - 1 AS is_final"
+        "*",
+        f"part * {part_turns} + index AS example",
+        "part + 1 AS n_parts",
+        "is_last AND index = size(turns) - 1 AS is_final",
     )
     return _own_parts(ends, train_end_marker).unionByName(_earlier_parts(ends, parts))
 
@@ -101,16 +103,16 @@ def _written(turn: Column) -> Column:
     )
 
 
-def _layout(counts: DataFrame) -> DataFrame:
-    """Where each span of turn numbers lies in its conversation, from the spans' counts of turns alone."""
-    in_order = Window.partitionBy("conv_id").orderBy("span")
-    return counts.select(
-        "conv_id",
-        "span",
-        (F.row_number().over(in_order) - 1).alias("part"),
-        (F.sum("count").over(in_order) - F.col("count")).alias("turns_before"),
-        F.lead("span").over(in_order).isNull().alias("is_last"),
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's `part`, and whether that `is_last`. Only the turns of long conversations need to be numbered."""
+    long_ones = checkpoint(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    sized = attach(rows, long_ones, ["conv_id"])
+    numbered = with_positions(sized.where("count IS NOT NULL"), ["conv_id", "turn"], "position")
+    part = f"(position - first) div {part_turns}"
+    split = with_group_values(numbered, ["conv_id"], first=F.min("position")).selectExpr(
+        "conv_id", "turn", f"{part} AS part", f"{part} = (count - 1) div {part_turns} AS is_last"
     )
+    return split.union(sized.where("count IS NULL").selectExpr("conv_id", "turn", "0", "true"))
 
 
 def _own_parts(ends: DataFrame, train_end_marker: bool) -> DataFrame:
@@ -120,12 +122,12 @@ def _own_parts(ends: DataFrame, train_end_marker: bool) -> DataFrame:
     end = F.length("text") - len("\n" if train_end_marker else _CLOSING)
     start, end = (F.when(F.col("last.is_reply"), border).otherwise(0) for border in (start, end))
     mask = start.alias("loss_start"), end.alias("loss_end")
-    return texts.select("conv_id", "example", "part", "text", *mask, "is_final")
+    return texts.select("conv_id", "example", "part", "n_parts", "text", *mask, "is_final")
 
 
 def _earlier_parts(ends: DataFrame, parts: DataFrame) -> DataFrame:
     """The other rows of examples that span several parts, which are all context."""
     each_earlier = F.expr("explode(sequence(0, part - 1)) AS part")
-    later = ends.where("part > 0").select("conv_id", "example", "is_final", each_earlier)
+    later = ends.where("part > 0").select("conv_id", "example", "n_parts", "is_final", each_earlier)
     context = parts.where("NOT is_last").selectExpr("conv_id", "part", "array_join(turns.text, '') AS text")
     return later.join(context, ["conv_id", "part"]).withColumns({"loss_start": F.lit(0), "loss_end": F.lit(0)})

@@ -27,18 +27,20 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     break for each turn. `loss_chars` and `loss_sha256` describe the unescaped text under all its masks, in order.
     `formatted_chars` counts the code points of all its `n_examples`.
 
-    Examples are parsed where they lie. A digest can only be computed in order, so each conversation's turns and
-    replies then stream through one task, which holds a batch of them at a time.
+    Examples are parsed where they lie. A digest can only be computed in order, so each conversation's replies, and
+    the turns of one that has several parts, then stream through one task, which holds a batch of them at a time.
     """
     ship_package(examples.sparkSession)
     parsed = computed_once(examples, {"turns": parse_turns(F.when(F.col("is_final"), F.col("text")).otherwise(""))})
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    is_whole = F.col("is_final") & (F.col("n_parts") == 1)
     read_back = parsed.select(
         F.col("conv_id").cast("bigint"),
         "example",
         "part",
         F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("turns"),
+        F.when(is_whole, F.unhex(F.sha2(F.array_join(lines, ""), 256))).alias("digest"),
+        F.when(is_whole, "").otherwise(F.array_join(lines, "")).alias("turns"),
         unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)")).alias("loss"),
         F.length("text").alias("n_chars"),
     )
@@ -55,9 +57,11 @@ def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _digest(conv_id: int, rows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
+    whole_digest = None
     n_turns = loss_chars = formatted_chars = n_examples = 0
     for row in rows:
         turns.update(row["turns"].encode())
+        whole_digest = whole_digest or row["digest"]
         loss.update(row["loss"].encode())
         n_turns += row["n_turns"]
         loss_chars += len(row["loss"])
@@ -66,7 +70,7 @@ def _digest(conv_id: int, rows: Iterable[dict]) -> dict:
     return {
         "conv_id": conv_id,
         "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
+        "turns_sha256": (whole_digest or turns.digest()).hex(),
         "loss_chars": loss_chars,
         "loss_sha256": loss.hexdigest(),
         "formatted_chars": formatted_chars,

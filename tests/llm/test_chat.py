@@ -63,12 +63,13 @@ def test_no_role_or_text_can_forge_a_marker_and_all_come_back(spark):
 def test_a_long_conversation_gives_the_same_examples_in_bounded_parts(spark, part_turns):
     dice = random.Random(1)
     chat = [(dice.choice(["user", "assistant"]), f"turn {number}") for number in range(90)]
-    numbers = sorted(dice.sample(range(-40, 200), len(chat)))
+    numbers = sorted(dice.sample(range(-4000, 20_000), len(chat)))
     turns = literal_frame(spark, [(1, number, *turn) for number, turn in zip(numbers, chat, strict=True)], TURNS)
     examples = expand_prefix_targets(turns, train_end_marker=False, part_turns=part_turns)
     replies = [(n, text) for n, (role, text) in enumerate(chat) if role == "assistant"]
     assert whole_examples(examples) == [(1, n, written(*chat[: n + 1]), text) for n, text in replies]
-    assert max(row.text.count(TURN_START) for row in examples.collect()) < 2 * part_turns
+    assert max(row.text.count(TURN_START) for row in examples.collect()) <= part_turns
+    assert examples.groupBy("example", "n_parts").count().where("count != n_parts").isEmpty()
 
 
 def test_nulls_ties_repeated_rows_other_columns_and_no_rows(spark):
@@ -76,7 +77,8 @@ def test_nulls_ties_repeated_rows_other_columns_and_no_rows(spark):
     rows += [(1, 1, None, "who"), (None, 0, "assistant", "lost"), (2, 0, "user", "unanswered")]
     turns = with_clashing_columns(literal_frame(spark, rows, TURNS), "part", "example", "span", "turns")
     chat = [("user", "a"), ("user", "a"), ("user", "b"), ("", "who"), ("assistant", "")]
-    assert whole_examples(expand_prefix_targets(turns)) == [(1, 4, written(*chat), TURN_END)]
+    for part_turns in (1, 128):
+        assert whole_examples(expand_prefix_targets(turns, part_turns=part_turns)) == [(1, 4, written(*chat), TURN_END)]
     assert audit_examples(expand_prefix_targets(turns.limit(0))).collect() == []
 
 
