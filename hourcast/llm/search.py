@@ -59,8 +59,7 @@ def top_k(
     (query_postings, query_norm), (postings, norm) = _measure(queries), _measure(candidates)
     require(query_norm * norm < 2.0**62, "The weights are too large for exact 64-bit scores")
     n_columns = max(math.ceil(postings / block_postings), 1)
-    # Time grows with the product of the blocks' sizes, so blocks of queries are kept smaller.
-    n_rows = math.ceil(max(16 * query_postings / block_postings, 4 * cores(queries.sparkSession) / n_columns))
+    n_rows = math.ceil(max(query_postings / block_postings, 4 * cores(queries.sparkSession) / n_columns))
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         return _search_block(asking, block.sort_by("vec_id"), k, skip_own_id)
