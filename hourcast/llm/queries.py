@@ -73,3 +73,14 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 others with the highest quantised inner product."""
     vectors = quantize(read_corpus_table(spark, tables, "embeddings"), scale=64)
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+QUERIES = (
+    document_languages,
+    toxicity_scores,
+    near_duplicates,
+    repeated_passages,
+    source_mix,
+    packed_documents,
+    nearest_vectors,
+)
