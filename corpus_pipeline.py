@@ -46,7 +46,11 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words, and shuffle them into shards."""
     plan = recipe.weighted_plan(recipe.word_sizes(docs))
-    return keeping_columns(docs, ["doc_id", "source"], lambda rows: mix_sources(rows, plan))
+
+    def in_mixed_order(rows: DataFrame) -> DataFrame:
+        return mix_sources(rows, plan).sortWithinPartitions("shard", "position")
+
+    return keeping_columns(docs, ["doc_id", "source"], in_mixed_order)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
