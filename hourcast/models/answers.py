@@ -55,8 +55,8 @@ def route_requests(
     served = F.create_map(*(F.lit(name) for pair in names.items() for name in pair))
     chosen = served[F.coalesce("requested_model", F.lit(default))]
     error = F.coalesce("error", F.when(chosen.isNull(), UNKNOWN_MODEL), F.when(F.isnull("cutoff"), NO_VALUE))
-    answer = {"model": F.when(error.isNull(), chosen), "h": F.when(error.isNull(), F.col("h"))}
-    routed = described.withColumns({"error": error, **answer})
+    answer = {"model": chosen, "h": F.col("h"), "history_hours": F.col("history_hours")}
+    routed = described.withColumns({"error": error} | {name: F.when(error.isNull(), answer[name]) for name in answer})
     missing = (F.when(F.col("model") == name, _missing_covariates(model)) for name, model in models.items())
     return routed.withColumn("missing_covariates", F.coalesce(*missing))
 
