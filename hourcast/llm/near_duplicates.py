@@ -60,7 +60,8 @@ def near_duplicate_groups(
     mates = _bucket_mates(by_set.where("doc_id = original"))
     homes = stored(mates.groupBy("doc_id").agg(F.min("anchor").alias("home"), F.max("weight").alias("weight")))
     slices = _slices(homes, _slice_size(homes, slice_shingles))
-    candidates = checkpoint(texts.join(slices, "doc_id"))
+    # The tables of ids grow with the corpus, so the hints keep Spark from broadcasting them.
+    candidates = checkpoint(texts.join(slices.hint("shuffle_hash"), "doc_id"))
 
     visits = candidates.select("doc_id", "text", F.explode(F.array_distinct(F.array("slice", "visited"))).alias("at"))
     first_tiles = visits.selectExpr("at AS low", "at AS high", "at AS slice", "doc_id AS label", "text")
@@ -68,7 +69,7 @@ def near_duplicate_groups(
 
     unsettled = stored(_unsettled(mates, slices, components))
     if not unsettled.isEmpty():
-        crowd = checkpoint(candidates.select("doc_id", "text").join(unsettled, "doc_id"))
+        crowd = checkpoint(candidates.select("doc_id", "text").join(unsettled.hint("shuffle_hash"), "doc_id"))
         tiles = _remaining_tiles(possible_partners(crowd, minhash), slice_shingles).join(crowd, "doc_id")
         components = connected_components(components.union(_links(tiles, minhash)))
 
@@ -85,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Of rows that are equal in `doc_id` and `text`, one stays. Texts without words are duplicates of nothing.
     """
-    copies = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id")
+    copies = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id").hint("shuffle_hash")
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
