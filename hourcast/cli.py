@@ -132,10 +132,8 @@ def _show(spark: SparkSession, settings: Settings, arguments: argparse.Namespace
 
 
 def _tidy(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
-    """Compact the stored tables, and list the folders that they no longer read, for a retention job to remove."""
+    """List the folders that the stored tables no longer read, for a retention job to remove."""
     tables = Workspace.open(spark, settings).stored_tables().values()
-    for table in tables:
-        table.compact()
     return literal_frame(spark, [(folder,) for table in tables for folder in table.stale_folders()], "folder string")
 
 

@@ -37,8 +37,8 @@ class PanelStore:
         """Replace the panel by that of `kept`, one delivery per station and hour, and return it."""
         rows = refresh.traced_panel(of_stations(kept, self.stations))
         if self.stations and self.table.exists():
-            is_other = ~self._chosen()
-            self.table.rewrite(self._chosen_partitions(), lambda stored: rows.union(stored.where(is_other)), mark)
+            partitions, is_other = self._chosen_partitions(), ~self._chosen()
+            self.table.replace_partitions(partitions, lambda stored: rows.union(stored.where(is_other)), mark)
         else:
             self.table.replace(rows, mark)
         return self.read()
@@ -53,7 +53,7 @@ class PanelStore:
         anchors = self._anchors(checkpoint(refresh.arrivals(arrived)))
         if starts := self._first_blocks(anchors, "coalesce(anchor, least(first_stored, first_new))"):
             refill = partial(refresh.refreshed_panel, arrived=arrived, anchors=anchors)
-            self.table.rewrite(self._partitions(starts), refill)
+            self.table.replace_partitions(self._partitions(starts), refill)
 
     def read(self) -> DataFrame:
         self._require_panel()

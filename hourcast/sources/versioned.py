@@ -29,6 +29,7 @@ _UNPARTITIONED = ""
 
 Partition = int | str
 Mark = int | str | None
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -99,20 +100,11 @@ class VersionedTable:
         self._commit(self.last_commit(), rows, self._write(rows), mark)
         return self.read()
 
-    def replace_partitions(self, partitions: Iterable[Partition], rows: DataFrame, mark: Mark = None) -> None:
-        """Make `rows` the content of the given partitions; the others keep their files."""
-        if self.exists():
-            self.rewrite(partitions, lambda _: rows, mark)
-        else:
-            self.append(rows, mark)
-
-    def rewrite(
-        self, partitions: Iterable[Partition], change: Callable[[DataFrame], DataFrame], mark: Mark = None
-    ) -> None:
-        """Replace the stored rows of the given partitions by their `change`."""
+    def replace_partitions(self, partitions: Iterable[Partition], rows: DataFrame | Change, mark: Mark = None) -> None:
+        """Make `rows`, or a function of the rows stored there, the content of the given partitions alone."""
         base, replaced = self.last_commit(), set(map(str, partitions))
-        rows = change(self.read(replaced))
-        kept = {part: folders for part, folders in base.folders.items() if part not in replaced}
+        rows = rows if isinstance(rows, DataFrame) else rows(self.read(replaced))
+        kept = {part: folders for part, folders in base.folders.items() if part not in replaced} if base else {}
         self._commit(base, rows, kept | self._write(rows), mark)
 
     def append(self, rows: DataFrame, mark: Mark = None) -> None:
@@ -135,19 +127,12 @@ class VersionedTable:
         if not self.exists():
             self.append(rows, mark)
         elif not self.has_mark(mark):
-            self.rewrite(self.partitions_of(rows), lambda stored: combine(stored, rows), mark)
+            self.replace_partitions(self.partitions_of(rows), lambda stored: combine(stored, rows), mark)
 
     def upsert(self, rows: DataFrame, keys: list[str], mark: Mark = None) -> None:
         """Add `rows`, dropping the stored rows that have the same `keys`."""
         self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")), mark)
 
-    def compact(self) -> None:
-        """Gather the folders that appends have left in each partition into one; the rows and the mark stay."""
-        base = self.last_commit()
-        if gathered := {part: self._gather(base, folders) for part, folders in base.folders.items() if folders[1:]}:
-            writer = VersionedTable(self.spark, self.path, file_format=base.file_format)
-            writer._commit(base, self._load(base, []), base.folders | gathered, base.mark)
-
     def stale_folders(self) -> list[str]:
         """Data folders of which the current table reads nothing: older versions and interrupted writes."""
         live = {folder.split("/")[1] for folders in self.last_commit().folders.values() for folder in folders}

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import numpy as np
 import pytest
@@ -24,13 +22,7 @@ from hourcast.plans.datasets import panel_and_timeline
 from hourcast.runtime import literal_frame, tuned
 from hourcast.settings import Settings, WindowShape
 from hourcast.sources.tables import read_table
-from tests.support import hour, rows_of, to_pandas
-
-
-def plan_of(frame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+from tests.support import hour, plan_of, rows_of, to_pandas
 
 
 def shuffles(plan: str) -> int:

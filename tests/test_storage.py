@@ -47,11 +47,11 @@ def test_a_write_with_the_last_mark_is_ignored(spark, workspace):
     assert rows_of(table.read()) == [(1, "one"), (2, "two")]
 
 
-def test_compacting_keeps_the_rows_their_partitions_and_the_mark(spark, workspace):
+def test_compacting_keeps_the_rows_their_partitions_and_the_mark(spark, workspace, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
     table = workspace.table("words", partition_by=F.expr("id % 2"), file_format="json")
     table.append(numbers(spark, {1: "one", 2: "two"}), mark=0)
     table.append(numbers(spark, {3: "three"}), mark=1)
-    workspace.stored_tables()["words"].compact()
     assert [rows_of(table.read([part]), "id") for part in (0, 1)] == [[(2,)], [(1,), (3,)]]
     assert [len(names) for names in table.last_commit().folders.values()] == [1, 1]
     assert table.has_mark(1) and len(table.stale_folders()) == 1
