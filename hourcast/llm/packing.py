@@ -89,6 +89,19 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def filled_sequences(placed: DataFrame, tokenized: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences ready for training: `tokens`, padded to the capacity, and the `lengths` of their pieces.
+
+    `tokenized` has one row for each `doc_id`, with its `tokens`. The lengths tell where attention must stop.
+    """
+    pieces = placed.join(tokenized.selectExpr("doc_id AS owner", "tokens"), F.expr("doc_id <=> owner"))
+    piece = F.expr("struct(offset, length, slice(tokens, int(start) + 1, length) AS tokens)")
+    in_order = pieces.groupBy("sequence_id", "capacity").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    padding = F.array_repeat(F.lit(pad_id), F.col("capacity") - F.size(F.flatten("pieces.tokens")))
+    tokens = F.concat(F.flatten("pieces.tokens"), padding).alias("tokens")
+    return in_order.select("sequence_id", tokens, F.col("pieces.length").alias("lengths"))
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack pieces in the given order. Returns each piece's bin and offset, and each bin's final capacity."""
     by_unit_cost = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from hourcast.llm.texts import CHUNK_TEXTS, offsets_of
+from hourcast.llm.texts import CHUNK_TEXTS, as_strings, offsets_of
 
 # A bucket and the number of its text within a chunk share 32 bits.
 MAX_BITS = 32 - (CHUNK_TEXTS - 1).bit_length()
@@ -34,7 +34,7 @@ def count_subwords(chunk: pa.LargeStringArray, sizes: range, bits: int) -> Subwo
     Words are lower-cased runs of letters and combining marks, with a boundary sign at both ends. A text without
     a letter has no n-grams.
     """
-    lowered = [text.decode(errors="replace").lower() for text in chunk.cast(pa.large_binary()).to_pylist()]
+    lowered = [text.lower() for text in as_strings(chunk)]
     codes = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
     kinds = _character_kinds()[codes]
     in_word = kinds != _OTHER

@@ -36,6 +36,11 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.LargeStringArray]:
         yield texts[start:end]
 
 
+def as_strings(chunk: pa.LargeStringArray) -> list[str]:
+    """The texts for Python. Spark lets strings hold invalid UTF-8, which becomes the replacement character here."""
+    return [text.decode(errors="replace") for text in chunk.cast(pa.large_binary()).to_pylist()]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers in which each bit affects all others: SplitMix64's last step."""
     values = values ^ (values >> 30)

@@ -1,10 +1,12 @@
-"""Counting the tokens of texts with a public byte-level BPE vocabulary."""
+"""The tokens of texts under a public byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -13,6 +15,7 @@ from pyspark.sql import Column
 
 from hourcast.errors import MissingInputError
 from hourcast.llm.frames import map_texts
+from hourcast.llm.texts import as_strings
 from hourcast.sources import files
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -26,27 +29,34 @@ _LONG_TEXT = 200_000
 _END_OF_LONG_SPACE = regex.compile(r"(?=\p{White_Space}\P{White_Space})(?<=\p{White_Space}{1000})")
 
 
-def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
-    """The number of tokens in a whole text; 0 for null. Special tokens in it count as ordinary text.
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens of a whole text; none for null. Special tokens in it count as ordinary text.
 
     Args:
         vocabulary: A file of merge ranks in tiktoken's format; by default `DEFAULT_VOCABULARY` in the folder that
             the environment variable TOKENIZER_DIR names. It is sent to the executors, which needn't have it.
     """
-    if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
-        raise MissingInputError(f"Name a vocabulary, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
-    ranks = files.read_bytes(vocabulary or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
+    ranks = _read_ranks(vocabulary)
+    return map_texts(text, lambda chunk: pa.array(_encode(ranks, chunk), pa.list_(pa.int32())), "array<int>")
+
+
+def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The number of `token_ids`, which are not sent back to Spark for it."""
+    ranks = _read_ranks(vocabulary)
+    return map_texts(text, lambda chunk: pa.array(map(len, _encode(ranks, chunk)), pa.int64()), "bigint")
 
-    def count(chunk: pa.LargeStringArray) -> pa.Int64Array:
-        encoding, texts = _encoding(ranks), chunk.cast(pa.large_binary()).to_pylist()
-        return pa.array([_count(encoding, text.decode(errors="replace")) for text in texts], pa.int64())
 
-    return map_texts(text, count, "bigint")
+def _read_ranks(vocabulary: str | None) -> bytes:
+    if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
+        raise MissingInputError(f"Name a vocabulary, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
+    return files.read_bytes(vocabulary or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
 
 
-def _count(encoding: tiktoken.Encoding, text: str) -> int:
-    parts = _END_OF_LONG_SPACE.split(text) if len(text) > _LONG_TEXT else [text]
-    return sum(len(encoding.encode_ordinary(part)) for part in parts)
+def _encode(ranks: bytes, chunk: pa.LargeStringArray) -> Iterator[list[int]]:
+    encode = _encoding(ranks).encode_ordinary
+    for text in as_strings(chunk):
+        parts = _END_OF_LONG_SPACE.split(text) if len(text) > _LONG_TEXT else [text]
+        yield list(chain.from_iterable(map(encode, parts)))
 
 
 @lru_cache(maxsize=2)

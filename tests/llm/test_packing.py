@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 from hourcast.errors import SettingsError
 from hourcast.llm import queries
-from hourcast.llm.packing import DEFAULT_COSTS, best_fit, pack_documents, sequences
-from hourcast.llm.tokens import token_count
+from hourcast.llm.packing import DEFAULT_COSTS, best_fit, filled_sequences, pack_documents, sequences
+from hourcast.llm.tokens import token_count, token_ids
 from hourcast.runtime import literal_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.support import read_input, rows_of, to_pandas
@@ -39,7 +39,7 @@ def tokens_of():
     """The same vocabulary, read by another library."""
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     tokenizer.encode_special_tokens = True
-    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_the_cheapest_size_per_token_is_opened_and_shrinks_to_its_contents():
@@ -93,9 +93,23 @@ def test_nulls_empty_documents_other_columns_and_no_rows(spark):
 def test_tokens_are_counted_in_odd_and_very_long_texts(spark, tokens_of):
     texts = [*ODD_TEXTS, "it's <|endoftext|> here", "many words, " * 50_000, "x" * 300_000, " " * 1_200_000 + "x"]
     counted = by_id(documents(spark, texts).withColumn("n_tokens", token_count("text")))
-    assert [row.n_tokens for row in counted] == list(map(tokens_of, texts))
+    assert [row.n_tokens for row in counted] == [len(tokens_of(text)) for text in texts]
+
+
+def test_the_filled_sequences_give_every_documents_tokens_back(spark, tokens_of):
+    texts = [*ODD_TEXTS, *(" ".join(map(str, range(count))) for count in range(1, 50, 4))]
+    docs = documents(spark, texts).withColumn("tokens", token_ids("text")).selectExpr("*", "size(tokens) AS n_tokens")
+    placed = pack_documents(docs, COSTS)
+    filled = {row.sequence_id: row for row in filled_sequences(placed, docs, pad_id=-1).collect()}
+    restored = [[] for _ in texts]
+    for piece in placed.orderBy("start").collect():
+        sequence = filled[piece.sequence_id]
+        assert sequence.tokens[sum(sequence.lengths) :] == [-1] * (piece.capacity - sum(sequence.lengths))
+        restored[piece.doc_id] += sequence.tokens[piece.offset : piece.offset + piece.length]
+    assert restored == list(map(tokens_of, texts))
 
 
 def test_the_query_places_all_tokens_of_the_sample(spark, sample_tables, tokens_of):
     placed = to_pandas(queries.packed_documents(spark, sample_tables)).groupby("doc_id").length.sum()
-    assert placed.to_dict() == read_input(sample_tables, "documents").set_index("doc_id").text.map(tokens_of).to_dict()
+    texts = read_input(sample_tables, "documents").set_index("doc_id").text
+    assert placed.to_dict() == texts.map(tokens_of).map(len).to_dict()
