@@ -70,7 +70,7 @@ def near_duplicate_groups(
     unsettled = stored(_unsettled(mates, slices, components))
     if not unsettled.isEmpty():
         crowd = checkpoint(candidates.select("doc_id", "text").join(unsettled.hint("shuffle_hash"), "doc_id"))
-        tiles = _remaining_tiles(possible_partners(crowd, minhash), slice_shingles).join(crowd, "doc_id")
+        tiles = _remaining_tiles(stored(possible_partners(crowd, minhash)), slice_shingles).join(crowd, "doc_id")
         components = connected_components(components.union(_links(tiles, minhash)))
 
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(

@@ -23,8 +23,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of
-from tests.test_scale import plan_of
+from tests.support import plan_of, rows_of
 
 
 def likeness_to_first(spark, texts, shape: OrderMinHash = OrderMinHash(components=256)) -> list[float]:

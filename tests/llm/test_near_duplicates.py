@@ -10,13 +10,16 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hourcast.llm import queries
 from hourcast.llm.components import connected_components
+from hourcast.llm.frames import with_group_values
 from hourcast.llm.minhash import MinHash, ShingleSets
 from hourcast.llm.near_duplicates import SLICE_SHINGLES, drop_near_duplicates, near_duplicate_groups
+from hourcast.llm.prefixes import possible_partners
 from hourcast.llm.statements import NEAR_DUPLICATES_SQL
-from hourcast.runtime import literal_frame
+from hourcast.runtime import literal_frame, tuned
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -26,7 +29,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_table, rows_of, run_statement
+from tests.support import assert_same_table, plan_of, rows_of, run_statement
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -103,6 +106,27 @@ def test_repeated_rows_null_ids_other_columns_and_no_rows(spark):
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_texts_that_only_share_a_template_are_ruled_out_without_a_comparison(spark):
+    dice = random.Random(3)
+    template = prose(dice, 100)
+    texts = [template + prose(dice, 12) for _ in range(500)]
+    docs = documents(spark, [*texts, [*texts[7], "more"]]).withColumn("label", F.col("doc_id"))
+    assert set(rows_of(possible_partners(docs, MinHash(3, 0.85)), "doc_id")) == {(7,), (500,)}
+
+
+def test_a_very_common_key_is_split_when_it_gets_its_groups_values(spark):
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1_000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1_000,
+    }
+    with tuned(spark, options):
+        rows = spark.range(20_000).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
+        found = with_group_values(rows, ["key"], first=F.min("id"))
+        assert all(row.first == row.key for row in found.collect())
+        assert "skew=true" in plan_of(found)
+
+
 def test_signatures_agree_about_as_much_as_their_sets():
     words = [f"w{number}" for number in range(1500)]
     texts = pa.array([" ".join(words[:1000]), " ".join(words[500:])], pa.large_string())

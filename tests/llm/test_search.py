@@ -11,8 +11,7 @@ from hourcast.llm.search import quantize, top_k
 from hourcast.llm.statements import NEAREST_VECTORS_SQL
 from hourcast.runtime import literal_frame
 from tests.llm.corpus import with_clashing_columns, write_corpus_table
-from tests.support import assert_same_table, rows_of, run_statement
-from tests.test_scale import plan_of
+from tests.support import assert_same_table, plan_of, rows_of, run_statement
 
 SPARSE = "vec_id bigint, terms array<int>, weights array<bigint>"
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourcast.llm import queries, substrings
@@ -79,6 +80,13 @@ def test_merged_sketches_never_underestimate_and_a_wide_one_seldom_overestimates
     assert width == 7 or (estimates[totals == 1] > 1).mean() < 0.02
 
 
+def test_a_block_asks_the_same_in_whatever_order_a_retried_task_gets_its_rows():
+    dice = random.Random(1)
+    texts = [" ".join(dice.choices("abc", k=30)) for _ in range(50)]
+    first, retried = (substrings._Windows.of(pa.table({"text": rows}), 6) for rows in (texts, texts[::-1]))
+    assert first.digests.tolist() == retried.digests.tolist() and first.counts.tolist() == retried.counts.tolist()
+
+
 def test_digests_that_share_their_first_half_stay_apart():
     digests = np.array([[5, 2], [5, 1], [3, 9], [5, 2]], np.uint64)
     distinct, numbers = substrings._distinct(digests)
