@@ -35,8 +35,8 @@ _SPARSITY = 1e-4
 _DROPOUT = 0.4
 _ALL_TEXTS = -1
 
-# So many of the most copied texts are named to every task, which then passes over their copies.
-_MOST_COPIED = 100_000
+# A text is a mass copy if it is more than one in this many documents, so there are fewer such texts than this.
+_MASS_COPY_ODDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def fit_toxicity_model(
     toxic_ids: DataFrame,
     prior: float,
     max_toxic: int = 10_000,
-    max_cues: int = 2_048,
+    max_cues: int = 8_192,
     bag_size: int = 40_000,
     steps: int = 200,
     seed: int = 0,
@@ -81,7 +81,7 @@ def fit_toxicity_model(
     examples, or with a prior of 0 or 1, every text gets the prior as its score.
 
     Args:
-        prior: The share of toxic documents among `docs`, as from an audit of a random sample.
+        prior: The share of toxic texts in the corpus, as from an audit of a random sample.
         max_toxic: The bound on the sample of confirmed examples.
         max_cues: The size of the model: so many of the subwords most typical of the examples get a weight.
         bag_size: About the unlabelled documents that one task learns from.
@@ -97,7 +97,7 @@ def fit_toxicity_model(
     if prior in (0, 1) or toxic.isEmpty():
         return constant
 
-    unlabelled = _without_mass_copies(texts)
+    unlabelled = _without_mass_copies(texts, docs.count())
     cues, n_unlabelled = _choose_cues(toxic, unlabelled, prior, max_cues)
     present = map_texts("text", replace(constant, cues=cues).present, _PRESENT).alias("present")
     examples = docs.sparkSession.sparkContext.broadcast(toxic.select("digest", present).toArrow().sort_by("digest"))
@@ -122,13 +122,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Cues only ever raise a score, so a null or empty text gets the lowest one.
     """
-    scored = docs.withColumn("score", map_texts("text", replace(model).predict, "double"))
+    scored = docs.withColumn("score", map_texts("text", model.predict, "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows, unchanged, that `score_toxicity` doesn't predict to be toxic."""
-    return docs.where(map_texts("text", replace(model).predict, "double") < 0.5)
+    return docs.where(map_texts("text", model.predict, "double") < 0.5)
 
 
 @dataclass(frozen=True)
@@ -151,11 +151,11 @@ class _Features:
         return np.bincount(self.rows, self.values * weights[self.columns], self.n_texts)
 
 
-def _without_mass_copies(texts: DataFrame) -> DataFrame:
-    """The `digest` and `text` of all documents, with only the first copy of each of the most copied texts."""
-    copied = texts.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    most_copied = F.broadcast(checkpoint(copied.orderBy(F.desc("n"), "digest").limit(_MOST_COPIED)))
-    return texts.join(most_copied, "digest", "left").where("doc_id = coalesce(first, doc_id)").select("digest", "text")
+def _without_mass_copies(texts: DataFrame, n_docs: int) -> DataFrame:
+    """The `digest` and `text` of all documents, with only the first of each group of mass copies."""
+    copied = texts.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    masses = F.broadcast(checkpoint(copied.where(F.col("n") > max(n_docs / _MASS_COPY_ODDS, 1))))
+    return texts.join(masses, "digest", "left").where("doc_id = coalesce(first, doc_id)").select("digest", "text")
 
 
 def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, limit: int) -> tuple[np.ndarray, int]:

@@ -44,6 +44,13 @@ def test_hidden_toxic_documents_and_unseen_inflections_are_found_and_clean_ones_
     assert rows_of(drop_toxic(documents(spark, texts(2, 7)), model), "doc_id") == [(1,), (2,), (3,), (4,), (6,)]
 
 
+def test_bags_and_a_toxic_text_that_fills_a_third_of_the_corpus_spoil_nothing(spark):
+    corpus = texts(5, 1500)
+    docs = documents(spark, corpus + corpus[:1] * 750)
+    fitted = fit_toxicity_model(docs, ids(spark, [*range(0, 1500, 15), *range(1500, 2250, 3)]), 0.2, bag_size=400)
+    assert rows_of(drop_toxic(docs, fitted), "doc_id") == [(number,) for number in range(1500) if number % 5]
+
+
 def test_the_estimated_loss_on_clean_text_is_not_driven_below_zero(monkeypatch):
     monkeypatch.setattr(toxicity, "_DROPOUT", 0)
     # Each confirmed example has a cue of its own, so an uncorrected risk would memorise them all.
