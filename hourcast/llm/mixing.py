@@ -100,6 +100,7 @@ def plan_mix(
     """
     require(all(0 <= weight < math.inf for weight in weights.values()), "Weights must be finite and not negative")
     require(max_epochs >= 1 and (total or 0) >= 0 and seed >= 0, "Epochs must be positive, total and seed not negative")
+    ship_package(sized.sparkSession)
     found = source_sizes(sized)
     sizes, counts = np.array(list(found.values()), np.int64).reshape(-1, 2).T
     shares = np.array([weights.get(name, 0) for name in found], np.float64)
@@ -114,16 +115,20 @@ def plan_mix(
     return MixPlan(tuple(SourcePlan(*plan, *cuts.get(number, ())) for number, plan in enumerate(plans)), seed)
 
 
-def mix_sources(docs: DataFrame, plan: MixPlan, shard_size: int = 1_000_000, blocks_per_shard: int = 64) -> DataFrame:
+def mix_sources(docs: DataFrame, plan: MixPlan, shard_size: int | None = None, blocks_per_shard: int = 64) -> DataFrame:
     """A row for each time that the plan takes a document, with its `epoch` from 0, `shard` and `position` in it.
 
     The result depends only on the rows and the arguments, so reruns agree on any cluster. Null and empty texts
-    are taken like the rest of their source, and repeated rows each for itself. A source of size 0 gives nothing.
+    are taken like the rest of their source, and repeated rows each for itself. A source of size 0 gives nothing,
+    and so does an empty table. No document is cut, however long, and all its other columns stay.
 
     Args:
-        shard_size: About the size of a shard, in the unit of the plan. One task sorts a shard.
+        shard_size: About the size of a shard, in the unit of the plan. One task sorts a shard. By default it is
+            a million, or for large mixes 50 times the root of their size, which keeps the shards few.
         blocks_per_shard: More blocks bring each shard's share of the sources closer to that of the mix.
     """
+    if shard_size is None:
+        shard_size = max(1_000_000, 50 * math.isqrt(round(sum(source.target for source in plan.sources))))
     require(shard_size >= 1 and blocks_per_shard >= 1, "Shards and blocks can't be empty")
     # A source of mostly empty documents is divided by its rows, so that no block holds too many of them.
     loads = (max(source.size, source.n_documents) for source in plan.sources)
