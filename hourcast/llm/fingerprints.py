@@ -73,7 +73,11 @@ class OrderMinHash:
 
 
 def with_fingerprints(docs: DataFrame, shape: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add each text's `signature`, and the same as a string, `fingerprint`. Equal texts get equal ones."""
+    """Add each text's `signature`, and the same as a string, `fingerprint`. Equal texts get equal ones.
+
+    A null text counts as empty, and a long one is taken whole. Every row comes back once, repeated or not, with all
+    its other columns, so an empty table stays empty.
+    """
     signed = docs.withColumn("signature", shape.signature(F.col("text")))
     return signed.withColumn("fingerprint", as_hex(F.col("signature")))
 

@@ -101,7 +101,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, max_error: float =
 
     A prediction is rejected, though still shown, if its calibrated chance of being wrong is above `max_error`: the
     text is too short, mixed, or in an unknown script. A null text, or one without a letter, is `und` with score 0
-    and is rejected. Of equally likely languages the first by name wins.
+    and is rejected. Of equally likely languages the first by name wins. Every row comes back once, repeated or not,
+    with all its other columns, so an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     prediction = map_texts("text", lambda chunk: shared.value.predict(chunk), _PREDICTION)

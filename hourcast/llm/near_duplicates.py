@@ -9,6 +9,8 @@ each document. Two phases cover every pair that shares a band:
 2. Buckets that still span several slices and components are finished exactly. An exact prefix filter rules out
    nearly all texts that only resemble such a group or share its template. Each of the rest meets just those
    slices in which it has a possible partner from another component.
+
+Only these last meetings can grow faster than the input, in a huge crowd of texts that just miss the threshold.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingles and no links. Rows with the same `doc_id` are one document, which any
     of their texts can link. A row with a null `doc_id` is linked with nothing, has a null component and is kept.
+    Other columns are ignored, and an empty table gives no rows.
 
     Args:
         slice_shingles: The most shingles in a slice; a task holds two. It doesn't affect the result.

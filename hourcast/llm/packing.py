@@ -45,7 +45,8 @@ def pack_documents(
     The piece is `length` tokens of `doc_id` from `start` on, at `offset` in the sequence `sequence_id`, which
     holds `capacity` tokens. Only a document longer than the largest capacity is cut, into pieces of that length
     and a rest. Documents with a null or zero length give no piece. Repeated rows are all packed, and numbered
-    from 0 as `copy`; a null id is an id like any other. Ties go by id, so reruns agree on any cluster.
+    from 0 as `copy`; a null id is an id like any other. Ties go by id, so reruns agree on any cluster. Other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         costs: Each permitted sequence length with its cost.

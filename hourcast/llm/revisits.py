@@ -59,7 +59,8 @@ def resolve_revisits(captures: DataFrame, require_validator: bool = True) -> Dat
     Entity tags decide if both records have one, weak or strong alike, and else the Last-Modified dates. A revisit
     without a URL or date has no original, and a response without them is the original of nothing. Of simultaneous
     responses, that with the largest `record_id` counts. Repeated responses count once, and a repeated revisit gives
-    a repeated row. Null headers are no headers.
+    a repeated row. Null headers are no headers. Payloads may be empty or of any length. Other columns are ignored,
+    and a table without revisits gives no rows.
 
     Args:
         require_validator: Whether a revisit that has no validator in common with its original stays `UNVERIFIED`.

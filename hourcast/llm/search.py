@@ -47,7 +47,8 @@ def top_k(
     Both inputs have a `vec_id` and integer arrays `terms` and `weights`. Ties go to the smaller `vec_id`. A term
     that is listed twice counts with the sum of its weights. A row takes no part if any of its values is null or
     its arrays differ in length. Of rows with the same id, the one with the least terms and weights counts. Weights
-    so large that a score could overflow 64 bits are refused, since the result would not be exact.
+    so large that a score could overflow 64 bits are refused, since the result would not be exact. A vector may have
+    any number of terms, or none. Other columns are ignored, and if either input is empty, so is the result.
 
     Args:
         skip_own_id: Whether a query is kept from finding the candidate that has its own id.

@@ -120,7 +120,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `score` from 0 to 1 for each whole text, and `predicted`, which is 1 from a score of 0.5 on, else 0.
 
-    Cues only ever raise a score, so a null or empty text gets the lowest one.
+    Cues only ever raise a score, so a null or empty text gets the lowest one. Every row comes back once, repeated or
+    not, with all its other columns, so an empty table stays empty.
     """
     scored = docs.withColumn("score", map_texts("text", model.predict, "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
