@@ -5,7 +5,9 @@ the last return the columns that they were given. Every result is written to the
 again, so a lost executor costs no more than its part of one stage.
 
 Null and empty texts pass the three filters unchanged, are mixed like the rest of their source, and take no room
-in a sequence. An empty table gives an empty result.
+in a sequence. Long texts are judged whole, and cut only to fit a sequence. Ties go to the smaller `doc_id`, and of
+repeated rows one stays. Further columns pass through unchanged, whatever their names. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
