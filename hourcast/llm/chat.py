@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.frames import require, with_group_values
+from hourcast.llm.frames import require
 from hourcast.operators.joins import attach
 from hourcast.operators.ranking import with_positions
 from hourcast.runtime import checkpoint
@@ -55,8 +55,8 @@ def expand_prefix_targets(
     """Turn rows of `conv_id`, `turn`, `role` and `text` into an example for each assistant turn.
 
     The result has `conv_id`; `example`, the number of turns before the example's last one; `part`; `n_parts`;
-    `text`; the loss mask, from the code point `loss_start` to before `loss_end`, counted from 0; and `is_final`,
-    whether the example is the whole conversation.
+    `text`; the loss mask, from the code point `loss_start` to before `loss_end`, counted from 0; `is_final`,
+    whether the example is the whole conversation; and `is_long`, whether that has more than `part_turns` turns.
 
     An example is one row, with `part` 0, unless it has more than `part_turns` turns. It then has `n_parts` rows of
     at most that many: their texts join in the order of `part`, and the last one has the mask. No long conversation
@@ -74,21 +74,17 @@ def expand_prefix_targets(
     order = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.struct(order.alias("order"), role, text).alias("turn")
-    rows = _in_parts(turns.where(F.col("conv_id").isNotNull()).select("conv_id", turn), part_turns)
-    written = F.transform(F.sort_array(F.collect_list("turn")), _written)
-    parts = rows.groupBy("conv_id", "part", "is_last").agg(written.alias("turns"))
+    rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", turn)
+    long_ones = checkpoint(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    sized = attach(rows, long_ones, ["conv_id"])
 
-    def ends_example(turn: Column, index: Column) -> Column:
-        is_tail = F.col("is_last") & (index == F.size("turns") - 1)
-        return F.when(turn["is_reply"] | (is_tail & F.lit(keep_unanswered)), index)
-
-    ends = parts.select("*", F.explode(F.array_compact(F.transform("turns", ends_example))).alias("index")).selectExpr(
-        "*",
-        f"part * {part_turns} + index AS example",
-        "part + 1 AS n_parts",
-        "is_last AND index = size(turns) - 1 AS is_final",
-    )
-    return _own_parts(ends, train_end_marker).unionByName(_earlier_parts(ends, parts))
+    written = F.transform(F.sort_array(F.collect_list("turn")), _written).alias("turns")
+    short = sized.where("count IS NULL").groupBy("conv_id").agg(written).selectExpr("*", "0 part", "true is_last")
+    long = _in_parts(sized.where("count IS NOT NULL"), part_turns).groupBy("conv_id", "part", "is_last").agg(written)
+    short_ends, long_ends = (_example_ends(parts, part_turns, keep_unanswered) for parts in (short, long))
+    of_short = _own_parts(short_ends, train_end_marker)
+    of_long = _own_parts(long_ends, train_end_marker).unionByName(_earlier_parts(long_ends, long))
+    return of_short.withColumn("is_long", F.lit(False)).union(of_long.withColumn("is_long", F.lit(True)))
 
 
 def _opening(role: Column) -> Column:
@@ -104,15 +100,28 @@ def _written(turn: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add each turn's `part`, and whether that `is_last`. Only the turns of long conversations need to be numbered."""
-    long_ones = checkpoint(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    sized = attach(rows, long_ones, ["conv_id"])
-    numbered = with_positions(sized.where("count IS NOT NULL"), ["conv_id", "turn"], "position")
+    """Add to each turn, which has its conversation's `count` of turns, its `part` and whether that `is_last`."""
+    numbered = with_positions(rows, ["conv_id", "turn"], "position")
+    firsts = checkpoint(numbered.groupBy("conv_id").agg(F.min("position").alias("first")))
     part = f"(position - first) div {part_turns}"
-    split = with_group_values(numbered, ["conv_id"], first=F.min("position")).selectExpr(
+    return attach(numbered, firsts, ["conv_id"]).selectExpr(
         "conv_id", "turn", f"{part} AS part", f"{part} = (count - 1) div {part_turns} AS is_last"
     )
-    return split.union(sized.where("count IS NULL").selectExpr("conv_id", "turn", "0", "true"))
+
+
+def _example_ends(parts: DataFrame, part_turns: int, keep_unanswered: bool) -> DataFrame:
+    """Repeat each part for the `index` of every one of its `turns` with which an example ends."""
+
+    def ends_example(turn: Column, index: Column) -> Column:
+        is_tail = F.col("is_last") & (index == F.size("turns") - 1)
+        return F.when(turn["is_reply"] | (is_tail & F.lit(keep_unanswered)), index)
+
+    return parts.select("*", F.explode(F.array_compact(F.transform("turns", ends_example))).alias("index")).selectExpr(
+        "*",
+        f"part * {part_turns} + index AS example",
+        "part + 1 AS n_parts",
+        "is_last AND index = size(turns) - 1 AS is_final",
+    )
 
 
 def _own_parts(ends: DataFrame, train_end_marker: bool) -> DataFrame:

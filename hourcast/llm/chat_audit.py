@@ -27,28 +27,39 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     break for each turn. `loss_chars` and `loss_sha256` describe the unescaped text under all its masks, in order.
     `formatted_chars` counts the code points of all its `n_examples`.
 
-    Examples are parsed where they lie. A digest can only be computed in order, so each conversation's replies, and
-    the turns of one that has several parts, then stream through one task, which holds a batch of them at a time.
+    Straight after the expansion, a short conversation needs no further shuffle. A digest can only be computed in
+    order, so the turns and replies of a long one stream through one task, which holds a batch of them at a time.
     """
     ship_package(examples.sparkSession)
     parsed = computed_once(examples, {"turns": parse_turns(F.when(F.col("is_final"), F.col("text")).otherwise(""))})
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    is_whole = F.col("is_final") & (F.col("n_parts") == 1)
     read_back = parsed.select(
         F.col("conv_id").cast("bigint"),
         "example",
         "part",
+        "is_long",
         F.size("turns").alias("n_turns"),
-        F.when(is_whole, F.unhex(F.sha2(F.array_join(lines, ""), 256))).alias("digest"),
-        F.when(is_whole, "").otherwise(F.array_join(lines, "")).alias("turns"),
+        F.array_join(lines, "").alias("turns"),
         unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)")).alias("loss"),
         F.length("text").alias("n_chars"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
-    return in_order.mapInArrow(_digest_conversations, _AUDIT)
+    long = read_back.where("is_long").repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
+    return _digest_short(read_back.where("NOT is_long")).unionByName(long.mapInArrow(_digest_long, _AUDIT))
 
 
-def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_short(read_back: DataFrame) -> DataFrame:
+    loss = F.array_join(F.sort_array(F.collect_list(F.struct("example", "loss")))["loss"], "")
+    return read_back.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sha2(F.max("turns"), 256).alias("turns_sha256"),
+        F.length(loss).alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sum("n_chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+
+
+def _digest_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     audits = (_digest(conv_id, own_rows) for conv_id, own_rows in groupby(rows, itemgetter("conv_id")))
     while some := list(islice(audits, 10_000)):
@@ -57,11 +68,9 @@ def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _digest(conv_id: int, rows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    whole_digest = None
     n_turns = loss_chars = formatted_chars = n_examples = 0
     for row in rows:
         turns.update(row["turns"].encode())
-        whole_digest = whole_digest or row["digest"]
         loss.update(row["loss"].encode())
         n_turns += row["n_turns"]
         loss_chars += len(row["loss"])
@@ -70,7 +79,7 @@ def _digest(conv_id: int, rows: Iterable[dict]) -> dict:
     return {
         "conv_id": conv_id,
         "n_turns": n_turns,
-        "turns_sha256": (whole_digest or turns.digest()).hex(),
+        "turns_sha256": turns.hexdigest(),
         "loss_chars": loss_chars,
         "loss_sha256": loss.hexdigest(),
         "formatted_chars": formatted_chars,
