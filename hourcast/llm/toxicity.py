@@ -109,8 +109,10 @@ def fit_toxicity_model(
         fitted = _minimise_risk(_Features.of(both), len(cues), *averages, prior, steps)
         return pa.table({"number": np.arange(len(fitted)), "weight": fitted})
 
-    bag = F.pmod("digest", F.lit(math.ceil(n_unlabelled / bag_size))).alias("bag")
-    fits = unlabelled.select(bag, "digest", present).groupBy("bag").applyInArrow(fit_bag, "number long, weight double")
+    n_bags = math.ceil(n_unlabelled / bag_size)
+    bagged = unlabelled.select(F.pmod("digest", F.lit(n_bags)).alias("bag"), "digest", present)
+    # A bag is small for the time it takes, so it gets a task to itself instead of being merged with others by size.
+    fits = bagged.repartition(4 * n_bags, "bag").groupBy("bag").applyInArrow(fit_bag, "number long, weight double")
     # Decimals add up the same in any order.
     means = fits.groupBy("number").agg(F.expr("double(avg(CAST(weight AS DECIMAL(18, 9))))")).collect()
     *weights, bias = (mean for _, mean in sorted(means))
@@ -136,20 +138,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 class _Features:
     """A sparse matrix of texts by cues. A cue counts for less in a long text, where it is likelier by chance."""
 
-    n_texts: int
-    rows: np.ndarray
+    offsets: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     @classmethod
     def of(cls, present: pa.StructArray | pa.ChunkedArray) -> _Features:
         columns, offsets = from_lists(pc.struct_field(present, "cues"))
-        rows = np.repeat(np.arange(len(present)), np.diff(offsets))
         discounts = 4 * (pc.struct_field(present, "n_subwords").to_numpy() + 50) ** -0.25
-        return cls(len(present), rows, columns, discounts[rows])
+        return cls(offsets, columns.astype(np.intp), np.repeat(discounts, np.diff(offsets)))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_texts)
+        return list_sums(self.values * weights[self.columns], self.offsets)
+
+    def transposed_times(self, slopes: np.ndarray, n_cues: int) -> np.ndarray:
+        return np.bincount(self.columns, self.values * np.repeat(slopes, np.diff(self.offsets)), n_cues)
 
 
 def _without_mass_copies(texts: DataFrame, n_docs: int) -> DataFrame:
@@ -208,8 +211,7 @@ def _minimise_risk(
             loss_if_clean, slope_if_clean, slope_if_toxic = scores, scores * (1 - scores), scores * (scores - 1)
         slopes = clean * slope_if_clean
         slopes = slopes + prior * toxic * slope_if_toxic if clean @ loss_if_clean >= 0 else -slopes
-        of_weights = np.bincount(shown.columns, shown.values * slopes[shown.rows], n_cues) + _SPARSITY
-        gradient = np.append(of_weights, slopes.sum())
+        gradient = np.append(shown.transposed_times(slopes, n_cues) + _SPARSITY, slopes.sum())
         squares += gradient**2
         fitted -= _RATE * gradient / (np.sqrt(squares) + 1e-3)
         fitted[:-1] = np.maximum(fitted[:-1], 0)

@@ -54,7 +54,7 @@ def test_bags_and_a_toxic_text_that_fills_a_third_of_the_corpus_spoil_nothing(sp
 def test_the_estimated_loss_on_clean_text_is_not_driven_below_zero(monkeypatch):
     monkeypatch.setattr(toxicity, "_DROPOUT", 0)
     # Each confirmed example has a cue of its own, so an uncorrected risk would memorise them all.
-    features = toxicity._Features(40, np.arange(20), np.arange(20), np.ones(20))
+    features = toxicity._Features(np.minimum(np.arange(41), 20), np.arange(20), np.ones(20))
     toxic, unlabelled = np.repeat([0.05, 0], 20), np.repeat([0, 0.05], 20)
     fitted = toxicity._minimise_risk(features, 20, toxic, unlabelled, prior=0.3, steps=400)
     scores = toxicity._sigmoid(features.times(fitted) + fitted[-1])
