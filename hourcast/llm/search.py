@@ -86,10 +86,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _measure(vectors: DataFrame) -> tuple[int, float]:
-    """The number of postings, counting one more for each vector, and the largest Euclidean norm."""
+    """The number of postings, counting one more for each vector, and a bound of at least 1 on the Euclidean norms."""
     squared = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight.cast("double") * weight)
-    postings, largest = vectors.agg(F.sum(F.size("terms") + 1), F.max(squared)).first()
-    return postings or 0, math.sqrt(largest or 0)
+    # The square of a sum of n weights is at most n times the sum of their squares.
+    most_listings = F.size("terms") - F.size(F.array_distinct("terms")) + 1
+    postings, largest = vectors.agg(F.sum(F.size("terms") + 1), F.max(squared * most_listings)).first()
+    return postings or 0, math.sqrt(largest or 1)
 
 
 def _own_block(count: int) -> Column:

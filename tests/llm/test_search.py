@@ -49,6 +49,12 @@ def test_long_vectors_and_large_scores_stay_exact_and_an_overflow_is_refused(spa
         top_k(huge, huge, 1)
 
 
+def test_an_overflow_through_a_much_repeated_term_is_refused(spark):
+    repeated = literal_frame(spark, [(0, [7] * 4096, [2**24] * 4096)], SPARSE)
+    with pytest.raises(SettingsError, match="too large"):
+        top_k(repeated, repeated, 1, skip_own_id=False)
+
+
 def test_quantising_rounds_down_and_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
     vectors = [[0.5, -0.001, 0.001], [], [1.0], None, [1.0, None], [float("nan")], [float("-inf")]]
     tables = write_corpus_table(spark, tmp_path, "embeddings", enumerate(vectors))
