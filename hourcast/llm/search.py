@@ -21,6 +21,11 @@ from hourcast.llm.texts import as_lists, from_lists, offsets_of
 from hourcast.runtime import checkpoint, cores, ship_package, shuffle_tasks
 
 _BEST = "query_id bigint, vec_id array<bigint>, score array<bigint>"
+# The postings of a term that this share of a block holds cover all its rows, since adding zeros beats indexing.
+_COMMON_SHARE = 1 / 4
+
+# For each term, the distinct rows of a block that its postings cover, and their weights.
+_Postings = dict[int, tuple[np.ndarray | slice, np.ndarray]]
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -59,11 +64,13 @@ def top_k(
     queries, candidates = checkpoint(_usable(queries)), checkpoint(_usable(candidates))
     (query_postings, query_norm), (postings, norm) = _measure(queries), _measure(candidates)
     require(query_norm * norm < 2.0**62, "The weights are too large for exact 64-bit scores")
+    # No weight, score or partial score exceeds the product of the norms, so a type that holds it is exact.
+    score_type = np.min_scalar_type(-math.ceil(query_norm * norm) - 2)
     n_columns = max(math.ceil(postings / block_postings), 1)
-    n_rows = math.ceil(max(query_postings / block_postings, 4 * cores(queries.sparkSession) / n_columns))
+    n_rows = math.ceil(max(query_postings / block_postings, 2 * cores(queries.sparkSession) / n_columns))
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_block(asking, block.sort_by("vec_id"), k, skip_own_id)
+        return _search_block(asking, block.sort_by("vec_id"), k, skip_own_id, score_type)
 
     # The units are small in bytes for the time they take, so Spark must not merge their tasks by size.
     tasks = max(4 * cores(queries.sparkSession), shuffle_tasks(queries.sparkSession))
@@ -102,16 +109,16 @@ def _each_block(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _search_block(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    ids, postings = block["vec_id"].to_numpy(), _invert(block)
+def _search_block(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool, score_type: np.dtype) -> pa.Table:
+    ids, postings = block["vec_id"].to_numpy(), _invert(block, score_type)
     (terms, offsets), (weights, _) = from_lists(queries["terms"]), from_lists(queries["weights"])
     found_ids, found_scores = [ids[:0]], [ids[:0]]
     for query_id, (start, end) in zip(queries["vec_id"].to_pylist(), pairwise(offsets), strict=True):
-        scores = np.zeros(len(ids), np.int64)
-        for term, weight in zip(terms[start:end].tolist(), weights[start:end], strict=True):
+        scores = np.zeros(len(ids), score_type)
+        for term, weight in zip(terms[start:end].tolist(), weights[start:end].astype(score_type), strict=True):
             if term in postings:
                 holders, their_weights = postings[term]
-                np.add.at(scores, holders, weight * their_weights)
+                scores[holders] += weight * their_weights
         best = _highest(scores, k + 1)
         best = (best[ids[best] != query_id] if skip_own_id else best)[:k]
         found_ids.append(ids[best])
@@ -121,14 +128,23 @@ def _search_block(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool)
     return pa.table([queries["vec_id"], *lists], ["query_id", "vec_id", "score"])
 
 
-def _invert(block: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each term, the rows of the block that hold it and their weights."""
+def _invert(block: pa.Table, score_type: np.dtype) -> _Postings:
     (terms, offsets), (weights, _) = from_lists(block["terms"]), from_lists(block["weights"])
     order = np.argsort(terms, kind="stable")
-    holders, weights = np.repeat(np.arange(len(block)), np.diff(offsets))[order], weights[order]
-    distinct, counts = np.unique(terms, return_counts=True)
-    spans = zip(distinct.tolist(), pairwise(offsets_of(counts)), strict=True)
-    return {term: (holders[start:end], weights[start:end]) for term, (start, end) in spans}
+    terms, holders = terms[order], np.repeat(np.arange(len(block)), np.diff(offsets))[order]
+    firsts = np.flatnonzero(np.diff(terms, prepend=0) | np.diff(holders, prepend=-1))
+    holders, weights = holders[firsts], np.add.reduceat(weights[order], firsts).astype(score_type)
+    distinct, counts = np.unique(terms[firsts], return_counts=True)
+
+    postings: _Postings = {}
+    for term, (start, end) in zip(distinct.tolist(), pairwise(offsets_of(counts)), strict=True):
+        if end - start < _COMMON_SHARE * len(block):
+            postings[term] = holders[start:end], weights[start:end]
+        else:
+            of_all_rows = np.zeros(len(block), score_type)
+            of_all_rows[holders[start:end]] = weights[start:end]
+            postings[term] = slice(None), of_all_rows
+    return postings
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:

@@ -49,6 +49,20 @@ def test_long_vectors_and_large_scores_stay_exact_and_an_overflow_is_refused(spa
         top_k(huge, huge, 1)
 
 
+@pytest.mark.parametrize("bits", [7, 15, 31])
+def test_scores_at_the_edge_of_an_integer_type_stay_exact(spark, bits):
+    asking = literal_frame(spark, [(0, [3], [-1]), (1, [3], [1])], SPARSE)
+    for largest in (2**bits - 2, 2**bits):
+        vectors = literal_frame(spark, [(2, [3], [largest]), (3, [3], [-largest])], SPARSE)
+        expected = [(0, 1, 3, largest), (0, 2, 2, -largest), (1, 1, 2, largest), (1, 2, 3, -largest)]
+        assert rows_of(top_k(asking, vectors, 2)) == expected
+
+
+def test_a_rare_term_that_is_listed_twice_counts_with_both_weights(spark):
+    vectors = literal_frame(spark, [(0, [0, 9, 0], [1, 1, 2]), *((n, [9], [1]) for n in range(1, 20))], SPARSE)
+    assert rows_of(top_k(vectors.where("vec_id = 0"), vectors, 2, skip_own_id=False)) == [(0, 1, 0, 10), (0, 2, 1, 1)]
+
+
 def test_an_overflow_through_a_much_repeated_term_is_refused(spark):
     repeated = literal_frame(spark, [(0, [7] * 4096, [2**24] * 4096)], SPARSE)
     with pytest.raises(SettingsError, match="too large"):
