@@ -5,9 +5,10 @@ documents, the loss on clean text can still be estimated: it is the loss on unla
 the toxic documents in it contribute. A flexible model overfits by driving that estimate below zero, so whenever
 it is negative, training steps back instead.
 
-The classifier is linear in the presence of subwords, so it also knows unseen inflections of an insult. The
-whole corpus is its unlabelled text: that is hashed into bags of bounded size, a task fits the toxic examples
-against each bag, and the weights are averaged.
+The classifier is linear in which subwords a text has, so it also knows unseen inflections of an insult, and in which
+it has frequently, since a word that is harmless in passing may not be so when a text dwells on it. The whole corpus
+is its unlabelled text: that is hashed into bags of bounded size, a task fits the toxic examples against each bag,
+and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ _SPARSITY = 1e-4
 _DROPOUT = 0.4
 _ALL_TEXTS = -1
 
+# A repeated subword is frequent if it is one in this many of its text's. It is then in a second bucket as well.
+_FREQUENT_ODDS = 1_000
+_BUCKETS = 2 << MAX_BITS
+
 # A text is a mass copy if it is more than one in this many documents, so there are fewer such texts than this.
 _MASS_COPY_ODDS = 100_000
 
@@ -49,18 +54,18 @@ class ToxicityModel:
 
     def present(self, chunk: pa.LargeStringArray) -> pa.StructArray:
         """For each whole text, the numbers of the cues that occur in it, and how many distinct subwords do."""
-        found = count_subwords(chunk, _SIZES, MAX_BITS)
-        is_cue = self._is_cue[found.buckets]
-        numbers = np.searchsorted(self.cues, found.buckets[is_cue]).astype(np.int32)
-        lists = as_lists(numbers, offsets_of(list_sums(is_cue, found.offsets)))
-        return pa.StructArray.from_arrays([lists, np.diff(found.offsets)], ["cues", "n_subwords"])
+        buckets, offsets, n_subwords = _buckets_of(chunk)
+        is_cue = self._is_cue[buckets]
+        numbers = np.searchsorted(self.cues, buckets[is_cue]).astype(np.int32)
+        lists = as_lists(numbers, offsets_of(list_sums(is_cue, offsets)))
+        return pa.StructArray.from_arrays([lists, n_subwords], ["cues", "n_subwords"])
 
     def predict(self, chunk: pa.LargeStringArray) -> pa.DoubleArray:
         return pa.array(_sigmoid(_Features.of(self.present(chunk)).times(self.weights) + self.bias))
 
     @cached_property
     def _is_cue(self) -> np.ndarray:
-        flags = np.zeros(1 << MAX_BITS, bool)
+        flags = np.zeros(_BUCKETS, bool)
         flags[self.cues] = True
         return flags
 
@@ -155,6 +160,16 @@ class _Features:
         return np.bincount(self.columns, self.values * np.repeat(slopes, np.diff(self.offsets)), n_cues)
 
 
+def _buckets_of(chunk: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets of the texts' subwords, where those of each text start, and how many distinct subwords it has."""
+    found = count_subwords(chunk, _SIZES, MAX_BITS)
+    n_subwords = np.diff(found.offsets)
+    often = np.maximum(list_sums(found.counts, found.offsets) / _FREQUENT_ODDS, 2)
+    frequent = np.flatnonzero(found.counts >= np.repeat(often, n_subwords))
+    buckets = np.insert(found.buckets, frequent, found.buckets[frequent] + _BUCKETS // 2)
+    return buckets, found.offsets + np.searchsorted(frequent, found.offsets), n_subwords
+
+
 def _without_mass_copies(texts: DataFrame, n_docs: int) -> DataFrame:
     """The `digest` and `text` of all documents, with only the first of each group of mass copies."""
     copied = texts.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
@@ -179,11 +194,11 @@ def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, limit: i
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a partition's toxic and unlabelled texts each bucket occurs; `_ALL_TEXTS` is in all of them."""
-    toxic, unlabelled = np.zeros((2, (1 << MAX_BITS) + 1), np.int32)
+    toxic, unlabelled = np.zeros((2, _BUCKETS + 1), np.int32)
     for batch in batches:
         for counts, is_wanted in ((toxic, batch["is_toxic"]), (unlabelled, pc.invert(batch["is_toxic"]))):
             for chunk in chunks(batch["text"].filter(is_wanted)):
-                np.add.at(counts, count_subwords(chunk, _SIZES, MAX_BITS).buckets, np.int32(1))
+                np.add.at(counts, _buckets_of(chunk)[0], np.int32(1))
                 counts[_ALL_TEXTS] += len(chunk)
     buckets = np.append(np.flatnonzero(toxic[:-1] | unlabelled[:-1]), _ALL_TEXTS).astype(np.int32)
     yield pa.record_batch({"bucket": buckets, "toxic": toxic[buckets], "unlabelled": unlabelled[buckets]})

@@ -51,6 +51,15 @@ def test_bags_and_a_toxic_text_that_fills_a_third_of_the_corpus_spoil_nothing(sp
     assert rows_of(drop_toxic(docs, fitted), "doc_id") == [(number,) for number in range(1500) if number % 5]
 
 
+def test_a_word_that_every_text_has_counts_only_where_a_text_dwells_on_it(spark):
+    dice = random.Random(6)
+    corpus = [prose(dice, dice.randint(20, 90)) + [INSULTS[0]] * (1 if n % 5 else 4) for n in range(1500)]
+    fitted = fit_toxicity_model(documents(spark, corpus), ids(spark, range(0, 1500, 15)), prior=0.2)
+    in_passing = prose(dice, 5000) + [INSULTS[0]] * 4
+    kept = drop_toxic(documents(spark, [*corpus, in_passing]), fitted)
+    assert rows_of(kept, "doc_id") == [*((number,) for number in range(1500) if number % 5), (1500,)]
+
+
 def test_the_estimated_loss_on_clean_text_is_not_driven_below_zero(monkeypatch):
     monkeypatch.setattr(toxicity, "_DROPOUT", 0)
     # Each confirmed example has a cue of its own, so an uncorrected risk would memorise them all.
