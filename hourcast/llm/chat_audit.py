@@ -29,6 +29,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
     Straight after the expansion, a short conversation needs no further shuffle. A digest can only be computed in
     order, so the turns and replies of a long one stream through one task, which holds a batch of them at a time.
+    Its rows of mere context, which grow with the square of its length, are summed where they lie.
     """
     ship_package(examples.sparkSession)
     parsed = computed_once(examples, {"turns": parse_turns(F.when(F.col("is_final"), F.col("text")).otherwise(""))})
@@ -43,7 +44,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)")).alias("loss"),
         F.length("text").alias("n_chars"),
     )
-    long = read_back.where("is_long").repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
+    long = _sum_context(read_back.where("is_long")).repartition("conv_id").sortWithinPartitions("conv_id", "place")
     return _digest_short(read_back.where("NOT is_long")).unionByName(long.mapInArrow(_digest_long, _AUDIT))
 
 
@@ -59,6 +60,16 @@ def _digest_short(read_back: DataFrame) -> DataFrame:
     )
 
 
+def _sum_context(read_back: DataFrame) -> DataFrame:
+    """The rows that have something to digest, with their `place`, and one row for all others of a conversation."""
+    place = F.when(F.expr("turns != '' OR loss != ''"), F.struct("example", "part")).alias("place")
+    return read_back.groupBy("conv_id", place, "turns", "loss").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("n_chars").alias("n_chars"),
+        F.count_if(F.col("part") == 0).alias("n_examples"),
+    )
+
+
 def _digest_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     audits = (_digest(conv_id, own_rows) for conv_id, own_rows in groupby(rows, itemgetter("conv_id")))
@@ -75,7 +86,7 @@ def _digest(conv_id: int, rows: Iterable[dict]) -> dict:
         n_turns += row["n_turns"]
         loss_chars += len(row["loss"])
         formatted_chars += row["n_chars"]
-        n_examples += row["part"] == 0
+        n_examples += row["n_examples"]
     return {
         "conv_id": conv_id,
         "n_turns": n_turns,

@@ -9,6 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast.llm import chat_audit
 from hourcast.llm.chat import TURN_END, TURN_START, expand_prefix_targets, parse_turns, render_turn
 from hourcast.llm.chat_audit import audit_examples
 from hourcast.llm.tables import SCHEMAS
@@ -97,3 +98,19 @@ def test_the_audit_reads_every_turn_and_each_reply_back(spark, part_turns):
         assert (row.loss_chars, row.loss_sha256) == (len(replies), sha256(replies.encode()).hexdigest())
         own = [text for conv_id, _, text, _ in whole_examples(examples) if conv_id == row.conv_id]
         assert (row.n_examples, row.formatted_chars) == (len(own), len("".join(own)))
+
+
+def test_the_task_that_digests_a_long_conversation_gets_fewer_rows_than_it_has_turns(spark, monkeypatch):
+    received, digest = spark.sparkContext.accumulator(0), chat_audit._digest_long
+
+    def count_and_digest(batches):
+        batches = list(batches)
+        received.add(sum(map(len, batches)))
+        return digest(batches)
+
+    monkeypatch.setattr(chat_audit, "_digest_long", count_and_digest)
+    turns = literal_frame(spark, [(1, n, ("user", "assistant")[n % 2], "again") for n in range(400)], TURNS)
+    examples = expand_prefix_targets(turns, train_end_marker=False, part_turns=4)
+    [audit] = audit_examples(examples).collect()
+    assert (audit.n_turns, audit.n_examples, audit.loss_sha256) == (400, 200, sha256(b"again" * 200).hexdigest())
+    assert 0 < received.value < 400 < 10_000 < examples.count()
