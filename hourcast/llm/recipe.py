@@ -5,13 +5,12 @@ from __future__ import annotations
 from itertools import cycle
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourcast.llm.frames import word_count
 from hourcast.llm.mixing import MixPlan, plan_mix, source_sizes
 from hourcast.llm.packing import pack_documents
 from hourcast.llm.tokens import token_count
-from hourcast.llm.toxicity import ToxicityModel, fit_toxicity_model
+from hourcast.llm.toxicity import ToxicityModel, estimate_prior, fit_toxicity_model
 from hourcast.runtime import checkpoint
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -19,9 +18,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of the documents that `labels` marks as toxic. The other labels only tell how common these are."""
-    is_toxic = F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("double"))).first()[0]
-    return fit_toxicity_model(docs, labels.where(is_toxic), prior or 0.0)
+    return fit_toxicity_model(docs, labels.where("toxic = 1"), estimate_prior(docs, labels))
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:

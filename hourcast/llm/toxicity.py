@@ -70,6 +70,19 @@ class ToxicityModel:
         return flags
 
 
+def estimate_prior(docs: DataFrame, audited: DataFrame) -> float:
+    """The share of toxic ones among the distinct texts of a random sample, given as `doc_id` and `toxic`, 0 or 1.
+
+    Copies count once, as in training, so one text that fills much of the corpus doesn't sway the share. A text
+    is toxic if at least half its labels say so. Rows with a null are ignored, and without any others the share is 0.
+    """
+    digests = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("digest"))
+    # The labels grow with the corpus, so the hint keeps Spark from broadcasting them.
+    labelled = digests.join(audited.select("doc_id", "toxic").hint("shuffle_hash"), "doc_id")
+    by_text = labelled.groupBy("digest").agg(F.expr("avg(int(toxic = 1)) >= 0.5 AS is_toxic"))
+    return by_text.agg(F.expr("avg(int(is_toxic))")).first()[0] or 0.0
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     toxic_ids: DataFrame,
@@ -86,7 +99,7 @@ def fit_toxicity_model(
     examples, or with a prior of 0 or 1, every text gets the prior as its score.
 
     Args:
-        prior: The share of toxic texts in the corpus, as from an audit of a random sample.
+        prior: The share of toxic texts in the corpus, as from `estimate_prior`.
         max_toxic: The bound on the sample of confirmed examples.
         max_cues: The size of the model: so many of the subwords most typical of the examples get a weight.
         bag_size: About the unlabelled documents that one task learns from.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourcast.errors import SettingsError
 from hourcast.llm import queries, toxicity
 from hourcast.llm.tables import in_fold, read_corpus_table
-from hourcast.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from hourcast.llm.toxicity import drop_toxic, estimate_prior, fit_toxicity_model, score_toxicity
 from hourcast.runtime import literal_frame
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -51,6 +51,14 @@ def test_bags_and_a_toxic_text_that_fills_a_third_of_the_corpus_spoil_nothing(sp
     assert rows_of(drop_toxic(docs, fitted), "doc_id") == [(number,) for number in range(1500) if number % 5]
 
 
+def test_the_prior_counts_each_audited_text_once(spark):
+    docs = with_clashing_columns(documents(spark, ["a", "b", "c", "d", None, *["copied"] * 50]), "toxic", "digest")
+    verdicts = [(0, 0), (0, 0), (1, 0), (2, 0), (3, None), (4, 1), (None, 1), (99, 1), (5, 0)]
+    audited = literal_frame(spark, verdicts + [(n, 1) for n in range(6, 55)], "doc_id bigint, toxic int")
+    assert estimate_prior(docs, audited) == 0.25
+    assert estimate_prior(docs, audited.limit(0)) == estimate_prior(docs.limit(0), audited) == 0
+
+
 def test_a_word_that_every_text_has_counts_only_where_a_text_dwells_on_it(spark):
     dice = random.Random(6)
     corpus = [prose(dice, dice.randint(20, 90)) + [INSULTS[0]] * (1 if n % 5 else 4) for n in range(1500)]
