@@ -43,8 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
     lost. `removed` lists the lost runs of words, from `start` to before `end`, counted from 0.
 
     Null, empty and short texts come back unchanged. Repeated rows repeat each other, so both lose their words.
-    `doc_id` only spreads the rows and may be null or repeated. A text is processed whole, however long. All other
-    columns stay, and an empty table stays empty.
+    `doc_id` only spreads the rows and may be null or repeated, but copies of a text that also share their id go to
+    one task. A text is processed whole, however long. All other columns stay, and an empty table stays empty.
 
     Args:
         block_bytes: The text that one task holds at a time, in about 15 times as much memory. It doesn't affect
