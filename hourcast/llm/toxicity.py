@@ -40,9 +40,6 @@ _ALL_TEXTS = -1
 _FREQUENT_ODDS = 1_000
 _BUCKETS = 2 << MAX_BITS
 
-# A text is a mass copy if it is more than one in this many documents, so there are fewer such texts than this.
-_MASS_COPY_ODDS = 100_000
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -95,7 +92,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the documents whose `doc_id` is in `toxic_ids`, against all `docs` as unlabelled text.
 
-    Texts are taken whole, and a much-copied one counts once. Rows with a null id or text are ignored. Without toxic
+    Texts are taken whole, and each distinct one counts once. Rows with a null id or text are ignored. Without toxic
     examples, or with a prior of 0 or 1, every text gets the prior as its score.
 
     Args:
@@ -115,8 +112,7 @@ def fit_toxicity_model(
     if prior in (0, 1) or toxic.isEmpty():
         return constant
 
-    unlabelled = _without_mass_copies(texts, docs.count())
-    cues, n_unlabelled = _choose_cues(toxic, unlabelled, prior, max_cues)
+    cues, n_unlabelled = _choose_cues(toxic, texts.select("digest", "text").distinct(), prior, max_cues)
     present = map_texts("text", replace(constant, cues=cues).present, _PRESENT).alias("present")
     examples = docs.sparkSession.sparkContext.broadcast(toxic.select("digest", present).toArrow().sort_by("digest"))
 
@@ -128,7 +124,8 @@ def fit_toxicity_model(
         return pa.table({"number": np.arange(len(fitted)), "weight": fitted})
 
     n_bags = math.ceil(n_unlabelled / bag_size)
-    bagged = unlabelled.select(F.pmod("digest", F.lit(n_bags)).alias("bag"), "digest", present)
+    # Copies have the same cues, so dropping them only now saves shuffling the whole texts a second time.
+    bagged = texts.select("digest", present).distinct().withColumn("bag", F.pmod("digest", F.lit(n_bags)))
     # A bag is small for the time it takes, so it gets a task to itself instead of being merged with others by size.
     fits = bagged.repartition(4 * n_bags, "bag").groupBy("bag").applyInArrow(fit_bag, "number long, weight double")
     # Decimals add up the same in any order.
@@ -183,13 +180,6 @@ def _buckets_of(chunk: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.
     return buckets, found.offsets + np.searchsorted(frequent, found.offsets), n_subwords
 
 
-def _without_mass_copies(texts: DataFrame, n_docs: int) -> DataFrame:
-    """The `digest` and `text` of all documents, with only the first of each group of mass copies."""
-    copied = texts.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    masses = F.broadcast(checkpoint(copied.where(F.col("n") > max(n_docs / _MASS_COPY_ODDS, 1))))
-    return texts.join(masses, "digest", "left").where("doc_id = coalesce(first, doc_id)").select("digest", "text")
-
-
 def _choose_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float, limit: int) -> tuple[np.ndarray, int]:
     """The sorted buckets that are common in toxic texts and much rarer in unlabelled ones, and how many those are."""
     both = toxic.withColumn("is_toxic", F.lit(True)).union(unlabelled.withColumn("is_toxic", F.lit(False)))

@@ -51,6 +51,20 @@ def test_bags_and_a_toxic_text_that_fills_a_third_of_the_corpus_spoil_nothing(sp
     assert rows_of(drop_toxic(docs, fitted), "doc_id") == [(number,) for number in range(1500) if number % 5]
 
 
+@pytest.mark.parametrize(("n_fillers", "id_step"), [(1_000_000, 1500), (1, 0)], ids=["large_corpus", "shared_ids"])
+def test_many_groups_of_toxic_copies_leave_the_model_as_it_is_without_them(spark, n_fillers, id_step):
+    originals, confirmed = documents(spark, texts(7, 1500)), ids(spark, range(0, 1500, 15))
+    fillers = spark.range(-n_fillers, 0).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    spam = originals.where("doc_id % 5 = 0").crossJoin(spark.range(1, 10))
+    copies = spam.select(F.col("doc_id") + id_step * F.col("id"), "text")
+    fitted = fit_toxicity_model(originals.union(fillers).union(copies), confirmed, 0.2, bag_size=800)
+    assert rows_of(drop_toxic(originals, fitted), "doc_id") == [(number,) for number in range(1500) if number % 5]
+
+    plain = fit_toxicity_model(originals.union(fillers.limit(1)), confirmed, 0.2, bag_size=800)
+    assert np.array_equal(fitted.cues, plain.cues) and np.array_equal(fitted.weights, plain.weights)
+    assert fitted.bias == plain.bias
+
+
 def test_the_prior_counts_each_audited_text_once(spark):
     docs = with_clashing_columns(documents(spark, ["a", "b", "c", "d", None, *["copied"] * 50]), "toxic", "digest")
     verdicts = [(0, 0), (0, 0), (1, 0), (2, 0), (3, None), (4, 1), (None, 1), (99, 1), (5, 0)]
