@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import filling, quality
-from hourcast.operators.observations import PERIOD_HOURS, as_series, first_deliveries, rejected_rows, valid_rows
+from hourcast.operators.observations import (
+    PERIOD_HOURS,
+    as_series,
+    first_deliveries,
+    kept_by_series,
+    rejected_rows,
+    valid_rows,
+)
 from hourcast.operators.panel import one_per_hour
 from hourcast.plans.inputs import read_feed
 from hourcast.settings import DEFAULTS, Settings
@@ -22,12 +29,12 @@ def prepare_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULT
 
 def prepare_panel_causal(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build an hourly panel filled from the past only, so that no value leaks backwards over a split."""
-    return filling.fill_from_past(as_series(_kept(spark, tables, settings)), PERIOD_HOURS)
+    return filling.fill_from_past(as_series(_kept_by_series(spark, tables, settings)), PERIOD_HOURS)
 
 
 def prepare_daily_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the gap-free daily mean temperature of every station."""
-    return filling.daily_target(as_series(_kept(spark, tables, settings)), PERIOD_HOURS)
+    return filling.daily_target(as_series(_kept_by_series(spark, tables, settings)), PERIOD_HOURS)
 
 
 def regularize_hourly(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,6 +101,11 @@ def _kept(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:
     return first_deliveries(valid_rows(read_feed(spark, tables, settings)))
 
 
+def _kept_by_series(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:
+    feed = read_feed(spark, tables, settings)
+    return kept_by_series(valid_rows(feed), feed.count())
+
+
 JOBS = (
     prepare_panel,
     prepare_panel_causal,
