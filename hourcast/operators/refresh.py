@@ -25,10 +25,11 @@ from hourcast.operators.observations import (
     TARGET,
     WEATHER,
     as_series,
-    first_deliveries,
+    kept_by_series,
     per_unit,
     series_id,
 )
+from hourcast.runtime import dealt_out
 
 PROVENANCE = ("obs_id", "measured", TARGET, "seen")
 
@@ -67,12 +68,24 @@ def refreshed_panel(stored: DataFrame, arrived: DataFrame, anchors: DataFrame) -
     """
     rows = attach(stored, anchors.select("unique_id", "first_new", "anchor"), ["unique_id"])
     earlier = _as_delivered(rows.where("first_new IS NOT NULL AND (ds < anchor) IS NOT TRUE"))
-    refilled = traced_panel(first_deliveries(earlier.unionByName(arrived.select(*earlier.columns))))
+    deliveries = earlier.unionByName(arrived.select(*earlier.columns))
+    refilled = traced_panel(kept_by_series(deliveries, deliveries.count()))
     changed = attach(refilled, anchors.select("unique_id", "anchor"), ["unique_id"]).where("ds IS DISTINCT FROM anchor")
     unchanged = rows.where("first_new IS NULL OR ds <= anchor")
     return changed.select(*stored.columns).union(unchanged.select(*stored.columns))
 
 
+def beside_stored(panel: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each hour's `y` in a filled panel, and its `stored_y` in an earlier one, or null.
+
+    A join would scatter the hours of a series. Kept together and in order, they compress far better in the shuffle.
+    """
+    earlier = stored.selectExpr("unique_id", "ds", "y AS stored_y")
+    both = panel.select("unique_id", "ds", "y").unionByName(earlier, allowMissingColumns=True)
+    hours = dealt_out(both, panel.count(), "unique_id").groupBy("unique_id", "ds")
+    return hours.agg(F.expr("max(y) AS y"), F.expr("max(stored_y) AS stored_y")).where("y IS NOT NULL")
+
+
 def _measured() -> Column:
     return F.expr(" + ".join(f"nvl2({reading}, {bit}, 0)" for reading, bit in _BITS.items()))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators import filling, quality
+from hourcast.operators import filling, quality, refresh
 from hourcast.operators.observations import (
     PERIOD_HOURS,
     as_series,
@@ -60,12 +60,12 @@ def refresh_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULT
     after the merge and its `stored_y` before.
     """
     store = PanelStore(Workspace.open(spark, settings))
-    feed = valid_rows(read_feed(spark, tables, settings))
+    feed = read_feed(spark, tables, settings)
     is_new = F.expr(f"received_at >= TIMESTAMP_NTZ '{settings.received_since}'")
-    before = store.read() if store.table.exists() else store.rebuild(first_deliveries(feed.where(~is_new)))
-    store.merge(feed.where(is_new))
-    after = store.read().select("unique_id", "ds", "y")
-    return after.join(before.selectExpr("unique_id", "ds", "y AS stored_y"), ["unique_id", "ds"], "left")
+    early = feed.where(~is_new)
+    before = store.read() if store.table.exists() else store.rebuild(kept_by_series(valid_rows(early), early.count()))
+    store.merge(valid_rows(feed.where(is_new)))
+    return refresh.beside_stored(store.read(), before)
 
 
 def validate_observations(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -45,3 +45,9 @@ def shuffle_widths(plan: str) -> list[int]:
 
 def test_the_causal_panel_is_filled_by_as_many_tasks_as_its_rows_need(plan_when_large):
     assert shuffle_widths(plan_when_large("prepare_panel_causal")) == [TASKS, TASKS]
+
+
+def test_a_refreshed_panel_meets_the_stored_one_in_one_shuffle_without_a_sort(plan_when_large):
+    plan = plan_when_large("refresh_panel")
+    assert shuffle_widths(plan) == [2 * TASKS]
+    assert not re.search(r"^\(\d+\) Sort", plan, re.MULTILINE)
