@@ -59,7 +59,8 @@ def stream_observation_upsert(spark: SparkSession, tables: str, settings: Settin
 
     def upsert(batch: DataFrame, number: int) -> None:
         quarantine.append(rejected_rows(batch), mark=number)
-        by_partition = first_deliveries(valid_rows(batch)).withColumn("part", partition).hint("rebalance", "part")
+        kept = first_deliveries(valid_rows(batch), batch.count())
+        by_partition = kept.withColumn("part", partition).hint("rebalance", "part")
         with cached(by_partition.drop("part")) as new:
             hours.merge(new, merge_deliveries, mark=number)
 

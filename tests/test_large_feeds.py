@@ -8,6 +8,7 @@ import pytest
 
 from hourcast import runtime
 from hourcast.jobs import run_job
+from hourcast.streaming import readings
 from tests.support import hour, observation, plan_of, rows_of, write_table
 
 FEW_ROWS = 100
@@ -51,3 +52,15 @@ def test_a_refreshed_panel_meets_the_stored_one_in_one_shuffle_without_a_sort(pl
     plan = plan_when_large("refresh_panel")
     assert shuffle_widths(plan) == [2 * TASKS]
     assert not re.search(r"^\(\d+\) Sort", plan, re.MULTILINE)
+
+
+def test_a_large_batch_of_the_stream_is_dealt_out_before_its_repeats_are_dropped(plan_when_large, monkeypatch):
+    plans = []
+
+    def noted(frame):
+        plans.append(plan_of(frame))
+        return runtime.cached(frame)
+
+    monkeypatch.setattr(readings, "cached", noted)
+    plan_when_large("stream_observation_upsert")
+    assert shuffle_widths(plans[-1])[0] == TASKS
