@@ -39,7 +39,7 @@ def prepare_daily_panel(spark: SparkSession, tables: str, settings: Settings = D
 
 def regularize_hourly(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put every station on a complete hourly index and leave its gaps as nulls."""
-    return filling.expose_gaps(as_series(_kept(spark, tables, settings), keep=["obs_id"]), PERIOD_HOURS)
+    return filling.expose_gaps(as_series(_kept_by_series(spark, tables, settings), keep=["obs_id"]), PERIOD_HOURS)
 
 
 def repair_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -64,3 +64,7 @@ def test_a_large_batch_of_the_stream_is_dealt_out_before_its_repeats_are_dropped
     monkeypatch.setattr(readings, "cached", noted)
     plan_when_large("stream_observation_upsert")
     assert shuffle_widths(plans[-1])[0] == TASKS
+
+
+def test_the_hourly_index_is_completed_by_as_many_tasks_as_its_rows_need(plan_when_large):
+    assert shuffle_widths(plan_when_large("regularize_hourly")) == [TASKS, TASKS]
