@@ -16,6 +16,7 @@ from hourcast.operators.observations import (
 )
 from hourcast.operators.panel import one_per_hour
 from hourcast.plans.inputs import read_feed
+from hourcast.runtime import dealt_out
 from hourcast.settings import DEFAULTS, Settings
 from hourcast.sources.panel_store import PanelStore
 from hourcast.sources.tables import read_table
@@ -98,7 +99,9 @@ def fill_provenance(spark: SparkSession, tables: str, settings: Settings = DEFAU
 
 
 def _kept(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:
-    return first_deliveries(valid_rows(read_feed(spark, tables, settings)))
+    feed = read_feed(spark, tables, settings)
+    n_rows = feed.count()
+    return dealt_out(first_deliveries(valid_rows(feed), n_rows), n_rows, "stn")
 
 
 def _kept_by_series(spark: SparkSession, tables: str, settings: Settings) -> DataFrame:

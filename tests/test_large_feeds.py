@@ -68,3 +68,8 @@ def test_a_large_batch_of_the_stream_is_dealt_out_before_its_repeats_are_dropped
 
 def test_the_hourly_index_is_completed_by_as_many_tasks_as_its_rows_need(plan_when_large):
     assert shuffle_widths(plan_when_large("regularize_hourly")) == [TASKS, TASKS]
+
+
+@pytest.mark.parametrize("job", ["fill_provenance", "station_coverage", "target_gaps"])
+def test_stations_are_reported_on_by_as_many_tasks_as_their_rows_need(plan_when_large, job):
+    assert shuffle_widths(plan_when_large(job)) == [TASKS, TASKS]
