@@ -25,7 +25,7 @@ from hourcast.sources.workspace import Workspace
 
 def prepare_panel(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build and store the gap-free hourly panel from the observation feed."""
-    return PanelStore(Workspace.open(spark, settings)).rebuild(_kept(spark, tables, settings))
+    return PanelStore(Workspace.open(spark, settings)).rebuild(_kept_by_series(spark, tables, settings))
 
 
 def prepare_panel_causal(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:

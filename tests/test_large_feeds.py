@@ -8,6 +8,7 @@ import pytest
 
 from hourcast import runtime
 from hourcast.jobs import run_job
+from hourcast.sources.versioned import VersionedTable
 from hourcast.streaming import readings
 from tests.support import hour, observation, plan_of, rows_of, write_table
 
@@ -73,3 +74,17 @@ def test_the_hourly_index_is_completed_by_as_many_tasks_as_its_rows_need(plan_wh
 @pytest.mark.parametrize("job", ["fill_provenance", "station_coverage", "target_gaps"])
 def test_stations_are_reported_on_by_as_many_tasks_as_their_rows_need(plan_when_large, job):
     assert shuffle_widths(plan_when_large(job)) == [TASKS, TASKS]
+
+
+def test_the_stored_panel_is_shuffled_twice_and_only_as_raw_readings(plan_when_large, monkeypatch):
+    plans, replace = [], VersionedTable.replace
+
+    def noted(table, rows, mark=None):
+        plans.append(plan_of(rows))
+        return replace(table, rows, mark)
+
+    monkeypatch.setattr(VersionedTable, "replace", noted)
+    plan_when_large("prepare_panel")
+    assert shuffle_widths(plans[-1]) == [TASKS, TASKS]
+    shuffled = re.findall(r"Exchange\nInput .*", plans[-1])
+    assert len(shuffled) == 2 and all(" t#" in columns and " y#" not in columns for columns in shuffled)
