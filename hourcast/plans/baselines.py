@@ -32,7 +32,8 @@ TIE_MARGIN = 1e-9
 
 def naive_forecast(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every station's next hours from its last known temperature, straight from the raw feed."""
-    series = as_series(first_deliveries(valid_rows(read_feed(spark, tables, settings))))
+    feed = read_feed(spark, tables, settings)
+    series = as_series(first_deliveries(valid_rows(feed), feed.count()))
     return naive.last_value_forecast(series, settings.horizon_hours)
 
 

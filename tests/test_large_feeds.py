@@ -88,3 +88,7 @@ def test_the_stored_panel_is_shuffled_twice_and_only_as_raw_readings(plan_when_l
     assert shuffle_widths(plans[-1]) == [TASKS, TASKS]
     shuffled = re.findall(r"Exchange\nInput .*", plans[-1])
     assert len(shuffled) == 2 and all(" t#" in columns and " y#" not in columns for columns in shuffled)
+
+
+def test_the_last_values_are_found_by_as_many_tasks_as_the_rows_need(plan_when_large):
+    assert shuffle_widths(plan_when_large("naive_forecast"))[0] == TASKS
