@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import epoch_hour, hour_start
 from hourcast.operators.neighbours import with_neighbours
-from hourcast.operators.observations import PERIOD_HOURS, READINGS
+from hourcast.operators.observations import PERIOD_HOURS, READINGS, by_station_day
 
 
-def repeats(valid: DataFrame) -> DataFrame:
-    """Station hours delivered more than once: the delivery that is kept, and how far the copies differ."""
-    versions = valid.groupBy("stn", "ds", *READINGS).agg(
-        F.expr("count(*) AS n_rows"), F.expr("min(obs_id) AS obs_id")
-    )
-    hours = versions.groupBy("stn", "ds").agg(
+def repeats(valid: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Station hours delivered more than once: the delivery that is kept, and how far the copies differ.
+
+    `n_rows`, about the number of valid rows, decides how many tasks share them.
+    """
+    shared, hour = by_station_day(valid, n_rows)
+    versions = shared.groupBy(*hour, *READINGS).agg(F.expr("count(*) AS n_rows"), F.expr("min(obs_id) AS obs_id"))
+    hours = versions.groupBy(*hour).agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("min(obs_id) AS kept_obs_id"),
         F.expr("count(*) AS n_versions"),
@@ -23,7 +25,7 @@ def repeats(valid: DataFrame) -> DataFrame:
         F.expr("min(t) AS min_t"),
         F.expr("max(t) AS max_t"),
     )
-    return hours.where("n_rows > 1")
+    return hours.where("n_rows > 1").drop("day")
 
 
 def coverage(kept: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def validate_observations(spark: SparkSession, tables: str, settings: Settings =
 
 def repeated_hours(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the station hours that were delivered more than once, and whether the copies disagree."""
-    return quality.repeats(valid_rows(read_feed(spark, tables, settings)))
+    feed = read_feed(spark, tables, settings)
+    return quality.repeats(valid_rows(feed), feed.count())
 
 
 def station_coverage(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:

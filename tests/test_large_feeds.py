@@ -92,3 +92,7 @@ def test_the_stored_panel_is_shuffled_twice_and_only_as_raw_readings(plan_when_l
 
 def test_the_last_values_are_found_by_as_many_tasks_as_the_rows_need(plan_when_large):
     assert shuffle_widths(plan_when_large("naive_forecast"))[0] == TASKS
+
+
+def test_repeated_hours_are_found_after_one_shuffle_as_wide_as_the_rows_need(plan_when_large):
+    assert shuffle_widths(plan_when_large("repeated_hours")) == [TASKS]
