@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -200,6 +200,16 @@ def iter_windows(
     segment_batches: Iterable[pa.RecordBatch], shape: WindowShape, cutoffs: range, size: int = WINDOWS_PER_BATCH
 ) -> Iterator[WindowBatch]:
     """All windows of the segments that have one of the `cutoffs`, `size` at a time."""
+    return (batch for _, batch in iter_windows_of_each(segment_batches, shape, [cutoffs], size))
+
+
+def iter_windows_of_each(
+    segment_batches: Iterable[pa.RecordBatch],
+    shape: WindowShape,
+    ranges: Collection[range],
+    size: int = WINDOWS_PER_BATCH,
+) -> Iterator[tuple[range, WindowBatch]]:
+    """`iter_windows` for several ranges of cutoffs, which share the hours and all that is derived from them."""
     slices = (b.slice(i, SEGMENTS_AT_ONCE) for b in segment_batches for i in range(0, len(b), SEGMENTS_AT_ONCE))
     for segments in slices:
         columns = [field.name for field in segments.schema if pa.types.is_list(field.type)]
@@ -208,17 +218,18 @@ def iter_windows(
         place = np.arange(len(segment)) - (np.cumsum(lengths) - lengths)[segment]
         at = segments["start"].to_numpy()[segment] + place
         fits = (place >= shape.encoder - 1) & (place + shape.horizon < lengths[segment])
-        wanted = (at >= cutoffs.start) & (at < cutoffs.stop) & ((at - cutoffs.start) % cutoffs.step == 0)
-        found = np.flatnonzero(fits & wanted)
         scales = {
             field.name: Scale(*(_values(part)[segment] for part in segments[field.name].flatten()))
             for field in segments.schema
             if pa.types.is_struct(field.type)
         }
         hours = _Hours({name: _values(segments[name].flatten()) for name in columns}, at, scales)
-        for begin in range(0, len(found), size):
-            now = found[begin : begin + size]
-            yield WindowBatch(shape, hours, now, segments["unique_id"].take(segment[now]))
+        for cutoffs in ranges:
+            wanted = (at >= cutoffs.start) & (at < cutoffs.stop) & ((at - cutoffs.start) % cutoffs.step == 0)
+            found = np.flatnonzero(fits & wanted)
+            for begin in range(0, len(found), size):
+                now = found[begin : begin + size]
+                yield cutoffs, WindowBatch(shape, hours, now, segments["unique_id"].take(segment[now]))
 
 
 def _values(array: pa.Array) -> np.ndarray:

@@ -102,7 +102,10 @@ def error_terms(batch: WindowBatch, forecast: np.ndarray) -> Arrays:
     terms = {"n_validation": np.array(len(batch))}
     for name, (above, below) in fractions.items():
         defined = np.broadcast_to(below, above.shape) > 0
-        terms[name] = np.array([np.divide(above, below, np.zeros_like(above), where=defined).sum(), defined.sum()])
+        if (count := np.count_nonzero(defined)) == above.size:
+            terms[name] = np.array([(above / below).sum(), count])
+        else:
+            terms[name] = np.array([np.divide(above, below, np.zeros_like(above), where=defined).sum(), count])
     return terms
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hourcast.functions.clock import hour_start, plus_hours
-from hourcast.models.batches import Arrays, WindowBatch, iter_windows
+from hourcast.models.batches import Arrays, WindowBatch, iter_windows_of_each
 from hourcast.operators.segments import Segments
 from hourcast.runtime import ship_package
 from hourcast.settings import WindowShape
@@ -150,9 +150,9 @@ def unpack(packed: bytes) -> Arrays:
 def _computed(
     segment_batches: Iterable[pa.RecordBatch], shape: WindowShape, work: Mapping[Key, Work]
 ) -> Iterator[tuple[Key, WindowBatch, Arrays]]:
-    for segments in segment_batches:
-        for key, (cutoffs, compute) in work.items():
-            yield from ((key, batch, compute(batch)) for batch in iter_windows([segments], shape, cutoffs))
+    ranges = dict.fromkeys(cutoffs for cutoffs, _ in work.values())
+    for cutoffs, batch in iter_windows_of_each(segment_batches, shape, ranges):
+        yield from ((key, batch, compute(batch)) for key, (own, compute) in work.items() if own == cutoffs)
 
 
 def _add(terms: Iterable[Arrays]) -> Arrays:
