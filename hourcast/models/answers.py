@@ -8,7 +8,7 @@ that was asked for always answers; what it lacked shows in wider intervals.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import HOURS_PER_DAY
-from hourcast.models.batches import WINDOWS_PER_BATCH, WindowBatch
+from hourcast.models.batches import WINDOWS_PER_BATCH, LackingInputs, WindowBatch
 from hourcast.models.forecaster import Forecaster
 from hourcast.models.passes import Predictor
 from hourcast.operators.joins import attach
@@ -122,13 +122,8 @@ def _missing_covariates(model: Forecaster) -> Column:
 
 def _predict_from_less(model: Forecaster, no_weather: bool, no_history: bool, batch: WindowBatch) -> np.ndarray:
     """The answer to requests made of these windows, with the usual weather or a single hour of history."""
-    windows = {name: batch.whole(name) for name in model.scales.columns}
-    for name, values in windows.items():
-        if no_weather and name != "y":
-            values[:] = model.scales.pooled[name].center
-        if no_history:
-            values[:, : batch.shape.encoder] = values[:, [batch.shape.encoder - 1]]
-    return model.predict(WindowBatch.of(batch.shape, batch.cutoff, windows))
+    # A request names no series, so it gets the typical scale.
+    return model.predict_from(LackingInputs(batch, replace(model.scales, series=None), no_weather, no_history))
 
 
 def _with_yhat(requests: pa.RecordBatch, forecasts: list[np.ndarray | None]) -> pa.RecordBatch:

@@ -182,13 +182,42 @@ class Inputs:
         return values
 
     def _hourly_anomalies(self) -> np.ndarray:
-        values, lags = self._hourly_covariates(), range(HOURS_PER_DAY, self.batch.shape.encoder, HOURS_PER_DAY)
+        values, lags = self._hourly_covariates(), self._lags()
         weather = values[: len(self.scales.weather)]
         shares = weather / max(len(lags), 1)
         for lag in lags:
             weather[:, lag:] -= shares[:, :-lag]
         return values
 
+    def _lags(self) -> range:
+        return range(HOURS_PER_DAY, self.batch.shape.encoder, HOURS_PER_DAY)
+
+
+@dataclass(frozen=True)
+class LackingInputs(Inputs):
+    """`Inputs` as if the weather were as usual throughout, or as if all hours before the cutoff were like it."""
+
+    no_weather: bool
+    no_history: bool
+
+    def history(self) -> np.ndarray:
+        if not self.no_history:
+            return super().history()
+        return self.batch.between(self._once(self._hourly_target), 0, 0).repeat(self.batch.shape.encoder, axis=1)
+
+    def anomalies(self) -> np.ndarray:
+        values, n_weather, horizon = super().anomalies(), len(self.scales.weather), self.batch.shape.horizon
+        if self.no_weather:
+            values[:, :n_weather] = 0
+        elif self.no_history:
+            weather = self.batch.between(self._once(self._hourly_covariates)[:n_weather], 0, horizon)
+            shares = weather / max(len(self._lags()), 1)
+            for lag in self._lags():
+                weather[:, :, :lag] -= shares[:, :, :1]
+                weather[:, :, lag:] -= shares[:, :, :-lag]
+            values[:, :n_weather] = weather
+        return values
+
 
 def calendar_scales() -> dict[str, Scale]:
     """The calendar covariates' scales over a whole year, so that a month that training never saw is no outlier."""

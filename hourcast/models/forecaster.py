@@ -64,7 +64,9 @@ class Forecaster:
 
     def predict(self, batch: WindowBatch) -> np.ndarray:
         """Forecasts in the unit of each window's series, as (window, step)."""
-        inputs = Inputs(batch, self.scales)
+        return self.predict_from(Inputs(batch, self.scales))
+
+    def predict_from(self, inputs: Inputs) -> np.ndarray:
         return inputs.in_units(Design.of(inputs, self.family.summarize).forecast(self.weights["coefficients"]))
 
     def forecast(self, panel: DataFrame, timeline: Timeline, cutoffs: range) -> DataFrame:

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.joins import attach
-from hourcast.operators.ranking import order_statistics, quantiles
+from hourcast.operators.ranking import order_statistics, quantiles_of_arrays
 from hourcast.operators.scoring import flatten, pairs
 from hourcast.runtime import checkpoint
 
 _POOL = ("model", "step")
 
+# Enough of Spark's batches for each model and step to have many more residuals than bins.
+_BATCHES_AT_ONCE = 16
+
 
 def residual_bands(windows: DataFrame) -> DataFrame:
     """Per model and step: `n` residuals, and their 5% and 95% quantiles `low` and `high`."""
-    return quantiles(pairs(windows), _POOL, "residual", {"low": 0.05, "high": 0.95})
+    usable = windows.where("model IS NOT NULL AND size(y) > 0 AND size(yhat) > 0").select("model", "y", "yhat")
+    return quantiles_of_arrays(usable, "model string, step int", _residuals, {"low": 0.05, "high": 0.95})
 
 
 def with_intervals(windows: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -47,3 +57,20 @@ def coverage(windows: DataFrame, earlier: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "(n_pairs - n_below - n_above) / n_pairs AS coverage")
     )
+
+
+def _residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
+    """The residuals of the windows' `pairs`, as arrays by model and step."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        models, *columns = (column.combine_chunks() for column in pa.Table.from_batches(some).columns)
+        flat = [(column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()) for column in columns]
+        lengths = np.minimum(*(column.value_lengths().to_numpy() for column in columns))
+        windows = pa.table({"model": models, "length": lengths, "row": np.arange(len(models))})
+        alike = windows.group_by(["model", "length"], use_threads=False).aggregate([("row", "list")])
+        for model, length, listed in zip(alike["model"], alike["length"], alike["row_list"], strict=True):
+            rows = listed.values.to_numpy()
+            y, yhat = (sliding_window_view(values, length.as_py())[starts[rows]] for values, starts in flat)
+            with np.errstate(invalid="ignore"):
+                by_step = np.subtract(y, yhat, dtype=np.float64).T.copy()
+            for step, residuals in enumerate(by_step, 1):
+                yield (model.as_py(), step), residuals[np.isfinite(residuals)]

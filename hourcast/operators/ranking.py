@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hourcast.operators.joins import attach
-from hourcast.runtime import checkpoint, literal_frame
+from hourcast.runtime import checkpoint, literal_frame, ship_package
 
 # Groups with more rows than this are cheaper to thin than to shuffle and sort.
 SORT_LIMIT = 30_000
@@ -17,6 +21,12 @@ SORT_LIMIT = 30_000
 _FIRST_RESOLUTION = 64.0
 _REFINEMENT = 1024.0
 
+# Without this many of its lowest bits, a double has 64 bins for each doubling.
+_DROPPED_BITS = 46
+
+# Turns a task's batches into arrays of finite doubles, each with the keys of its group.
+ArrayReader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[tuple, np.ndarray]]]
+
 
 def with_positions(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows 0, 1, 2, ... by the unique columns in `order`.
@@ -46,20 +56,68 @@ def order_statistics(
     becomes one weighted row. That moves no wanted value, and shrinks a group about a hundredfold per pass.
     """
     values = rows.selectExpr(*keys, f"double({value}) AS value", "1L AS weight").where("value IS NOT NULL")
-    resolution = _FIRST_RESOLUTION
-    while not values.groupBy(*keys).count().where(F.col("count") > sort_limit).isEmpty():
-        values = checkpoint(_thin(values, keys, list(places.values()), resolution))
-        resolution *= _REFINEMENT
-    picks = (F.expr(f"min(IF(through >= {place}, value, NULL)) AS {name}") for name, place in places.items())
-    return _with_running_weight(values, keys).groupBy(*keys, "n").agg(*picks)
+    return _at_places(values, keys, places, sort_limit, _FIRST_RESOLUTION)
 
 
 def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Per group: `n`, and exact quantiles interpolated linearly at place `level * (n - 1)` from 0."""
+    places, between = _interpolation(levels)
+    return order_statistics(rows, keys, value, places).selectExpr(*keys, "n", *between)
+
+
+def quantiles_of_arrays(
+    rows: DataFrame, key_schema: str, read: ArrayReader, levels: Mapping[str, float], sort_limit: int = SORT_LIMIT
+) -> DataFrame:
+    """`quantiles` of the values that `read` finds in `rows`, for a modest number of very large groups.
+
+    The first thinning is done on the arrays, so only the few values that outlast it ever become rows. One pass
+    counts the bins and a second picks the values of the wanted ones; `rows` must be the same in both.
+    """
+    schema = StructType.fromDDL(f"{key_schema}, value double, weight bigint")
+    keys, arrow_schema, (places, between) = schema.names[:-2], to_arrow_schema(schema), _interpolation(levels)
+
+    def weighted(select: Callable[[tuple, np.ndarray], np.ndarray]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, values in read(batches):
+                found, weights = np.unique(select(group, values), return_counts=True)
+                if len(found):
+                    labels = (pa.repeat(key, len(found)) for key in group)
+                    yield pa.record_batch([*labels, found, weights], schema=arrow_schema)
+
+        return rows.mapInArrow(count, schema).groupBy(*keys, "value").agg(F.expr("sum(weight) AS weight"))
+
+    ship_package(rows.sparkSession)
+    bins = _placed(weighted(lambda _, values: _bin_middles(values)), keys, list(places.values()))
+    held = bins.where("holds_place").groupBy(*keys).agg(F.collect_list("value"))
+    wanted = {tuple(group): middles for *group, middles in held.collect()}
+    kept = weighted(lambda group, values: values[np.isin(_bin_middles(values), wanted.get(group, []))])
+    thinned = checkpoint(kept.unionByName(_stretches(bins, keys)))
+    found = _at_places(thinned, keys, places, sort_limit, _FIRST_RESOLUTION * _REFINEMENT)
+    return found.selectExpr(*keys, "n", *between)
+
+
+def _interpolation(levels: Mapping[str, float]) -> tuple[dict[str, str], list[str]]:
+    """The places on either side of each level, and SQL for the quantiles between the values there."""
     exact = {name: f"{level!r}D * (n - 1)" for name, level in levels.items()}
     places = {f"{name}_{end}": f"{end}({exact[name]}) + 1" for name in levels for end in ("floor", "ceil")}
     between = (f"{name}_floor + ({name}_ceil - {name}_floor) * ({exact[name]} % 1) AS {name}" for name in levels)
-    return order_statistics(rows, keys, value, places).selectExpr(*keys, "n", *between)
+    return places, list(between)
+
+
+def _at_places(
+    values: DataFrame, keys: Sequence[str], places: Mapping[str, str], sort_limit: int, resolution: float
+) -> DataFrame:
+    while not values.groupBy(*keys).count().where(F.col("count") > sort_limit).isEmpty():
+        values = checkpoint(_thin(values, keys, list(places.values()), resolution))
+        resolution *= _REFINEMENT
+    picks = (F.expr(f"min(IF(through >= {place}, value, NULL)) AS {name}") for name, place in places.items())
+    return _with_running_weight(values, keys).groupBy(*keys, "n").agg(*picks)
+
+
+def _bin_middles(values: np.ndarray) -> np.ndarray:
+    """The middle of each value's logarithmic bin, which sorts as the value does against those of other bins."""
+    bins = (np.abs(values) + 1).view(np.int64) >> _DROPPED_BITS
+    return np.copysign(((2 * bins + 1) << (_DROPPED_BITS - 1)).view(np.float64) - 1, values)
 
 
 def _with_running_weight(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,14 +133,23 @@ def _thin(values: DataFrame, keys: Sequence[str], places: Sequence[str], resolut
     # Logarithmic bins keep the order and are few whatever the range of the values.
     binned = values.withColumn("bin", F.expr(f"rint(signum(value) * log1p(abs(value)) * {resolution!r}D)"))
     totals = (F.expr("min(value) AS value"), F.expr("sum(weight) AS weight"))
+    bins = _placed(binned.groupBy(*keys, "bin").agg(*totals), keys, places)
+    kept = attach(binned, bins.where("holds_place").select(*keys, "bin"), [*keys, "bin"], "inner")
+    return kept.groupBy(*keys, "value").agg(totals[1]).unionByName(_stretches(bins, keys))
+
+
+def _placed(bins: DataFrame, keys: Sequence[str], places: Sequence[str]) -> DataFrame:
+    """Weighted bins, each with whether it `holds_place` and the `stretch` between the places in which it lies."""
     wanted = f"array({', '.join(places)})"
-    bins = checkpoint(
-        _with_running_weight(binned.groupBy(*keys, "bin").agg(*totals), keys).selectExpr(
+    return checkpoint(
+        _with_running_weight(bins, keys).selectExpr(
             "*",
             f"exists({wanted}, place -> place > through - weight AND place <= through) AS holds_place",
             f"size(filter({wanted}, place -> place <= through)) AS stretch",
         )
     )
-    kept = attach(binned, bins.where("holds_place").select(*keys, "bin"), [*keys, "bin"], "inner")
-    merged = bins.where("NOT holds_place").groupBy(*keys, "stretch").agg(*totals).drop("stretch")
-    return kept.groupBy(*keys, "value").agg(totals[1]).unionByName(merged)
+
+
+def _stretches(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    others = bins.where("NOT holds_place").groupBy(*keys, "stretch")
+    return others.agg(F.expr("min(value) AS value"), F.expr("sum(weight) AS weight")).drop("stretch")

@@ -20,7 +20,7 @@ from hourcast.functions.clock import epoch_hour, hour_start, plus_hours
 from hourcast.operators.joins import attach
 from hourcast.operators.ranges import explode_range
 from hourcast.operators.splits import Timeline
-from hourcast.runtime import cached, cores, shuffle_tasks
+from hourcast.runtime import cached, checkpoint, cores, shuffle_tasks
 
 # A segment owns this many blocks of one window's length and borrows the next, so a fifth is sent twice.
 BLOCKS_PER_SEGMENT = 5
@@ -66,6 +66,10 @@ class Segments:
         with cached(self.frame):
             yield self
 
+    def checkpointed(self) -> Segments:
+        """Store the segments, so that several passes meet them in the very same batches."""
+        return replace(self, frame=checkpoint(self.frame))
+
     def labelled(self, per_series: DataFrame) -> Segments:
         """Add the columns of a stored table that has at most one row for each `unique_id`."""
         return replace(self, frame=attach(self.frame, per_series, ["unique_id"]))

@@ -92,7 +92,8 @@ def _model_responses(spark: SparkSession, tables: str, settings: Settings, paylo
     default = aliases.get(settings.default_model, settings.default_model)
     models = saved_models(Workspace.open(spark, settings), panel, [*aliases.values(), *settings.models, default])
     ways = {way: (timeline.validation, predict) for way, predict in answers.ways_of_answering(models).items()}
-    validated = checkpoint(forecast_with_all(segments_for(models.values(), panel, timeline, timeline.val_cut), ways))
+    # The forecasts are many times the size of their segments, and cheaper to make twice than to store.
+    validated = forecast_with_all(segments_for(models.values(), panel, timeline, timeline.val_cut).checkpointed(), ways)
     parsed = requests.parse_requests(payloads.distinct(), settings.horizon_hours, ANY_HORIZON_FIELD, weather_of(panel))
     predicted = answers.predict_requests(answers.route_requests(parsed, models, aliases, default), models)
     return answers.with_bounds(predicted, residual_bands(validated))

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from hourcast.models.batches import Inputs, LackingInputs, Scales, WindowBatch, calendar_scales
 from hourcast.models.passes import sum_together, sum_windows
+from hourcast.operators import ranking
+from hourcast.operators.intervals import residual_bands
+from hourcast.operators.scaling import Scale
+from hourcast.operators.scoring import pairs
 from hourcast.operators.segments import Segments
 from hourcast.plans.datasets import panel_and_timeline
-from hourcast.settings import Settings
-from tests.support import weather_panel, write_panel
+from hourcast.plans.serving import answer_requests_with_model
+from hourcast.runtime import literal_frame
+from hourcast.settings import Settings, WindowShape
+from tests.support import hour, rows_of, weather_panel, write_panel, write_table
 
 
 def test_all_models_and_splits_of_a_pass_share_what_is_derived_from_the_hours(spark, tmp_path):
@@ -26,3 +34,64 @@ def test_all_models_and_splits_of_a_pass_share_what_is_derived_from_the_hours(sp
     assert sum(found["derived"] for found in sums.values()) == 1
     for name, own in cutoffs.items():
         np.testing.assert_array_equal(sums[name]["y"], sum_windows(segments, own, terms)["y"])
+
+
+def test_the_forecasts_behind_the_intervals_of_answers_are_never_stored(spark, tmp_path, monkeypatch):
+    # A made-up request.
+    body = '{"h": 1, "series": [{"ds": "2021-01-20T09:00:00", "y": 4.2}]}'
+    write_table(tmp_path, "api_payloads", [{"request_id": 1, "received_at": hour(0), "body": body}])
+    tables = write_panel(tmp_path, weather_panel({"a": range(700)}))
+    frames, stored = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def noted(frame):
+        stored.extend(frame.columns)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", noted)
+    (entry,) = answer_requests_with_model(spark, tables, Settings(served_models=(), epochs=1)).first().forecast
+    assert entry.lower < entry.upper
+    assert stored and "yhat" not in stored
+
+
+def test_bands_from_arrays_are_those_of_the_flat_pairs(spark):
+    random = np.random.default_rng(0)
+
+    def entries():
+        odd = [None, float("nan"), float("inf"), 0.0]
+        return [odd[n] if n < len(odd) else random.normal() for n in random.integers(20, size=random.integers(5))]
+
+    rows = [("ab"[n % 2], entries(), entries()) for n in range(2000)] + [("a", None, [1.0]), ("c", [None], [1.0])]
+    timed = [(hour(0), *row) for row in rows]
+    windows = literal_frame(spark, timed, "cutoff timestamp_ntz, model string, y array<float>, yhat array<float>")
+    expected = ranking.quantiles(pairs(windows), ["model", "step"], "residual", {"low": 0.05, "high": 0.95})
+    assert rows_of(residual_bands(windows)) == rows_of(expected)
+    assert residual_bands(windows.limit(0)).isEmpty()
+
+
+def test_quantiles_of_arrays_stay_exact_when_all_values_share_a_bin(spark):
+    rows, levels = spark.range(3000).selectExpr("0 AS key", "1 + abs(hash(id)) / 1e12 AS value"), {"middle": 0.5}
+
+    def read(batches):
+        return (((0,), batch["value"].to_numpy()) for batch in batches)
+
+    found = ranking.quantiles_of_arrays(rows, "key int", read, levels, sort_limit=200)
+    assert rows_of(found) == rows_of(ranking.quantiles(rows, ["key"], "value", levels))
+
+
+@pytest.mark.parametrize("shape", [WindowShape(), WindowShape(72, 60), WindowShape(12, 6)])
+@pytest.mark.parametrize("no_weather", [False, True])
+@pytest.mark.parametrize("no_history", [False, True])
+def test_lacking_inputs_are_those_of_windows_with_the_values_taken_out(shape, no_weather, no_history):
+    scales, cutoffs = Scales({"y": Scale(1.0, 2.0), "u": Scale(0.3, 1.5)} | calendar_scales()), np.arange(5)
+    whole = dict(zip(scales.columns, np.random.default_rng(0).random((2, 5, shape.length), np.float32), strict=True))
+    less = {name: values.copy() for name, values in whole.items()}
+    if no_weather:
+        less["u"][:] = scales.pooled["u"].center
+    if no_history:
+        for values in less.values():
+            values[:, : shape.encoder] = values[:, [shape.encoder - 1]]
+    lacking = LackingInputs(WindowBatch.of(shape, cutoffs, whole), scales, no_weather, no_history)
+    expected = Inputs(WindowBatch.of(shape, cutoffs, less), scales)
+    np.testing.assert_array_equal(lacking.history(), expected.history())
+    np.testing.assert_array_equal(lacking.anomalies(), expected.anomalies())
