@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import HOURS_PER_DAY
+from hourcast.functions.clock import HOURS_PER_DAY, plus_hours
 from hourcast.models.batches import WINDOWS_PER_BATCH, LackingInputs, WindowBatch
 from hourcast.models.forecaster import Forecaster
 from hourcast.models.passes import Predictor
@@ -39,15 +39,13 @@ def route_requests(
 
     A request names a model or one of its `aliases`, or else gets the `default`. The `cutoff` is the latest point
     with a finite `y`; later points only supply future covariates. A covariate is missing unless it has values from
-    the cutoff through the horizon. Points get `at`, their hours after the cutoff, in place of their time.
+    the cutoff through the horizon.
     """
-    values = ", ".join(f"p.`{name}` AS `{name}`" for name in requests.schema["points"].dataType.elementType.names[1:])
-    timed = F.expr(f"transform(points, p -> struct(((p.ds - cutoff) DIV INTERVAL 1 SECOND) / 3600 AS at, {values}))")
     described = (
-        computed_once(requests, {"known": F.expr(f"{_points_with('y')}.ds")})
+        computed_once(requests, {"known": F.expr(f"filter(points, p -> {_has_value('y')}).ds")})
         .selectExpr("*", "array_max(known) AS cutoff")
         .selectExpr("*", "int((cutoff - array_min(known)) DIV INTERVAL 1 HOUR) + 1 AS history_hours")
-        .withColumn("points", timed)
+        .withColumn("until", plus_hours("cutoff", "h"))
         .withColumnRenamed("model", "requested_model")
         .drop("known")
     )
@@ -58,7 +56,8 @@ def route_requests(
     answer = {"model": chosen, "h": F.col("h"), "history_hours": F.col("history_hours")}
     routed = described.withColumns({"error": error} | {name: F.when(error.isNull(), answer[name]) for name in answer})
     missing = (F.when(F.col("model") == name, _missing_covariates(model)) for name, model in models.items())
-    return routed.withColumn("missing_covariates", F.coalesce(*missing))
+    with_last = computed_once(routed, {"last_points": F.expr("filter(points, p -> p.ds >= until)")})
+    return with_last.withColumn("missing_covariates", F.coalesce(*missing)).drop("until", "last_points")
 
 
 def ways_of_answering(models: Mapping[str, Forecaster]) -> dict[str, Predictor]:
@@ -108,14 +107,16 @@ def with_bounds(predicted: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def _points_with(column: str) -> str:
-    return f"filter(points, p -> abs(p.`{column}`) < double('inf'))"
+def _has_value(column: str) -> str:
+    return f"abs(p.`{column}`) < double('inf')"
 
 
 def _missing_covariates(model: Forecaster) -> Column:
     def unless_covered(name: str) -> Column:
-        hours = F.expr(f"{_points_with(name)}.at")
-        return F.when((F.array_min(hours) <= 0) & (F.array_max(hours) >= F.col("h")), None).otherwise(name)
+        # Few points lie at the horizon's end or later, so they are searched first.
+        ends = f"exists(last_points, p -> {_has_value(name)})"
+        starts = f"exists(points, p -> p.ds <= cutoff AND {_has_value(name)})"
+        return F.when(F.expr(f"{ends} AND {starts}"), None).otherwise(name)
 
     return F.array_compact(F.array(*map(unless_covered, model.scales.weather)).cast("array<string>"))
 
@@ -134,7 +135,7 @@ def _roll_forward(model: Forecaster, requests: pa.RecordBatch) -> list[np.ndarra
     """Forecast a horizon at a time, feeding each forecast back as history until every request has its `h`."""
     shape, wanted = model.shape, np.maximum(requests["h"].to_numpy(), 0).astype(np.int64)
     cutoffs = requests["cutoff"].to_numpy().astype("datetime64[h]").astype(int)
-    curves = {name: _Curves.of(requests, name, model.scales.pooled[name].center) for name in model.scales.columns}
+    curves = _curves(requests, {name: model.scales.pooled[name].center for name in model.scales.columns})
     hours, steps = np.arange(1 - shape.encoder, shape.horizon + 1), np.arange(shape.horizon)
 
     target, ends = curves["y"].sample(np.arange(len(requests)), hours), np.cumsum(wanted)
@@ -150,6 +151,26 @@ def _roll_forward(model: Forecaster, requests: pa.RecordBatch) -> list[np.ndarra
     return np.split(forecasts, ends[:-1])
 
 
+def _curves(requests: pa.RecordBatch, usual: Mapping[str, float]) -> dict[str, _Curves]:
+    """The requests' curves of each column in `usual`. A missing column has that value throughout."""
+    points, missing, numbers = requests["points"].flatten(), requests["missing_covariates"], np.arange(len(requests))
+    rows, missing_in = (numbers.repeat(lists.value_lengths().to_numpy()) for lists in (requests["points"], missing))
+    at = (points.field("ds").to_numpy() - requests["cutoff"].to_numpy()[rows]) // np.timedelta64(1, "s") / 3600
+
+    def curves_of(column: str) -> _Curves:
+        lacking = missing_in[pc.equal(missing.flatten(), column).to_numpy(zero_copy_only=False)]
+        values = points.field(column).to_numpy(zero_copy_only=False)
+        known = np.flatnonzero(np.isfinite(values))
+        known = known[~np.isin(rows[known], lacking)]
+        return _Curves.of(
+            np.append(rows[known], lacking),
+            np.append(at[known], np.zeros(len(lacking))),
+            np.append(values[known], np.full(len(lacking), usual[column])),
+        )
+
+    return {column: curves_of(column) for column in usual}
+
+
 @dataclass(frozen=True)
 class _Curves:
     """One column of several requests, laid end to end on one axis so that one call interpolates them all.
@@ -169,17 +190,9 @@ class _Curves:
     last: np.ndarray
 
     @classmethod
-    def of(cls, requests: pa.RecordBatch, column: str, usual: float) -> _Curves:
-        """Of points at the same time the later listed counts. A missing column is `usual` throughout."""
-        points, numbers = requests["points"].flatten(), np.arange(len(requests))
-        rows = np.repeat(numbers, requests["points"].value_lengths().to_numpy())
-        at, values = (points.field(name).to_numpy(zero_copy_only=False) for name in ("at", column))
-        misses = np.array([column in names for names in requests["missing_covariates"].to_pylist()])
-        known = np.isfinite(values) & ~misses[rows]
-        rows, at = np.append(rows[known], numbers[misses]), np.append(at[known], np.zeros(misses.sum()))
-        values = np.append(values[known], np.full(misses.sum(), usual))
-
-        cutoff = numbers * np.ceil(2 * np.abs(at).max() + 1)
+    def of(cls, rows: np.ndarray, at: np.ndarray, values: np.ndarray) -> _Curves:
+        """From each point's request, hours after its cutoff and value. Of points at the same time the later counts."""
+        cutoff = np.arange(rows.max() + 1) * np.ceil(2 * np.abs(at).max() + 1)
         places, last_listed = np.unique((cutoff[rows] + at)[::-1], return_index=True)
         ends = np.cumsum(np.bincount(rows[::-1][last_listed]))
         return cls(places, values[::-1][last_listed], cutoff, places[np.append(0, ends[:-1])], places[ends - 1])

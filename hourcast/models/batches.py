@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided
 
 from hourcast.functions.calendar import CALENDAR, PERIODS
 from hourcast.functions.clock import HOURS_PER_DAY
@@ -15,6 +17,7 @@ from hourcast.operators.scaling import Scale
 from hourcast.settings import WindowShape
 
 Arrays = dict[str, np.ndarray]
+Shared = TypeVar("Shared")
 
 # Few enough for a batch's arrays to stay in the processor's cache.
 WINDOWS_PER_BATCH = 1024
@@ -73,7 +76,10 @@ class _Hours(dict):
         cycle, _, wave = name.partition("_")
         if name not in CALENDAR:
             raise KeyError(name)
-        if wave:
+        if self._span:
+            span, places = self._span
+            values = span[name].take(places)
+        elif wave:
             values = getattr(np, wave)(2 * np.pi * self[cycle] / PERIODS[cycle])
         elif cycle == "hour":
             values = self.epoch_hours % HOURS_PER_DAY
@@ -81,13 +87,21 @@ class _Hours(dict):
             values = (self.epoch_hours // HOURS_PER_DAY + _EPOCH_WEEKDAY) % 7
         else:
             values = self.epoch_hours.astype("datetime64[h]").astype("datetime64[M]").astype(int) % 12 + 1
-        self[name] = values.astype(np.float32)
+        self[name] = values.astype(np.float32, copy=False)
         return self[name]
 
+    @cached_property
+    def _span(self) -> tuple[_Hours, np.ndarray] | None:
+        """If hours repeat, as those of different series do: each of their span once, and their places in it."""
+        hours = self.epoch_hours
+        if not len(hours) or np.ptp(hours) + 1 >= len(hours):
+            return None
+        return _Hours({}, np.arange(hours.min(), hours.max() + 1), {}), hours - hours.min()
+
 
 @dataclass(frozen=True)
 class WindowBatch:
-    """Some windows. Each array it returns is new and has one row per window."""
+    """Some windows. Each array it cuts out is new and has one row per window."""
 
     shape: WindowShape
     hours: _Hours
@@ -126,7 +140,18 @@ class WindowBatch:
 
     def between(self, hourly: np.ndarray, first: int, last: int) -> np.ndarray:
         """From values as (..., hour), those `first` to `last` hours after each cutoff as (window, ..., hour)."""
-        return np.moveaxis(sliding_window_view(hourly, last - first + 1, axis=-1), -2, 0)[self.now + first]
+        shape = (hourly.shape[-1] - last + first, *hourly.shape[:-1], last - first + 1)
+        return as_strided(hourly, shape, (hourly.strides[-1], *hourly.strides))[self.now + first]
+
+    def shared(self, key: tuple, compute: Callable[[], Shared]) -> Shared:
+        """What `compute` returns, worked out once for all the models that meet this batch. None may change it."""
+        if key not in self._derived:
+            self._derived[key] = compute()
+        return self._derived[key]
+
+    @cached_property
+    def _derived(self) -> dict:
+        return {}
 
 
 @dataclass(frozen=True)
@@ -136,17 +161,28 @@ class Inputs:
     batch: WindowBatch
     scales: Scales
 
+    @property
+    def history_key(self) -> tuple:
+        """Equal for all inputs of a batch that have the same `history`."""
+        return self.scales.series, self.scales.pooled["y"]
+
+    @property
+    def key(self) -> tuple:
+        """Equal for all inputs of a batch that are the same throughout."""
+        return *self.history_key, *self.scales.pooled.items()
+
     def history(self) -> np.ndarray:
         """The target through the cutoff."""
-        return self.batch.between(self._once(self._hourly_target), 1 - self.batch.shape.encoder, 0)
+        return self._target_between(1 - self.batch.shape.encoder, 0)
 
     def outcome(self) -> np.ndarray:
         """The target after the cutoff, which only training may look at."""
-        return self.batch.between(self._once(self._hourly_target), 1, self.batch.shape.horizon)
+        return self._target_between(1, self.batch.shape.horizon)
 
     def target_scale(self) -> Scale:
         """The centre and scale of each window's target, both as (window, 1)."""
-        return Scale(*self._once(self._hourly_scale)[:, self.batch.now, None])
+        hourly = self._once(self._hourly_scale, "y")
+        return self.batch.shared(("scale", *self.history_key), lambda: Scale(*hourly[:, self.batch.now, None]))
 
     def in_units(self, forecast: np.ndarray) -> np.ndarray:
         """A standardised forecast in the unit of each window's series."""
@@ -160,8 +196,14 @@ class Inputs:
         """
         return self.batch.between(self._once(self._hourly_anomalies), 0, self.batch.shape.horizon)
 
-    def _once(self, compute: Callable[[], np.ndarray]) -> np.ndarray:
-        derived, key = self.batch.hours.derived, (compute.__name__, self.scales.series, *self.scales.pooled.items())
+    def _target_between(self, first: int, last: int) -> np.ndarray:
+        key = (first, last, *self.history_key)
+        return self.batch.shared(key, lambda: self.batch.between(self._once(self._hourly_target, "y"), first, last))
+
+    def _once(self, compute: Callable[[], np.ndarray], *columns: str) -> np.ndarray:
+        """Hourly values, shared by all models that have the same scales, or the same for the named `columns`."""
+        pooled = ((name, self.scales.pooled[name]) for name in columns or self.scales.pooled)
+        derived, key = self.batch.hours.derived, (compute.__name__, self.scales.series, *pooled)
         if key not in derived:
             derived[key] = compute()
         return derived[key]
@@ -172,7 +214,7 @@ class Inputs:
         return np.broadcast_to(np.where(np.isnan(own), typical, own), (2, len(hours.epoch_hours)))
 
     def _hourly_target(self) -> np.ndarray:
-        return _standardized(self.batch.hours["y"], Scale(*self._once(self._hourly_scale)))
+        return _standardized(self.batch.hours["y"], Scale(*self._once(self._hourly_scale, "y")))
 
     def _hourly_covariates(self) -> np.ndarray:
         hours, names = self.batch.hours, self.scales.weather + self.scales.calendar
@@ -200,22 +242,33 @@ class LackingInputs(Inputs):
     no_weather: bool
     no_history: bool
 
+    @property
+    def history_key(self) -> tuple:
+        return *super().history_key, self.no_history
+
+    @property
+    def key(self) -> tuple:
+        return *super().key, self.no_weather
+
     def history(self) -> np.ndarray:
         if not self.no_history:
             return super().history()
-        return self.batch.between(self._once(self._hourly_target), 0, 0).repeat(self.batch.shape.encoder, axis=1)
+        latest = np.broadcast_to(self._target_between(0, 0), (len(self.batch), self.batch.shape.encoder))
+        return self.batch.shared(("history", *self.history_key), latest.copy)
 
     def anomalies(self) -> np.ndarray:
         values, n_weather, horizon = super().anomalies(), len(self.scales.weather), self.batch.shape.horizon
         if self.no_weather:
             values[:, :n_weather] = 0
         elif self.no_history:
-            weather = self.batch.between(self._once(self._hourly_covariates)[:n_weather], 0, horizon)
+            # With the windows last, every subtraction runs along long rows.
+            hours = self.batch.now + np.arange(horizon + 1)[:, None]
+            weather = self._once(self._hourly_covariates)[:n_weather].take(hours, axis=1)
             shares = weather / max(len(self._lags()), 1)
             for lag in self._lags():
-                weather[:, :, :lag] -= shares[:, :, :1]
-                weather[:, :, lag:] -= shares[:, :, :-lag]
-            values[:, :n_weather] = weather
+                weather[:, :lag] -= shares[:, :1]
+                weather[:, lag:] -= shares[:, :-lag]
+            values[:, :n_weather] = weather.transpose(2, 0, 1)
         return values
 
 
@@ -254,8 +307,9 @@ def iter_windows_of_each(
         }
         hours = _Hours({name: _values(segments[name].flatten()) for name in columns}, at, scales)
         for cutoffs in ranges:
-            wanted = (at >= cutoffs.start) & (at < cutoffs.stop) & ((at - cutoffs.start) % cutoffs.step == 0)
-            found = np.flatnonzero(fits & wanted)
+            found = np.flatnonzero(fits & (at >= cutoffs.start) & (at < cutoffs.stop))
+            if cutoffs.step > 1:
+                found = found[(at[found] - cutoffs.start) % cutoffs.step == 0]
             for begin in range(0, len(found), size):
                 now = found[begin : begin + size]
                 yield cutoffs, WindowBatch(shape, hours, now, segments["unique_id"].take(segment[now]))

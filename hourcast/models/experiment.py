@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from hourcast.errors import TrainingError
 from hourcast.functions.text import file_stem
 from hourcast.models import catalog, linear, trainer
-from hourcast.models.batches import Arrays, WindowBatch
 from hourcast.models.catalog import COVARIATE, COVARIATE_CV, Family
 from hourcast.models.forecaster import Forecaster, ModelRegistry, with_scales_of
-from hourcast.models.passes import WINDOW_ERRORS, Work, map_windows_by_model, per_step, window_errors
+from hourcast.models.passes import errors_per_series, per_step
 from hourcast.models.trainer import Training
 from hourcast.models.training_data import TrainingData
 from hourcast.operators import runs
@@ -119,25 +118,9 @@ def _fit(data: TrainingData, trainings: Sequence[Training], cross_validate: bool
 
 def _test_per_series(models: Mapping[str, Forecaster], segments: Segments) -> DataFrame:
     """Per model and series: `n_windows` tested, the sums of their errors, and the `last_window` with its forecast."""
-
-    def errors_of(model: Forecaster) -> Work:
-        def compute(batch: WindowBatch) -> Arrays:
-            forecast = model.predict(batch)
-            return window_errors(batch, forecast) | {"y": batch.future(), "yhat": forecast}
-
-        return tested_cutoffs(model, segments.timeline), compute
-
     tested = with_scales_of(models.values(), segments.since(segments.timeline.test_cut))
-    work = {name: errors_of(model) for name, model in models.items()}
-    return (
-        map_windows_by_model(tested, work, WINDOW_ERRORS, ["y", "yhat"])
-        .groupBy("model", "unique_id")
-        .agg(
-            F.expr("count(*) AS n_windows"),
-            *(F.expr(f"sum({name}) AS {name}") for name in WINDOW_ERRORS),
-            F.expr("max_by(struct(cutoff, y, yhat), cutoff) AS last_window"),
-        )
-    )
+    work = {name: (tested_cutoffs(model, segments.timeline), model.predict) for name, model in models.items()}
+    return errors_per_series(tested, work)
 
 
 def _test_scores(series: DataFrame, horizon: int) -> dict[str, dict[str, float]]:

@@ -47,13 +47,22 @@ class Design:
 
     @classmethod
     def of(cls, inputs: Inputs, summarize: Summarizer) -> Design:
+        """The design, which the models that see the same inputs through the same summary share."""
+        return inputs.batch.shared((cls, summarize, inputs.key), lambda: cls._build(inputs, summarize))
+
+    @classmethod
+    def _build(cls, inputs: Inputs, summarize: Summarizer) -> Design:
         history, anomalies, horizon = inputs.history(), inputs.anomalies(), inputs.batch.shape.horizon
         anchor, shared, stepwise = _as_matrices(summarize, history.shape[1], horizon)
         intercept, weather_now = np.ones((len(history), 1), np.float32), anomalies[:, : len(inputs.scales.weather), 0]
+        of_anchor, of_shared, *of_stepwise = inputs.batch.shared(
+            (summarize, inputs.history_key),
+            lambda: [history @ matrix for matrix in (anchor, np.hstack(list(shared.values())), *stepwise.values())],
+        )
         return cls(
-            history @ anchor,
-            np.hstack([intercept, history @ np.hstack(list(shared.values())), weather_now]),
-            np.hstack([*((history @ matrix)[:, None] for matrix in stepwise.values()), anomalies[:, :, 1:]]),
+            of_anchor,
+            np.hstack([intercept, of_shared, weather_now]),
+            np.hstack([*(values[:, None] for values in of_stepwise), anomalies[:, :, 1:]]),
             [
                 ("base", "intercept"),
                 *(("history", name) for name in shared),

@@ -89,24 +89,35 @@ def run_epoch(data: TrainingData, weights: Mapping[Family, Arrays]) -> dict[Fami
 
 def error_terms(batch: WindowBatch, forecast: np.ndarray) -> Arrays:
     """One batch's windows, and the sum and count of each metric's terms; a term that divides by 0 is left out."""
-    actual = batch.future().astype(np.float64)
-    errors = np.abs(actual - forecast)
-    fractions = {
-        "naive_loss": (np.abs(actual - batch.last()), 1),
-        "val_mae": (errors, 1),
-        "val_rmse": (errors**2, 1),
-        "val_mape": (errors, np.abs(actual)),
-        "val_smape": (2 * errors, np.abs(actual) + np.abs(forecast)),
-        "val_mase": (errors, np.abs(np.diff(batch.past())).mean(axis=1, keepdims=True)),
+    actual, movement, naive_loss = batch.shared((_yardsticks,), partial(_yardsticks, batch))
+    errors, size = np.abs(actual - forecast), np.abs(actual)
+    return {
+        "n_validation": np.array(len(batch)),
+        "naive_loss": naive_loss,
+        "val_mae": _sum_and_count(errors),
+        "val_rmse": _sum_and_count(errors**2),
+        "val_mape": _sum_of_fractions(errors, size),
+        "val_smape": _sum_of_fractions(2 * errors, size + np.abs(forecast)),
+        "val_mase": _sum_of_fractions(errors, movement),
     }
-    terms = {"n_validation": np.array(len(batch))}
-    for name, (above, below) in fractions.items():
-        defined = np.broadcast_to(below, above.shape) > 0
-        if (count := np.count_nonzero(defined)) == above.size:
-            terms[name] = np.array([(above / below).sum(), count])
-        else:
-            terms[name] = np.array([np.divide(above, below, np.zeros_like(above), where=defined).sum(), count])
-    return terms
+
+
+def _yardsticks(batch: WindowBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What every model is held against: the actual values, each history's mean hourly move, and the naive loss."""
+    actual, moves = batch.future().astype(np.float64), np.diff(batch.past())
+    movement = np.abs(moves, out=moves).mean(axis=1, keepdims=True)
+    return actual, movement, _sum_and_count(np.abs(actual - batch.last()))
+
+
+def _sum_and_count(terms: np.ndarray) -> np.ndarray:
+    return np.array([terms.sum(), terms.size])
+
+
+def _sum_of_fractions(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    if (defined := below > 0).all():
+        return _sum_and_count(above / below)
+    count = np.count_nonzero(defined) * (above.size // below.size)
+    return np.array([np.divide(above, below, np.zeros_like(above), where=defined).sum(), count])
 
 
 def _equation_terms(family: Family, scales: Scales, batch: WindowBatch) -> Arrays:

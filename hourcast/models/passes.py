@@ -1,18 +1,22 @@
-"""The two Spark passes that all models are built from: a row per window, or a sum over all windows."""
+"""The Spark passes that all models are built from: a row per window, or sums and quantiles over many windows."""
 
 from __future__ import annotations
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourcast.functions.clock import hour_start, plus_hours
 from hourcast.models.batches import Arrays, WindowBatch, iter_windows_of_each
+from hourcast.operators.intervals import bands_of_arrays
 from hourcast.operators.segments import Segments
 from hourcast.runtime import ship_package
 from hourcast.settings import WindowShape
@@ -20,9 +24,13 @@ from hourcast.settings import WindowShape
 # The most partial sums that are added up in one place.
 FAN_IN = 64
 
+# The batches of forecasts that a task holds: for a dozen models, many more residuals for each step than bins.
+_FORECASTS_AT_ONCE = 384
+
 WINDOW_ERRORS = ("mae", "mse", "naive_mae")
 
 Key = TypeVar("Key")
+Result = TypeVar("Result")
 Predictor = Callable[[WindowBatch], np.ndarray]
 Compute = Callable[[WindowBatch], Arrays]
 
@@ -76,6 +84,61 @@ def window_errors(batch: WindowBatch, forecast: np.ndarray) -> Arrays:
     return {name: values.mean(axis=1) for name, values in zip(WINDOW_ERRORS, errors, strict=True)}
 
 
+def errors_per_series(segments: Segments, models: Mapping[str, tuple[range, Predictor]]) -> DataFrame:
+    """Per `model` and series: `n_windows`, the sums of their `WINDOW_ERRORS`, and the `last_window` with its forecast.
+
+    A task sums up each series' windows in a batch, so only the forecast of the last one leaves it.
+    """
+    shape = segments.timeline.shape
+
+    def summarize(segment_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for model, batch, forecast in _computed(segment_batches, shape, models):
+            series = batch.unique_id.dictionary_encode(null_encoding="encode")
+            codes, cutoffs = series.indices.to_numpy(), batch.cutoff
+            counts = np.bincount(codes)
+            last = np.lexsort((cutoffs, codes))[np.cumsum(counts) - 1]
+            keys = {"model": pa.repeat(model, len(counts)), "unique_id": series.dictionary, "n_windows": counts}
+            sums = {name: np.bincount(codes, errors) for name, errors in window_errors(batch, forecast).items()}
+            window = {"cutoff": cutoffs[last], "y": _to_arrow(batch.future()[last]), "yhat": _to_arrow(forecast[last])}
+            yield pa.record_batch(keys | window | sums)
+
+    fields = "model string, unique_id string, n_windows bigint, cutoff bigint, y array<double>, yhat array<double>"
+    ship_package(segments.frame.sparkSession)
+    return (
+        segments.frame.mapInArrow(summarize, ", ".join([fields, *(f"{name} double" for name in WINDOW_ERRORS)]))
+        .withColumn("cutoff", hour_start("cutoff"))
+        .groupBy("model", "unique_id")
+        .agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in ("n_windows", *WINDOW_ERRORS)),
+            F.expr("max_by(struct(cutoff, y, yhat), cutoff) AS last_window"),
+        )
+    )
+
+
+def forecast_bands(segments: Segments, models: Mapping[str, tuple[range, Predictor]]) -> DataFrame:
+    """The `residual_bands` of `forecast_with_all`, narrowed down in the tasks that forecast, without a row per window.
+
+    The quantiles take two passes. The forecasts are many times the size of their segments, so the segments are
+    stored and the forecasts made twice.
+    """
+    shape = segments.timeline.shape
+
+    def residuals(segment_batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
+        forecasts = _computed(segment_batches, shape, models)
+        while True:
+            found = defaultdict(list)
+            for model, batch, forecast in islice(forecasts, _FORECASTS_AT_ONCE):
+                with np.errstate(invalid="ignore"):
+                    found[model].append(np.subtract(batch.future(), forecast, dtype=np.float64).T.copy())
+            if not found:
+                return
+            for model, parts in found.items():
+                for step, values in enumerate(np.hstack(parts), 1):
+                    yield (model, step), values[np.isfinite(values)]
+
+    return bands_of_arrays(segments.checkpointed().frame, residuals)
+
+
 def per_step(windows: DataFrame) -> DataFrame:
     """Unnest rows of `map_windows` into `unique_id`, `cutoff`, `step`, `ds` and one value per column."""
     values = windows.drop("unique_id", "cutoff").dtypes
@@ -148,8 +211,10 @@ def unpack(packed: bytes) -> Arrays:
 
 
 def _computed(
-    segment_batches: Iterable[pa.RecordBatch], shape: WindowShape, work: Mapping[Key, Work]
-) -> Iterator[tuple[Key, WindowBatch, Arrays]]:
+    segment_batches: Iterable[pa.RecordBatch],
+    shape: WindowShape,
+    work: Mapping[Key, tuple[range, Callable[[WindowBatch], Result]]],
+) -> Iterator[tuple[Key, WindowBatch, Result]]:
     ranges = dict.fromkeys(cutoffs for cutoffs, _ in work.values())
     for cutoffs, batch in iter_windows_of_each(segment_batches, shape, ranges):
         yield from ((key, batch, compute(batch)) for key, (own, compute) in work.items() if own == cutoffs)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.joins import attach
-from hourcast.operators.ranking import order_statistics, quantiles_of_arrays
+from hourcast.operators.ranking import ArrayReader, order_statistics, quantiles_of_arrays
 from hourcast.operators.scoring import flatten, pairs
 from hourcast.runtime import checkpoint
 
@@ -25,7 +25,12 @@ _BATCHES_AT_ONCE = 16
 def residual_bands(windows: DataFrame) -> DataFrame:
     """Per model and step: `n` residuals, and their 5% and 95% quantiles `low` and `high`."""
     usable = windows.where("model IS NOT NULL AND size(y) > 0 AND size(yhat) > 0").select("model", "y", "yhat")
-    return quantiles_of_arrays(usable, "model string, step int", _residuals, {"low": 0.05, "high": 0.95})
+    return bands_of_arrays(usable, _residuals)
+
+
+def bands_of_arrays(rows: DataFrame, read: ArrayReader) -> DataFrame:
+    """`residual_bands` of the residuals that `read` finds in `rows`, as arrays by model and step."""
+    return quantiles_of_arrays(rows, "model string, step int", read, {"low": 0.05, "high": 0.95})
 
 
 def with_intervals(windows: DataFrame, earlier: DataFrame) -> DataFrame:

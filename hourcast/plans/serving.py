@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hourcast.models import answers
 from hourcast.models.experiment import saved_models
 from hourcast.models.forecaster import segments_for
-from hourcast.models.passes import forecast_with_all
+from hourcast.models.passes import forecast_bands
 from hourcast.operators import requests
-from hourcast.operators.intervals import residual_bands
 from hourcast.operators.naive import next_steps
 from hourcast.operators.panel import weather_of
 from hourcast.operators.scoring import mae, rmse
@@ -92,11 +91,10 @@ def _model_responses(spark: SparkSession, tables: str, settings: Settings, paylo
     default = aliases.get(settings.default_model, settings.default_model)
     models = saved_models(Workspace.open(spark, settings), panel, [*aliases.values(), *settings.models, default])
     ways = {way: (timeline.validation, predict) for way, predict in answers.ways_of_answering(models).items()}
-    # The forecasts are many times the size of their segments, and cheaper to make twice than to store.
-    validated = forecast_with_all(segments_for(models.values(), panel, timeline, timeline.val_cut).checkpointed(), ways)
+    bands = forecast_bands(segments_for(models.values(), panel, timeline, timeline.val_cut), ways)
     parsed = requests.parse_requests(payloads.distinct(), settings.horizon_hours, ANY_HORIZON_FIELD, weather_of(panel))
     predicted = answers.predict_requests(answers.route_requests(parsed, models, aliases, default), models)
-    return answers.with_bounds(predicted, residual_bands(validated))
+    return answers.with_bounds(predicted, bands)
 
 
 def _payloads(spark: SparkSession, tables: str, name: str, *further: str) -> DataFrame:
